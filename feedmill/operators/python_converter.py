@@ -1,0 +1,48 @@
+"""Run a user's plain Python function as a field converter, so that an exception costs one record and not the job."""
+
+import json
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+from feedmill.functions.json_values import value_json
+
+_OUTCOME = pa.struct([("cells", pa.list_(pa.string())), ("failed_index", pa.int32()), ("error", pa.string())])
+
+
+@dataclass(frozen=True)
+class PythonConverter:
+    """A function from a decoded JSON value, None if missing or null, to cell text. It may raise."""
+
+    function: Callable[[Any], str]
+
+    def convert_each(self, holders: Column, read: Callable[[Column], Column]) -> Column:
+        """Convert the value that ``read`` takes from each non-null element of ``holders``.
+
+        Gives a struct of ``cells``, aligned with ``holders``, and the ``failed_index`` and exception name (``error``)
+        of the first failure. Only the one field crosses into Python, in Arrow batches. The exception's message is left
+        out because it tends to quote the value, which may be personal data.
+        """
+
+        def convert_batch(records: pa.Array) -> pa.Array:
+            return pa.array([self._convert_record(values or ()) for values in records.to_pylist()], _OUTCOME)
+
+        def encode(holder: Column) -> Column:
+            return F.when(holder.isNotNull(), F.coalesce(value_json(read(holder)), F.lit("null")))
+
+        return F.arrow_udf(convert_batch, from_arrow_type(_OUTCOME))(F.transform(holders, encode))
+
+    def _convert_record(self, values: list[str | None]) -> dict:
+        cells = []
+        for index, value in enumerate(values):
+            try:
+                cell = None if value is None else self.function(json.loads(value))
+                cells.append(b"" if cell is None else str(cell).encode())
+            except Exception as error:
+                return {"failed_index": index, "error": type(error).__name__}
+        return {"cells": cells}
