@@ -1,0 +1,104 @@
+"""Keyed streaming aggregates that accept rows however late they are, and still end up in a durable table.
+
+Spark's own streaming aggregates reach a file sink only behind a watermark, which drops late rows. Here each key's
+summary lives in the state store instead, and every change to it is appended to the table as a new revision.
+"""
+
+import json
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType, StructType
+
+from feedmill.operators.newest import newest_per_key
+
+
+@dataclass(frozen=True)
+class KeyedFold:
+    """Reduces the rows of each key to a short summary.
+
+    All columns of the stream other than ``keys`` are its values: integers, booleans or strings. ``merge`` turns any
+    list of value tuples into a short list of the same shape. Its result must not depend on their order or on whether
+    some of them were merged before. Between the steps a summary travels as one JSON text, because Spark converts every
+    column to pandas anew for every key.
+    """
+
+    keys: tuple[str, ...]
+    merge: Callable[[list[tuple]], list[tuple]]
+
+    def revisions(self, stream: DataFrame, except_keys: DataFrame | None = None) -> DataFrame:
+        """The stream of changes: one row with ``revision`` and ``summary`` for each key that a batch has changed.
+
+        Rows are first merged within their task, so a hot key sends only a few rows into the join and the shuffle.
+        """
+        keys = stream.select(*self.keys).schema.toNullable().fields
+        values = stream.drop(*self.keys).schema.toNullable()
+        combined = stream.mapInArrow(self._combine, StructType([*keys]).add("summary", "string"))
+        if except_keys is not None:
+            combined = combined.join(except_keys.select(*self.keys).distinct(), list(self.keys), "left_anti")
+        changes = combined.groupBy(*self.keys).applyInPandasWithState(
+            partial(self._revise, values.names),
+            outputStructType="change string",
+            stateStructType="revision bigint, summary string",
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+        revision = StructType([*keys]).add("revision", "long").add("summary", ArrayType(values))
+        return changes.select(F.inline(F.array(F.from_json("change", revision))))
+
+    def current(self, revisions: DataFrame) -> DataFrame:
+        """Stored revisions as a plain table: the keys and the values of each key's latest summary."""
+        return newest_per_key(revisions, self.keys, ["revision"]).select(*self.keys, F.inline("summary"))
+
+    def _combine(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, groups = batch.select(self.keys), defaultdict(list)
+            for key, values in zip(_tuples(keys), _tuples(batch.drop_columns(list(self.keys)))):
+                groups[key].append(values)
+            merged = [(*key, json.dumps(self.merge(rows))) for key, rows in groups.items()]
+            row_type = pa.struct([*keys.schema, pa.field("summary", pa.string())])
+            yield pa.RecordBatch.from_struct_array(pa.array(merged, row_type))
+
+    def _revise(
+        self, value_names: list[str], key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        revision, stored = state.get if state.exists else (0, "[]")
+        summary = before = _decode(stored)
+        for frame in frames:
+            summary = self.merge(summary + [row for text in frame["summary"] for row in _decode(text)])
+        if summary != before:
+            state.update((revision + 1, json.dumps(summary)))
+            named_rows = [dict(zip(value_names, row)) for row in summary]
+            change = dict(zip(self.keys, key), revision=revision + 1, summary=named_rows)
+            yield pd.DataFrame({"change": [json.dumps(change, default=np.generic.item)]})
+
+
+def add_up(rows: list[tuple]) -> list[tuple]:
+    """A merge that sums every value."""
+    return [tuple(map(sum, zip(*rows)))]
+
+
+def keep_last(rows: list[tuple]) -> list[tuple]:
+    """A merge that keeps the row with the greatest first two values, a time and an id."""
+    return [max(rows, key=lambda row: row[:2])]
+
+
+def keep_first(rows: list[tuple]) -> list[tuple]:
+    """A merge that keeps the row with the least first two values, a time and an id."""
+    return [min(rows, key=lambda row: row[:2])]
+
+
+def _tuples(batch: pa.RecordBatch) -> Iterator[tuple]:
+    return zip(*(column.to_pylist() for column in batch.columns))
+
+
+def _decode(summary: str) -> list[tuple]:
+    return [tuple(row) for row in json.loads(summary)]
