@@ -36,8 +36,8 @@ def iso_date(text: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
 
 
 def epoch_micros(timestamp: Column) -> Column:
-    """Microseconds from 1970 to a timestamp without time zone."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), timestamp)
+    """Microseconds from 1970 to a timestamp without time zone. ``timestamp_diff`` would apply the session's."""
+    return ((timestamp - F.expr(_EPOCH)).cast("decimal(19,6)") * 1_000_000).cast("bigint")
 
 
 def from_epoch_micros(micros: Column) -> Column:

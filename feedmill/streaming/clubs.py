@@ -34,14 +34,10 @@ def read_current_clubs(table: StreamTable) -> DataFrame:
 
 
 def new_clubs_table(records: DataFrame, folder: str, known_clubs: DataFrame) -> StreamTable:
-    """Keeps the first record in scope of each club that the fixed table ``known_clubs`` does not hold.
-
-    Records are combined before they are looked up, so a hot club does not skew the join, and known clubs take no state.
-    """
+    """Keeps the first record in scope of each club that the fixed table ``known_clubs`` lacks. Known clubs take no state."""
     received = epoch_micros(F.col("received_at")).alias("time")
     sightings = with_club_id(accepted(records)).select("club_id", received, "record_id", "provider", "club_name")
-    unknown = _FIRST_RECORDS.combine(sightings).join(known_clubs.select("club_id").distinct(), "club_id", "left_anti")
-    return StreamTable(_FIRST_RECORDS.accumulate(unknown), folder)
+    return StreamTable(_FIRST_RECORDS.revisions(sightings, except_keys=known_clubs), folder)
 
 
 def read_new_clubs(table: StreamTable) -> DataFrame:
