@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedmill.functions.cells import date_cell, list_cell
-from feedmill.functions.json_values import object_count
+from feedmill.functions.json_values import member, object_count
 from feedmill.operators.feed import Feed
 from feedmill.operators.mapping import Field, Output
-from feedmill.operators.rules import Rule, has_label, has_text
+from feedmill.operators.rules import Rule, label_rule, text_rule
 
 # The championships in scope, in normalized form, and the two reasons for which a club is filtered out.
 CHAMPIONSHIPS = ("SERIE A", "SERIE B")
@@ -58,8 +58,8 @@ CLUB_DETAILS = CLUBS.columns[1:]
 def club_feed(championships: Iterable[str] = CHAMPIONSHIPS, extra_rules: Iterable[Rule] = ()) -> Feed:
     """The club feed under an allow-list of normalized championships, with the caller's own rules after it."""
     rules = (
-        Rule(CHAMPIONSHIP_INVALID, has_text("championship")),
-        Rule(CHAMPIONSHIP_OUT_OF_SCOPE, has_label("championship", championships)),
+        text_rule(CHAMPIONSHIP_INVALID, "championship"),
+        label_rule(CHAMPIONSHIP_OUT_OF_SCOPE, "championship", championships),
         *extra_rules,
     )
     return Feed(rules, PLAYERS_KEY, CLUBS, PLAYERS)
@@ -69,8 +69,8 @@ CLUB_FEED = club_feed()
 
 
 def club_value(key: str) -> Column:
-    """The value of a top-level key of a classified line."""
-    return F.col("record")[key]
+    """The value of a top-level key that a line was classified with."""
+    return member(F.col("record"), key)
 
 
 def player_count() -> Column:

@@ -1,13 +1,12 @@
 """The input tables, each stored as ``<data_dir>/<name>.parquet``, and the views of them that many jobs start from."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.clubs.feed import CLUB_FEED, CLUBS, PLAYERS
-from feedmill.operators.classify import ACCEPTED, MAX_LINE_BYTES, classify, has_status
-from feedmill.operators.rules import Rule
+from feedmill.operators.classify import ACCEPTED, MAX_LINE_BYTES, classify, has_status, records_in
 from feedmill.sources.archive import split_lines, unpack
 from feedmill.sources.lines import line_columns
 from feedmill.sources.parquet import spread
@@ -66,19 +65,19 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(message_lines(read_table(spark, data_dir, "feed_lines")))
 
 
-def classified_messages(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = CLUB_FEED.rules) -> DataFrame:
-    """Every received line with its status, reason and parsed record."""
-    return classify(read_messages(spark, data_dir), rules)
+def classified_messages(spark: SparkSession, data_dir: str, keys: Iterable[str] = ()) -> DataFrame:
+    """Every received line with its status, its reason and the values of some keys."""
+    return classify(read_messages(spark, data_dir), CLUB_FEED.rules, keys)
 
 
-def accepted_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The received lines that hold a club of a championship in scope."""
-    return classified_messages(spark, data_dir).where(has_status(ACCEPTED))
+def accepted_messages(spark: SparkSession, data_dir: str, keys: Iterable[str] = ()) -> DataFrame:
+    """The received lines that hold a club of a championship in scope, with the values of some keys."""
+    return classified_messages(spark, data_dir, keys).where(has_status(ACCEPTED))
 
 
-def parsed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The received lines that hold a JSON object, whatever its championship."""
-    return classified_messages(spark, data_dir, rules=()).where(has_status(ACCEPTED))
+def parsed_messages(spark: SparkSession, data_dir: str, keys: Iterable[str] = ()) -> DataFrame:
+    """The received lines that hold a JSON object, whatever its championship, with the values of some keys."""
+    return records_in(read_messages(spark, data_dir), keys)
 
 
 def unpack_deliveries(spark: SparkSession, data_dir: str) -> str:

@@ -1,7 +1,5 @@
 """RFC 4180 as expressions: encode records, and check the form of a whole file."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,19 +9,20 @@ _NEEDS_QUOTES = r'[,"\r\n]'
 _CELL = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+)'
 
 
-def csv_record(cells: Sequence[Column]) -> Column:
-    """Text cells as one record, without its line end.
+def csv_record(cells: Column) -> Column:
+    """An array of text cells as one record, without its line end.
 
     A cell is quoted only if it holds a comma, a double quote, CR or LF. Null is written as nothing. Spark's CSV writer
     cannot do this: with CRLF line ends it also rewrites each LF inside a value.
     """
-    quote, doubled, nothing = F.lit('"'), F.lit('""'), F.lit("")
-    plain = [F.coalesce(cell, nothing) for cell in cells]
-    encoded = [
-        F.when(cell.rlike(_NEEDS_QUOTES), F.concat(quote, F.replace(cell, quote, doubled), quote)).otherwise(cell)
-        for cell in plain
-    ]
-    return F.when(F.concat(*plain).rlike(_NEEDS_QUOTES), F.concat_ws(",", *encoded)).otherwise(F.concat_ws(",", *plain))
+
+    def encode(cell: Column) -> Column:
+        quote = F.lit('"')
+        quoted = F.concat(quote, F.replace(cell, quote, F.lit('""')), quote)
+        return F.when(cell.rlike(_NEEDS_QUOTES), quoted).otherwise(cell)
+
+    encoded = F.when(F.concat_ws("", cells).rlike(_NEEDS_QUOTES), F.transform(cells, encode)).otherwise(cells)
+    return F.array_join(encoded, ",", "")
 
 
 def csv_record_count(text: Column, cell_count: int) -> Column:

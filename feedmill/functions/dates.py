@@ -1,4 +1,4 @@
-"""Strict date parsing, and timestamp arithmetic that does not depend on the session's time zone."""
+"""Strict parsing of dates in a few accepted layouts."""
 
 import re
 from collections.abc import Sequence
@@ -11,12 +11,7 @@ from feedmill.functions.text import WHITE_SPACE, or_empty
 # The accepted date layouts, tried in order. Y is a four-digit year; M and D have one or two digits.
 DATE_LAYOUTS = ("Y-M-D", "D/M/Y", "Y/M/D")
 
-MICROS_PER_MINUTE = 60_000_000
-MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
-MICROS_PER_DAY = 24 * MICROS_PER_HOUR
-
 _PART_PATTERNS = {"Y": "(?!0000)([0-9]{4})", "M": "([0-9]{1,2})", "D": "([0-9]{1,2})"}
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def parse_date(text: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
@@ -35,21 +30,6 @@ def iso_date(text: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
     return or_empty(parse_date(text, layouts))
 
 
-def epoch_micros(timestamp: Column) -> Column:
-    """Microseconds from 1970 to a timestamp without time zone. ``timestamp_diff`` would apply the session's."""
-    return ((timestamp - F.expr(_EPOCH)).cast("decimal(19,6)") * 1_000_000).cast("bigint")
-
-
-def from_epoch_micros(micros: Column) -> Column:
-    """The inverse of :func:`epoch_micros`."""
-    return F.expr(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * micros
-
-
-def period_start(micros: Column, step: int) -> Column:
-    """The start of the period of ``step`` microseconds that an instant falls in."""
-    return micros - F.pmod(micros, F.lit(step))
-
-
 def _layout_rewrite(layouts: Sequence[str]) -> tuple[str, str]:
     """One pattern for all layouts and a replacement that reorders a match; unused groups expand to nothing."""
     if not layouts or any(layout.count(part) != 1 for layout in layouts for part in _PART_PATTERNS):

@@ -1,94 +1,88 @@
-"""Inspect JSON values whose type is known only row by row.
+"""Strict JSON parsing, and values whose type is known only row by row.
 
-A value is a ``VARIANT`` Column, null where its key is missing. An object is a ``map<string,variant>`` Column, so
-``record["name"]`` looks a key up literally and case-sensitively.
+Asked for a string, ``from_json`` gives any value as text, so ``27`` and ``"27"`` come out alike. To keep them apart,
+:func:`mark_strings` puts a space after every double quote before parsing. After a closing quote that is only white
+space; after an opening quote it marks the string. A *value* here is therefore a string Column that holds
 
-A variant turns an integer beyond 64 bits into a decimal or rounds it to a double. :func:`protect_literals` therefore
-rewrites long integers as tagged strings before parsing, and every function here treats those as the integers they are.
+* a space and the content, for a JSON string;
+* compact JSON text, for a number, boolean, array or object;
+* null, for JSON null and for a missing key.
+
+Read values only through this module's functions. Compared with ``VARIANT``, this converts records about three times as
+fast, skips the keys that nobody asked for, and keeps integers of any size exact.
 """
 
-from collections.abc import Sequence
+import json
+import re
+from collections.abc import Callable, Iterable, Sequence
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-OBJECT_ARRAY = "array<map<string,variant>>"
 STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 
-# U+FDD0 is a noncharacter, which Unicode reserves for a program's internal use.
-_INTEGER_TAG = "\ufdd0integer\ufdd0"
-_LONG_INTEGER = r"(?<![^\s:,\[])-?[1-9][0-9]{18,}+(?=\s*+(?:[,\]}]|\z))"
-_UP_TO_LONG_INTEGER = rf'\G((?:{STRING_LITERAL}|(?!{_LONG_INTEGER})[^"])*+)({_LONG_INTEGER})'
-_SURROGATE = r"\\u[dD][89a-fA-F]\p{XDigit}{2}"
-_SURROGATE_PAIR = r"\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
-_UP_TO_LONE_SURROGATE = rf"\G((?:[^\\]++|{_SURROGATE_PAIR}|(?!{_SURROGATE})\\.)*+){_SURROGATE}"
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": "100000",
+    "columnNameOfCorruptRecord": "broken",
+}
+_ALL_KEYS = "map<string,string>"
+# Has no leading space, so no key of a marked text can equal it.
+_SEAL = "seal"
 
 
-def protect_literals(json_text: Column) -> Column:
-    """Rewrite the two kinds of literal that a variant cannot hold, without changing whether the text is valid.
+def mark_strings(json_text: Column) -> Column:
+    """Turn JSON text into a value. This does not change whether the text is valid."""
+    # A quote spelled \u0022 would go unmarked, so it is respelled first.
+    respelled = F.regexp_replace(json_text, r"(?<!\\)((?:\\\\)*+\\)u0022", '$1"')
+    return F.replace(F.when(json_text.contains("\\u0022"), respelled).otherwise(json_text), F.lit('"'), F.lit('" '))
 
-    Long integers become tagged strings. Escaped lone surrogates become U+FFFD: as keys they would corrupt the variant
-    and fail the task that reads it. Ordinary lines pay only for the search.
-    """
-    unusual = json_text.rlike(r"[0-9\\](?:[0-9]{18}|u[dD])")
-    tagged = F.regexp_replace(json_text, _UP_TO_LONG_INTEGER, f'$1"{_INTEGER_TAG}$2"')
-    return F.when(unusual, F.regexp_replace(tagged, _UP_TO_LONE_SURROGATE, "$1\ufffd")).otherwise(json_text)
 
+def parse_object(json_text: Column, keys: Iterable[str]) -> Column:
+    """The values of some keys, for :func:`member` to read; null unless the text is exactly one RFC 8259 object."""
+    as_parsed, as_read = _object_types(keys)
+    return _parse_whole(json_text, as_parsed, lambda last: last[_SEAL].isNotNull()).cast(as_read)
 
-def is_present(value: Column) -> Column:
-    """Whether a value is neither missing nor JSON null. Never null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
 
+def is_json(json_text: Column) -> Column:
+    """Whether a text without outer white space is exactly one RFC 8259 value of any type."""
+    return (json_text == "null") | _parse_whole(json_text, "string", lambda last: last == f'{{"{_SEAL}":0}}').isNotNull()
 
-def first_present(record: Column, keys: Sequence[str]) -> Column:
-    """The value of the first key of an object that is neither missing nor null."""
-    candidates = [F.when(is_present(record[key]), record[key]) for key in keys]
-    return F.coalesce(*candidates, F.lit(None).cast("variant"))
 
+def member(holder: Column, key: str) -> Column:
+    """The value of a key that an object was parsed for. For a lower-case key, ``holder[key]`` does the same."""
+    return holder[_field_name(key)]
 
-def array_length(value: Column) -> Column:
-    """The number of elements of an array; null for any other value."""
-    return F.array_size(value.try_cast("array<struct<>>"))
 
-
-def elements(value: Column) -> Column:
-    """The elements of an array, as values; null for any other value."""
-    return value.try_cast("array<variant>")
-
-
-def object_elements(value: Column) -> Column:
-    """The elements of an array as objects, with null in the place of each non-object; null for any other value."""
-    return value.try_cast(OBJECT_ARRAY)
-
-
-def object_count(value: Column) -> Column:
-    """How many elements of an array are objects; 0 for any other value."""
-    objects = F.array_compact(value.try_cast("array<struct<>>"))
-    return F.coalesce(F.array_size(objects), F.lit(0)).cast("bigint")
+def first_present(holder: Column, keys: Sequence[str]) -> Column:
+    """The value of the first of the keys that is neither missing nor null."""
+    values = [member(holder, key) for key in keys] or [F.lit(None).cast("string")]
+    return F.coalesce(*values) if len(values) > 1 else values[0]
 
 
 def json_type(value: Column) -> Column:
-    """One of null, boolean, integer, float, string, array and object; SQL null for a missing value."""
-    scalar = F.schema_of_variant(value)
+    """One of null, boolean, integer, float, string, array and object."""
     return (
-        F.when(_is_array(value), "array")
-        .when(_is_object(value), "object")
-        .when(scalar == "STRING", F.when(value.cast("string").startswith(_INTEGER_TAG), "integer").otherwise("string"))
-        .when(scalar == "BIGINT", "integer")
-        .when(scalar == "VOID", "null")
-        .when(scalar == "BOOLEAN", "boolean")
-        .when(value.isNotNull(), "float")
+        F.when(value.isNull(), "null")
+        .when(value.startswith(" "), "string")
+        .when(value.startswith("["), "array")
+        .when(value.startswith("{"), "object")
+        .when(value.isin("true", "false"), "boolean")
+        .when(integer_digits(value).isNotNull(), "integer")
+        .otherwise("float")
     )
 
 
 def string_value(value: Column) -> Column:
     """The content of a JSON string; null for any other value, which is never coerced."""
-    return F.when(json_type(value) == "string", value.cast("string"))
+    return F.when(value.startswith(" "), _unmark(F.substr(value, F.lit(2))))
 
 
 def integer_digits(value: Column) -> Column:
     """The sign and digits of a JSON integer of any size; null for any other value, ``"7"`` and ``7.0`` included."""
-    return F.when(json_type(value) == "integer", _untag(value.cast("string")))
+    return F.when(value.rlike(r"\A-?[0-9]++\z"), value)
 
 
 def integer_value(value: Column) -> Column:
@@ -97,35 +91,128 @@ def integer_value(value: Column) -> Column:
 
 
 def value_text(value: Column) -> Column:
-    """Any value as text; null where it is missing or null.
+    """Any value as text; null stays null.
 
     Strings are unchanged, booleans give ``True`` and ``False``, a number written with a fraction keeps at least one
     decimal, and arrays and objects give compact JSON.
     """
-    text, scalar = value.cast("string"), F.schema_of_variant(value)
+    # The parser writes a float below 0.001 or from 10^7 with an exponent. Cells are plain from 0.0001 up to 10^16.
+    needs_plain_form = value.contains("E") & value.rlike(r"\A[-0-9.]++E(?:-4|[7-9]|1[0-5])\z")
+    plain_form = F.regexp_replace(value.try_cast("decimal(38,22)").cast("string"), r"(?<=[0-9])0++\z", "")
     return (
-        F.when(_is_array(value) | _is_object(value), F.regexp_replace(text, f'"{_INTEGER_TAG}(-?[0-9]++)"', "$1"))
-        .when(scalar == "STRING", _untag(text))
-        .when(scalar == "BIGINT", F.to_json(value))
-        .when(scalar == "BOOLEAN", F.translate(text, "tf", "TF"))
-        .when(scalar.endswith(",0)"), F.concat(text, F.lit(".0")))
-        .otherwise(text)
+        string_value(value)
+        .when(value.isin("true", "false"), F.translate(value, "tf", "TF"))
+        .when(needs_plain_form, plain_form)
+        .when(value.contains('"'), _unmark(_without_shadowed_members(value)))
+        .otherwise(value)
     )
 
 
-def value_json(value: Column) -> Column:
-    """A value as JSON text in which ``27.0`` stays a float; null where it is missing or null."""
-    return F.when(json_type(value).isin("string", "boolean"), F.to_json(value)).otherwise(value_text(value))
+def to_python(value: str) -> Any:
+    """Decode a value that was handed to Python."""
+    text = value.replace('" ', '"')
+    return text[1:] if text.startswith(" ") else json.loads(text)
+
+
+def array_length(value: Column) -> Column:
+    """The number of elements of an array; null for any other value."""
+    return F.json_array_length(_if_array(value))
+
+
+def elements(value: Column) -> Column:
+    """The elements of an array, as values; null for any other value."""
+    return F.from_json(_if_array(value), "array<string>", _OPTIONS)
+
+
+def object_elements(value: Column, keys: Iterable[str]) -> Column:
+    """The elements of an array, parsed for some keys, with null for each non-object; null for any other value."""
+    as_parsed, as_read = _object_types(keys)
+    return _objects(value, as_parsed).cast(f"array<{as_read}>")
+
+
+def object_count(value: Column) -> Column:
+    """How many elements of an array are objects; 0 for any other value."""
+    return F.coalesce(F.array_size(F.array_compact(object_elements(value, ()))), F.lit(0)).cast("bigint")
+
+
+def all_members(value: Column) -> Column:
+    """Every ``json_key`` of an object with its ``value``, as an array. Of a repeated key only the last counts."""
+    return _bind(F.from_json(value, _ALL_KEYS, _OPTIONS), _last_entries)
+
+
+def all_members_of_elements(value: Column) -> Column:
+    """:func:`all_members` of each object in an array; null for any other value."""
+    return F.transform(F.array_compact(_objects(value, _ALL_KEYS)), _last_entries)
+
+
+def _parse_whole(json_text: Column, value_type: str, is_seal: Callable[[Column], Column]) -> Column:
+    """Parse a text as one value with nothing after it.
+
+    Spark stops after the first value and ignores the rest. So the text is parsed as the first element of an array
+    whose second is a seal, which comes out second only if nothing trails.
+    """
+    sealed = F.concat(F.lit('{"pair":['), mark_strings(json_text), F.lit(f',{{"{_SEAL}":0}}]}}'))
+
+    def first_if_sealed(parsed: Column) -> Column:
+        return F.when(parsed["broken"].isNull() & is_seal(F.get(parsed["pair"], 1)), F.get(parsed["pair"], 0))
+
+    return _bind(F.from_json(sealed, f"pair array<{value_type}>, broken string", _OPTIONS), first_if_sealed)
+
+
+def _objects(value: Column, object_type: str) -> Column:
+    """One parse for an array of objects. Only an array that also holds other values is taken element by element."""
+
+    def parse_element(element: Column) -> Column:
+        return F.when(element.startswith("{"), F.from_json(element, object_type, _OPTIONS))
+
+    at_once = F.from_json(_if_array(value), f"array<{object_type}>", _OPTIONS)
+    return F.coalesce(at_once, F.transform(elements(value), parse_element))
+
+
+def _object_types(keys: Iterable[str]) -> tuple[str, str]:
+    """The struct type under the keys as they are spelled in marked text, and the same under their field names."""
+    distinct = list(dict.fromkeys(keys))
+    marked = [" " + key.replace('"', '" ').replace("`", "``") for key in distinct]
+    parsed, read = [*marked, _SEAL], [*map(_field_name, distinct), f"#{_SEAL}"]
+    return tuple("struct<" + ",".join(f"`{name}`:string" for name in names) + ">" for names in (parsed, read))
+
+
+def _field_name(key: str) -> str:
+    """Spark resolves field names without regard to case, and JSON keys do not, so unusual keys go by their bytes."""
+    return key if re.fullmatch("[a-z0-9_]+", key) else f"#{key.encode().hex()}"
+
+
+def _last_entries(parsed: Column) -> Column:
+    """The entries of a parsed map, which holds a repeated key as often as it was sent."""
+    keys = F.map_keys(parsed)
+
+    def describe(entry: Column, position: Column) -> Column:
+        key = string_value(entry["key"]).alias("json_key")
+        return F.struct(key, position.alias("position"), entry["value"].alias("value"))
+
+    def last_of_each_key(by_key: Column) -> Column:
+        return F.filter(by_key, lambda entry, at: ~entry["json_key"].eqNullSafe(F.get(by_key, at + 1)["json_key"]))
+
+    entries = F.transform(F.map_entries(parsed), describe)
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(has_repeats, _bind(F.sort_array(entries), last_of_each_key)).otherwise(entries)
+
+
+def _without_shadowed_members(container: Column) -> Column:
+    """A container's text as sent, unless a key repeats in it; a round trip through a variant then keeps the last."""
+    rewritten, key_end = F.to_json(F.try_parse_json(container)), F.lit('":')
+    lost_keys = F.regexp_count(rewritten, key_end) < F.regexp_count(container, key_end)
+    return F.when(lost_keys, rewritten).otherwise(container)
 
 
-# Containers are recognized by a cast that keeps nothing; schema_of_variant would infer the type of all they hold.
-def _is_array(value: Column) -> Column:
-    return value.try_cast("array<struct<>>").isNotNull()
+def _if_array(value: Column) -> Column:
+    return F.when(value.startswith("["), value)
 
 
-def _is_object(value: Column) -> Column:
-    return value.try_cast("struct<>").isNotNull()
+def _unmark(text: Column) -> Column:
+    return F.replace(text, F.lit('" '), F.lit('"'))
 
 
-def _untag(text: Column) -> Column:
-    return F.replace(text, F.lit(_INTEGER_TAG))
+def _bind(expensive: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate an expression once, however often ``use`` mentions it."""
+    return F.transform(F.array(expensive), use)[0]

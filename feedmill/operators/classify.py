@@ -1,15 +1,15 @@
 """Give every raw line a status, and parse the ones that hold a record."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions.json_values import OBJECT_ARRAY, protect_literals
+from feedmill.functions.json_values import is_json, parse_object
 from feedmill.functions.masking import mask_text
-from feedmill.functions.text import trim_white_space
+from feedmill.functions.text import is_filled, trim_white_space
 from feedmill.operators.evaluate import evaluate_once
-from feedmill.operators.rules import Rule, first_failure
+from feedmill.operators.rules import Rule, first_failure, keys_read
 
 # Lines of this many bytes or more are withheld unread.
 MAX_LINE_BYTES = 10 * 1024 * 1024
@@ -31,62 +31,62 @@ INVALID_STATUSES = (OVERSIZE, MALFORMED, NON_OBJECT)
 MALFORMED_REASON = "JSON_MALFORMADO"
 WRONG_TYPE_REASON = "TIPO_INVALIDO"
 
+# A parse that fails costs an exception, so a line is parsed only as what its first character allows.
+_MAY_BE_OTHER_JSON = r'\A[-0-9"\[tfn]'
+
 
 def has_status(*statuses: str) -> Column:
     """Whether a classified line has one of the statuses."""
     return F.col("status").isin(*statuses)
 
 
-def classify(lines: DataFrame, rules: Sequence[Rule] = (), max_line_bytes: int = MAX_LINE_BYTES) -> DataFrame:
+def classify(
+    lines: DataFrame, rules: Sequence[Rule] = (), keys: Iterable[str] = (), max_line_bytes: int = MAX_LINE_BYTES
+) -> DataFrame:
     """Classify ``line_text``, a batch or a stream, with one JSON parse per line and no shuffle.
 
     The size limit applies to ``byte_length`` if the lines have that column, else to the text's own length. Adds:
 
     * ``status``: the first of oversize, blank, malformed, non_object, filtered and accepted that applies;
     * ``reason``: why the line is malformed, not an object or filtered by ``rules``;
-    * ``record``: the parsed object of a filtered or accepted line;
+    * ``record``: for a filtered or accepted line, the values of ``keys`` and of the keys that the rules read;
     * ``payload``: the trimmed, masked text of a malformed or non-object line.
     """
+    # Lets the last of repeated keys win when a nested value becomes cell text. Spark has no per-expression option.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     raw, text, record = F.col("line_text"), F.col("_text"), F.col("record")
     oversize = (F.col("byte_length") if "byte_length" in lines.columns else F.octet_length(raw)) >= max_line_bytes
-    bare_object = raw.startswith("{") & raw.endswith("}")
-    trimmed = F.when(oversize, None).when(bare_object, raw).otherwise(trim_white_space(raw))
+    trimmed = F.when(oversize, None).when(_is_braced(raw), raw).otherwise(trim_white_space(raw))
+    parsed = evaluate_once(lines.withColumn("_text", trimmed), "record", _record(text, [*keys_read(rules), *keys]))
 
-    parsed = _parse_strictly(evaluate_once(lines, "_text", trimmed), text)
-    checked = evaluate_once(parsed, "_failure", F.when(record.isNotNull(), first_failure(record, rules)))
-    status = (
-        F.when(oversize, OVERSIZE)
-        .when(text.isNull() | (text == ""), BLANK)
-        .when(~F.col("_is_json"), MALFORMED)
-        .when(record.isNull(), NON_OBJECT)
-        .when(F.col("_failure").isNotNull(), FILTERED)
-        .otherwise(ACCEPTED)
-    )
     reason = (
-        F.when(has_status(MALFORMED), MALFORMED_REASON)
-        .when(has_status(NON_OBJECT), F.concat(F.lit(f"{WRONG_TYPE_REASON}:"), _type_name(text)))
-        .otherwise(F.col("_failure"))
+        F.when(record.isNotNull(), first_failure(record, rules))
+        .when(~is_filled(text), None)
+        .when(text.rlike(_MAY_BE_OTHER_JSON) & is_json(text), F.concat(F.lit(f"{WRONG_TYPE_REASON}:"), _type_name(text)))
+        .otherwise(MALFORMED_REASON)
     )
-    return (
-        evaluate_once(checked, "status", status)
-        .withColumns({"reason": reason, "payload": F.when(has_status(*DEAD_LETTER_STATUSES), mask_text(text))})
-        .drop("_text", "_is_json", "_failure")
+    status = (
+        F.when(record.isNotNull(), F.when(F.col("reason").isNull(), ACCEPTED).otherwise(FILTERED))
+        .when(F.col("reason") == MALFORMED_REASON, MALFORMED)
+        .when(F.col("reason").isNotNull(), NON_OBJECT)
+        .when(oversize, OVERSIZE)
+        .otherwise(BLANK)
     )
+    payload = F.when(record.isNull() & F.col("reason").isNotNull(), mask_text(text))
+    return evaluate_once(parsed, "reason", reason).withColumns({"status": status, "payload": payload}).drop("_text")
 
 
-def _parse_strictly(lines: DataFrame, text: Column) -> DataFrame:
-    """Add ``_is_json``, true if the text is exactly one JSON value, and ``record`` if that value is an object.
+def records_in(lines: DataFrame, keys: Iterable[str] = ()) -> DataFrame:
+    """The lines that hold a JSON object, with the values of ``keys`` as ``record``."""
+    return classify(lines, keys=keys).where(F.col("record").isNotNull())
 
-    Spark's parsers stop after the first value and ignore what follows. So the text is parsed as the first element of
-    an array whose second is a seal holding the text's own hash: the seal comes out second only if nothing trails.
-    """
-    # Lets the last of repeated keys win. Spark offers this as a session setting only.
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), protect_literals(text), F.lit(',{"'), seal, F.lit('":0}]'))
-    parsed = evaluate_once(lines, "_sealed", F.when(text != "", F.try_parse_json(sealed).try_cast(OBJECT_ARRAY)))
-    is_json = F.get("_sealed", 1)[seal].isNotNull()
-    return parsed.withColumns({"_is_json": is_json, "record": F.when(is_json, F.get("_sealed", 0))}).drop("_sealed")
+
+def _is_braced(text: Column) -> Column:
+    return text.startswith("{") & text.endswith("}")
+
+
+def _record(text: Column, keys: Sequence[str]) -> Column:
+    return F.when(_is_braced(text), parse_object(text, keys))
 
 
 def _type_name(json_text: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ class Field:
     """One output column: its name, its CSV title, the keys to try in order, and how the value becomes a cell.
 
     A Column converter must not fail on bad values, so it should use the ``try_`` functions. Wrap code that may raise
-    in :class:`PythonConverter`. On typed records a field has exactly one key, the name of a struct field.
+    in :class:`PythonConverter`. On typed records the keys are the lower-case names of struct fields.
     """
 
     name: str
@@ -30,7 +31,7 @@ class Field:
 
     def read(self, holder: Column) -> Column:
         """The field's raw value in a record or child."""
-        return holder[self.keys[0]] if len(self.keys) == 1 else first_present(holder, self.keys)
+        return first_present(holder, self.keys)
 
 
 @dataclass(frozen=True)
@@ -52,6 +53,10 @@ class Output:
     def per_child(self) -> bool:
         return any(field.from_child for field in self.fields)
 
+    def keys(self, *, from_child: bool) -> list[str]:
+        """The keys that the fields read from the child, or from the record itself."""
+        return [key for field in self.fields if field.from_child == from_child for key in field.keys]
+
     def with_converter(self, column: str, convert: Converter | PythonConverter) -> "Output":
         """The same output with another converter for one column."""
         if column not in self.columns:
@@ -64,11 +69,15 @@ class Output:
 
     def csv_record(self) -> Column:
         """The CSV record of a row that has this output's columns."""
-        return csv_record([F.col(name) for name in self.columns])
+        return csv_record(F.array(*self.columns))
+
+    def named_cells(self, cells: Column) -> list[Column]:
+        """An array of cells as this output's columns."""
+        return [cells[index].alias(name) for index, name in enumerate(self.columns)]
 
 
 def with_outputs(rows: DataFrame, outputs: Sequence[Output], record: Column, children: Column) -> DataFrame:
-    """Add, under each output's name, the array of rows that the record gives: ``child_index`` and the cells.
+    """Add, under each output's name, the array of rows that the record gives: ``child_index`` and ``cells``.
 
     A null record and a null child give no rows. If a Python converter raises, the record gives no rows in any output,
     and ``error`` and ``failed_index`` say what failed and for which child. Keeping a record's rows together until they
@@ -90,17 +99,26 @@ def with_outputs(rows: DataFrame, outputs: Sequence[Output], record: Column, chi
 
 def unnest(converted: DataFrame, output: Output, *keep: str | Column) -> DataFrame:
     """One output of :func:`with_outputs` as flat rows: the kept columns, ``child_index`` and the cells."""
-    return converted.select(*keep, F.inline(output.name))
+    rows = converted.select(*keep, F.inline(output.name))
+    return rows.select("*", *output.named_cells(F.col("cells"))).drop("cells")
 
 
 def _output_rows(output: Output, record: Column, outcomes: dict[Field, str]) -> Column:
-    def cell(field: Field, child: Column | None, index: Column) -> Column:
-        if field in outcomes:
-            return F.get(f"{outcomes[field]}.cells", index if field.from_child else 0)
-        return field.convert(field.read(child if field.from_child else record))
-
     def row(child: Column | None, index: Column) -> Column:
-        return F.struct(index.alias("child_index"), *(cell(f, child, index).alias(f.name) for f in output.fields))
+        def value(field: Field) -> Column:
+            return field.read(child if field.from_child else record)
+
+        def cell(field: Field) -> Column:
+            if field in outcomes:
+                return F.get(f"{outcomes[field]}.cells", index if field.from_child else 0)
+            return field.convert(value(field))
+
+        # Neighbouring text fields share one expression, which keeps the plan of a wide mapping small.
+        runs = (
+            F.transform(F.array(*map(value, fields)), text_cell) if is_text else F.array(*map(cell, fields))
+            for is_text, fields in groupby(output.fields, lambda field: field.convert is text_cell)
+        )
+        return F.struct(index.alias("child_index"), F.concat(*runs).alias("cells"))
 
     if not output.per_child:
         return F.array(row(None, F.lit(None).cast("int")))

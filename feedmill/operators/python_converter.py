@@ -1,6 +1,5 @@
 """Run a user's plain Python function as a field converter, so that an exception costs one record and not the job."""
 
-import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
@@ -10,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from feedmill.functions.json_values import value_json
+from feedmill.functions.json_values import to_python
 
 _OUTCOME = pa.struct([("cells", pa.list_(pa.string())), ("failed_index", pa.int32()), ("error", pa.string())])
 
@@ -33,7 +32,7 @@ class PythonConverter:
             return pa.array([self._convert_record(values or ()) for values in records.to_pylist()], _OUTCOME)
 
         def encode(holder: Column) -> Column:
-            return F.when(holder.isNotNull(), F.coalesce(value_json(read(holder)), F.lit("null")))
+            return F.when(holder.isNotNull(), F.coalesce(read(holder), F.lit("null")))
 
         return F.arrow_udf(convert_batch, from_arrow_type(_OUTCOME))(F.transform(holders, encode))
 
@@ -41,7 +40,7 @@ class PythonConverter:
         cells = []
         for index, value in enumerate(values):
             try:
-                cell = None if value is None else self.function(json.loads(value))
+                cell = None if value is None else self.function(to_python(value))
                 cells.append(b"" if cell is None else str(cell).encode())
             except Exception as error:
                 return {"failed_index": index, "error": type(error).__name__}

@@ -1,4 +1,4 @@
-"""Ordered validation rules, and the standard checks to build them from."""
+"""Ordered validation rules, and the standard kinds of rule."""
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -7,18 +7,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedmill.functions.dates import parse_date
-from feedmill.functions.json_values import array_length, integer_digits, string_value
+from feedmill.functions.json_values import array_length, integer_digits, member, string_value
 from feedmill.functions.text import normalize_label
 
-Check = Callable[[Column], Column]
-
 
 @dataclass(frozen=True)
 class Rule:
-    """A predicate on a record, and the reason given to records for which it is false or null."""
+    """A predicate on a record, and the reason given to records for which it is false or null.
+
+    On a JSON feed, ``keys`` names the top-level keys that the predicate reads, because no others are parsed.
+    """
 
     reason: str
-    passes: Check
+    passes: Callable[[Column], Column]
+    keys: tuple[str, ...] = ()
 
     def fails(self, record: Column) -> Column:
         """Whether the record breaks the rule. Never null."""
@@ -30,36 +32,46 @@ def first_failure(record: Column, rules: Sequence[Rule]) -> Column:
     return F.coalesce(*(F.when(rule.fails(record), rule.reason) for rule in rules), F.lit(None).cast("string"))
 
 
-def has_text(key: str) -> Check:
-    """The key holds a non-empty string."""
-    return lambda record: string_value(record[key]) != ""
+def keys_read(rules: Iterable[Rule]) -> list[str]:
+    """The keys that a record must be parsed for to be checked by the rules."""
+    return [key for rule in rules for key in rule.keys]
+
+
+def value_rule(reason: str, key: str, check: Callable[[Column], Column]) -> Rule:
+    """A rule on the value of one key."""
+    return Rule(reason, lambda record: check(member(record, key)), (key,))
+
+
+def text_rule(reason: str, key: str) -> Rule:
+    """The key must hold a non-empty string."""
+    return value_rule(reason, key, lambda value: string_value(value) != "")
 
 
-def has_label(key: str, allowed: Iterable[str]) -> Check:
-    """The key holds a string whose normalized form is on the allow-list."""
+def label_rule(reason: str, key: str, allowed: Iterable[str]) -> Rule:
+    """The key must hold a string whose normalized form is on the allow-list."""
     labels = list(allowed)
-    return lambda record: normalize_label(string_value(record[key])).isin(labels)
+    return value_rule(reason, key, lambda value: normalize_label(string_value(value)).isin(labels))
 
 
-def has_date(key: str) -> Check:
-    """The key holds a string that names a real day in an accepted layout."""
-    return lambda record: parse_date(string_value(record[key])).isNotNull()
+def date_rule(reason: str, key: str) -> Rule:
+    """The key must hold a string that names a real day in an accepted layout."""
+    return value_rule(reason, key, lambda value: parse_date(string_value(value)).isNotNull())
 
 
-def has_integer(key: str, least: int | None = None, most: int | None = None) -> Check:
-    """The key holds an integer, of any size, within the inclusive bounds."""
+def integer_rule(reason: str, key: str, least: int | None = None, most: int | None = None) -> Rule:
+    """The key must hold an integer, of any size, within the inclusive bounds."""
 
-    def check(record: Column) -> Column:
-        digits = integer_digits(record[key])
+    def check(value: Column) -> Column:
+        digits = integer_digits(value)
         open_on_its_side = F.when(digits.startswith("-"), least is None).when(digits.isNotNull(), most is None)
         return F.coalesce(_within(digits.try_cast("bigint"), least, most), open_on_its_side)
 
-    return check
+    return value_rule(reason, key, check)
 
 
-def has_array(key: str, least: int | None = None, most: int | None = None) -> Check:
-    """The key holds an array whose length is within the inclusive bounds."""
-    return lambda record: _within(array_length(record[key]), least, most)
+def array_rule(reason: str, key: str, least: int | None = None, most: int | None = None) -> Rule:
+    """The key must hold an array whose length is within the inclusive bounds."""
+    return value_rule(reason, key, lambda value: _within(array_length(value), least, most))
 
 
 def _within(number: Column, least: int | None, most: int | None) -> Column:

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.clubs.feed import CLUB_FEED, club_value, player_count
+from feedmill.clubs.feed import CLUB_FEED, PLAYERS_KEY, club_value, player_count
 from feedmill.clubs.tables import read_messages
 from feedmill.functions.cells import text_cell
 from feedmill.functions.json_repair import repair_proposals
-from feedmill.functions.json_values import is_present
 from feedmill.operators.classify import MALFORMED, NO_SIZE_LIMIT, classify, has_status
 
 
@@ -21,10 +20,10 @@ def salvage(lines: DataFrame, *keep: str) -> DataFrame:
     malformed = classify(lines).where(has_status(MALFORMED))
     proposals = F.posexplode(repair_proposals(F.col("line_text"))).alias("record_index", "proposal")
     mended = malformed.select(*keep, proposals).select(*keep, "record_index", "proposal.*")
-    is_club = is_present(club_value("championship")) | (
-        is_present(club_value("club_id")) & club_value("player_id").isNull()
-    )
-    clubs = classify(mended, CLUB_FEED.rules, NO_SIZE_LIMIT).where(is_club)
+    keys = ["club_id", "name", "championship", PLAYERS_KEY, "player_id"]
+    has = {key: club_value(key).isNotNull() for key in keys}
+    is_club = has["championship"] | (has["club_id"] & ~has["player_id"])
+    clubs = classify(mended, CLUB_FEED.rules, keys, NO_SIZE_LIMIT).where(is_club)
     return clubs.select(
         *keep,
         "record_index",

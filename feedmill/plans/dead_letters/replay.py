@@ -3,6 +3,7 @@
 import json
 import re
 from contextlib import suppress
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 from feedmill.clubs.feed import CLUB_FEED, PLAYERS, club_value
 from feedmill.clubs.tables import read_table
 from feedmill.functions.cells import text_cell
-from feedmill.operators.classify import ACCEPTED, NO_SIZE_LIMIT, classify, has_status
+from feedmill.operators.classify import ACCEPTED, NO_SIZE_LIMIT, has_status
 from feedmill.operators.evaluate import persisted
-from feedmill.operators.feed import convert_records
+from feedmill.operators.feed import process_lines
 from feedmill.operators.mapping import unnest
 from feedmill.plans.dead_letters.log import parsed_entries
 from feedmill.sources.parquet import store
@@ -42,8 +43,12 @@ def replay(log: DataFrame, output_dir: str) -> DataFrame:
     Nothing is repaired and mask tokens stay. A replay replaces the previous one, so repeating it adds no rows.
     """
     texts = F.posexplode(embedded_objects(F.col("payload"))).alias("object_index", "line_text")
-    objects = classify(parsed_entries(log).select("entry_id", texts), CLUB_FEED.rules, NO_SIZE_LIMIT)
-    converted = convert_records(objects.withColumn("club_id", text_cell(club_value("club_id"))), CLUB_FEED)
+    objects = parsed_entries(log).select("entry_id", texts)
+    converted = (
+        process_lines(objects, replace(CLUB_FEED, max_line_bytes=NO_SIZE_LIMIT), keep_record=True)
+        .withColumn("club_id", text_cell(club_value("club_id")))
+        .drop("record")
+    )
     with Publication(log.sparkSession, output_dir).new_run() as folder, persisted(converted):
         for output in CLUB_FEED.outputs:
             unnest(converted, output, *_ORIGIN).write.parquet(f"{folder}/{output.name}")

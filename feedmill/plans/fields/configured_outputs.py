@@ -57,6 +57,6 @@ def project_by_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _records(name: str, output: Output) -> Column:
     def encode(row: Column) -> Column:
-        return F.struct(F.lit(name), row["child_index"], csv_record([row[column] for column in output.columns]))
+        return F.struct(F.lit(name), row["child_index"], csv_record(row["cells"]))
 
     return F.transform(output.name, encode).cast(_RECORDS)

@@ -14,24 +14,25 @@ def field_value_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cell text of five club fields that providers send with all kinds of JSON types."""
     keys = {"club_id": "club_id", "club_name": "name", "stadium": "stadium", "nickname": "nickname", "titles": "titles"}
     cells = [text_cell(club_value(key)).alias(name) for name, key in keys.items()]
-    return parsed_messages(spark, data_dir).select("message_id", *cells)
+    return parsed_messages(spark, data_dir, keys.values()).select("message_id", *cells)
 
 
 def join_colors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each club's colors as one pipe-separated cell."""
-    return parsed_messages(spark, data_dir).select("message_id", list_cell(club_value("colors")).alias("colors"))
+    colors = list_cell(club_value("colors"))
+    return parsed_messages(spark, data_dir, ["colors"]).select("message_id", colors.alias("colors"))
 
 
 def display_colors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each club's colors as a comma-separated list for people to read."""
     colors = list_display(club_value("colors"))
-    return parsed_messages(spark, data_dir).select("message_id", colors.alias("colors_display"))
+    return parsed_messages(spark, data_dir, ["colors"]).select("message_id", colors.alias("colors_display"))
 
 
 def display_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each club's founding date for people to read: day first if it is hyphenated, and not validated."""
     founded = date_display(club_value("founding_date"))
-    return parsed_messages(spark, data_dir).select("message_id", founded.alias("date_display"))
+    return parsed_messages(spark, data_dir, ["founding_date"]).select("message_id", founded.alias("date_display"))
 
 
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:

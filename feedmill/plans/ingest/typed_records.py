@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from feedmill.clubs.feed import club_value
 from feedmill.clubs.records import TYPED_CLUBS, TYPED_PLAYERS, accepted, player_entries, project, squad_size
-from feedmill.clubs.tables import parsed_messages, read_table
-from feedmill.functions.json_values import elements, integer_value, is_present, object_elements, string_value
+from feedmill.clubs.tables import read_messages, read_table
+from feedmill.functions.json_values import elements, integer_value, object_elements, string_value
 from feedmill.functions.text import or_empty
+from feedmill.operators.classify import records_in
 from feedmill.sources.parquet import store
 from feedmill.sources.publication import Publication
 from feedmill.sources.workspace import work_folder
@@ -39,9 +40,10 @@ def _typed_colors(value: Column) -> Column:
 
 
 def _typed_players(value: Column) -> Column:
-    return F.transform(
-        object_elements(value), lambda player: F.when(player.isNotNull(), F.struct(*_typed_fields(player, PLAYER_TYPES)))
-    )
+    def typed_player(player: Column) -> Column:
+        return F.when(player.isNotNull(), F.struct(*_typed_fields(player, PLAYER_TYPES)))
+
+    return F.transform(object_elements(value, PLAYER_TYPES), typed_player)
 
 
 CLUB_TYPES: Declaration = {
@@ -61,11 +63,11 @@ CLUB_TYPES: Declaration = {
 }
 
 
-def typed_clubs(parsed: DataFrame, *keep: str) -> DataFrame:
-    """Read parsed lines by the declared types. A mistyped value becomes null and is named in ``mistyped_keys``."""
-    typed = parsed.select(*keep, "record", *_typed_fields(F.col("record"), CLUB_TYPES))
+def typed_clubs(lines: DataFrame, *keep: str) -> DataFrame:
+    """Read the records by the declared types. A mistyped value becomes null and is named in ``mistyped_keys``."""
+    typed = records_in(lines, CLUB_TYPES).select(*keep, "record", *_typed_fields(F.col("record"), CLUB_TYPES))
     mistyped = [
-        F.when(F.col(name).isNull() & is_present(club_value(key)), key) for key, (name, _) in sorted(CLUB_TYPES.items())
+        F.when(F.col(name).isNull() & club_value(key).isNotNull(), key) for key, (name, _) in sorted(CLUB_TYPES.items())
     ]
     return typed.withColumn("mistyped_keys", F.concat_ws(",", *mistyped)).drop("record")
 
@@ -81,7 +83,7 @@ def flatten_records(records: DataFrame, output_dir: str) -> DataFrame:
 
 def parse_typed_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all received club lines as a typed, nested table, and summarize each record and its mistyped keys."""
-    stored = store(typed_clubs(parsed_messages(spark, data_dir), "message_id"), work_folder(spark, "typed-clubs"))
+    stored = store(typed_clubs(read_messages(spark, data_dir), "message_id"), work_folder(spark, "typed-clubs"))
     sizes = F.array_size("colors").alias("color_count"), F.array_size("players").alias("player_count")
     return stored.select("message_id", "club_id", "club_name", "titles", *sizes, "mistyped_keys")
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from feedmill.clubs.feed import CLUBS
 from feedmill.clubs.tables import delivery_lines, read_table
-from feedmill.functions.json_values import is_present
 from feedmill.operators.classify import BLANK, INVALID_STATUSES, classify, has_status
 from feedmill.operators.lookup import lookup
 from feedmill.sources.workspace import materialize
@@ -46,9 +45,9 @@ MEASURES = (
 def file_measures(files: DataFrame) -> DataFrame:
     """Per file: its size, its share of broken lines, and the share of mapped club fields that its records fill."""
     record = F.col("record")
-    filled_fields = sum(is_present(field.read(record)).cast("int") for field in CLUBS.fields)
+    filled_fields = sum(field.read(record).isNotNull().cast("int") for field in CLUBS.fields)
     counts = (
-        classify(delivery_lines(files))
+        classify(delivery_lines(files), keys=CLUBS.keys(from_child=False))
         .groupBy("file_id")
         .agg(
             F.count_if(~has_status(BLANK)).alias("content_lines"),

@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedmill.clubs.feed import PLAYERS_KEY, club_value
+from feedmill.clubs.feed import PLAYERS_KEY
 from feedmill.clubs.tables import accepted_messages, parsed_messages, read_table
-from feedmill.functions.json_values import is_present, json_type, object_elements
+from feedmill.functions.json_values import all_members, all_members_of_elements, json_type, mark_strings
+from feedmill.functions.text import WHITE_SPACE
+from feedmill.operators.evaluate import evaluate_once
 from feedmill.sources.workspace import materialize
 
 _KEY = ["key_level", "json_key"]
@@ -20,9 +22,11 @@ def object_members(parsed: DataFrame, *keep: str) -> DataFrame:
     def at_level(level: str, members: Column) -> Column:
         return F.struct(F.lit(level).alias("key_level"), members.alias("members"))
 
-    players = F.transform(F.array_compact(object_elements(club_value(PLAYERS_KEY))), lambda p: at_level("player", p))
-    objects = F.array_append(F.coalesce(players, F.array()), at_level("club", F.col("record")))
-    return _members(parsed.select(*keep, F.inline(objects)), "members", *keep, "key_level")
+    clubs = evaluate_once(parsed, "club", _club_members())
+    squad = F.get(F.filter("club", lambda entry: entry["json_key"] == PLAYERS_KEY), 0)["value"]
+    players = F.transform(all_members_of_elements(F.col("squad")), lambda player: at_level("player", player))
+    objects = F.array_append(F.coalesce(players, F.array()), at_level("club", F.col("club")))
+    return _members(clubs.withColumn("squad", squad).select(*keep, F.inline(objects)), "members", *keep, "key_level")
 
 
 def field_types(parsed: DataFrame) -> DataFrame:
@@ -45,7 +49,7 @@ def key_coverage(accepted: DataFrame, mappings: DataFrame) -> DataFrame:
     """Every key that is mapped or arrives, found to be ``mapped``, ``unmapped`` or ``never_seen``."""
     members = object_members(accepted).where(F.col("json_key").isNotNull())
     arriving = members.groupBy(*_KEY).agg(
-        F.count("*").alias("present_count"), F.count_if(is_present(F.col("value"))).alias("filled_count")
+        F.count("*").alias("present_count"), F.count("value").alias("filled_count")
     )
     named = mappings.select("key_level", F.explode(F.array_distinct(F.array_compact("json_keys"))).alias("json_key"))
     mapped = named.groupBy(*_KEY).agg(F.count("*").alias("mapping_count"))
@@ -57,7 +61,7 @@ def schema_drift(parsed: DataFrame) -> DataFrame:
     """Top-level fields whose share of a provider's lines moved by one half or more from one month to its next."""
     group, field = ["provider", "month_start"], ["json_key", "json_type"]
     monthly = parsed.withColumn("month_start", F.trunc(F.col("received_at").cast("date"), "month"))
-    members = _members(monthly, "record", *group).withColumn("json_type", json_type(F.col("value")))
+    members = _members(monthly, _club_members(), *group).withColumn("json_type", json_type(F.col("value")))
     counts = members.groupBy(*group, *field).agg(F.count("*").alias("hits"), F.count_if("opens_object").alias("lines"))
     counts = materialize(counts, "monthly-fields")
 
@@ -109,6 +113,10 @@ def detect_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_drift(parsed_messages(spark, data_dir))
 
 
-def _members(rows: DataFrame, json_object: str, *keep: str) -> DataFrame:
-    members = rows.select(*keep, F.posexplode_outer(json_object).alias("position", "json_key", "value"))
-    return members.withColumn("opens_object", F.coalesce("position", F.lit(0)) == 0).drop("position")
+def _club_members() -> Column:
+    return all_members(mark_strings(F.ltrim("line_text", F.lit(WHITE_SPACE))))
+
+
+def _members(rows: DataFrame, entries: Column | str, *keep: str) -> DataFrame:
+    members = rows.select(*keep, F.posexplode_outer(entries).alias("at", "entry"))
+    return members.select(*keep, "entry.json_key", "entry.value", (F.coalesce("at", F.lit(0)) == 0).alias("opens_object"))

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmill.clubs.feed import CLUB_FEED, FOUNDING_DATE_KEYS, PLAYERS_KEY, club_value
-from feedmill.clubs.tables import accepted_messages, classified_messages, message_lines, read_table
-from feedmill.functions.cells import date_cell, text_cell
-from feedmill.functions.json_values import array_length, first_present, is_present, object_elements
+from feedmill.clubs.tables import classified_messages, message_lines, read_messages, read_table
+from feedmill.functions.cells import date_cell
+from feedmill.functions.json_values import first_present, json_type, object_elements, string_value
 from feedmill.functions.masking import mask_text
 from feedmill.operators.classify import ACCEPTED, BLANK, FILTERED, INVALID_STATUSES, OVERSIZE, classify, has_status
 from feedmill.operators.evaluate import evaluate_once
@@ -38,14 +38,14 @@ def quality_rollup(classified: DataFrame) -> DataFrame:
     return counts.select("grain", "provider", "received_day", "line_count", *kinds, invalid_share)
 
 
-def value_losses(accepted: DataFrame) -> DataFrame:
+def value_losses(lines: DataFrame) -> DataFrame:
     """Per provider and kind of loss: the values that conversion blanks or skips, and the lines that had any."""
 
     def loses_date(value: Column) -> Column:
-        return (date_cell(value) == "") & (text_cell(value) != "")
+        return (date_cell(value) == "") & value.isNotNull() & ~string_value(value).eqNullSafe("")
 
     def loses_list(value: Column) -> Column:
-        return is_present(value) & array_length(value).isNull()
+        return ~json_type(value).isin("null", "array")
 
     losses = {
         "founding_date": loses_date(first_present(F.col("record"), FOUNDING_DATE_KEYS)),
@@ -54,7 +54,8 @@ def value_losses(accepted: DataFrame) -> DataFrame:
         "players": loses_list(club_value(PLAYERS_KEY)),
         "player_element": F.array_size(F.filter("squad", lambda player: player.isNull())),
     }
-    squads = evaluate_once(accepted, "squad", object_elements(club_value(PLAYERS_KEY)))
+    accepted = classify(lines, CLUB_FEED.rules, [*FOUNDING_DATE_KEYS, "colors", PLAYERS_KEY]).where(has_status(ACCEPTED))
+    squads = evaluate_once(accepted, "squad", object_elements(club_value(PLAYERS_KEY), ["debut_date"]))
     by_kind = F.map_from_arrays(F.lit(list(losses)), F.array(*(lost.cast("int") for lost in losses.values())))
     return (
         squads.select("provider", F.explode(by_kind).alias("loss_kind", "lost"))
@@ -89,7 +90,7 @@ def provider_quality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silent_value_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the values of accepted lines that vanish with no dead letter and no counter to show for it."""
-    return value_losses(accepted_messages(spark, data_dir))
+    return value_losses(read_messages(spark, data_dir))
 
 
 def sample_lines_for_review(spark: SparkSession, data_dir: str) -> DataFrame:

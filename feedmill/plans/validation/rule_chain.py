@@ -3,29 +3,32 @@
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.clubs.feed import player_count
-from feedmill.clubs.tables import configuration_rows, parsed_messages, read_table
+from feedmill.clubs.feed import PLAYERS_KEY, player_count
+from feedmill.clubs.tables import configuration_rows, read_messages, read_table
+from feedmill.operators.classify import records_in
 from feedmill.operators.evaluate import evaluate_once
-from feedmill.operators.rules import Check, Rule, has_array, has_date, has_integer, has_label, has_text
+from feedmill.operators.rules import Rule, array_rule, date_rule, integer_rule, keys_read, label_rule, text_rule
 
 
 def rules_from_table(rules: DataFrame) -> dict[int, Rule]:
     """The chain that a rules table describes, by ``rule_id`` and in that order."""
-    return {row.rule_id: Rule(row.reason, _check(row)) for row in configuration_rows(rules, "rule_id")}
+    return {row.rule_id: _rule(row) for row in configuration_rows(rules, "rule_id")}
 
 
-def first_failed_rules(parsed: DataFrame, chain: dict[int, Rule], *keep: str) -> DataFrame:
+def first_failed_rules(lines: DataFrame, chain: dict[int, Rule], *keep: str) -> DataFrame:
     """For each record: whether it is valid, and otherwise the id and reason of the first rule that it breaks."""
     record, failure = F.col("record"), F.col("failure")
     failures = [F.when(rule.fails(record), _failure(rule_id, rule.reason)) for rule_id, rule in chain.items()]
+    parsed = records_in(lines, keys_read(chain.values()))
     checked = evaluate_once(parsed, "failure", F.coalesce(*failures, _failure(None, None)))
     return checked.select(*keep, failure["failed_rule_id"].isNull().alias("is_valid"), "failure.*")
 
 
-def rule_impact(parsed: DataFrame, rules: DataFrame) -> DataFrame:
+def rule_impact(lines: DataFrame, rules: DataFrame) -> DataFrame:
     """For each rule: how many records fail it, fail it first and fail only it, and the players lost with the first."""
-    record = F.col("record")
-    verdicts = [F.when(rule.fails(record), rule_id) for rule_id, rule in rules_from_table(rules).items()]
+    chain = rules_from_table(rules)
+    verdicts = [F.when(rule.fails(F.col("record")), rule_id) for rule_id, rule in chain.items()]
+    parsed = records_in(lines, [*keys_read(chain.values()), PLAYERS_KEY])
     checked = evaluate_once(parsed, "failures", F.array_compact(F.array(*verdicts).cast("array<bigint>")))
     failures = checked.select("failures", "record", F.posexplode("failures").alias("rank", "rule_id"))
     is_first = F.col("rank") == 0
@@ -41,29 +44,29 @@ def rule_impact(parsed: DataFrame, rules: DataFrame) -> DataFrame:
 def validate_rule_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every received record against the ``validation_rules`` table; the first failure gives the reason."""
     chain = rules_from_table(read_table(spark, data_dir, "validation_rules"))
-    return first_failed_rules(parsed_messages(spark, data_dir), chain, "message_id")
+    return first_failed_rules(read_messages(spark, data_dir), chain, "message_id")
 
 
 def rule_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each rule of the ``validation_rules`` table keeps out, before the chain is changed."""
-    return rule_impact(parsed_messages(spark, data_dir), read_table(spark, data_dir, "validation_rules"))
+    return rule_impact(read_messages(spark, data_dir), read_table(spark, data_dir, "validation_rules"))
 
 
-def _check(row: Row) -> Check:
-    """The check of one configured rule. A kind that this version does not know lets every record pass."""
+def _rule(row: Row) -> Rule:
+    """One configured rule. A kind that this version does not know lets every record pass."""
     match row.check_kind:
         case "text":
-            return has_text(row.json_key)
+            return text_rule(row.reason, row.json_key)
         case "label":
-            return has_label(row.json_key, row.allowed_labels or ())
+            return label_rule(row.reason, row.json_key, row.allowed_labels or ())
         case "date":
-            return has_date(row.json_key)
+            return date_rule(row.reason, row.json_key)
         case "integer":
-            return has_integer(row.json_key, row.min_value, row.max_value)
+            return integer_rule(row.reason, row.json_key, row.min_value, row.max_value)
         case "array":
-            return has_array(row.json_key, row.min_value, row.max_value)
+            return array_rule(row.reason, row.json_key, row.min_value, row.max_value)
         case _:
-            return lambda record: F.lit(True)
+            return Rule(row.reason, lambda record: F.lit(True))
 
 
 def _failure(rule_id: int | None, reason: str | None) -> Column:

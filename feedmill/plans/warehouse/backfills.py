@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.clubs.feed import CHAMPIONSHIPS, CLUBS, club_feed
+from feedmill.clubs.feed import CHAMPIONSHIPS, club_feed, club_value
 from feedmill.clubs.records import newest_records, record_time, squad_size
 from feedmill.clubs.tables import delivery_lines, read_table
 from feedmill.functions.dates import iso_date
+from feedmill.functions.json_values import string_value
 from feedmill.functions.text import is_filled, normalize_label, or_empty
 from feedmill.operators.classify import ACCEPTED, has_status
 from feedmill.operators.evaluate import evaluate_once, persisted
@@ -45,11 +46,12 @@ def load_leagues(files: DataFrame, leagues: Sequence[str], folder: str) -> list[
     """
     feed = club_feed(leagues)
     line = ["file_id", "line_number"]
-    league = normalize_label(F.get(CLUBS.name, 0)["championship"]).alias("league")
-    with persisted(process_lines(delivery_lines(files), feed).where(has_status(ACCEPTED))) as admitted:
+    league = normalize_label(string_value(club_value("championship"))).alias("league")
+    processed = process_lines(delivery_lines(files), feed, keep_record=True).where(has_status(ACCEPTED))
+    with persisted(processed.select(*line, league, *(output.name for output in feed.outputs))) as admitted:
         return [
             append_new(
-                unnest(admitted, output, *line, league),
+                unnest(admitted, output, *line, "league"),
                 f"{folder}/{output.name}",
                 partition="league",
                 identity=[*line, "child_index"] if output.per_child else line,

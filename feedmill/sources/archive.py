@@ -1,15 +1,13 @@
 """Archives: tables that keep one whole file per row in ``file_bytes``."""
 
-import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.sources.filesystem import make_folder
+from feedmill.sources.task_files import TaskFolder
 from feedmill.sources.workspace import work_folder
 
 UTF8_BOM = b"\xef\xbb\xbf"
@@ -46,16 +44,13 @@ def unpack(files: DataFrame, id_column: str, suffix: str, folder: str | None = N
     spark = files.sparkSession
     folder = folder or work_folder(spark, "unpacked")
     make_folder(spark, folder)
-    uri = quote(folder.replace("s3a://", "s3://", 1), safe=":/@")
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
+        target = TaskFolder(folder)
         for batch in batches:
             for file_id, content in zip(*batch.columns):
-                hidden = f"{root}/.{uuid.uuid4().hex}"
-                with file_system.open_output_stream(hidden) as stream:
+                with target.create(f"{file_id.as_py()}{suffix}") as stream:
                     stream.write(content.as_buffer())
-                file_system.move(hidden, f"{root}/{file_id.as_py()}{suffix}")
             yield batch.select([0])
 
     written = files.select(id_column, "file_bytes").mapInArrow(write_files, files.select(id_column).schema)

@@ -6,44 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.clubs.feed import CLUB_DETAILS, CLUBS
-from feedmill.clubs.records import TYPED_CLUBS, accepted, project, record_time, with_club_id
+from feedmill.clubs.records import RECORD_ORDER, TYPED_CLUBS, accepted, in_scope, newest_records, project, with_club_id
 from feedmill.clubs.tables import read_table
-from feedmill.functions.dates import epoch_micros, from_epoch_micros
 from feedmill.functions.text import is_filled
-from feedmill.streaming.fold import KeyedFold, keep_first, keep_last
-from feedmill.streaming.table import StreamTable, replay
+from feedmill.streaming.table import replay
+from feedmill.streaming.upsert import UpsertTable
 
-_DECIDING_RECORDS = KeyedFold(("club_id",), keep_last)
-_FIRST_RECORDS = KeyedFold(("club_id",), keep_first)
 
-
-def current_clubs_table(records: DataFrame, folder: str) -> StreamTable:
+def current_clubs_table(records: DataFrame, folder: str) -> UpsertTable:
     """Keeps each club's newest record that names a championship; older and replayed records change nothing.
 
-    A record out of scope is kept too. It removes the club, and stops a late older record from bringing it back.
+    A record out of scope is kept as ``removed``, which stops a late older record from bringing the club back.
     """
-    usable = with_club_id(records).where(is_filled(F.col("championship")))
-    cells = project(usable, TYPED_CLUBS, epoch_micros(record_time()).alias("time"), "record_id")
-    return StreamTable(_DECIDING_RECORDS.revisions(cells.select("club_id", "time", "record_id", *CLUB_DETAILS)), folder)
+    deciding = newest_records(records.where(is_filled(F.col("championship"))), CLUB_DETAILS)
+    clubs = project(deciding, TYPED_CLUBS, *RECORD_ORDER).select(*CLUBS.columns, "record_id", "as_of")
+    return UpsertTable(clubs.withColumn("removed", ~in_scope(F.col("championship"))), folder, keys=("club_id",))
 
 
-def read_current_clubs(table: StreamTable) -> DataFrame:
+def read_current_clubs(table: UpsertTable) -> DataFrame:
     """The clubs that are in scope as of the last committed batch."""
-    clubs = accepted(_DECIDING_RECORDS.current(table.read()))
-    return clubs.select(*CLUBS.columns, "record_id", from_epoch_micros(F.col("time")).alias("as_of"))
-
+    return table.read().where(~F.col("removed")).drop("removed")
 
-def new_clubs_table(records: DataFrame, folder: str, known_clubs: DataFrame) -> StreamTable:
-    """Keeps the first record in scope of each club that the fixed table ``known_clubs`` lacks. Known clubs take no state."""
-    received = epoch_micros(F.col("received_at")).alias("time")
-    sightings = with_club_id(accepted(records)).select("club_id", received, "record_id", "provider", "club_name")
-    return StreamTable(_FIRST_RECORDS.revisions(sightings, except_keys=known_clubs), folder)
 
+def new_clubs_table(records: DataFrame, folder: str, known_clubs: DataFrame) -> UpsertTable:
+    """Keeps the first record in scope of each club that the fixed table ``known_clubs`` lacks.
 
-def read_new_clubs(table: StreamTable) -> DataFrame:
-    """The new clubs so far, each with its first record."""
-    received = from_epoch_micros(F.col("time")).alias("first_received_at")
-    return _FIRST_RECORDS.current(table.read()).select("club_id", "record_id", received, "provider", "club_name")
+    A batch is reduced to one row per club before the join, so a hot club cannot skew it.
+    """
+    sighting = F.struct("record_id", F.col("received_at").alias("first_received_at"), "provider", "club_name")
+    first = F.min_by(sighting, F.struct("received_at", "record_id")).alias("first")
+    clubs = with_club_id(accepted(records)).groupBy("club_id").agg(first).select("club_id", "first.*")
+    unknown = clubs.join(known_clubs.select("club_id", F.lit(True).alias("known")).distinct(), "club_id", "left")
+    return UpsertTable(unknown.where(F.col("known").isNull()).drop("known"), folder, keys=("club_id",))
 
 
 def stream_current_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,4 +50,4 @@ def stream_new_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all typed records, with one restart, and return the clubs in scope that no earlier run has stored."""
     records = read_table(spark, data_dir, "club_records").drop("players")
     job = partial(new_clubs_table, known_clubs=read_table(spark, data_dir, "legacy_clubs"))
-    return read_new_clubs(replay(records, "record_id", job))
+    return replay(records, "record_id", job).read()

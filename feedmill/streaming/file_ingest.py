@@ -16,7 +16,7 @@ from feedmill.sources.archive import unpack, unpacked_id
 from feedmill.sources.filesystem import qualify
 from feedmill.sources.lines import stream_lines
 from feedmill.sources.workspace import work_folder
-from feedmill.streaming.outputs import output_rows, outputs_table
+from feedmill.streaming.outputs import feed_outputs, output_rows, outputs_table
 from feedmill.streaming.table import earlier_and_later
 
 MAX_FILES_PER_BATCH = 10_000
@@ -45,7 +45,7 @@ class FileIngest:
         lines = process_lines(stream_lines(spark, source, max_files_per_batch, feed.max_line_bytes), feed)
         is_reject = has_status(*DEAD_LETTER_STATUSES, ERROR)
         outputs = {
-            **{output.name: F.col(output.name) for output in feed.outputs},
+            **feed_outputs(feed),
             _REJECTS: F.when(is_reject, F.array(F.struct("status", "reason", "payload"))),
             _SPLIT_EDGES: F.when(F.col("at_edge"), F.array(F.struct("at_edge"))),
         }

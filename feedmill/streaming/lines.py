@@ -11,7 +11,7 @@ from feedmill.clubs.tables import message_lines, read_table
 from feedmill.functions.text import or_empty
 from feedmill.operators.classify import classify
 from feedmill.operators.feed import Feed, dead_letters, process_lines
-from feedmill.streaming.outputs import output_rows, outputs_table
+from feedmill.streaming.outputs import feed_outputs, output_rows, outputs_table
 from feedmill.streaming.table import StreamTable, replay
 
 _LINE_IDENTITY = ["provider", "delivery_id", "line_number", "line_sha256"]
@@ -19,8 +19,7 @@ _LINE_IDENTITY = ["provider", "delivery_id", "line_number", "line_sha256"]
 
 def normalized_tables(messages: DataFrame, folder: str, feed: Feed = CLUB_FEED) -> StreamTable:
     """The club and player rows of a stream of messages, committed together so that no player is without its club."""
-    outputs = {output.name: F.col(output.name) for output in feed.outputs}
-    return outputs_table(process_lines(message_lines(messages), feed), outputs, ["message_id"], folder)
+    return outputs_table(process_lines(message_lines(messages), feed), feed_outputs(feed), ["message_id"], folder)
 
 
 def quarantine_table(messages: DataFrame, folder: str) -> StreamTable:

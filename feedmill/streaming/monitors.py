@@ -5,115 +5,86 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedmill.clubs.feed import CLUB_FEED, player_count
+from feedmill.clubs.feed import CLUB_FEED, PLAYERS_KEY, player_count
 from feedmill.clubs.records import record_time
 from feedmill.clubs.tables import message_lines, read_table
-from feedmill.functions.dates import (
-    MICROS_PER_DAY,
-    MICROS_PER_HOUR,
-    MICROS_PER_MINUTE,
-    epoch_micros,
-    from_epoch_micros,
-    period_start,
-)
 from feedmill.operators.classify import ACCEPTED, INVALID_STATUSES, classify, has_status
-from feedmill.operators.counters import line_counters
-from feedmill.streaming.fold import KeyedFold, add_up
-from feedmill.streaming.table import StreamTable, replay
+from feedmill.operators.counters import run_counters, total
+from feedmill.streaming.table import replay
+from feedmill.streaming.upsert import UpsertTable
 
 # An hour needs attention if it has at least this many lines and more than this share of them is broken.
 ALERT_MIN_LINES = 5
 ALERT_SHARE = Fraction(1, 5)
 
 # A longer pause than this starts a new session.
-SESSION_GAP = 30 * MICROS_PER_MINUTE
-# Sessions are kept in state per provider and period, which bounds an entry to the 336 sessions that fit in a week.
-_SESSION_PERIOD = 7 * MICROS_PER_DAY
-_SESSION_SUMS = ("line_count", "accepted_lines", "byte_count")
-
-
-def _merge_counters(rows: list[tuple]) -> list[tuple]:
-    *counters, times = zip(*rows)
-    return [(*map(sum, counters), max(times))]
-
-
-def _merge_sessions(pieces: list[tuple]) -> list[tuple]:
-    sessions = []
-    for start, end, *sums in sorted(pieces):
-        if sessions and start - sessions[-1][1] <= SESSION_GAP:
-            start, earlier_end, *earlier_sums = sessions.pop()
-            end, sums = max(end, earlier_end), map(sum, zip(sums, earlier_sums))
-        sessions.append((start, end, *sums))
-    return sessions
-
-
-_COUNTERS = KeyedFold(("provider",), _merge_counters)
-_HOURS = KeyedFold(("provider", "hour"), add_up)
-_SESSIONS = KeyedFold(("provider", "period"), _merge_sessions)
+SESSION_GAP = "30 minutes"
 
+_SESSION_SUMS = ("line_count", "accepted_lines", "byte_count")
 
-def counters_table(messages: DataFrame, folder: str) -> StreamTable:
-    """Keeps the run counters of each provider; read them with :func:`read_counters` after any batch."""
-    amounts = [amount.alias(name) for name, amount in line_counters(player_count()).items()]
-    received = epoch_micros(F.col("received_at")).alias("last_received_at")
-    lines = classify(message_lines(messages), CLUB_FEED.rules).select("provider", *amounts, received)
-    return StreamTable(_COUNTERS.revisions(lines.drop("erros_processamento")), folder)
 
+def counters_table(messages: DataFrame, folder: str) -> UpsertTable:
+    """Keeps each provider's run counters and when its last line was received, readable after every batch."""
+    lines = classify(message_lines(messages), CLUB_FEED.rules, [PLAYERS_KEY])
+    counters = lines.groupBy("provider").agg(*run_counters(player_count()), F.max("received_at").alias("last_received_at"))
+    return UpsertTable(counters.drop("erros_processamento"), folder, keys=("provider",))
 
-def read_counters(table: StreamTable) -> DataFrame:
-    """Each provider's counters so far, and when its last line was received."""
-    return _COUNTERS.current(table.read()).withColumn("last_received_at", from_epoch_micros(F.col("last_received_at")))
 
+def hourly_table(messages: DataFrame, folder: str) -> UpsertTable:
+    """Keeps the share of broken lines per provider and hour of sending, and whether it calls for an alert.
 
-def hourly_table(messages: DataFrame, folder: str) -> StreamTable:
-    """Keeps line counts per provider and hour of sending. A late line revises its own hour, however old."""
-    lines = classify(message_lines(messages)).select(
-        "provider",
-        period_start(epoch_micros(record_time()), MICROS_PER_HOUR).alias("hour"),
-        F.lit(1).cast("bigint").alias("line_count"),
-        has_status(*INVALID_STATUSES).cast("bigint").alias("invalid_lines"),
+    There is no watermark: a late line revises its own hour, however old. The state is one row per provider and hour.
+    """
+    lines, invalid = F.count("*"), F.count_if(has_status(*INVALID_STATUSES))
+    alert = (lines >= ALERT_MIN_LINES) & (invalid * ALERT_SHARE.denominator > lines * ALERT_SHARE.numerator)
+    hours = (
+        classify(message_lines(messages))
+        .groupBy("provider", F.window(record_time(), "1 hour")["start"].alias("window_start"))
+        .agg(
+            lines.alias("line_count"),
+            invalid.alias("invalid_lines"),
+            (invalid / lines).alias("invalid_share"),
+            alert.alias("alert"),
+        )
     )
-    return StreamTable(_HOURS.revisions(lines), folder)
+    return UpsertTable(hours, folder, keys=("provider", "window_start"))
 
 
-def read_hourly_rates(table: StreamTable) -> DataFrame:
-    """Each provider's hours so far, with their share of broken lines and whether that calls for an alert."""
-    lines, invalid = F.col("line_count"), F.col("invalid_lines")
-    alert = (lines >= ALERT_MIN_LINES) & (invalid * ALERT_SHARE.denominator > lines * ALERT_SHARE.numerator)
-    window_start = from_epoch_micros(F.col("hour")).alias("window_start")
-    rate = (invalid / lines).alias("invalid_share"), alert.alias("alert")
-    return _HOURS.current(table.read()).select("provider", window_start, lines, invalid, *rate)
-
-
-def sessions_table(messages: DataFrame, folder: str) -> StreamTable:
-    """Keeps each provider's bursts of lines. A late line may join two of them into one."""
-    received = epoch_micros(F.col("received_at"))
-    amounts = F.lit(1), has_status(ACCEPTED), F.coalesce(F.octet_length("line_text"), F.lit(0))
-    lines = classify(message_lines(messages), CLUB_FEED.rules).select(
-        "provider",
-        period_start(received, _SESSION_PERIOD).alias("period"),
-        received.alias("start"),
-        received.alias("end"),
-        *(amount.cast("bigint").alias(name) for name, amount in zip(_SESSION_SUMS, amounts)),
+def sessions_table(messages: DataFrame, folder: str) -> UpsertTable:
+    """Keeps each provider's activity in slots as long as the session gap; :func:`read_sessions` joins them up.
+
+    No pause inside a slot can end a session, so a slot is always one piece of one session. Spark's own session windows
+    reach a table only behind a watermark, which would drop late lines and withhold each provider's last session.
+    """
+    slots = (
+        classify(message_lines(messages), CLUB_FEED.rules)
+        .groupBy("provider", F.window("received_at", SESSION_GAP)["start"].alias("slot"))
+        .agg(
+            F.min("received_at").alias("first_at"),
+            F.max("received_at").alias("last_at"),
+            F.count("*").alias("line_count"),
+            F.count_if(has_status(ACCEPTED)).alias("accepted_lines"),
+            total(F.octet_length("line_text")).alias("byte_count"),
+        )
     )
-    return StreamTable(_SESSIONS.revisions(lines), folder)
+    return UpsertTable(slots, folder, keys=("provider", "slot"))
 
 
-def read_sessions(table: StreamTable) -> DataFrame:
-    """All sessions so far, open ones included, with those that cross from one period into the next joined up.
+def read_sessions(table: UpsertTable) -> DataFrame:
+    """All sessions so far, open ones included. A late line may have joined two of them into one.
 
-    The window sees sessions and not lines: at most 48 for each day of a provider, however much it sends.
+    The window sees slots and not lines: at most 48 for each day of a provider, however much it sends.
     """
-    in_time = Window.partitionBy("provider").orderBy("start")
-    follows_pause = F.col("start") - F.lag("end").over(in_time) > SESSION_GAP
+    in_time = Window.partitionBy("provider").orderBy("slot")
+    follows_pause = F.col("first_at") > F.lag("last_at").over(in_time) + F.expr(f"INTERVAL {SESSION_GAP}")
     return (
-        _SESSIONS.current(table.read())
+        table.read()
         .withColumn("follows_pause", follows_pause)
         .withColumn("session", F.count_if("follows_pause").over(in_time))
         .groupBy("provider", "session")
         .agg(
-            from_epoch_micros(F.min("start")).alias("session_start"),
-            from_epoch_micros(F.max("end")).alias("session_end"),
+            F.min("first_at").alias("session_start"),
+            F.max("last_at").alias("session_end"),
             *(F.sum(name).alias(name) for name in _SESSION_SUMS),
         )
         .drop("session")
@@ -122,12 +93,12 @@ def read_sessions(table: StreamTable) -> DataFrame:
 
 def stream_run_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all received lines, with one restart, and return each provider's final counters."""
-    return read_counters(replay(read_table(spark, data_dir, "feed_lines"), "message_id", counters_table))
+    return replay(read_table(spark, data_dir, "feed_lines"), "message_id", counters_table).read()
 
 
 def stream_hourly_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all received lines, with one restart, and return each provider's hourly share of broken lines."""
-    return read_hourly_rates(replay(read_table(spark, data_dir, "feed_lines"), "message_id", hourly_table))
+    return replay(read_table(spark, data_dir, "feed_lines"), "message_id", hourly_table).read()
 
 
 def stream_provider_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.operators.feed import Feed
+from feedmill.operators.mapping import Output
 from feedmill.streaming.table import StreamTable
 
 
@@ -24,6 +26,18 @@ def outputs_table(lines: DataFrame, outputs: dict[str, Column], keep: list[str],
     return StreamTable(arrays.select(*keep, F.inline(F.concat(*map(tagged, outputs)))), folder, ("output",))
 
 
+def feed_outputs(feed: Feed) -> dict[str, Column]:
+    """The parent and child rows of processed lines, in the form that :func:`outputs_table` takes."""
+
+    def named_rows(output: Output) -> Column:
+        return F.transform(
+            output.name,
+            lambda row: F.struct(row["child_index"].alias("child_index"), *output.named_cells(row["cells"])),
+        )
+
+    return {output.name: named_rows(output) for output in feed.outputs}
+
+
 def output_rows(stored: DataFrame, output: str, keep: list[str]) -> DataFrame:
     """One output of an :func:`outputs_table`, flat. Only its own partition is read."""
     return stored.where(F.col("output") == output).select(*keep, f"{output}.*")

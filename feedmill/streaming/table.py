@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedmill.sources.filesystem import make_folder
 from feedmill.sources.parquet import spread
@@ -26,8 +26,8 @@ class StreamTable:
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the stream, under a trigger such as ``processingTime="1 minute"``."""
-        writer = self.stream.writeStream.format("parquet").option("checkpointLocation", f"{self.folder}/progress")
-        return writer.partitionBy(*self.partition_by).trigger(**trigger).start(f"{self.folder}/rows")
+        writer = self._writer().option("checkpointLocation", f"{self.folder}/progress")
+        return writer.trigger(**trigger).start(f"{self.folder}/rows")
 
     def catch_up(self) -> None:
         """Process all that has arrived since the last run, then stop."""
@@ -37,6 +37,9 @@ class StreamTable:
         """The rows of all batches committed so far."""
         return self.stream.sparkSession.read.schema(self.stream.schema).parquet(f"{self.folder}/rows")
 
+    def _writer(self) -> DataStreamWriter:
+        return self.stream.writeStream.format("parquet").partitionBy(*self.partition_by)
+
 
 def earlier_and_later(rows: DataFrame, arrival_id: str) -> tuple[DataFrame, DataFrame]:
     """Divide rows in the middle of their ids' range. Neither part is empty if there are two different ids."""

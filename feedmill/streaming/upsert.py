@@ -1,0 +1,77 @@
+"""A durable table for a streaming aggregate that late rows keep revising.
+
+Spark's file sink takes an aggregate only behind a watermark, which drops late rows. Here the aggregate runs in update
+mode, and each task writes the rows it changed into its batch's folder. Readers take, for each key, the row of the last
+batch that the stream has committed. A batch that is replayed after a crash writes the same rows under the same names.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import chain
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
+
+from feedmill.operators.newest import newest_per_key
+from feedmill.sources.filesystem import find, make_folder, qualify
+from feedmill.sources.publication import Publication
+from feedmill.sources.task_files import TaskFolder
+from feedmill.streaming.table import StreamTable
+
+_BATCH = "batch"
+
+
+@dataclass(frozen=True, kw_only=True)
+class UpsertTable(StreamTable):
+    """Holds one row for each value of ``keys``, as the last committed batch that touched it left it."""
+
+    keys: tuple[str, ...]
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self._current_with_batch().drop(_BATCH)
+
+    def compact(self) -> None:
+        """Store the current rows as a snapshot, so that later reads skip all batches up to now."""
+        self._snapshots().replace_table(self._current_with_batch())
+
+    def _current_with_batch(self) -> DataFrame:
+        spark, batch = self.stream.sparkSession, F.col(_BATCH)
+        commits = [int(path.rpartition("/")[2]) for path in find(spark, self.folder, "progress/commits/[0-9]*")]
+        schema = StructType(list(self.stream.schema)).add(_BATCH, "long")
+        changes = spark.read.schema(schema).parquet(f"{self.folder}/rows").where(batch <= max(commits, default=-1))
+        if self._snapshots().current():
+            snapshot = self._snapshots().table()
+            covered = snapshot.agg(F.coalesce(F.max(batch), F.lit(-1))).first()[0]
+            changes = changes.where(batch > covered).unionByName(snapshot)
+        return newest_per_key(changes, self.keys, [_BATCH])
+
+    def _snapshots(self) -> Publication:
+        return Publication(self.stream.sparkSession, f"{self.folder}/snapshots")
+
+    def _writer(self) -> DataStreamWriter:
+        spark = self.stream.sparkSession
+        rows = qualify(spark, f"{self.folder}/rows")
+        make_folder(spark, rows)
+        written = self.stream.mapInArrow(partial(_write_changes, rows), self.stream.schema)
+        return written.writeStream.format("noop").outputMode("update")
+
+
+def _write_changes(folder: str, changes: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first = next(changes, None)
+    if first is not None:
+        task = TaskContext.get()
+        batch_folder = TaskFolder(f"{folder}/{_BATCH}={int(task.getLocalProperty('streaming.sql.batchId'))}")
+        with (
+            batch_folder.create(f"part-{task.partitionId():05d}.parquet") as file,
+            pq.ParquetWriter(file, first.schema) as parquet,
+        ):
+            for rows in chain([first], changes):
+                parquet.write_batch(rows)
+    return iter(())
