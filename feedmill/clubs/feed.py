@@ -6,10 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedmill.functions.cells import date_cell, list_cell
-from feedmill.functions.json_values import member, object_count
+from feedmill.functions.json_values import member, object_count, string_value
+from feedmill.functions.text import normalize_label
 from feedmill.operators.feed import Feed
 from feedmill.operators.mapping import Field, Output
-from feedmill.operators.rules import Rule, label_rule, text_rule
+from feedmill.operators.rules import Rule, text_rule, value_rule
 
 # The championships in scope, in normalized form, and the two reasons for which a club is filtered out.
 CHAMPIONSHIPS = ("SERIE A", "SERIE B")
@@ -55,11 +56,17 @@ PLAYERS = Output(
 CLUB_DETAILS = CLUBS.columns[1:]
 
 
+def in_scope(championship: Column, allowed: Iterable[str] = CHAMPIONSHIPS) -> Column:
+    """Whether a championship, however it is spelled, is on the allow-list."""
+    return normalize_label(championship).isin([normalize_label(F.lit(label)) for label in allowed])
+
+
 def club_feed(championships: Iterable[str] = CHAMPIONSHIPS, extra_rules: Iterable[Rule] = ()) -> Feed:
-    """The club feed under an allow-list of normalized championships, with the caller's own rules after it."""
+    """The club feed under an allow-list of championships in any spelling, with the caller's own rules after it."""
+    allowed = tuple(championships)
     rules = (
         text_rule(CHAMPIONSHIP_INVALID, "championship"),
-        label_rule(CHAMPIONSHIP_OUT_OF_SCOPE, "championship", championships),
+        value_rule(CHAMPIONSHIP_OUT_OF_SCOPE, "championship", lambda value: in_scope(string_value(value), allowed)),
         *extra_rules,
     )
     return Feed(rules, PLAYERS_KEY, CLUBS, PLAYERS)

@@ -6,10 +6,10 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.clubs.feed import CHAMPIONSHIP_INVALID, CHAMPIONSHIP_OUT_OF_SCOPE, CHAMPIONSHIPS, CLUBS, PLAYERS
+from feedmill.clubs.feed import CHAMPIONSHIP_INVALID, CHAMPIONSHIP_OUT_OF_SCOPE, CLUBS, PLAYERS, in_scope
 from feedmill.functions.cells import date_cell, list_cell, text_cell
 from feedmill.functions.dates import iso_date
-from feedmill.functions.text import is_filled, join_texts, normalize_label, or_empty
+from feedmill.functions.text import is_filled, join_texts, or_empty
 from feedmill.operators.mapping import Output, unnest, with_outputs
 from feedmill.operators.newest import newest_per_key
 from feedmill.operators.rules import Rule
@@ -35,11 +35,6 @@ TYPED_CLUBS = _typed(CLUBS)
 TYPED_PLAYERS = _typed(PLAYERS)
 
 
-def in_scope(championship: Column) -> Column:
-    """Whether a championship, however it is spelled, is on the allow-list."""
-    return normalize_label(championship).isin(*CHAMPIONSHIPS)
-
-
 def record_time() -> Column:
     """When a record or line was sent, or when it was received if the sender gave no time."""
     return F.coalesce("sent_at", "received_at")

@@ -10,6 +10,8 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 BYTE_ORDER_MARK = "\ufeff"
+# This encoding maps each byte to one character and back, which lets text functions work on raw bytes.
+BYTES_AS_TEXT = "ISO-8859-1"
 
 
 def trim_white_space(text: Column) -> Column:

@@ -65,7 +65,7 @@ class Output:
 
     def row_count(self) -> Column:
         """How many rows of this output a record gave in :func:`with_outputs`."""
-        return F.coalesce(F.array_size(self.name), F.lit(0)).cast("bigint")
+        return F.size(self.name).cast("bigint")
 
     def csv_record(self) -> Column:
         """The CSV record of a row that has this output's columns."""
@@ -85,14 +85,17 @@ def with_outputs(rows: DataFrame, outputs: Sequence[Output], record: Column, chi
     """
     fallible = list(dict.fromkeys(f for o in outputs for f in o.fields if isinstance(f.convert, PythonConverter)))
     outcomes = {field: f"_outcome_{number}" for number, field in enumerate(fallible)}
-    converted = rows.withColumn("_children", children)
+    converted = rows.withColumn("_children", F.coalesce(children, F.array()))
     for field, name in outcomes.items():
         holders = F.col("_children") if field.from_child else F.array(record)
         converted = converted.withColumn(name, field.convert.convert_each(holders, field.read))
 
     failure = _first_failure(outcomes)
     delivered = record.isNotNull() & failure.isNull()
-    arrays = {output.name: F.when(delivered, _output_rows(output, record, outcomes)) for output in outputs}
+    arrays = {
+        output.name: F.when(delivered, _output_rows(output, record, outcomes)).otherwise(F.array())
+        for output in outputs
+    }
     report = {"error": failure["error"], "failed_index": failure["failed_index"]}
     return converted.withColumns(arrays | report).drop("_children", *outcomes.values())
 

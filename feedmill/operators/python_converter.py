@@ -29,7 +29,7 @@ class PythonConverter:
         """
 
         def convert_batch(records: pa.Array) -> pa.Array:
-            return pa.array([self._convert_record(values or ()) for values in records.to_pylist()], _OUTCOME)
+            return pa.array([self._convert_record(values) for values in records.to_pylist()], _OUTCOME)
 
         def encode(holder: Column) -> Column:
             return F.when(holder.isNotNull(), F.coalesce(read(holder), F.lit("null")))

@@ -37,7 +37,7 @@ def embedded_objects(text: Column) -> Column:
     return F.arrow_udf(split_batch, "array<string>")(text)
 
 
-def replay(log: DataFrame, output_dir: str) -> DataFrame:
+def replay_log(log: DataFrame, output_dir: str) -> DataFrame:
     """Publish the clubs and players recovered from a log, each with its entry, and return one row per object found.
 
     Nothing is repaired and mask tokens stay. A replay replaces the previous one, so repeating it adds no rows.
@@ -58,7 +58,7 @@ def replay(log: DataFrame, output_dir: str) -> DataFrame:
 
 def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover and load the intact club records of the whole dead-letter log."""
-    return replay(read_table(spark, data_dir, "dead_letter_log"), work_folder(spark, "replayed"))
+    return replay_log(read_table(spark, data_dir, "dead_letter_log"), work_folder(spark, "replayed"))
 
 
 def _object_texts(text: str) -> list[str]:

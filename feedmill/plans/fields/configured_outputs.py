@@ -40,7 +40,7 @@ def write_outputs(messages: DataFrame, outputs: dict[str, Output], output_dir: s
     """Publish one CSV per output from a single parse of the lines, and return every record with its message."""
     converted = process_lines(messages, CLUB_FEED, list(outputs.values()))
     per_output = F.array(F.array().cast(_RECORDS), *(_records(name, output) for name, output in outputs.items()))
-    records = converted.select("message_id", F.inline(F.flatten(F.array_compact(per_output))))
+    records = converted.select("message_id", F.inline(F.flatten(per_output)))
     with Publication(messages.sparkSession, output_dir).new_run() as folder:
         stored = store(records.sortWithinPartitions("output_name"), f"{folder}/records")
         for name, output in outputs.items():

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from feedmill.clubs.tables import read_table
 from feedmill.sources.workspace import work_folder
 
+DEFAULT_RECORD_COUNT = 1_000_000
+
 # The percentage of records in each championship, and the inclusive range of each uniformly drawn number.
 CHAMPIONSHIP_MIX = {"SERIE A": 45, "SERIE B": 45, "SERIE C": 5, "SEM CAMPEONATO": 5}
 RANGES = {"titles": (0, 50), "players": (0, 5), "age": (16, 40), "goals": (0, 100), "shirt_number": (1, 99)}
@@ -72,7 +74,7 @@ def synthetic_clubs(spark: SparkSession, record_count: int, seed: int = 0, parti
     )
 
 
-def generate_feed(spark: SparkSession, path: str, record_count: int = 1_000_000, seed: int = 0) -> DataFrame:
+def generate_feed(spark: SparkSession, path: str, record_count: int = DEFAULT_RECORD_COUNT, seed: int = 0) -> DataFrame:
     """Write a synthetic feed as UTF-8 JSON Lines files, and return its records as read back."""
     clubs = synthetic_clubs(spark, record_count, seed)
     clubs.write.json(path)

@@ -1,6 +1,6 @@
 """Learn what each provider's files usually look like, and flag the files that depart from it.
 
-Baselines are medians and interquartile ranges, so the abnormal files do not shift the yardstick they are measured by.
+A baseline is a median and its distance to the nearer quartile, so abnormal files do not stretch their own yardstick.
 """
 
 from dataclasses import dataclass
@@ -19,7 +19,7 @@ ALERT_SCORE = 3.5
 # The baseline over all providers weighs as much as this many of a provider's own files.
 PRIOR_FILES = 3
 
-_IQR_PER_DEVIATION = 1.349
+_QUARTILE_IN_DEVIATIONS = 0.6745
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class Measure:
 
 
 MEASURES = (
-    Measure("log_bytes", "small_file", "large_file", least_deviation=0.25),
+    Measure("log_bytes", "small_file", "large_file", least_deviation=0.6),
     Measure("reject_rate", None, "many_rejects", least_deviation=0.02, out_of="content_lines"),
     Measure("completeness", "missing_fields", None, least_deviation=0.01, out_of="expected_fields"),
 )
@@ -71,7 +71,8 @@ def provider_baselines(measures: DataFrame) -> DataFrame:
     for measure in MEASURES:
         quartiles = F.percentile_approx(measure.name, [0.25, 0.5, 0.75])
         summaries[f"usual_{measure.name}"] = quartiles[1]
-        summaries[f"{measure.name}_deviation"] = (quartiles[2] - quartiles[0]) / _IQR_PER_DEVIATION
+        to_nearer_quartile = F.least(quartiles[1] - quartiles[0], quartiles[2] - quartiles[1])
+        summaries[f"{measure.name}_deviation"] = to_nearer_quartile / _QUARTILE_IN_DEVIATIONS
     overall = measures.agg(*summaries.values()).first()
     trust = F.count("*") / (F.count("*") + PRIOR_FILES)
 

@@ -1,4 +1,4 @@
-"""Check that the lines of each delivery arrived exactly once."""
+"""Check that the lines of each delivery arrived exactly once, and how late."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from feedmill.clubs.tables import read_table
 from feedmill.operators.split_window import SplitWindow
 
+# The inclusive upper end of each band of delays.
+DELAY_BANDS = {"within_hour": "1 HOUR", "within_day": "1 DAY", "within_week": "7 DAYS"}
+
 
 def delivery_gaps(lines: DataFrame) -> DataFrame:
     """Each delivery's longest runs of ``missing`` and of ``repeated`` line numbers, from 1 to its greatest.
@@ -33,6 +36,21 @@ def delivery_gaps(lines: DataFrame) -> DataFrame:
     return missing.unionByName(repeated.drop("run"))
 
 
+def delay_bands(lines: DataFrame) -> DataFrame:
+    """Per provider, how many lines have no time of sending, one after their receipt, or a delay within each band."""
+    delay = F.col("received_at") - F.col("sent_at")
+    band = F.when(delay.isNull(), "undated").when(F.col("received_at") < F.col("sent_at"), "clock_ahead")
+    for name, limit in DELAY_BANDS.items():
+        band = band.when(delay <= F.expr(f"INTERVAL {limit}"), name)
+    counts = [F.count_if(F.col("band") == name).alias(name) for name in ("undated", "clock_ahead", *DELAY_BANDS, "later")]
+    return lines.withColumn("band", band.otherwise("later")).groupBy("provider").agg(F.count("*").alias("line_count"), *counts)
+
+
 def audit_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lost and the repeated line numbers of every delivery that was received line by line."""
     return delivery_gaps(read_table(spark, data_dir, "feed_lines"))
+
+
+def measure_delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late each provider's lines arrive and whose clock is wrong, to know how long a day stays incomplete."""
+    return delay_bands(read_table(spark, data_dir, "feed_lines"))

@@ -6,15 +6,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.sources.filesystem import make_folder
+from feedmill.functions.text import BYTES_AS_TEXT
+from feedmill.sources.filesystem import make_folder, qualify
 from feedmill.sources.task_files import TaskFolder
 from feedmill.sources.workspace import work_folder
 
 UTF8_BOM = b"\xef\xbb\xbf"
 
-# Maps each byte to one character and back, which lets text functions work on bytes that are not valid UTF-8.
-_BYTES_AS_TEXT = "ISO-8859-1"
-
 
 def starts_with_bom(content: Column) -> Column:
     """Whether bytes start with a UTF-8 byte-order mark."""
@@ -23,11 +21,11 @@ def starts_with_bom(content: Column) -> Column:
 
 def byte_lines(content: Column) -> Column:
     """A file's lines as an array of their original bytes, without a leading byte-order mark and without LFs."""
-    text = F.decode(content, _BYTES_AS_TEXT)
+    text = F.decode(content, BYTES_AS_TEXT)
     pieces = F.split(F.when(starts_with_bom(content), F.substr(text, F.lit(len(UTF8_BOM) + 1))).otherwise(text), "\n")
     nothing_after_last_lf = content.isin(b"", UTF8_BOM) | (F.substring(content, -1, 1) == F.lit(b"\n"))
     lines = F.when(nothing_after_last_lf, _without_last(pieces)).otherwise(pieces)
-    return F.transform(lines, lambda line: F.encode(line, _BYTES_AS_TEXT))
+    return F.transform(lines, lambda line: F.encode(line, BYTES_AS_TEXT))
 
 
 def split_lines(files: DataFrame) -> DataFrame:
@@ -42,7 +40,7 @@ def unpack(files: DataFrame, id_column: str, suffix: str, folder: str | None = N
     The executors write the files. Each appears under its name only when complete, so a retried task does no harm.
     """
     spark = files.sparkSession
-    folder = folder or work_folder(spark, "unpacked")
+    folder = qualify(spark, folder) if folder else work_folder(spark, "unpacked")
     make_folder(spark, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,11 +4,12 @@ import csv
 import io
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from feedmill.functions.csv_text import RECORD_END
+from feedmill.functions.text import BYTES_AS_TEXT
 from feedmill.operators.numbering import count_within_splits, split_columns, split_offsets, with_numbers
 from feedmill.sources.workspace import materialize
 
@@ -43,27 +44,28 @@ def write_csv_in_order(rows: DataFrame, record: Column, header: Sequence[str], p
     _write_records(records.repartitionByRange(parts, "place").sortWithinPartitions("place").select("record"), path)
 
 
-def read_csv(spark: SparkSession, path: str, columns: Sequence[str], *, skip_header: bool = True) -> DataFrame:
-    """Read RFC 4180 files into text columns, keeping spaces, backslashes and line breaks. Empty cells are null."""
-    return spark.read.csv(
-        path,
-        schema=StructType([StructField(name, StringType()) for name in columns]),
-        header=skip_header,
-        multiLine=True,
-        lineSep=RECORD_END,
-        escape='"',
-        charToEscapeQuoteEscaping='"',
-    )
+def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Read RFC 4180 files with a header as text, keeping spaces, backslashes and line breaks. Empty cells are null."""
+    return _reader(spark, columns).csv(path, header=True)
 
 
 def read_csv_in_order(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read what :func:`write_csv_in_order` wrote, with a ``record_number`` that is 0 for the header."""
-    records = count_within_splits(read_csv(spark, path, columns, skip_header=False).select(*split_columns(), *columns))
-    offsets = materialize(split_offsets(records, across_files=True), "offsets")
+    # Read as UTF-8, a part whose first cell starts with U+FEFF would lose it as a byte-order mark.
+    scan = _reader(spark, columns).csv(path, encoding=BYTES_AS_TEXT)
+    cells = [F.encode(name, BYTES_AS_TEXT).cast("string").alias(name) for name in columns]
+    records = count_within_splits(scan.select(*split_columns(), *cells))
+    positions = count_within_splits(scan.select(*split_columns()))
+    offsets = materialize(split_offsets(positions, across_files=True), "offsets")
     numbered = with_numbers(records, offsets, "record_number")
     return numbered.select((F.col("record_number") - 1).alias("record_number"), *columns)
 
 
+def _reader(spark: SparkSession, columns: Sequence[str]) -> DataFrameReader:
+    schema = StructType([StructField(name, StringType()) for name in columns])
+    return spark.read.schema(schema).options(multiLine=True, lineSep=RECORD_END, escape='"', charToEscapeQuoteEscaping='"')
+
+
 def _one_record(spark: SparkSession, text: str) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.lit(text).alias("record"))
 

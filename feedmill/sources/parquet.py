@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from feedmill.session import listing_settings, preferred_settings
 from feedmill.sources.filesystem import file_size, make_folder
 
 _SPLIT_BYTES = 128 * 1024 * 1024
@@ -17,6 +19,12 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table with many partitions, or with none yet."""
+    with preferred_settings(spark, listing_settings(spark)):
+        return spark.read.schema(schema).parquet(path)
+
+
 def append_new(rows: DataFrame, path: str, partition: str, identity: Sequence[str]) -> DataFrame:
     """Add to a partitioned table the rows whose ``identity`` it does not hold yet, and return the whole table.
 
@@ -26,11 +34,11 @@ def append_new(rows: DataFrame, path: str, partition: str, identity: Sequence[st
     spark = rows.sparkSession
     make_folder(spark, path)
     touched = [value for (value,) in rows.select(partition).distinct().collect()]
-    stored = spark.read.schema(rows.schema).parquet(path).where(F.col(partition).isin(touched))
+    stored = read_partitioned(spark, path, rows.schema).where(F.col(partition).isin(touched))
     new_rows = rows.join(stored, list(identity), "left_anti")
     # Rebalancing gathers each small partition into one file and divides a large one over many tasks.
     new_rows.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return read_partitioned(spark, path, rows.schema)
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.clubs.feed import CLUB_DETAILS, CLUBS
-from feedmill.clubs.records import RECORD_ORDER, TYPED_CLUBS, accepted, in_scope, newest_records, project, with_club_id
+from feedmill.clubs.feed import CLUB_DETAILS, CLUBS, in_scope
+from feedmill.clubs.records import RECORD_ORDER, TYPED_CLUBS, accepted, newest_records, project, with_club_id
 from feedmill.clubs.tables import read_table
 from feedmill.functions.text import is_filled
 from feedmill.streaming.table import replay

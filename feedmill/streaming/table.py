@@ -7,10 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from feedmill.session import listing_settings, preferred_settings
 from feedmill.sources.filesystem import make_folder
 from feedmill.sources.parquet import spread
 from feedmill.sources.workspace import work_folder
 
+# State that no watermark expires can outgrow the heap, so it is kept on disk and checkpointed as a log of changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamTable:
@@ -27,7 +36,9 @@ class StreamTable:
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the stream, under a trigger such as ``processingTime="1 minute"``."""
         writer = self._writer().option("checkpointLocation", f"{self.folder}/progress")
-        return writer.trigger(**trigger).start(f"{self.folder}/rows")
+        spark = self.stream.sparkSession
+        with preferred_settings(spark, _STATE_SETTINGS | listing_settings(spark)):
+            return writer.trigger(**trigger).start(f"{self.folder}/rows")
 
     def catch_up(self) -> None:
         """Process all that has arrived since the last run, then stop."""

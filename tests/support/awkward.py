@@ -121,6 +121,9 @@ def awkward_tables(seed=0):
         *(club + b"\n" + BOM + club + b"\n", b'{"name":"S\xe3o \xf0\x9f\x98","championship":"SERIE A"}\n\xed\xa0\x80\xff'),
         *("\ufffd\x85\u2028\n".encode(), b"\xef\xbb", "\r\n".join(line or "" for line in lines).encode()),
     ]
+    pretty = json.dumps(json.loads(CLUB), indent=1)
+    files += [BOM + pretty.encode(), f"[{pretty},\r\n7,{pretty}]\n".encode(), f"[\n{pretty}\n]]".encode(), b"[\n]"]
+    files += ['{"name":"União","championship":"Série A"}'.encode("latin-1")]
     prefixes = ["[LINHA:1][JSON_MALFORMADO] ", "[LINHA:007][TIPO_INVALIDO:list] ", "[LINHA:2][a\n[b] "]
     torn = [None, "", "[LINHA:1][X]", "[LINHA:][X] a", " [LINHA:1][X] a", "[LINHA:1][] a", f"[LINHA:{'1' * 19}][X] a"]
     entries = [*torn, prefixes[0] * 2 + "a\nb\n", *(pick(prefixes) + (line or "") for line in lines[:120])]

@@ -3,6 +3,7 @@
 import csv
 import hashlib
 import io
+import json
 import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
@@ -69,6 +70,29 @@ def export_players_csv(tables):
     return [cells for line in with_status(_file_lines(tables), "accepted") for cells in line.player_cells.values()]
 
 
+def export_players_in_input_order(tables):
+    lines = sorted(with_status(_file_lines(tables), "accepted"), key=lambda line: f"{line['file_id']}.jsonl")
+    rows = (cells for line in lines for cells in line.player_cells.values())
+    return [(number, *cells) for number, cells in enumerate(rows, 1)]
+
+
+def recover_pretty_printed_files(tables):
+    for file in tables["feed_files"]:
+        text = file["file_bytes"].removeprefix(BOM).decode(errors="replace").strip()
+        if "\n" in text and judge(text, size=0).status != "malformed":
+            document = json.loads(text)
+            lines = (judge(json.dumps(item)) for item in plain.as_list(document) or [document])
+            yield from ((file["file_id"], at, *line.club_cells) for at, line in enumerate(lines) if line.status == "accepted")
+
+
+def recover_latin1_lines(tables):
+    for line in with_status(_file_lines(tables), "accepted", "filtered"):
+        if not line["raw"].isascii() and line["raw"].decode(errors="ignore").isascii():
+            recovered = judge(line["raw"].decode("latin-1"))
+            if recovered.status == "accepted":
+                yield line["file_id"], line["line_number"], *recovered.club_cells
+
+
 def quarantine_dead_letters(tables):
     dead = with_status(_file_lines(tables), *DEAD)
     return [(line["file_id"], line["line_number"], line.reason, line.dead_letter) for line in dead]
