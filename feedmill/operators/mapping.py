@@ -121,7 +121,7 @@ def _output_rows(output: Output, record: Column, outcomes: dict[Field, str]) ->
             F.transform(F.array(*map(value, fields)), text_cell) if is_text else F.array(*map(cell, fields))
             for is_text, fields in groupby(output.fields, lambda field: field.convert is text_cell)
         )
-        return F.struct(index.alias("child_index"), F.concat(*runs).alias("cells"))
+        return F.struct(index.alias("child_index"), F.flatten(F.array(*runs)).alias("cells"))
 
     if not output.per_child:
         return F.array(row(None, F.lit(None).cast("int")))
