@@ -19,7 +19,7 @@ _TOKEN = re.compile(
     re.VERBOSE | re.DOTALL,
 )
 # What other serializers write where JSON has null, true and false.
-_FOREIGN_WORDS = {"NaN": "null", "Infinity": "null", "-Infinity": "null", "None": "null", "True": "true", "False": "false"}
+_FOREIGN_WORDS = dict.fromkeys(("NaN", "Infinity", "-Infinity", "None"), "null") | {"True": "true", "False": "false"}
 _CLOSERS = {"{": "}", "[": "]"}
 _PROPOSALS = pa.list_(pa.struct([("line_text", pa.string()), ("repairs", pa.string())]))
 

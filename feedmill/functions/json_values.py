@@ -31,6 +31,7 @@ _OPTIONS = {
 _ALL_KEYS = "map<string,string>"
 # Has no leading space, so no key of a marked text can equal it.
 _SEAL = "seal"
+_SEAL_OBJECT = f'{{"{_SEAL}":0}}'
 
 
 def mark_strings(json_text: Column) -> Column:
@@ -48,7 +49,7 @@ def parse_object(json_text: Column, keys: Iterable[str]) -> Column:
 
 def is_json(json_text: Column) -> Column:
     """Whether a text without outer white space is exactly one RFC 8259 value of any type."""
-    return (json_text == "null") | _parse_whole(json_text, "string", lambda last: last == f'{{"{_SEAL}":0}}').isNotNull()
+    return (json_text == "null") | _parse_whole(json_text, "string", lambda last: last == _SEAL_OBJECT).isNotNull()
 
 
 def member(holder: Column, key: str) -> Column:
@@ -151,7 +152,7 @@ def _parse_whole(json_text: Column, value_type: str, is_seal: Callable[[Column],
     Spark stops after the first value and ignores the rest. So the text is parsed as the first element of an array
     whose second is a seal, which comes out second only if nothing trails.
     """
-    sealed = F.concat(F.lit('{"pair":['), mark_strings(json_text), F.lit(f',{{"{_SEAL}":0}}]}}'))
+    sealed = F.concat(F.lit('{"pair":['), mark_strings(json_text), F.lit(f",{_SEAL_OBJECT}]}}"))
 
     def first_if_sealed(parsed: Column) -> Column:
         return F.when(parsed["broken"].isNull() & is_seal(F.get(parsed["pair"], 1)), F.get(parsed["pair"], 0))

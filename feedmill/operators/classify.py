@@ -1,13 +1,14 @@
 """Give every raw line a status, and parse the ones that hold a record."""
 
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.json_values import is_json, parse_object
 from feedmill.functions.masking import mask_text
-from feedmill.functions.text import is_filled, trim_white_space
+from feedmill.functions.text import trim_white_space
 from feedmill.operators.evaluate import evaluate_once
 from feedmill.operators.rules import Rule, first_failure, keys_read
 
@@ -54,26 +55,12 @@ def classify(
     """
     # Lets the last of repeated keys win when a nested value becomes cell text. Spark has no per-expression option.
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    raw, text, record = F.col("line_text"), F.col("_text"), F.col("record")
-    oversize = (F.col("byte_length") if "byte_length" in lines.columns else F.octet_length(raw)) >= max_line_bytes
-    trimmed = F.when(oversize, None).when(_is_braced(raw), raw).otherwise(trim_white_space(raw))
-    parsed = evaluate_once(lines.withColumn("_text", trimmed), "record", _record(text, [*keys_read(rules), *keys]))
-
-    reason = (
-        F.when(record.isNotNull(), first_failure(record, rules))
-        .when(~is_filled(text), None)
-        .when(text.rlike(_MAY_BE_OTHER_JSON) & is_json(text), F.concat(F.lit(f"{WRONG_TYPE_REASON}:"), _type_name(text)))
-        .otherwise(MALFORMED_REASON)
-    )
-    status = (
-        F.when(record.isNotNull(), F.when(F.col("reason").isNull(), ACCEPTED).otherwise(FILTERED))
-        .when(F.col("reason") == MALFORMED_REASON, MALFORMED)
-        .when(F.col("reason").isNotNull(), NON_OBJECT)
-        .when(oversize, OVERSIZE)
-        .otherwise(BLANK)
-    )
-    payload = F.when(record.isNull() & F.col("reason").isNotNull(), mask_text(text))
-    return evaluate_once(parsed, "reason", reason).withColumns({"status": status, "payload": payload}).drop("_text")
+    size = F.col("byte_length") if "byte_length" in lines.columns else F.octet_length("line_text")
+    text, record = F.col("_text"), F.col("record")
+    trimmed = lines.withColumn("_oversize", size >= max_line_bytes).withColumn("_text", _trimmed_text())
+    parsed = evaluate_once(trimmed, "record", F.when(_is_braced(text), parse_object(text, [*keys_read(rules), *keys])))
+    reason = F.when(record.isNotNull(), first_failure(record, rules)).otherwise(_reason_without_record())
+    return evaluate_once(parsed, "reason", reason).withColumns(_status_and_payload()).drop("_oversize", "_text")
 
 
 def records_in(lines: DataFrame, keys: Iterable[str] = ()) -> DataFrame:
@@ -85,8 +72,31 @@ def _is_braced(text: Column) -> Column:
     return text.startswith("{") & text.endswith("}")
 
 
-def _record(text: Column, keys: Sequence[str]) -> Column:
-    return F.when(_is_braced(text), parse_object(text, keys))
+# The expressions below are the same for every feed. They are kept because building them takes hundreds of JVM calls.
+@cache
+def _trimmed_text() -> Column:
+    raw = F.col("line_text")
+    return F.when(F.col("_oversize"), None).when(_is_braced(raw), raw).otherwise(trim_white_space(raw))
+
+
+@cache
+def _reason_without_record() -> Column:
+    text = F.col("_text")
+    wrong_type = F.concat(F.lit(f"{WRONG_TYPE_REASON}:"), _type_name(text))
+    return F.when(text.rlike(_MAY_BE_OTHER_JSON) & is_json(text), wrong_type).when(text != "", MALFORMED_REASON)
+
+
+@cache
+def _status_and_payload() -> dict[str, Column]:
+    record, reason = F.col("record"), F.col("reason")
+    status = (
+        F.when(record.isNotNull(), F.when(reason.isNull(), ACCEPTED).otherwise(FILTERED))
+        .when(reason == MALFORMED_REASON, MALFORMED)
+        .when(reason.isNotNull(), NON_OBJECT)
+        .when(F.col("_oversize"), OVERSIZE)
+        .otherwise(BLANK)
+    )
+    return {"status": status, "payload": F.when(record.isNull() & reason.isNotNull(), mask_text(F.col("_text")))}
 
 
 def _type_name(json_text: Column) -> Column:

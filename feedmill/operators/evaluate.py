@@ -11,7 +11,7 @@ def evaluate_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
     """Like ``withColumn``, but later filters read the column instead of receiving a copy of its expression.
 
     Catalyst pushes a filter through a projection by inlining it, which would parse a line once per predicate. It does
-    not push through a generator, and a one-element generator stays inside whole-stage code generation.
+    not push through a generator, so the column is produced by one with a single element.
     """
     return rows.withColumn(name, F.explode(F.array(expression)))
 

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.dead_letters import format_dead_letter
 from feedmill.functions.json_values import member, object_elements
-from feedmill.operators.classify import ACCEPTED, DEAD_LETTER_STATUSES, ERROR, MAX_LINE_BYTES, classify, has_status
+from feedmill.operators.classify import DEAD_LETTER_STATUSES, ERROR, MAX_LINE_BYTES, classify, has_status
 from feedmill.operators.mapping import Output, with_outputs
 from feedmill.operators.rules import Rule
 
@@ -29,30 +29,28 @@ class Feed:
 
 
 def process_lines(
-    lines: DataFrame, feed: Feed, outputs: Sequence[Output] | None = None, keep_record: bool = False
+    lines: DataFrame, feed: Feed, outputs: Sequence[Output] | None = None, **derived: Column
 ) -> DataFrame:
     """Classify, validate and convert ``line_text`` in one narrow stage, on a batch or a stream.
 
     Gives one compact row per line, without the raw text: ``status``, ``reason``, ``payload``, ``failed_index``, and an
     array of rows under the name of each output, by default the feed's two. A record whose converter raised has the
-    status error.
+    status error. ``derived`` adds columns computed from the parsed ``record`` before it is dropped.
     """
     outputs = feed.outputs if outputs is None else outputs
     own_keys = [key for output in outputs for key in output.keys(from_child=False)]
     child_keys = [key for output in outputs for key in output.keys(from_child=True)]
-    record, children = F.col("_accepted"), F.array()
+    record, children = F.when(F.col("reason").isNull(), F.col("record")), F.array()
     if any(output.per_child for output in outputs):
         own_keys.append(feed.children_key)
         children = object_elements(member(record, feed.children_key), child_keys)
 
-    classified = classify(lines, feed.rules, own_keys, feed.max_line_bytes)
-    screened = classified.withColumn("_accepted", F.when(has_status(ACCEPTED), F.col("record")))
-    converted = with_outputs(screened if keep_record else screened.drop("record"), outputs, record, children)
+    converted = with_outputs(classify(lines, feed.rules, own_keys, feed.max_line_bytes), outputs, record, children)
     verdict = {
         "status": F.when(F.col("error").isNotNull(), ERROR).otherwise(F.col("status")),
         "reason": F.coalesce("error", "reason"),
     }
-    return converted.withColumns(verdict).drop("line_text", "byte_length", "_accepted", "error")
+    return converted.withColumns(verdict | derived).drop("line_text", "byte_length", "record", "error")
 
 
 def dead_letters(lines: DataFrame, *keep: str) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 # The share of rows from which key frequencies are estimated. It steers the partitioning and never the result.
 _PROBE_SHARE = 0.01
+# A key seen less often than this has only about a thousand rows, whatever its share.
+_MIN_SIGHTINGS = 10
+# Any further key holds under a thousandth of the rows, and is joined undivided.
 _MAX_HOT_KEYS = 1_000
 
 
@@ -30,6 +33,6 @@ def _salts_per_key(facts: DataFrame, key_hash: Column) -> Column:
     frequencies = facts.select(key_hash.alias("key")).sample(_PROBE_SHARE, seed=0).rollup("key").count()
     counts = dict(frequencies.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
     probed = counts.pop(None, 0)
-    pieces = {key: math.ceil(count * partitions / probed) for key, count in counts.items()}
+    pieces = {key: math.ceil(count * partitions / probed) for key, count in counts.items() if count >= _MIN_SIGHTINGS}
     hot = [F.when(key_hash == key, count) for key, count in pieces.items() if count > 1]
     return F.coalesce(*hot, F.lit(1))

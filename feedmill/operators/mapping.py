@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import lru_cache
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,10 @@ from feedmill.operators.python_converter import PythonConverter
 
 Converter = Callable[[Column], Column]
 
+_RECORD = "_record"
+_CHILDREN = "_children"
+_OUTCOME = "_outcome_{}"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -83,21 +88,17 @@ def with_outputs(rows: DataFrame, outputs: Sequence[Output], record: Column, chi
     and ``error`` and ``failed_index`` say what failed and for which child. Keeping a record's rows together until they
     are written makes that possible without a shuffle.
     """
-    fallible = list(dict.fromkeys(f for o in outputs for f in o.fields if isinstance(f.convert, PythonConverter)))
-    outcomes = {field: f"_outcome_{number}" for number, field in enumerate(fallible)}
-    converted = rows.withColumn("_children", F.coalesce(children, F.array()))
-    for field, name in outcomes.items():
-        holders = F.col("_children") if field.from_child else F.array(record)
-        converted = converted.withColumn(name, field.convert.convert_each(holders, field.read))
-
-    failure = _first_failure(outcomes)
-    delivered = record.isNotNull() & failure.isNull()
-    arrays = {
-        output.name: F.when(delivered, _output_rows(output, record, outcomes)).otherwise(F.array())
-        for output in outputs
-    }
-    report = {"error": failure["error"], "failed_index": failure["failed_index"]}
-    return converted.withColumns(arrays | report).drop("_children", *outcomes.values())
+    fields = dict.fromkeys(field for output in outputs for field in output.fields)
+    fallible = tuple(field for field in fields if isinstance(field.convert, PythonConverter))
+    converted = rows.withColumns({_RECORD: record, _CHILDREN: F.coalesce(children, F.array())})
+    for number, field in enumerate(fallible):
+        holders = F.col(_CHILDREN) if field.from_child else F.array(_RECORD)
+        converted = converted.withColumn(_OUTCOME.format(number), field.convert.convert_each(holders, field.read))
+
+    failure = _first_failure(fallible)
+    delivered = F.col(_RECORD).isNotNull() & failure.isNull()
+    arrays = [F.when(delivered, _rows(output, fallible)).otherwise(F.array()).alias(output.name) for output in outputs]
+    return converted.select(*rows.columns, *arrays, *(failure[name].alias(name) for name in ("error", "failed_index")))
 
 
 def unnest(converted: DataFrame, output: Output, *keep: str | Column) -> DataFrame:
@@ -106,14 +107,17 @@ def unnest(converted: DataFrame, output: Output, *keep: str | Column) -> DataFra
     return rows.select("*", *output.named_cells(F.col("cells"))).drop("cells")
 
 
-def _output_rows(output: Output, record: Column, outcomes: dict[Field, str]) -> Column:
+@lru_cache
+def _rows(output: Output, fallible: tuple[Field, ...]) -> Column:
+    """The array of an output's rows. It is kept for reuse because building it takes about a thousand JVM calls."""
+
     def row(child: Column | None, index: Column) -> Column:
         def value(field: Field) -> Column:
-            return field.read(child if field.from_child else record)
+            return field.read(child if field.from_child else F.col(_RECORD))
 
         def cell(field: Field) -> Column:
-            if field in outcomes:
-                return F.get(f"{outcomes[field]}.cells", index if field.from_child else 0)
+            if field in fallible:
+                return F.get(F.col(_OUTCOME.format(fallible.index(field)))["cells"], index if field.from_child else 0)
             return field.convert(value(field))
 
         # Neighbouring text fields share one expression, which keeps the plan of a wide mapping small.
@@ -125,14 +129,15 @@ def _output_rows(output: Output, record: Column, outcomes: dict[Field, str]) ->
 
     if not output.per_child:
         return F.array(row(None, F.lit(None).cast("int")))
-    return F.array_compact(F.transform("_children", lambda child, index: F.when(child.isNotNull(), row(child, index))))
+    return F.array_compact(F.transform(_CHILDREN, lambda child, index: F.when(child.isNotNull(), row(child, index))))
 
 
-def _first_failure(outcomes: dict[Field, str]) -> Column:
+def _first_failure(fallible: Sequence[Field]) -> Column:
     """The failure of the record's own fields, else that of its earliest child; null if nothing raised."""
     failures = [F.lit(None).cast("struct<failed_index:int,error:string>")]
-    for field, name in outcomes.items():
-        index = F.col(f"{name}.failed_index") if field.from_child else F.lit(None).cast("int")
-        error = F.concat(F.lit(f"{field.name}:"), F.col(f"{name}.error"))
+    for number, field in enumerate(fallible):
+        outcome = F.col(_OUTCOME.format(number))
+        index = outcome["failed_index"] if field.from_child else F.lit(None).cast("int")
+        error = F.concat(F.lit(f"{field.name}:"), outcome["error"])
         failures.append(F.when(error.isNotNull(), F.struct(index.alias("failed_index"), error.alias("error"))))
     return F.array_min(F.array(*failures))

@@ -73,7 +73,7 @@ def _by_piece(members: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _crowded_blocks(members: DataFrame, max_edits: int, max_block_pairs: int) -> DataFrame:
-    """Blocks with too many pairs. Those whose listed texts have only ``max_edits`` characters left cannot be divided."""
+    """Blocks with too many pairs. Those with only ``max_edits`` characters left cannot be divided further."""
     pairs = F.count_if("is_probe").cast("double") * F.count_if(~F.col("is_probe"))
     divisible = members.where(F.col("width") > max_edits)
     return divisible.groupBy("block").agg(pairs.alias("pairs")).where(F.col("pairs") > max_block_pairs)

@@ -25,7 +25,7 @@ MIN_SIMILARITY = 0.5
 # Centres are chosen among this many of the most frequent shapes. Rarer shapes are still assigned or kept apart.
 CENTRE_CANDIDATES = 500
 
-# Rewrites that leave the skeleton of a payload: 0 for a scalar, a for bare words, s for a string, ? for the unprintable.
+# Rewrites that leave a payload's skeleton: 0 for a scalar, a for bare words, s for a string, ? for the unprintable.
 _SKELETON_STEPS = (
     (r"\[[A-Z]++_OCULTO\]", "masked"),
     (r"\b(?:true|false|null)\b|-?[0-9]++(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?", "0"),

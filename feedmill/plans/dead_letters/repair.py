@@ -39,5 +39,5 @@ def salvage(lines: DataFrame, *keep: str) -> DataFrame:
 
 
 def repair_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Salvage the clubs in received lines that are cut off, single-quoted, prefixed, glued or otherwise nearly valid."""
+    """Salvage the clubs in lines that are cut off, single-quoted, prefixed, glued or otherwise nearly valid."""
     return salvage(read_messages(spark, data_dir), "message_id", "provider")

@@ -44,11 +44,8 @@ def replay_log(log: DataFrame, output_dir: str) -> DataFrame:
     """
     texts = F.posexplode(embedded_objects(F.col("payload"))).alias("object_index", "line_text")
     objects = parsed_entries(log).select("entry_id", texts)
-    converted = (
-        process_lines(objects, replace(CLUB_FEED, max_line_bytes=NO_SIZE_LIMIT), keep_record=True)
-        .withColumn("club_id", text_cell(club_value("club_id")))
-        .drop("record")
-    )
+    any_size = replace(CLUB_FEED, max_line_bytes=NO_SIZE_LIMIT)
+    converted = process_lines(objects, any_size, club_id=text_cell(club_value("club_id")))
     with Publication(log.sparkSession, output_dir).new_run() as folder, persisted(converted):
         for output in CLUB_FEED.outputs:
             unnest(converted, output, *_ORIGIN).write.parquet(f"{folder}/{output.name}")

@@ -36,7 +36,8 @@ def squad_summaries(clubs: DataFrame, players: DataFrame) -> DataFrame:
 
 def players_with_club_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every stored player row the name, championship and state that its club had at the time."""
-    return players_with_clubs(read_table(spark, data_dir, "legacy_players"), read_table(spark, data_dir, "legacy_clubs"))
+    players, clubs = (read_table(spark, data_dir, name) for name in ("legacy_players", "legacy_clubs"))
+    return players_with_clubs(players, clubs)
 
 
 def squad_summary(spark: SparkSession, data_dir: str) -> DataFrame:

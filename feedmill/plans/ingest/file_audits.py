@@ -60,7 +60,8 @@ def duplicate_files(files: DataFrame) -> DataFrame:
     Contents are compared by SHA-256, so they are read once and never shuffled.
     """
     size = F.octet_length("file_bytes").cast("bigint").alias("byte_count")
-    digests = materialize(files.select("file_id", "arrived_at", size, F.sha2("file_bytes", 256).alias("sha")), "digests")
+    sha = F.sha2("file_bytes", 256).alias("sha")
+    digests = materialize(files.select("file_id", "arrived_at", size, sha), "digests")
     contents = digests.groupBy("sha").agg(
         F.min_by("file_id", F.struct("arrived_at", "file_id")).alias("first_file_id"), F.count("*").alias("copies")
     )

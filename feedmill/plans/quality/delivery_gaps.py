@@ -42,8 +42,12 @@ def delay_bands(lines: DataFrame) -> DataFrame:
     band = F.when(delay.isNull(), "undated").when(F.col("received_at") < F.col("sent_at"), "clock_ahead")
     for name, limit in DELAY_BANDS.items():
         band = band.when(delay <= F.expr(f"INTERVAL {limit}"), name)
-    counts = [F.count_if(F.col("band") == name).alias(name) for name in ("undated", "clock_ahead", *DELAY_BANDS, "later")]
-    return lines.withColumn("band", band.otherwise("later")).groupBy("provider").agg(F.count("*").alias("line_count"), *counts)
+    names = ("undated", "clock_ahead", *DELAY_BANDS, "later")
+    return (
+        lines.withColumn("band", band.otherwise("later"))
+        .groupBy("provider")
+        .agg(F.count("*").alias("line_count"), *(F.count_if(F.col("band") == name).alias(name) for name in names))
+    )
 
 
 def audit_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,4 +119,5 @@ def _club_members() -> Column:
 
 def _members(rows: DataFrame, entries: Column | str, *keep: str) -> DataFrame:
     members = rows.select(*keep, F.posexplode_outer(entries).alias("at", "entry"))
-    return members.select(*keep, "entry.json_key", "entry.value", (F.coalesce("at", F.lit(0)) == 0).alias("opens_object"))
+    opens_object = F.coalesce("at", F.lit(0)) == 0
+    return members.select(*keep, "entry.json_key", "entry.value", opens_object.alias("opens_object"))

@@ -54,7 +54,8 @@ def value_losses(lines: DataFrame) -> DataFrame:
         "players": loses_list(club_value(PLAYERS_KEY)),
         "player_element": F.array_size(F.filter("squad", lambda player: player.isNull())),
     }
-    accepted = classify(lines, CLUB_FEED.rules, [*FOUNDING_DATE_KEYS, "colors", PLAYERS_KEY]).where(has_status(ACCEPTED))
+    keys = [*FOUNDING_DATE_KEYS, "colors", PLAYERS_KEY]
+    accepted = classify(lines, CLUB_FEED.rules, keys).where(has_status(ACCEPTED))
     squads = evaluate_once(accepted, "squad", object_elements(club_value(PLAYERS_KEY), ["debut_date"]))
     by_kind = F.map_from_arrays(F.lit(list(losses)), F.array(*(lost.cast("int") for lost in losses.values())))
     return (

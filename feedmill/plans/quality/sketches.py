@@ -26,7 +26,8 @@ def coverage_summaries(records: DataFrame) -> DataFrame:
     A theta sketch keeps the smallest hashes, so its estimate depends on the set of ids and not on repeats or order.
     """
     month = F.trunc(F.col("received_at").cast("date"), "month").alias("month_start")
-    entries = records.select("provider", month, "club_id", F.posexplode_outer("players.player_id").alias("at", "player"))
+    players = F.posexplode_outer("players.player_id").alias("at", "player")
+    entries = records.select("provider", month, "club_id", players)
     opens_record = F.coalesce("at", F.lit(0)) == 0
     return entries.groupBy("provider", "month_start").agg(
         F.count_if(opens_record).alias("row_count"),

@@ -46,9 +46,8 @@ def load_leagues(files: DataFrame, leagues: Sequence[str], folder: str) -> list[
     """
     feed = club_feed(leagues)
     line = ["file_id", "line_number"]
-    league = normalize_label(string_value(club_value("championship"))).alias("league")
-    processed = process_lines(delivery_lines(files), feed, keep_record=True).where(has_status(ACCEPTED))
-    with persisted(processed.select(*line, league, *(output.name for output in feed.outputs))) as admitted:
+    league = normalize_label(string_value(club_value("championship")))
+    with persisted(process_lines(delivery_lines(files), feed, league=league).where(has_status(ACCEPTED))) as admitted:
         return [
             append_new(
                 unnest(admitted, output, *line, "league"),
@@ -76,7 +75,7 @@ def backfill_founding_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_widened_allowlist(
     spark: SparkSession, data_dir: str, added: Sequence[str] = ADDED_CHAMPIONSHIPS
 ) -> DataFrame:
-    """Load the archived deliveries, backfill the added championships, retry that backfill, and count rows per league."""
+    """Load the archived deliveries, backfill the added championships, retry that, and count rows per league."""
     files, folder = read_table(spark, data_dir, "feed_files"), work_folder(spark, "leagues")
     load_leagues(files, CHAMPIONSHIPS, folder)
     load_leagues(files, added, folder)

@@ -63,7 +63,8 @@ def read_csv_in_order(spark: SparkSession, path: str, columns: Sequence[str]) ->
 
 def _reader(spark: SparkSession, columns: Sequence[str]) -> DataFrameReader:
     schema = StructType([StructField(name, StringType()) for name in columns])
-    return spark.read.schema(schema).options(multiLine=True, lineSep=RECORD_END, escape='"', charToEscapeQuoteEscaping='"')
+    quoting = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+    return spark.read.schema(schema).options(multiLine=True, lineSep=RECORD_END, **quoting)
 
 
 def _one_record(spark: SparkSession, text: str) -> DataFrame:

@@ -11,6 +11,7 @@ from feedmill.session import listing_settings, preferred_settings
 from feedmill.sources.filesystem import file_size, make_folder
 
 _SPLIT_BYTES = 128 * 1024 * 1024
+_MAX_FILES_TO_MEASURE = 256
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -42,12 +43,13 @@ def append_new(rows: DataFrame, path: str, partition: str, identity: Sequence[st
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores if they come from too few, too small files to occupy them.
+    """Deal rows out to all cores if their files are too small to give each core a full split.
 
     Meant for use before expensive per-row work. An input that fills the cluster by itself is not shuffled.
     """
     spark, files = rows.sparkSession, rows.inputFiles()
+    if not 0 < len(files) <= _MAX_FILES_TO_MEASURE:
+        return rows
     cores = spark.sparkContext.defaultParallelism
-    if 0 < len(files) < cores and sum(file_size(spark, unquote(file)) for file in files) < cores * _SPLIT_BYTES:
-        return rows.repartition(cores)
-    return rows
+    is_small = sum(file_size(spark, unquote(file)) for file in files) < cores * _SPLIT_BYTES
+    return rows.repartition(cores) if is_small else rows

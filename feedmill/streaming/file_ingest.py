@@ -68,14 +68,18 @@ class FileIngest:
 
 
 def resume_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let the archived deliveries arrive in two waves with a restart between them, and count each file's stored rows."""
+    """Let the archived deliveries arrive in two waves, with a restart between, and count each file's stored rows."""
     folder = work_folder(spark, "ingest")
     for arrivals in earlier_and_later(read_table(spark, data_dir, "feed_files"), "file_id"):
         inbox = unpack(arrivals, "file_id", ".jsonl", f"{folder}/inbox")
         ingest = FileIngest(spark, inbox, folder)
         ingest.table.catch_up()
 
-    outputs = {"club_rows": ingest.rows(CLUBS), "player_rows": ingest.rows(PLAYERS), "dead_letters": ingest.dead_letters()}
+    outputs = {
+        "club_rows": ingest.rows(CLUBS),
+        "player_rows": ingest.rows(PLAYERS),
+        "dead_letters": ingest.dead_letters(),
+    }
     tagged = (rows.withColumn("output", F.lit(name)) for name, rows in outputs.items())
     everything = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), tagged)
     return everything.groupBy(unpacked_id(F.col("source_file")).alias("file_id")).agg(

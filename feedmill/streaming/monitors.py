@@ -26,7 +26,8 @@ _SESSION_SUMS = ("line_count", "accepted_lines", "byte_count")
 def counters_table(messages: DataFrame, folder: str) -> UpsertTable:
     """Keeps each provider's run counters and when its last line was received, readable after every batch."""
     lines = classify(message_lines(messages), CLUB_FEED.rules, [PLAYERS_KEY])
-    counters = lines.groupBy("provider").agg(*run_counters(player_count()), F.max("received_at").alias("last_received_at"))
+    last_received_at = F.max("received_at").alias("last_received_at")
+    counters = lines.groupBy("provider").agg(*run_counters(player_count()), last_received_at)
     return UpsertTable(counters.drop("erros_processamento"), folder, keys=("provider",))
 
 

@@ -14,11 +14,11 @@ def outputs_table(lines: DataFrame, outputs: dict[str, Column], keep: list[str],
     Separate queries would each parse the lines again and could stop at different batches.
     """
     arrays = lines.select(*keep, *(rows.alias(name) for name, rows in outputs.items()))
-    row_types = {name: arrays.schema[name].dataType.elementType for name in outputs}
+    blanks = {name: F.lit(None).cast(arrays.schema[name].dataType.elementType) for name in outputs}
 
     def tagged(output: str) -> Column:
         def tag(row: Column) -> Column:
-            slots = ((row if name == output else F.lit(None).cast(kind)).alias(name) for name, kind in row_types.items())
+            slots = (slot.alias(name) for name, slot in (blanks | {output: row}).items())
             return F.struct(F.lit(output).alias("output"), *slots)
 
         return F.coalesce(F.transform(output, tag), F.array())

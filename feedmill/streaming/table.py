@@ -36,13 +36,14 @@ class StreamTable:
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the stream, under a trigger such as ``processingTime="1 minute"``."""
         writer = self._writer().option("checkpointLocation", f"{self.folder}/progress")
-        spark = self.stream.sparkSession
-        with preferred_settings(spark, _STATE_SETTINGS | listing_settings(spark)):
+        with preferred_settings(self.stream.sparkSession, _STATE_SETTINGS):
             return writer.trigger(**trigger).start(f"{self.folder}/rows")
 
     def catch_up(self) -> None:
         """Process all that has arrived since the last run, then stop."""
-        self.start(availableNow=True).awaitTermination()
+        spark = self.stream.sparkSession
+        with preferred_settings(spark, listing_settings(spark)):
+            self.start(availableNow=True).awaitTermination()
 
     def read(self) -> DataFrame:
         """The rows of all batches committed so far."""

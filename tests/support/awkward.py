@@ -12,46 +12,50 @@ from feedmill.clubs.feed import CLUBS, PLAYERS
 BOM = b"\xef\xbb\xbf"
 
 TEXTS = [
-    *(None, "", " ", "  padded ", "a,b", 'say "hi"', '"', "back\\slash\\", "two\nlines", "cr\rlf\r\n", "#first", "null"),
-    *("NA", "São-Zé", "Sa\u0303o Ze\u0301", "ß\U0001f600", "\ufeffmark", "a|b||", "x@y.example", "123.456.789-09", "true"),
+    None, "", " ", "  padded ", "a,b", 'say "hi"', '"', "back\\slash\\", "two\nlines", "cr\rlf\r\n", "#first", "null",
+    "NA", "São-Zé", "Sa\u0303o Ze\u0301", "ß\U0001f600", "\ufeffmark", "a|b||", "x@y.example", "123.456.789-09",
+    "true",
 ]
 DATES = [
-    *(None, "", " ", "2024-01-18", "18/01/2024", "2024/1/8", "\u00a01999-2-3\t", "18-01-2024", "2023-02-29", "2024-02-29"),
-    *("0000-01-01", "0001-01-01", "1582-10-10", "9999-12-31", "2024-001-18", "+2024-01-18", "2024-01-18T00:00", "24-1-1"),
-    *("2024-01/18", "٢٠٢٤-01-18", "2024-13-01", "0/1/2024", "a-b-c", "2024-01-", "1900-02-29", "2024-01-18\n", "2024"),
+    None, "", " ", "2024-01-18", "18/01/2024", "2024/1/8", "\u00a01999-2-3\t", "18-01-2024", "2023-02-29",
+    "2024-02-29", "0000-01-01", "0001-01-01", "1582-10-10", "9999-12-31", "2024-001-18", "+2024-01-18",
+    "2024-01-18T00:00", "24-1-1", "2024-01/18", "٢٠٢٤-01-18", "2024-13-01", "0/1/2024", "a-b-c", "2024-01-",
+    "1900-02-29", "2024-01-18\n", "2024",
 ]
 CHAMPIONSHIPS = [
-    *("SERIE A", "Série B", " serie a ", "\u2003SÉRIE B\x1c", "serie b", "ſerie a", "SERIE A", "SERIE B"),
-    *(None, "", "  ", "SERIE  A", "Se\u0301rie A", "série c", "\ufeffSERIE A", "123"),
+    "SERIE A", "Série B", " serie a ", "\u2003SÉRIE B\x1c", "serie b", "ſerie a", "SERIE A", "SERIE B", None, "",
+    "  ", "SERIE  A", "Se\u0301rie A", "série c", "\ufeffSERIE A", "123",
 ]
 JSON_VALUES = [
-    *("null", "true", "false", "0", "-7", "27", "27.0", "1.50", "100.0", "-0.25", "0.0", "12345678.5", '"27"', '"0"'),
-    *("9223372036854775807", "9223372036854775808", "-9223372036854775809", "7" * 60, "[]", "{}", '"[]"', '"False"'),
-    *('["a",null,"","b"]', '[" a ",0,false,"\\t",[],{},1,true,2.5]', '[null]', '{"a":[1,{"b":"é\\n"}],"c":null}'),
-    *(f'[{"8" * 45},"{"8" * 45}"]', '"\\ud83d\\ude00 \\u00e9"', '{"k":1,"k":{"z":2,"z":3}}'),
+    "null", "true", "false", "0", "-7", "27", "27.0", "1.50", "100.0", "-0.25", "0.0", "12345678.5", '"27"', '"0"',
+    "9223372036854775807", "9223372036854775808", "-9223372036854775809", "7" * 60, "[]", "{}", '"[]"', '"False"',
+    '["a",null,"","b"]', '[" a ",0,false,"\\t",[],{},1,true,2.5]', '[null]', '{"a":[1,{"b":"é\\n"}],"c":null}',
+    f'[{"8" * 45},"{"8" * 45}"]', '"\\ud83d\\ude00 \\u00e9"', '{"k":1,"k":{"z":2,"z":3}}',
     *(json.dumps(text) for text in TEXTS[1:] + DATES[1:]),
 ]
 PERSONAL_DATA = [
-    *("ana@club.example e 123.456.789-00", "mail:a@b.example;z\ta", "a@b a.b@c a@b@c.d @. .@", "x@" * 400, "12345678900"),
-    *("1123.456.789-00 é123.456.789-00 _123.456.789-00 123.456.789-001 ²123.456.789-00", "123.456.789-00@x.example"),
-    *("\U00010400123.456.789-00 \U0001f600123.456.789-00 e\u0301123.456.789-00", "١٢٣.٤٥٦.٧٨٩-٠٠ 𝟏𝟐𝟑.456.789-00"),
-    *("{'a':'b@c.example',[d@e.example]\\nf@g.example\r}", "[EMAIL_OCULTO] [CPF_OCULTO] 111.222.333-44-111.222.333-44"),
+    "ana@club.example e 123.456.789-00", "mail:a@b.example;z\ta", "a@b a.b@c a@b@c.d @. .@", "x@" * 400,
+    "12345678900", "1123.456.789-00 é123.456.789-00 _123.456.789-00 123.456.789-001 ²123.456.789-00",
+    "123.456.789-00@x.example", "\U00010400123.456.789-00 \U0001f600123.456.789-00 e\u0301123.456.789-00",
+    "١٢٣.٤٥٦.٧٨٩-٠٠ 𝟏𝟐𝟑.456.789-00", "{'a':'b@c.example',[d@e.example]\\nf@g.example\r}",
+    "[EMAIL_OCULTO] [CPF_OCULTO] 111.222.333-44-111.222.333-44",
 ]
 CLUB = '{"club_id":"K","championship":"SERIE A","players":[{"player_id":"P"},7]}'
 BROKEN_LINES = [
-    *(None, "", " \t\r", "\u00a0\u2028\x1f", "\ufeff", "\ufeff" + CLUB, "\u200b", "\u3000" + CLUB + "\x85", "{}", "{ }\r"),
-    *(CLUB + " x", CLUB + CLUB, CLUB + ",", CLUB + "]", CLUB + ',{"":0}] x', CLUB[:-1], CLUB[:30], "log: " + CLUB),
-    *(f"[{CLUB}, {CLUB}]", CLUB.replace('"', "'"), CLUB + '{"a":NaN}' + CLUB, '{"a":1,}', '{"a":01}', '{"a":"\t"}'),
-    *("null", "true", "false", "-0", "12", "1e3", "1.0", "9" * 50, '"text"', "[]", "1,2", "1 2", "NaN", "-Infinity", "tru"),
-    *("{" + "9" * 30 + ":1}", '{"a":0' + "9" * 30 + "}", '{"a":1}/**/', '{"a":"\\x"}', "{\x0c}", CLUB + "\0"),
-    *('{"championship":"SERIE C","championship":"SERIE A"}', '{"\\u0063hampionship":"SERIE B"}'),
-    *('{"Championship":"SERIE A"}', '{"championship":"SERIE A","":{"":[[[{"a.b":1}]]]},"a":{"b":1},"a.b":2}'),
-    '{"championship":"SERIE A","deep":' + '{"d":[' * 100 + "]}" * 100 + "}",
-    *PERSONAL_DATA,
+    None, "", " \t\r", "\u00a0\u2028\x1f", "\ufeff", "\ufeff" + CLUB, "\u200b", "\u3000" + CLUB + "\x85", "{}",
+    "{ }\r", CLUB + " x", CLUB + CLUB, CLUB + ",", CLUB + "]", CLUB + ',{"":0}] x', CLUB[:-1], CLUB[:30],
+    "log: " + CLUB, f"[{CLUB}, {CLUB}]", CLUB.replace('"', "'"), CLUB + '{"a":NaN}' + CLUB, '{"a":1,}', '{"a":01}',
+    '{"a":"\t"}', "null", "true", "false", "-0", "12", "1e3", "1.0", "9" * 50, '"text"', "[]", "1,2", "1 2", "NaN",
+    "-Infinity", "tru", "{" + "9" * 30 + ":1}", '{"a":0' + "9" * 30 + "}", '{"a":1}/**/', '{"a":"\\x"}', "{\x0c}",
+    CLUB + "\0", '{"championship":"SERIE C","championship":"SERIE A"}', '{"\\u0063hampionship":"SERIE B"}',
+    '{"Championship":"SERIE A"}', '{"championship":"SERIE A","":{"":[[[{"a.b":1}]]]},"a":{"b":1},"a.b":2}',
+    '{"championship":"SERIE A","deep":' + '{"d":[' * 100 + "]}" * 100 + "}", *PERSONAL_DATA,
 ]
 CLUB_IDS = [None, "", " ", "A", "a", "A ", "B", "C", "é", "\U0001f600", "Ａ", "HOT", "HOT", "HOT", "HOT", "HOT"]
 PLAYER_IDS = [None, "", "P1", "p1", "P1 ", "P2", "P3", "P|4", "\U0001f600", "Ａ"]
-NUMBER_CELLS = [None, "", "0", "7", "007", "27", "-1", "27.0", " 27", "27\n", "n/d", "999999999", "1234567890", "٢٧", "+3"]
+NUMBER_CELLS = [
+    None, "", "0", "7", "007", "27", "-1", "27.0", " 27", "27\n", "n/d", "999999999", "1234567890", "٢٧", "+3",
+]
 ODD_KEYS = ["it's \"odd\"", "a.b", "", "Name"]
 
 # These straddle a midnight, the start of a month, and the hour that daylight saving time skips in North America.
@@ -117,9 +121,10 @@ def awkward_tables(seed=0):
     ]
     club = CLUB.encode()
     files = [
-        *(b"", b"", BOM, BOM + b"\n", BOM + BOM + club, b"\n", b"\r", b"\n\n" + club, club + b"\r" + club + b"\r\n\r"),
-        *(club + b"\n" + BOM + club + b"\n", b'{"name":"S\xe3o \xf0\x9f\x98","championship":"SERIE A"}\n\xed\xa0\x80\xff'),
-        *("\ufffd\x85\u2028\n".encode(), b"\xef\xbb", "\r\n".join(line or "" for line in lines).encode()),
+        b"", b"", BOM, BOM + b"\n", BOM + BOM + club, b"\n", b"\r", b"\n\n" + club, club + b"\r" + club + b"\r\n\r",
+        club + b"\n" + BOM + club + b"\n",
+        b'{"name":"S\xe3o \xf0\x9f\x98","championship":"SERIE A"}\n\xed\xa0\x80\xff', "\ufffd\x85\u2028\n".encode(),
+        b"\xef\xbb", "\r\n".join(line or "" for line in lines).encode(),
     ]
     pretty = json.dumps(json.loads(CLUB), indent=1)
     files += [BOM + pretty.encode(), f"[{pretty},\r\n7,{pretty}]\n".encode(), f"[\n{pretty}\n]]".encode(), b"[\n]"]
@@ -133,9 +138,9 @@ def awkward_tables(seed=0):
 
     header, plain = (",".join(PLAYERS.header) + "\r\n").encode(), b"a,b,c,1,2,,e,3\r\n"
     bodies = [
-        *(b"", plain, b",,,,,,,\r\n", b"#a, b ,\\,-1,2,,null,3\r\n", plain[:-2], plain + b"\r\n", plain[:-2] + b"\n"),
-        *(b"x," + plain, b'"' + plain, b'x"' + plain, b'""x' + plain, b"\r" + plain, b"\0" + plain, b"\xe9" + plain),
-        *(header, "".join(quoted_record(player_cells()) for _ in range(80)).encode()),
+        b"", plain, b",,,,,,,\r\n", b"#a, b ,\\,-1,2,,null,3\r\n", plain[:-2], plain + b"\r\n", plain[:-2] + b"\n",
+        b"x," + plain, b'"' + plain, b'x"' + plain, b'""x' + plain, b"\r" + plain, b"\0" + plain, b"\xe9" + plain,
+        header, "".join(quoted_record(player_cells()) for _ in range(80)).encode(),
     ]
     exports = [("players.csv", header + body) for body in bodies]
     exports += [("players.csv", content) for content in (b"", BOM + header, header[:-2], plain)]

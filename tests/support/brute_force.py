@@ -32,7 +32,7 @@ def _files(tables, allowed=plain.IN_SCOPE):
     def lines(file):
         numbered = enumerate(plain.byte_lines(file["file_bytes"]), 1)
         sources = ({"file_id": file["file_id"], "line_number": number, "raw": raw} for number, raw in numbered)
-        return [judge(source["raw"].decode(errors="replace"), source, len(source["raw"]), allowed) for source in sources]
+        return [judge(line["raw"].decode(errors="replace"), line, len(line["raw"]), allowed) for line in sources]
 
     return [(file, lines(file)) for file in tables["feed_files"]]
 
@@ -81,8 +81,9 @@ def recover_pretty_printed_files(tables):
         text = file["file_bytes"].removeprefix(BOM).decode(errors="replace").strip()
         if "\n" in text and judge(text, size=0).status != "malformed":
             document = json.loads(text)
-            lines = (judge(json.dumps(item)) for item in plain.as_list(document) or [document])
-            yield from ((file["file_id"], at, *line.club_cells) for at, line in enumerate(lines) if line.status == "accepted")
+            items = plain.as_list(document) or [document]
+            lines = [judge(json.dumps(item), {"at": at}) for at, item in enumerate(items)]
+            yield from ((file["file_id"], line["at"], *line.club_cells) for line in with_status(lines, "accepted"))
 
 
 def recover_latin1_lines(tables):
@@ -120,7 +121,8 @@ def gate_files_by_quality(tables):
     for file, lines in _files(tables):
         read, blank, invalid, _, _, clubs, players = counters(lines)
         decision = "empty" if read == blank else "held" if 5 * invalid > read - blank else "published"
-        yield file["file_id"], read - blank, invalid, decision, *((clubs, players) if decision == "published" else (0, 0))
+        published = (clubs, players) if decision == "published" else (0, 0)
+        yield file["file_id"], read - blank, invalid, decision, *published
 
 
 def backfill_widened_allowlist(tables):
@@ -284,7 +286,8 @@ def profile_field_types(tables):
 
 
 def mapping_coverage(tables):
-    mapped = Counter((row["key_level"], key) for row in tables["field_mappings"] for key in set(row["json_keys"]) - {None})
+    mappings = tables["field_mappings"]
+    mapped = Counter((row["key_level"], key) for row in mappings for key in set(row["json_keys"]) - {None})
     objects = [found for line in _accepted(tables) for found in _objects(line)]
     present = Counter((level, key) for level, members in objects for key in members)
     filled = Counter((level, key) for level, members in objects for key in members if members[key] is not None)

@@ -71,7 +71,7 @@ def test_most_malformed_sample_lines_with_a_club_in_them_are_salvaged(spark, sam
 
 
 def test_clusters_follow_the_damage_and_not_the_content(spark, sample, tmp_path):
-    lines = [row["raw_line"].strip() for row in sample["feed_lines"] if plain.judge(row["raw_line"]).status == "accepted"]
+    lines = [row["raw_line"].strip() for row in sample["feed_lines"] if plain.judge(row["raw_line"]).record]
     kinds = {
         "trailing comma": [line[:-1] + ",}" for line in lines[:40]],
         "prefixed": [f"INFO batch {at}: {line}" for at, line in enumerate(lines[40:80])],

@@ -34,7 +34,11 @@ FEED = plain.BOM + "\r\n".join(
         '{"championship":"SERIE B","foundation_date":"2001-02-03","players":[{"name":"Duda","age":"x"}]}',
     ]
 ).encode()
-CLUB_RECORDS = 'AUR,Aurora,Série A,1922-09-07,,,,,"Lima, ""Zé""",,azul|ouro\r\n,, serie b ,,,,,,,,\r\n,,SERIE B,2001-02-03,,,,,,,\r\n'
+CLUB_RECORDS = (
+    'AUR,Aurora,Série A,1922-09-07,,,,,"Lima, ""Zé""",,azul|ouro\r\n'
+    ",, serie b ,,,,,,,,\r\n"
+    ",,SERIE B,2001-02-03,,,,,,,\r\n"
+)
 PLAYER_RECORDS = 'AUR,1,"Ana\nBia",27,0,2020-01-05,,\r\nAUR,,,,,,,\r\n,,Duda,x,,,,\r\n'
 DEAD_LETTERS = (
     "[LINHA:4][JSON_MALFORMADO] fale com [EMAIL_OCULTO], cpf [CPF_OCULTO]\n"
@@ -117,7 +121,9 @@ def test_any_other_nested_feed_runs_the_same_way(spark, tmp_path):
     order_id = Field("order_id", "Order", ("orderId", "id"))
     orders = Output("orders", (order_id, Field("tags", "Tags", ("tags",), lambda tags: list_cell(tags, ";"))))
     items = Output("items", (order_id, Field("sku", "SKU", ("SKU", "sku"), from_child=True)))
-    in_stock = Rule("SHORT", lambda order: integer_value(order["stock"]) >= array_length(order["items"]), ("stock", "items"))
+    in_stock = Rule(
+        "SHORT", lambda order: integer_value(order["stock"]) >= array_length(order["items"]), keys=("stock", "items")
+    )
     (tmp_path / "orders.jsonl").write_text(
         '{"orderId":1,"stock":2,"tags":["a","b"],"items":[{"SKU":"x","sku":"-"},{"sku":"y"}]}\n'
         '{"id":2,"stock":0,"items":[{"sku":"z"}]}\n'

@@ -156,6 +156,7 @@ def test_a_mask_is_inserted_literally(spark):
 
 
 def test_search_keys_of_every_character(spark):
-    assigned = (chr(code) for code in range(sys.maxunicode) if unicodedata.category(chr(code)) not in ("Cn", "Cs", "Co"))
+    characters = map(chr, range(sys.maxunicode))
+    assigned = (character for character in characters if unicodedata.category(character) not in ("Cn", "Cs", "Co"))
     texts = [None, " União São-Zé ", *(f"A{character}b" for character in assigned)]
     assert applied(spark, search_key, texts) == [plain.search_key(text) for text in texts]

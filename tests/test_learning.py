@@ -36,12 +36,14 @@ def test_market_values_beat_the_best_constant(spark, tables):
     assert all(0 < predicted < math.inf for _, _, predicted in rows)
     logs = [(math.log(known), math.log(predicted)) for _, known, predicted in rows if known]
     median = statistics.median(known for known, _ in logs)
-    assert sum(abs(known - predicted) for known, predicted in logs) < 0.7 * sum(abs(known - median) for known, _ in logs)
+    constant_error = sum(abs(known - median) for known, _ in logs)
+    assert sum(abs(known - predicted) for known, predicted in logs) < 0.7 * constant_error
 
 
 def test_club_matches_agree_with_the_labels(spark, tables):
     rows = rows_of(learn_club_matches(spark, tables.folder))
-    assert_same_rows([row[:2] for row in rows], [(pair["pair_id"], pair["same_club"]) for pair in tables["club_pair_labels"]])
+    labels = [(pair["pair_id"], pair["same_club"]) for pair in tables["club_pair_labels"]]
+    assert_same_rows([row[:2] for row in rows], labels)
     assert all(0 <= score <= 1 and predicted == (score >= 0.5) for _, _, score, predicted in rows)
     outcomes = Counter((label, predicted) for _, label, _, predicted in rows)
     hits, misses = outcomes[True, True], outcomes[True, False] + outcomes[False, True]

@@ -135,9 +135,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         work_folder(cluster, "test")
 
 
-def test_only_a_small_file_input_is_spread(spark, tmp_path):
-    cores = spark.sparkContext.defaultParallelism
-    one_file = store(spark.range(100, numPartitions=1), str(tmp_path / "one"))
-    many_files = store(spark.range(100 * cores, numPartitions=cores), str(tmp_path / "many"))
-    assert spread(one_file).rdd.getNumPartitions() == cores
-    assert spread(many_files) is many_files
+def test_only_a_small_file_input_is_spread(spark, tmp_path, monkeypatch):
+    generated = spark.range(100, numPartitions=1)
+    stored = store(generated, str(tmp_path / "a table"))
+    assert spread(generated) is generated
+    assert spread(stored).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("feedmill.sources.parquet.file_size", lambda spark, path: 2**50)
+    assert spread(stored) is stored

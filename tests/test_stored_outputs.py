@@ -31,7 +31,8 @@ def files_in(folder):
 def test_one_files_rows_can_be_read_alone(spark, sample, tmp_path):
     reports = run_per_file(read_table(spark, sample.folder, "feed_files"), str(tmp_path))
     report = reports.orderBy(F.desc(F.col("linhas_dlq") * F.col("clubes_escritos"))).first()
-    counts = [file_rows(spark, str(tmp_path), name, report.file_id).count() for name in ("clubs", "players", "dead_letters")]
+    outputs = ("clubs", "players", "dead_letters")
+    counts = [file_rows(spark, str(tmp_path), name, report.file_id).count() for name in outputs]
     assert counts == [report.clubes_escritos, report.jogadores_escritos, report.linhas_dlq]
 
 
@@ -48,8 +49,9 @@ def test_a_file_exactly_at_the_limit_is_published(spark, tmp_path):
 
 def test_typed_records_give_one_player_row_for_each_counted(spark, tables, tmp_path):
     clubs = flatten_records(read_table(spark, tables.folder, "club_records"), str(tmp_path))
+    converters = {name: plain.iso if name == "debut_date" else plain.text for name in PLAYERS.columns[1:]}
     expected = [
-        (record["club_id"] or "", *((plain.iso if "date" in name else plain.text)(player[name]) for name in PLAYERS.columns[1:]))
+        (record["club_id"] or "", *(convert(player[name]) for name, convert in converters.items()))
         for record in tables["club_records"]
         if plain.label(record["championship"] or "") in plain.IN_SCOPE
         for player in filter(None, record["players"] or [])
@@ -101,7 +103,8 @@ def test_a_rebuilt_record_is_one_line_under_the_feeds_keys(spark, tmp_path):
     club = {"row_id": 1, "run_id": 5, "club_id": "A", "club_name": "two\nlines", "city": "", "colors": "a||"}
     squad = [{"row_id": row_id, "run_id": 5, "club_id": "A", "age": str(row_id)} for row_id in (10**9, 2, -(10**9), 1)]
     folder = Tables.write(tmp_path, legacy_clubs=[club], legacy_players=squad).folder
-    write_nested_feed(read_table(spark, folder, "legacy_clubs"), read_table(spark, folder, "legacy_players"), f"{folder}/out")
+    clubs, players = (read_table(spark, folder, name) for name in ("legacy_clubs", "legacy_players"))
+    write_nested_feed(clubs, players, f"{folder}/out")
     (line,) = b"".join(part_bytes(f"{folder}/out")).splitlines()
     empty_club = dict.fromkeys("championship founding_date city state country stadium president nickname".split())
     empty_player = dict.fromkeys("player_id name goals debut_date position shirt_number".split())

@@ -47,11 +47,11 @@ def forget_last_commit(table):
 
 def message(minutes=0, raw_line=CLUB, **cells):
     received_at = START + timedelta(minutes=minutes)
-    return {"provider": "p", "delivery_id": 1, "line_number": 1, "received_at": received_at, "raw_line": raw_line} | cells
+    return dict(provider="p", delivery_id=1, line_number=1, received_at=received_at, raw_line=raw_line) | cells
 
 
 def record(record_id, championship, club_name):
-    return {"record_id": record_id, "received_at": START, "club_id": "A", "championship": championship, "club_name": club_name}
+    return dict(record_id=record_id, received_at=START, club_id="A", championship=championship, club_name=club_name)
 
 
 def test_file_ingest_numbers_split_files_and_survives_a_crash(spark, settings, tmp_path):
