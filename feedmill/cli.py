@@ -6,6 +6,8 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame
+
 from feedmill.catalog import jobs
 from feedmill.clubs.feed import CHAMPIONSHIPS, club_feed
 from feedmill.operators.feed import Feed
@@ -47,7 +49,9 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest)
     ingest.add_argument("input", help="the folder in which files arrive")
     ingest.add_argument("output")
-    ingest.add_argument("--every", metavar="INTERVAL", help="keep running and look for files this often, as '1 minute'")
+    mode = ingest.add_mutually_exclusive_group()
+    mode.add_argument("--every", metavar="INTERVAL", help="keep running and look for files this often, as '1 minute'")
+    mode.add_argument("--publish", action="store_true", help="then publish all rows so far as the CSVs of one run")
 
     for subparser in (run, ingest):
         subparser.add_argument("--championship", action="append", help="keep this instead of Série A and B; repeatable")
@@ -76,17 +80,21 @@ def _run(arguments: argparse.Namespace) -> None:
         ordered=arguments.ordered,
         on_written=lambda name: logger.info("staged %s", name),
     )
-    print(json.dumps({"folder": run.folder, **run.report().first().asDict()}))
+    _print_report(run.folder, run.report())
 
 
 def _ingest(arguments: argparse.Namespace) -> None:
-    """Process the files that have arrived in a folder since the last time."""
-    table = FileIngest(build_session(), arguments.input, arguments.output, _feed(arguments)).table
+    """Process the files that have arrived in a folder since the last time, and print the report of all so far."""
+    ingest = FileIngest(build_session(), arguments.input, arguments.output, _feed(arguments))
     if arguments.every:
-        table.start(processingTime=arguments.every).awaitTermination()
+        ingest.table.start(processingTime=arguments.every).awaitTermination()
+    else:
+        ingest.table.catch_up()
+    if arguments.publish:
+        run = ingest.committed().publish(arguments.output)
+        _print_report(run.folder, run.report())
     else:
-        table.catch_up()
-    print(json.dumps({"folder": table.folder}))
+        _print_report(ingest.table.folder, ingest.committed().report())
 
 
 def _generate(arguments: argparse.Namespace) -> None:
@@ -111,3 +119,7 @@ def _list_jobs(arguments: argparse.Namespace) -> None:
 
 def _feed(arguments: argparse.Namespace) -> Feed:
     return club_feed(arguments.championship or CHAMPIONSHIPS)
+
+
+def _print_report(folder: str, report: DataFrame) -> None:
+    print(json.dumps({"folder": folder, **report.first().asDict()}))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.clubs.feed import CLUB_FEED, CLUBS, PLAYERS
-from feedmill.operators.classify import ACCEPTED, MAX_LINE_BYTES, classify, has_status, records_in
+from feedmill.operators.classify import MAX_LINE_BYTES, classify, records_in
 from feedmill.sources.archive import split_lines, unpack
 from feedmill.sources.lines import line_columns
 from feedmill.sources.parquet import spread
@@ -65,14 +65,9 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(message_lines(read_table(spark, data_dir, "feed_lines")))
 
 
-def classified_messages(spark: SparkSession, data_dir: str, keys: Iterable[str] = ()) -> DataFrame:
-    """Every received line with its status, its reason and the values of some keys."""
-    return classify(read_messages(spark, data_dir), CLUB_FEED.rules, keys)
-
-
-def accepted_messages(spark: SparkSession, data_dir: str, keys: Iterable[str] = ()) -> DataFrame:
-    """The received lines that hold a club of a championship in scope, with the values of some keys."""
-    return classified_messages(spark, data_dir, keys).where(has_status(ACCEPTED))
+def classified_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every received line with its status and reason."""
+    return classify(read_messages(spark, data_dir), CLUB_FEED.rules)
 
 
 def parsed_messages(spark: SparkSession, data_dir: str, keys: Iterable[str] = ()) -> DataFrame:
@@ -87,5 +82,6 @@ def unpack_deliveries(spark: SparkSession, data_dir: str) -> str:
 
 def delivery_lines(files: DataFrame, max_line_bytes: int = MAX_LINE_BYTES) -> DataFrame:
     """The numbered lines of archived deliveries, split inside the table, ready for parsing."""
-    lines = spread(split_lines(files.select("file_id", "file_bytes")))
+    # Spread once to split the files side by side, and again because one file may hold much of a small archive.
+    lines = spread(split_lines(spread(files.select("file_id", "file_bytes"))))
     return lines.select("file_id", "line_number", *line_columns(F.col("line_bytes"), max_line_bytes))

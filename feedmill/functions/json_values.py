@@ -44,7 +44,12 @@ def mark_strings(json_text: Column) -> Column:
 def parse_object(json_text: Column, keys: Iterable[str]) -> Column:
     """The values of some keys, for :func:`member` to read; null unless the text is exactly one RFC 8259 object."""
     as_parsed, as_read = _object_types(keys)
-    return _parse_whole(json_text, as_parsed, lambda last: last[_SEAL].isNotNull()).cast(as_read)
+    return _parse_whole(json_text, as_parsed, _has_seal).cast(as_read)
+
+
+def parse_members(json_text: Column) -> Column:
+    """Like :func:`parse_object`, as an array of every ``json_key`` with its ``value``. The last of a key counts."""
+    return _bind(_parse_whole(json_text, _ALL_KEYS, _has_seal), _last_entries)
 
 
 def is_json(json_text: Column) -> Column:
@@ -136,14 +141,14 @@ def object_count(value: Column) -> Column:
     return F.coalesce(F.array_size(F.array_compact(object_elements(value, ()))), F.lit(0)).cast("bigint")
 
 
-def all_members(value: Column) -> Column:
-    """Every ``json_key`` of an object with its ``value``, as an array. Of a repeated key only the last counts."""
-    return _bind(F.from_json(value, _ALL_KEYS, _OPTIONS), _last_entries)
+def members_of_elements(value: Column) -> Column:
+    """The members, as in :func:`parse_members`, of each object in an array; null for any other value."""
+    return F.transform(F.array_compact(_objects(value, _ALL_KEYS)), _last_entries)
 
 
-def all_members_of_elements(value: Column) -> Column:
-    """:func:`all_members` of each object in an array; null for any other value."""
-    return F.transform(F.array_compact(_objects(value, _ALL_KEYS)), _last_entries)
+def find_member(members: Column, key: str) -> Column:
+    """The value of one key among an object's members."""
+    return F.get(F.filter(members, lambda entry: entry["json_key"] == key), 0)["value"]
 
 
 def _parse_whole(json_text: Column, value_type: str, is_seal: Callable[[Column], Column]) -> Column:
@@ -160,6 +165,10 @@ def _parse_whole(json_text: Column, value_type: str, is_seal: Callable[[Column],
     return _bind(F.from_json(sealed, f"pair array<{value_type}>, broken string", _OPTIONS), first_if_sealed)
 
 
+def _has_seal(parsed: Column) -> Column:
+    return parsed[_SEAL].isNotNull()
+
+
 def _objects(value: Column, object_type: str) -> Column:
     """One parse for an array of objects. Only an array that also holds other values is taken element by element."""
 

@@ -6,11 +6,11 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions.json_values import is_json, parse_object
+from feedmill.functions.json_values import is_json, parse_members, parse_object
 from feedmill.functions.masking import mask_text
 from feedmill.functions.text import trim_white_space
 from feedmill.operators.evaluate import evaluate_once
-from feedmill.operators.rules import Rule, first_failure, keys_read
+from feedmill.operators.rules import RULE_RAISED, Rule, first_failure, keys_read
 
 # Lines of this many bytes or more are withheld unread.
 MAX_LINE_BYTES = 10 * 1024 * 1024
@@ -48,16 +48,16 @@ def classify(
 
     The size limit applies to ``byte_length`` if the lines have that column, else to the text's own length. Adds:
 
-    * ``status``: the first of oversize, blank, malformed, non_object, filtered and accepted that applies;
+    * ``status``: the first of oversize, blank, malformed, non_object, filtered and accepted that applies, or error if
+      a Python rule raised;
     * ``reason``: why the line is malformed, not an object or filtered by ``rules``;
     * ``record``: for a filtered or accepted line, the values of ``keys`` and of the keys that the rules read;
     * ``payload``: the trimmed, masked text of a malformed or non-object line.
     """
     # Lets the last of repeated keys win when a nested value becomes cell text. Spark has no per-expression option.
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    size = F.col("byte_length") if "byte_length" in lines.columns else F.octet_length("line_text")
     text, record = F.col("_text"), F.col("record")
-    trimmed = lines.withColumn("_oversize", size >= max_line_bytes).withColumn("_text", _trimmed_text())
+    trimmed = _with_text(lines, max_line_bytes)
     parsed = evaluate_once(trimmed, "record", F.when(_is_braced(text), parse_object(text, [*keys_read(rules), *keys])))
     reason = F.when(record.isNotNull(), first_failure(record, rules)).otherwise(_reason_without_record())
     return evaluate_once(parsed, "reason", reason).withColumns(_status_and_payload()).drop("_oversize", "_text")
@@ -68,6 +68,18 @@ def records_in(lines: DataFrame, keys: Iterable[str] = ()) -> DataFrame:
     return classify(lines, keys=keys).where(F.col("record").isNotNull())
 
 
+def members_in(lines: DataFrame, max_line_bytes: int = MAX_LINE_BYTES) -> DataFrame:
+    """The same lines as :func:`records_in`, with all their top-level keys and values as ``members``."""
+    text = F.col("_text")
+    parsed = evaluate_once(_with_text(lines, max_line_bytes), "members", F.when(_is_braced(text), parse_members(text)))
+    return parsed.where(F.col("members").isNotNull()).drop("_oversize", "_text")
+
+
+def _with_text(lines: DataFrame, max_line_bytes: int) -> DataFrame:
+    size = F.col("byte_length") if "byte_length" in lines.columns else F.octet_length("line_text")
+    return lines.withColumn("_oversize", size >= max_line_bytes).withColumn("_text", _trimmed_text())
+
+
 def _is_braced(text: Column) -> Column:
     return text.startswith("{") & text.endswith("}")
 
@@ -89,8 +101,9 @@ def _reason_without_record() -> Column:
 @cache
 def _status_and_payload() -> dict[str, Column]:
     record, reason = F.col("record"), F.col("reason")
+    by_rules = F.when(reason.isNull(), ACCEPTED).when(reason.startswith(RULE_RAISED), ERROR).otherwise(FILTERED)
     status = (
-        F.when(record.isNotNull(), F.when(reason.isNull(), ACCEPTED).otherwise(FILTERED))
+        F.when(record.isNotNull(), by_rules)
         .when(reason == MALFORMED_REASON, MALFORMED)
         .when(reason.isNotNull(), NON_OBJECT)
         .when(F.col("_oversize"), OVERSIZE)

@@ -13,7 +13,7 @@ from feedmill.operators.classify import (
     has_status,
 )
 
-_CHILD_COUNTER = "jogadores_escritos"
+CHILD_COUNTER = "jogadores_escritos"
 
 # The counters under the names that the report uses, each with the statuses of the lines that it counts.
 _COUNTED_STATUSES = {
@@ -23,7 +23,7 @@ _COUNTED_STATUSES = {
     "linhas_dlq": DEAD_LETTER_STATUSES,
     "clubes_filtrados": (FILTERED,),
     "clubes_escritos": (ACCEPTED,),
-    _CHILD_COUNTER: (ACCEPTED,),
+    CHILD_COUNTER: (ACCEPTED,),
     "erros_processamento": (ERROR,),
 }
 COUNTER_NAMES = tuple(_COUNTED_STATUSES)
@@ -32,7 +32,7 @@ COUNTER_NAMES = tuple(_COUNTED_STATUSES)
 def line_counters(child_count: Column) -> dict[str, Column]:
     """What one classified line adds to each counter: 1, or its number of children, if it counts there; else 0."""
     return {
-        name: F.when(has_status(*statuses), child_count if name == _CHILD_COUNTER else 1).otherwise(0).cast("bigint")
+        name: F.when(has_status(*statuses), child_count if name == CHILD_COUNTER else 1).otherwise(0).cast("bigint")
         for name, statuses in _COUNTED_STATUSES.items()
     }
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.cells import text_cell
 from feedmill.functions.csv_text import csv_record
 from feedmill.functions.json_values import first_present
-from feedmill.operators.python_converter import PythonConverter
+from feedmill.operators.python_code import PythonConverter
 
 Converter = Callable[[Column], Column]
 

@@ -1,4 +1,8 @@
-"""Run a user's plain Python function as a field converter, so that an exception costs one record and not the job."""
+"""A user's plain Python functions as converters and rules, where an exception costs one record and not the job.
+
+Only the values that a function reads cross into Python, in Arrow batches. An exception is reported by its type alone,
+because its message tends to quote the value, which may be personal data.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -9,7 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from feedmill.functions.json_values import to_python
+from feedmill.functions.json_values import member, to_python
+from feedmill.operators.rules import RULE_RAISED, Rule
 
 _OUTCOME = pa.struct([("cells", pa.list_(pa.string())), ("failed_index", pa.int32()), ("error", pa.string())])
 
@@ -24,8 +29,7 @@ class PythonConverter:
         """Convert the value that ``read`` takes from each non-null element of ``holders``.
 
         Gives a struct of ``cells``, aligned with ``holders``, and the ``failed_index`` and exception name (``error``)
-        of the first failure. Only the one field crosses into Python, in Arrow batches. The exception's message is left
-        out because it tends to quote the value, which may be personal data.
+        of the first failure.
         """
 
         def convert_batch(records: pa.Array) -> pa.Array:
@@ -45,3 +49,27 @@ class PythonConverter:
             except Exception as error:
                 return {"failed_index": index, "error": type(error).__name__}
         return {"cells": cells}
+
+
+@dataclass(frozen=True)
+class PythonRule(Rule):
+    """A rule whose predicate takes a dict of the decoded values of ``keys``, None if missing or null. It may raise."""
+
+    passes: Callable[[dict[str, Any]], bool]
+
+    def fails(self, record: Column) -> Column:
+        return self.verdict(record).isNotNull()
+
+    def verdict(self, record: Column) -> Column:
+        def judge_batch(records: pa.Array) -> pa.Array:
+            verdicts = [None if values is None else self._judge(values) for values in records.to_pylist()]
+            return pa.array(verdicts, pa.string())
+
+        values = F.array(*(F.coalesce(member(record, key), F.lit("null")) for key in self.keys)).cast("array<string>")
+        return F.arrow_udf(judge_batch, "string")(F.when(record.isNotNull(), values))
+
+    def _judge(self, values: list[str]) -> str | None:
+        try:
+            return None if self.passes(dict(zip(self.keys, map(to_python, values)))) else self.reason
+        except Exception as error:
+            return f"{RULE_RAISED}{self.reason}:{type(error).__name__}"

@@ -10,6 +10,9 @@ from feedmill.functions.dates import parse_date
 from feedmill.functions.json_values import array_length, integer_digits, member, string_value
 from feedmill.functions.text import normalize_label
 
+# Starts the reason of a record on which a rule raised an error instead of deciding.
+RULE_RAISED = "RULE_RAISED:"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -26,10 +29,14 @@ class Rule:
         """Whether the record breaks the rule. Never null."""
         return ~self.passes(record).eqNullSafe(True)
 
+    def verdict(self, record: Column) -> Column:
+        """The reason if the record breaks the rule, else null."""
+        return F.when(self.fails(record), self.reason)
+
 
 def first_failure(record: Column, rules: Sequence[Rule]) -> Column:
     """The reason of the first rule that a record breaks, or null. Later rules are not evaluated."""
-    return F.coalesce(*(F.when(rule.fails(record), rule.reason) for rule in rules), F.lit(None).cast("string"))
+    return F.coalesce(*(rule.verdict(record) for rule in rules), F.lit(None).cast("string"))
 
 
 def keys_read(rules: Iterable[Rule]) -> list[str]:

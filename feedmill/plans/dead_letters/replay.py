@@ -17,7 +17,7 @@ from feedmill.operators.evaluate import persisted
 from feedmill.operators.feed import process_lines
 from feedmill.operators.mapping import unnest
 from feedmill.plans.dead_letters.log import parsed_entries
-from feedmill.sources.parquet import store
+from feedmill.sources.parquet import spread, store
 from feedmill.sources.publication import Publication
 from feedmill.sources.workspace import work_folder
 
@@ -55,7 +55,7 @@ def replay_log(log: DataFrame, output_dir: str) -> DataFrame:
 
 def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover and load the intact club records of the whole dead-letter log."""
-    return replay_log(read_table(spark, data_dir, "dead_letter_log"), work_folder(spark, "replayed"))
+    return replay_log(spread(read_table(spark, data_dir, "dead_letter_log")), work_folder(spark, "replayed"))
 
 
 def _object_texts(text: str) -> list[str]:

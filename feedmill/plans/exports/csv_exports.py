@@ -10,6 +10,7 @@ from feedmill.functions.dates import parse_date
 from feedmill.functions.text import small_integer
 from feedmill.operators.evaluate import evaluate_once
 from feedmill.operators.numbering import count_within_splits, split_columns
+from feedmill.session import expecting_many_files
 from feedmill.sources.archive import unpack, unpacked_id
 from feedmill.sources.csv_files import header_record, read_csv
 from feedmill.sources.parquet import store
@@ -53,7 +54,7 @@ def load_player_exports(exports: DataFrame, output_dir: str) -> DataFrame:
     is_intact = F.col("verdict") == OK
     players = read_player_files(spark, unpack(checked.where(is_intact), "export_id", ".csv"))
     export_id = unpacked_id(F.col("source_file")).alias("export_id")
-    with Publication(spark, output_dir).new_run() as folder:
+    with expecting_many_files(spark), Publication(spark, output_dir).new_run() as folder:
         checked.where(~is_intact).drop("data_rows").write.parquet(f"{folder}/quarantine")
         return store(players.select(export_id, "record_number", *PLAYERS.columns), f"{folder}/players")
 

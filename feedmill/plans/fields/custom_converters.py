@@ -16,7 +16,7 @@ from feedmill.operators.counters import run_counters
 from feedmill.operators.evaluate import persisted
 from feedmill.operators.feed import Feed, process_lines
 from feedmill.operators.mapping import Converter, Field, Output, unnest
-from feedmill.operators.python_converter import PythonConverter
+from feedmill.operators.python_code import PythonConverter
 from feedmill.sources.parquet import store
 from feedmill.sources.publication import Publication
 from feedmill.sources.workspace import work_folder

@@ -9,6 +9,7 @@ from feedmill.operators.evaluate import evaluate_once
 from feedmill.operators.lookup import lookup
 from feedmill.sources.archive import UTF8_BOM, byte_lines, starts_with_bom, unpacked_id
 from feedmill.sources.lines import read_numbered_lines
+from feedmill.sources.parquet import spread
 from feedmill.sources.workspace import materialize
 
 
@@ -78,7 +79,7 @@ def scan_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_file_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the encoding faults of every delivery, which the job otherwise mends without a trace."""
-    return encoding_findings(read_table(spark, data_dir, "feed_files"))
+    return encoding_findings(spread(read_table(spark, data_dir, "feed_files")))
 
 
 def find_oversize_lines(spark: SparkSession, data_dir: str) -> DataFrame:

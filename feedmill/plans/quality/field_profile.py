@@ -3,17 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedmill.clubs.feed import PLAYERS_KEY
-from feedmill.clubs.tables import accepted_messages, parsed_messages, read_table
-from feedmill.functions.json_values import all_members, all_members_of_elements, json_type, mark_strings
-from feedmill.functions.text import WHITE_SPACE
+from feedmill.clubs.feed import PLAYERS_KEY, in_scope
+from feedmill.clubs.tables import read_messages, read_table
+from feedmill.functions.json_values import find_member, json_type, members_of_elements, string_value
+from feedmill.operators.classify import members_in
 from feedmill.operators.evaluate import evaluate_once
 from feedmill.sources.workspace import materialize
 
 _KEY = ["key_level", "json_key"]
 
 
-def object_members(parsed: DataFrame, *keep: str) -> DataFrame:
+def object_members(clubs: DataFrame, *keep: str) -> DataFrame:
     """One row per key of each club and player object: ``key_level``, ``json_key`` and ``value``.
 
     An empty object gives one row with a null key, and ``opens_object`` is true for exactly one row of every object.
@@ -22,17 +22,16 @@ def object_members(parsed: DataFrame, *keep: str) -> DataFrame:
     def at_level(level: str, members: Column) -> Column:
         return F.struct(F.lit(level).alias("key_level"), members.alias("members"))
 
-    clubs = evaluate_once(parsed, "club", _club_members())
-    squad = F.get(F.filter("club", lambda entry: entry["json_key"] == PLAYERS_KEY), 0)["value"]
-    players = F.transform(all_members_of_elements(F.col("squad")), lambda player: at_level("player", player))
-    objects = F.array_append(F.coalesce(players, F.array()), at_level("club", F.col("club")))
-    return _members(clubs.withColumn("squad", squad).select(*keep, F.inline(objects)), "members", *keep, "key_level")
+    squad = evaluate_once(clubs, "squad", find_member(F.col("members"), PLAYERS_KEY))
+    players = F.transform(members_of_elements(F.col("squad")), lambda player: at_level("player", player))
+    objects = F.array_append(F.coalesce(players, F.array()), at_level("club", F.col("members")))
+    return _member_rows(squad.select(*keep, F.inline(objects)), *keep, "key_level")
 
 
-def field_types(parsed: DataFrame) -> DataFrame:
+def field_types(lines: DataFrame) -> DataFrame:
     """How many objects, of how many providers, hold each key with each JSON type, and their share of all objects."""
     field = [*_KEY, "json_type"]
-    members = object_members(parsed, "provider").withColumn("json_type", json_type(F.col("value")))
+    members = object_members(members_in(lines), "provider").withColumn("json_type", json_type(F.col("value")))
     counts = members.groupBy(*field).agg(
         F.count("*").alias("occurrences"),
         F.count_distinct("provider").alias("provider_count"),
@@ -45,8 +44,9 @@ def field_types(parsed: DataFrame) -> DataFrame:
     return fields.select(*field, "occurrences", "provider_count", share)
 
 
-def key_coverage(accepted: DataFrame, mappings: DataFrame) -> DataFrame:
-    """Every key that is mapped or arrives, found to be ``mapped``, ``unmapped`` or ``never_seen``."""
+def key_coverage(lines: DataFrame, mappings: DataFrame) -> DataFrame:
+    """Every key that is mapped or arrives in an accepted line, as ``mapped``, ``unmapped`` or ``never_seen``."""
+    accepted = members_in(lines).where(in_scope(string_value(find_member(F.col("members"), "championship"))))
     members = object_members(accepted).where(F.col("json_key").isNotNull())
     arriving = members.groupBy(*_KEY).agg(
         F.count("*").alias("present_count"), F.count("value").alias("filled_count")
@@ -57,11 +57,11 @@ def key_coverage(accepted: DataFrame, mappings: DataFrame) -> DataFrame:
     return mapped.join(arriving, _KEY, "full").fillna(0).withColumn("finding", finding.otherwise("mapped"))
 
 
-def schema_drift(parsed: DataFrame) -> DataFrame:
+def schema_drift(messages: DataFrame) -> DataFrame:
     """Top-level fields whose share of a provider's lines moved by one half or more from one month to its next."""
     group, field = ["provider", "month_start"], ["json_key", "json_type"]
-    monthly = parsed.withColumn("month_start", F.trunc(F.col("received_at").cast("date"), "month"))
-    members = _members(monthly, _club_members(), *group).withColumn("json_type", json_type(F.col("value")))
+    monthly = members_in(messages).withColumn("month_start", F.trunc(F.col("received_at").cast("date"), "month"))
+    members = _member_rows(monthly, *group).withColumn("json_type", json_type(F.col("value")))
     counts = members.groupBy(*group, *field).agg(F.count("*").alias("hits"), F.count_if("opens_object").alias("lines"))
     counts = materialize(counts, "monthly-fields")
 
@@ -100,24 +100,20 @@ def schema_drift(parsed: DataFrame) -> DataFrame:
 
 def profile_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the keys and JSON types of all received clubs and players."""
-    return field_types(parsed_messages(spark, data_dir))
+    return field_types(read_messages(spark, data_dir))
 
 
 def mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find mapped keys that never arrive in an accepted line, and arriving keys that no column reads."""
-    return key_coverage(accepted_messages(spark, data_dir), read_table(spark, data_dir, "field_mappings"))
+    return key_coverage(read_messages(spark, data_dir), read_table(spark, data_dir, "field_mappings"))
 
 
 def detect_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect a provider adding, dropping, renaming or retyping a club field, before an output column goes empty."""
-    return schema_drift(parsed_messages(spark, data_dir))
+    return schema_drift(read_messages(spark, data_dir))
 
 
-def _club_members() -> Column:
-    return all_members(mark_strings(F.ltrim("line_text", F.lit(WHITE_SPACE))))
-
-
-def _members(rows: DataFrame, entries: Column | str, *keep: str) -> DataFrame:
-    members = rows.select(*keep, F.posexplode_outer(entries).alias("at", "entry"))
+def _member_rows(objects: DataFrame, *keep: str) -> DataFrame:
+    members = objects.select(*keep, F.posexplode_outer("members").alias("at", "entry"))
     opens_object = F.coalesce("at", F.lit(0)) == 0
     return members.select(*keep, "entry.json_key", "entry.value", opens_object.alias("opens_object"))

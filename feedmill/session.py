@@ -1,7 +1,7 @@
 """A Spark session with the settings that the jobs run best with. Any other session works too."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +32,12 @@ def preferred_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
             spark.conf.unset(key)
 
 
-def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """List many paths with one task per core. Spark's default is one task per path, up to 10,000."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+def expecting_many_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, list and read many small files with few tasks."""
+    settings = {
+        # By default Spark lists with one task per path, up to 10,000.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        # Opening a file takes about as long as parsing this much JSON. The default of 4 MB suits columnar scans.
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+    return preferred_settings(spark, settings)

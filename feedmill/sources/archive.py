@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.text import BYTES_AS_TEXT
 from feedmill.sources.filesystem import make_folder, qualify
+from feedmill.sources.parquet import spread
 from feedmill.sources.task_files import TaskFolder
 from feedmill.sources.workspace import work_folder
 
@@ -51,7 +52,7 @@ def unpack(files: DataFrame, id_column: str, suffix: str, folder: str | None = N
                     stream.write(content.as_buffer())
             yield batch.select([0])
 
-    written = files.select(id_column, "file_bytes").mapInArrow(write_files, files.select(id_column).schema)
+    written = spread(files.select(id_column, "file_bytes")).mapInArrow(write_files, files.select(id_column).schema)
     written.write.format("noop").mode("append").save()
     return folder
 

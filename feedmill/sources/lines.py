@@ -15,6 +15,7 @@ from feedmill.operators.numbering import (
     split_offsets,
     with_numbers,
 )
+from feedmill.session import expecting_many_files
 from feedmill.sources.workspace import materialize
 
 # By default Spark ignores an arriving file whose modification time lies a week before that of the newest one.
@@ -36,7 +37,8 @@ def read_lines(spark: SparkSession, path: str, max_line_bytes: int = MAX_LINE_BY
 
 def read_numbered_lines(spark: SparkSession, path: str, max_line_bytes: int = MAX_LINE_BYTES) -> DataFrame:
     """Like :func:`read_lines`, with a ``line_number`` that runs from 1 in each file."""
-    lines = materialize(read_lines(spark, path, max_line_bytes), "lines")
+    with expecting_many_files(spark):
+        lines = materialize(read_lines(spark, path, max_line_bytes), "lines")
     # Stored offsets have a known size, so Spark broadcasts them when they are small and the lines are not shuffled.
     return with_numbers(lines, materialize(split_offsets(lines), "offsets"), "line_number")
 

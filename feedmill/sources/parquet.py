@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedmill.session import listing_settings, preferred_settings
+from feedmill.session import expecting_many_files
 from feedmill.sources.filesystem import file_size, make_folder
 
 _SPLIT_BYTES = 128 * 1024 * 1024
@@ -22,7 +22,7 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A table with many partitions, or with none yet."""
-    with preferred_settings(spark, listing_settings(spark)):
+    with expecting_many_files(spark):
         return spark.read.schema(schema).parquet(path)
 
 
@@ -42,14 +42,13 @@ def append_new(rows: DataFrame, path: str, partition: str, identity: Sequence[st
     return read_partitioned(spark, path, rows.schema)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores if their files are too small to give each core a full split.
-
-    Meant for use before expensive per-row work. An input that fills the cluster by itself is not shuffled.
-    """
+def is_small(rows: DataFrame) -> bool:
+    """Whether rows come from files that together are too small to give each core a full split."""
     spark, files = rows.sparkSession, rows.inputFiles()
-    if not 0 < len(files) <= _MAX_FILES_TO_MEASURE:
-        return rows
-    cores = spark.sparkContext.defaultParallelism
-    is_small = sum(file_size(spark, unquote(file)) for file in files) < cores * _SPLIT_BYTES
-    return rows.repartition(cores) if is_small else rows
+    one_wave = spark.sparkContext.defaultParallelism * _SPLIT_BYTES
+    return 0 < len(files) <= _MAX_FILES_TO_MEASURE and sum(file_size(spark, unquote(file)) for file in files) < one_wave
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input out to all cores, ahead of expensive per-row work. A large input is not shuffled."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small(rows) else rows

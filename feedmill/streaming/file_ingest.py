@@ -1,6 +1,7 @@
 """Ingest JSON Lines files as they arrive in a folder, and carry on after a stop with nothing lost or repeated."""
 
 import hashlib
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +9,17 @@ from pyspark.sql import functions as F
 
 from feedmill.clubs.feed import CLUB_FEED, CLUBS, PLAYERS
 from feedmill.clubs.tables import read_table
-from feedmill.operators.classify import DEAD_LETTER_STATUSES, ERROR, has_status
+from feedmill.operators.classify import ACCEPTED, has_status
+from feedmill.operators.counters import CHILD_COUNTER, run_counters
 from feedmill.operators.feed import Feed, dead_letters, process_lines
 from feedmill.operators.mapping import Output
 from feedmill.operators.numbering import SCAN_ORDER, split_offsets, with_numbers
+from feedmill.plans.ingest.normalize import REPORT, FeedRun, write_dead_letters
 from feedmill.sources.archive import unpack, unpacked_id
-from feedmill.sources.filesystem import qualify
+from feedmill.sources.csv_files import write_csv
+from feedmill.sources.filesystem import make_folder, qualify
 from feedmill.sources.lines import stream_lines
+from feedmill.sources.publication import Publication
 from feedmill.sources.workspace import work_folder
 from feedmill.streaming.outputs import feed_outputs, output_rows, outputs_table
 from feedmill.streaming.table import earlier_and_later
@@ -25,6 +30,44 @@ _REJECTS = "rejects"
 _SPLIT_EDGES = "split_edges"
 
 
+@dataclass(frozen=True)
+class Ingested:
+    """What an ingest had committed at one moment. Its outputs belong together, whatever is committed later."""
+
+    stored: DataFrame
+    feed: Feed
+
+    def rows(self, output: Output) -> DataFrame:
+        """The rows of one output, each with its ``source_file``."""
+        return output_rows(self.stored, output.name, ["source_file"])
+
+    def rejects(self) -> DataFrame:
+        """Every line that gave no rows, with its status, reason and number, and its masked text if it is broken."""
+        rejects, edges = (output_rows(self.stored, name, SCAN_ORDER) for name in (_REJECTS, _SPLIT_EDGES))
+        return with_numbers(rejects, split_offsets(edges), "line_number")
+
+    def dead_letters(self) -> DataFrame:
+        """The dead letters, with ``source_file`` and ``line_number``."""
+        return dead_letters(self.rejects(), "source_file", "line_number")
+
+    def report(self) -> DataFrame:
+        """The eight counters of all files so far, as one row."""
+        statuses = output_rows(self.stored, _REJECTS, []).select("status")
+        lines = statuses.union(self.rows(self.feed.parents).select(F.lit(ACCEPTED)))
+        children = F.lit(self.rows(self.feed.children).count()).cast("bigint")
+        return lines.agg(*run_counters(F.lit(0))).withColumn(CHILD_COUNTER, children)
+
+    def publish(self, output_dir: str) -> FeedRun:
+        """Publish the CSVs, dead letters and report that one batch run over the same files would."""
+        spark = self.stored.sparkSession
+        with Publication(spark, qualify(spark, output_dir)).new_run() as folder:
+            for output in self.feed.outputs:
+                write_csv(self.rows(output), output.csv_record(), output.header, f"{folder}/{output.name}.csv")
+            write_dead_letters(self.rejects(), folder)
+            self.report().write.json(f"{folder}/{REPORT}")
+        return FeedRun(spark, folder)
+
+
 class FileIngest:
     """The resumable form of the batch job, for one input folder.
 
@@ -43,43 +86,31 @@ class FileIngest:
     ):
         source = qualify(spark, input_dir)
         lines = process_lines(stream_lines(spark, source, max_files_per_batch, feed.max_line_bytes), feed)
-        is_reject = has_status(*DEAD_LETTER_STATUSES, ERROR)
         outputs = {
             **feed_outputs(feed),
-            _REJECTS: F.when(is_reject, F.array(F.struct("status", "reason", "payload"))),
+            _REJECTS: F.when(~has_status(ACCEPTED), F.array(F.struct("status", "reason", "payload"))),
             _SPLIT_EDGES: F.when(F.col("at_edge"), F.array(F.struct("at_edge"))),
         }
         folder = f"{output_dir}/input-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
-        self.table = outputs_table(lines, outputs, list(SCAN_ORDER), folder)
-
-    def rows(self, output: Output) -> DataFrame:
-        """The committed rows of one output, each with its ``source_file``."""
-        return output_rows(self.table.read(), output.name, ["source_file"])
+        self.feed = feed
+        self.table = outputs_table(lines, outputs, SCAN_ORDER, folder)
 
-    def rejects(self) -> DataFrame:
-        """The committed broken lines, masked, and the records whose converter raised, each with its line number."""
-        stored = self.table.read()
-        rejects, edges = (output_rows(stored, name, list(SCAN_ORDER)) for name in (_REJECTS, _SPLIT_EDGES))
-        return with_numbers(rejects, split_offsets(edges), "line_number")
-
-    def dead_letters(self) -> DataFrame:
-        """The committed dead letters, with ``source_file`` and ``line_number``."""
-        return dead_letters(self.rejects(), "source_file", "line_number")
+    def committed(self) -> Ingested:
+        """The outputs of all batches committed so far."""
+        return Ingested(self.table.read(), self.feed)
 
 
 def resume_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the archived deliveries arrive in two waves, with a restart between, and count each file's stored rows."""
     folder = work_folder(spark, "ingest")
+    make_folder(spark, f"{folder}/inbox")
+    ingest = FileIngest(spark, f"{folder}/inbox", folder)
     for arrivals in earlier_and_later(read_table(spark, data_dir, "feed_files"), "file_id"):
-        inbox = unpack(arrivals, "file_id", ".jsonl", f"{folder}/inbox")
-        ingest = FileIngest(spark, inbox, folder)
+        unpack(arrivals, "file_id", ".jsonl", f"{folder}/inbox")
         ingest.table.catch_up()
 
-    outputs = {
-        "club_rows": ingest.rows(CLUBS),
-        "player_rows": ingest.rows(PLAYERS),
-        "dead_letters": ingest.dead_letters(),
-    }
+    final = ingest.committed()
+    outputs = {"club_rows": final.rows(CLUBS), "player_rows": final.rows(PLAYERS), "dead_letters": final.dead_letters()}
     tagged = (rows.withColumn("output", F.lit(name)) for name, rows in outputs.items())
     everything = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), tagged)
     return everything.groupBy(unpacked_id(F.col("source_file")).alias("file_id")).agg(

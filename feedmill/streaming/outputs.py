@@ -1,5 +1,7 @@
 """Several outputs of one stream in one partitioned table, so that a batch commits all of them or none."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from feedmill.operators.mapping import Output
 from feedmill.streaming.table import StreamTable
 
 
-def outputs_table(lines: DataFrame, outputs: dict[str, Column], keep: list[str], folder: str) -> StreamTable:
+def outputs_table(lines: DataFrame, outputs: dict[str, Column], keep: Sequence[str], folder: str) -> StreamTable:
     """A table with a partition for each output, given as the array of struct rows, or null, that a line adds to it.
 
     Separate queries would each parse the lines again and could stop at different batches.
@@ -38,6 +40,6 @@ def feed_outputs(feed: Feed) -> dict[str, Column]:
     return {output.name: named_rows(output) for output in feed.outputs}
 
 
-def output_rows(stored: DataFrame, output: str, keep: list[str]) -> DataFrame:
+def output_rows(stored: DataFrame, output: str, keep: Sequence[str]) -> DataFrame:
     """One output of an :func:`outputs_table`, flat. Only its own partition is read."""
     return stored.where(F.col("output") == output).select(*keep, f"{output}.*")

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feedmill.session import listing_settings, preferred_settings
+from feedmill.session import expecting_many_files, preferred_settings
 from feedmill.sources.filesystem import make_folder
-from feedmill.sources.parquet import spread
+from feedmill.sources.parquet import is_small, spread
 from feedmill.sources.workspace import work_folder
 
 # State that no watermark expires can outgrow the heap, so it is kept on disk and checkpointed as a log of changes.
@@ -41,8 +41,7 @@ class StreamTable:
 
     def catch_up(self) -> None:
         """Process all that has arrived since the last run, then stop."""
-        spark = self.stream.sparkSession
-        with preferred_settings(spark, listing_settings(spark)):
+        with expecting_many_files(self.stream.sparkSession):
             self.start(availableNow=True).awaitTermination()
 
     def read(self) -> DataFrame:
@@ -71,7 +70,10 @@ def replay(rows: DataFrame, arrival_id: str, job: Callable[[DataFrame, str], Str
     inbox = f"{folder}/inbox"
     make_folder(spark, inbox)
     table = job(spark.readStream.schema(rows.schema).parquet(inbox), folder)
-    for arrivals in earlier_and_later(rows, arrival_id):
-        spread(arrivals).write.mode("append").parquet(inbox)
-        table.catch_up()
+    # Adaptive execution does not merge state partitions, so a small replay asks for no more than it has cores.
+    sizing = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_small(rows) else {}
+    with preferred_settings(spark, sizing):
+        for arrivals in earlier_and_later(rows, arrival_id):
+            spread(arrivals).write.mode("append").parquet(inbox)
+            table.catch_up()
     return table

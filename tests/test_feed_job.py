@@ -7,14 +7,15 @@ import pytest
 
 from feedmill.catalog import jobs
 from feedmill.cli import main
-from feedmill.clubs.feed import CLUB_FEED, CLUBS, PLAYERS
+from feedmill.clubs.feed import CLUB_FEED, CLUBS, PLAYERS, club_feed
 from feedmill.functions.cells import list_cell
 from feedmill.functions.json_values import array_length, integer_value
 from feedmill.operators.feed import Feed, process_lines
 from feedmill.operators.mapping import Field, Output
-from feedmill.operators.python_converter import PythonConverter
+from feedmill.operators.python_code import PythonConverter, PythonRule
 from feedmill.operators.rules import Rule
 from feedmill.plans.ingest.normalize import current_run, run_feed
+from feedmill.sources.lines import read_lines
 from tests.support import plain
 from tests.support.brute_force import HEADERS
 from tests.support.tables import part_bytes, rows_of
@@ -117,6 +118,19 @@ def test_a_failure_names_the_field_and_child_but_not_the_value(spark):
     ]
 
 
+def test_a_python_rule_takes_its_place_in_the_chain_and_may_raise(spark, feed_file):
+    long_name = PythonRule("NAME_TOO_LONG", lambda club: len(club["name"]) < 4, keys=("name",))
+    feed = club_feed(extra_rules=[long_name])
+    processed = process_lines(read_lines(spark, feed_file), feed).where("payload IS NULL AND status <> 'blank'")
+    assert rows_of(processed.select("status", "reason")) == [
+        ("filtered", "NAME_TOO_LONG"),
+        ("error", "RULE_RAISED:NAME_TOO_LONG:TypeError"),
+        ("filtered", "CHAMPIONSHIP_OUT_OF_SCOPE"),
+        ("error", "RULE_RAISED:NAME_TOO_LONG:TypeError"),
+    ]
+    assert rows_of(run_feed(spark, feed_file, feed=feed).report()) == [(8, 1, 3, 3, 2, 0, 0, 2)]
+
+
 def test_any_other_nested_feed_runs_the_same_way(spark, tmp_path):
     order_id = Field("order_id", "Order", ("orderId", "id"))
     orders = Output("orders", (order_id, Field("tags", "Tags", ("tags",), lambda tags: list_cell(tags, ";"))))

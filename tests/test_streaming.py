@@ -8,6 +8,7 @@ import pytest
 
 from feedmill.clubs.feed import CLUBS, PLAYERS
 from feedmill.clubs.tables import SCHEMAS
+from feedmill.plans.ingest.normalize import FeedRun, run_feed
 from feedmill.streaming.clubs import current_clubs_table, read_current_clubs
 from feedmill.streaming.file_ingest import FileIngest
 from feedmill.streaming.lines import distinct_lines_table
@@ -67,9 +68,13 @@ def test_file_ingest_numbers_split_files_and_survives_a_crash(spark, settings, t
     forget_last_commit(ingest.table)
     for _ in range(2):
         ingest.table.catch_up()
-        assert ingest.rows(CLUBS).count() == ingest.rows(PLAYERS).count() == 31
+        assert rows_of(ingest.committed().report()) == [(92, 30, 31, 31, 0, 31, 31, 0)]
     expected = [(f"[LINHA:{number}][JSON_MALFORMADO] broken",) for number in (1, *range(3, 91, 3))]
-    assert_same_rows(rows_of(ingest.dead_letters().select("dead_letter")), expected)
+    assert_same_rows(rows_of(ingest.committed().dead_letters().select("dead_letter")), expected)
+
+    resumed, at_once = ingest.committed().publish(str(tmp_path)), run_feed(spark, str(inbox))
+    for read in (FeedRun.report, FeedRun.dead_letters, lambda run: run.rows(CLUBS), lambda run: run.rows(PLAYERS)):
+        assert_same_rows(rows_of(read(resumed)), rows_of(read(at_once)))
 
 
 def test_progress_of_another_input_is_ignored(spark, tmp_path):
@@ -78,7 +83,7 @@ def test_progress_of_another_input_is_ignored(spark, tmp_path):
         (tmp_path / name / "feed").write_text(f"{CLUB}\n" * clubs)
         ingest = FileIngest(spark, str(tmp_path / name), str(tmp_path / "out"))
         ingest.table.catch_up()
-        assert ingest.rows(CLUBS).count() == clubs
+        assert ingest.committed().rows(CLUBS).count() == clubs
 
 
 def test_counters_show_only_committed_batches_and_survive_compaction(spark, tmp_path):
