@@ -12,6 +12,8 @@ from feedmill.functions.text import WHITE_SPACE, or_empty
 DATE_LAYOUTS = ("Y-M-D", "D/M/Y", "Y/M/D")
 
 _PART_PATTERNS = {"Y": "(?!0000)([0-9]{4})", "M": "([0-9]{1,2})", "D": "([0-9]{1,2})"}
+# Most dates arrive as ISO text, and up to the 28th of a month they need no calendar to be valid.
+_SURELY_ISO = r"\A(?!0000)[0-9]{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])\z"
 
 
 def parse_date(text: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
@@ -27,7 +29,8 @@ def parse_date(text: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
 
 def iso_date(text: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
     """A date as ``yyyy-MM-dd`` text, or the empty string where :func:`parse_date` finds none."""
-    return or_empty(parse_date(text, layouts))
+    converted = or_empty(parse_date(text, layouts))
+    return F.when(text.rlike(_SURELY_ISO), text).otherwise(converted) if layouts[0] == "Y-M-D" else converted
 
 
 def _layout_rewrite(layouts: Sequence[str]) -> tuple[str, str]:

@@ -4,8 +4,11 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_MAX_FILES_TO_MEASURE = 256
 
 
 def qualify(spark: SparkSession, path: str) -> str:
@@ -27,10 +30,14 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
-    file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getLen()
+def input_bytes(rows: DataFrame) -> int | None:
+    """The size of the files that rows are read from; None if there are none, or too many to ask about each."""
+    # The public inputFiles() would copy every name to Python, one call at a time, before they could be counted.
+    uris = rows._jdf.inputFiles()
+    if not 0 < len(uris) <= _MAX_FILES_TO_MEASURE:
+        return None
+    files = (_locate(rows.sparkSession, unquote(uri)) for uri in uris)
+    return sum(file_system.getFileStatus(location).getLen() for file_system, location in files)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -1,17 +1,16 @@
 """Parquet tables: store a result and read it back, and keep all cores busy on a small input."""
 
+import secrets
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmill.session import expecting_many_files
-from feedmill.sources.filesystem import file_size, make_folder
+from feedmill.sources.filesystem import input_bytes, make_folder
 
 _SPLIT_BYTES = 128 * 1024 * 1024
-_MAX_FILES_TO_MEASURE = 256
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -36,17 +35,18 @@ def append_new(rows: DataFrame, path: str, partition: str, identity: Sequence[st
     make_folder(spark, path)
     touched = [value for (value,) in rows.select(partition).distinct().collect()]
     stored = read_partitioned(spark, path, rows.schema).where(F.col(partition).isin(touched))
-    new_rows = rows.join(stored, list(identity), "left_anti")
     # Rebalancing gathers each small partition into one file and divides a large one over many tasks.
-    new_rows.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(path)
+    new_rows = rows.join(stored, [partition, *identity], "left_anti").hint("rebalance", partition)
+    # Under the default attempt id, this commit would also publish the files that a killed load had staged.
+    writer = new_rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    writer.mode("append").partitionBy(partition).parquet(path)
     return read_partitioned(spark, path, rows.schema)
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether rows come from files that together are too small to give each core a full split."""
-    spark, files = rows.sparkSession, rows.inputFiles()
-    one_wave = spark.sparkContext.defaultParallelism * _SPLIT_BYTES
-    return 0 < len(files) <= _MAX_FILES_TO_MEASURE and sum(file_size(spark, unquote(file)) for file in files) < one_wave
+    size = input_bytes(rows)
+    return size is not None and size < rows.sparkSession.sparkContext.defaultParallelism * _SPLIT_BYTES
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -69,6 +69,21 @@ def test_an_ordered_run_is_exact_to_the_byte_however_the_file_is_split(spark, se
     assert rows_of(run.report()) == [(8, 1, 3, 3, 1, 3, 3, 0)]
 
 
+def test_losing_the_cached_lines_between_outputs_changes_nothing(spark, settings, feed_file):
+    def lose_cached_blocks(name):
+        """As when all executors are replaced, after which a new scan would also choose other splits."""
+        context = spark.sparkContext._jsc
+        assert context.getPersistentRDDs()
+        for rdd_id in context.getPersistentRDDs():
+            context.sc().env().blockManager().master().removeRdd(rdd_id, True)
+        settings({"spark.sql.files.maxPartitionBytes": "1000"})
+
+    settings({"spark.sql.files.maxPartitionBytes": "64"})
+    run = run_feed(spark, feed_file, ordered=True, on_written=lose_cached_blocks)
+    assert joined(run, "players.csv").endswith(PLAYER_RECORDS)
+    assert joined(run, "dlq_errors.txt") == DEAD_LETTERS
+
+
 def test_an_empty_file_gives_all_outputs(spark, tmp_path):
     (tmp_path / "empty.jsonl").touch()
     run = run_feed(spark, str(tmp_path / "empty.jsonl"))

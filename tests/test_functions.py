@@ -7,6 +7,7 @@ import random
 import sys
 import time
 import unicodedata
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -127,6 +128,13 @@ def test_hostile_lines_never_fail_a_task(spark):
     assert [bool(cell) for cell in converted(spark, text_cell, values)] == [True, True, True, True, False]
 
 
+def test_every_day_and_near_miss_in_every_layout(spark):
+    shapes = ("{0:04d}-{1:02d}-{2:02d}", "{0:04d}-{1}-{2}", "{2}/{1:02d}/{0:04d}", "{0:04d}/{1}/{2:02d}")
+    days = product((0, 1, 1582, 1900, 2000, 2023, 2024, 9999), range(14), range(33))
+    texts = [shape.format(*day) for day in days for shape in shapes]
+    assert applied(spark, iso_date, texts) == [plain.iso(text) for text in texts]
+
+
 def test_other_date_layouts(spark):
     cases = {"18.1.2024": "2024-01-18", "1/18/2024": "2024-01-18", "18x1x2024": "", "2024-01-18": ""}
     assert applied(spark, lambda text: iso_date(text, ["D.M.Y", "M/D/Y"]), cases) == list(cases.values())

@@ -38,7 +38,7 @@ def test_row_by_row_jobs_neither_shuffle_nor_leave_the_jvm(spark, sample, name):
 
 @pytest.mark.parametrize("name", ["audit_file_encoding", "classify_lines", "field_value_text", "validate_rule_chain"])
 def test_jobs_that_spread_a_small_input_do_not_shuffle_a_large_one(spark, sample, monkeypatch, name):
-    monkeypatch.setattr("feedmill.sources.parquet.file_size", lambda spark, path: 2**50)
+    monkeypatch.setattr("feedmill.sources.parquet.input_bytes", lambda rows: 2**50)
     assert not re.search("Exchange|Python|Arrow|Pandas", plan(jobs()[name](spark, sample.folder)))
 
 

@@ -140,5 +140,5 @@ def test_only_a_small_file_input_is_spread(spark, tmp_path, monkeypatch):
     stored = store(generated, str(tmp_path / "a table"))
     assert spread(generated) is generated
     assert spread(stored).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    monkeypatch.setattr("feedmill.sources.parquet.file_size", lambda spark, path: 2**50)
+    monkeypatch.setattr("feedmill.sources.parquet.input_bytes", lambda rows: 2**50)
     assert spread(stored) is stored

@@ -151,3 +151,9 @@ def test_an_increment_adds_files_only_to_partitions_with_new_rows(spark, tmp_pat
     assert {path.parent.name for path in after.keys() - before.keys()} == {"day=tue"}
     load((1, "mon"), (3, "tue"))
     assert files_in(tmp_path) == after
+
+
+def test_a_retry_does_not_pick_up_what_a_killed_load_had_staged(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "mon")], "id long, day string")
+    rows.write.partitionBy("day").parquet(str(tmp_path / "_temporary" / "0" / "task_202501010000_0001_m_000000"))
+    assert rows_of(append_new(rows, str(tmp_path), "day", ["id"])) == [(1, "mon")]
