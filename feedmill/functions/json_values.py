@@ -20,8 +20,6 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
-
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -109,11 +107,16 @@ def value_text(value: Column) -> Column:
         string_value(value)
         .when(value.isin("true", "false"), F.translate(value, "tf", "TF"))
         .when(needs_plain_form, plain_form)
-        .when(value.contains('"'), _unmark(_without_shadowed_members(value)))
+        .when(value.contains('"'), _unmark(_tidy(value)))
         .otherwise(value)
     )
 
 
+def object_json(value: Column) -> Column:
+    """An object as one line of JSON; null for any other value."""
+    return F.when(value.startswith("{"), _unmark(value))
+
+
 def to_python(value: str) -> Any:
     """Decode a value that was handed to Python."""
     text = value.replace('" ', '"')
@@ -208,11 +211,14 @@ def _last_entries(parsed: Column) -> Column:
     return F.when(has_repeats, _bind(F.sort_array(entries), last_of_each_key)).otherwise(entries)
 
 
-def _without_shadowed_members(container: Column) -> Column:
-    """A container's text as sent, unless a key repeats in it; a round trip through a variant then keeps the last."""
+def _tidy(container: Column) -> Column:
+    """A container's text as parsed, unless it repeats a key or escapes a character beyond U+FFFF.
+
+    Passing it through a variant mends both. That also sorts its keys and respells its floats, so it is a last resort.
+    """
     rewritten, key_end = F.to_json(F.try_parse_json(container)), F.lit('":')
-    lost_keys = F.regexp_count(rewritten, key_end) < F.regexp_count(container, key_end)
-    return F.when(lost_keys, rewritten).otherwise(container)
+    repeats_a_key = F.regexp_count(rewritten, key_end) < F.regexp_count(container, key_end)
+    return F.coalesce(F.when(container.contains("\\uD") | repeats_a_key, rewritten), container)
 
 
 def _if_array(value: Column) -> Column:

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.clubs.tables import read_table
-from feedmill.functions.json_values import STRING_LITERAL
 from feedmill.functions.masking import mask_text
 from feedmill.functions.text import or_empty
 from feedmill.operators.evaluate import evaluate_once
@@ -30,8 +29,8 @@ _SKELETON_STEPS = (
     (r"\[[A-Z]++_OCULTO\]", "masked"),
     (r"\b(?:true|false|null)\b|-?[0-9]++(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?", "0"),
     (r"\p{L}[\p{L}\p{M}0_ ]*+", "a"),
-    (STRING_LITERAL, "s"),
-    (r'(?s)".*+', '"'),
+    (r'(?s)"(?:[^"\\]++|\\.?)*+("?)', '"$1'),
+    ('""', "s"),
     (r"\s++", ""),
     (r"[^!-~]++", "?"),
 )

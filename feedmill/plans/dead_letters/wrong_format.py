@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedmill.clubs.feed import CLUB_FEED, CLUBS
 from feedmill.clubs.tables import read_table
-from feedmill.functions.json_values import elements, is_json, json_type, mark_strings, value_text
+from feedmill.functions.json_values import elements, is_json, mark_strings, object_json
 from feedmill.functions.text import BYTE_ORDER_MARK, WHITE_SPACE
 from feedmill.operators.evaluate import evaluate_once
 from feedmill.operators.feed import process_lines
@@ -24,8 +24,7 @@ def document_lines(files: DataFrame) -> DataFrame:
     documents = evaluate_once(laid_out, "text", F.btrim(content, F.lit(BYTE_ORDER_MARK + WHITE_SPACE)))
     values = F.coalesce(elements(mark_strings(text)), F.array(mark_strings(text)))
     records = documents.where(is_json(text)).select("file_id", F.posexplode(values).alias("record_index", "value"))
-    objects = records.where(json_type(F.col("value")) == "object")
-    return objects.select("file_id", "record_index", value_text(F.col("value")).alias("line_text"))
+    return records.select("file_id", "record_index", object_json(F.col("value")).alias("line_text")).dropna()
 
 
 def latin1_lines(files: DataFrame) -> DataFrame:

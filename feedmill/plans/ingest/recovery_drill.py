@@ -10,7 +10,7 @@ from feedmill.clubs.feed import CLUB_FEED, CLUBS, PLAYERS, club_feed
 from feedmill.clubs.tables import unpack_deliveries
 from feedmill.operators.feed import Feed
 from feedmill.plans.ingest.normalize import FeedRun, current_run, run_feed
-from feedmill.sources.workspace import work_folder
+from feedmill.sources.workspace import materialize, work_folder
 
 
 class DrillAbort(Exception):
@@ -33,7 +33,7 @@ def rehearse_abort(spark: SparkSession, input_path: str, output_dir: str, old_fe
             published_by[run_feed(spark, input_path, output_dir, **options).folder] = attempt
         visible = current_run(spark, output_dir)
         numbers = F.lit(attempt).alias("attempt"), F.lit(published_by[visible.folder]).alias("visible_attempt")
-        findings.append(_row_counts(visible).select(*numbers, "*"))
+        findings.append(materialize(_row_counts(visible).select(*numbers, "*"), "drill-finding"))
     return reduce(DataFrame.unionByName, findings)
 
 

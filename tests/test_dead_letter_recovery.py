@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from feedmill.plans.dead_letters.patterns import cluster_dead_letters
+from feedmill.plans.dead_letters.patterns import cluster_dead_letters, entry_traits
 from feedmill.plans.dead_letters.repair import repair_malformed_lines, salvage
 from tests.support import plain
 from tests.support.tables import Tables, rows_of
@@ -94,3 +94,9 @@ def test_every_logged_entry_belongs_to_one_cluster(spark, tables):
     clusters = cluster_dead_letters(spark, tables.folder).collect()
     assert sum(cluster.entries for cluster in clusters) == len(tables["dead_letter_log"])
     assert sum(cluster.share for cluster in clusters) == pytest.approx(1)
+
+
+def test_a_long_cut_off_string_full_of_quotes_has_the_traits_of_a_short_one(spark):
+    texts = [('[LINHA:1][JSON_MALFORMADO] {"a":"' + '\\"x' * repeats,) for repeats in (1, 300_000)]
+    short, long = rows_of(entry_traits(spark.createDataFrame(texts, "entry_text string")).select("traits"))
+    assert short == long

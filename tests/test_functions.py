@@ -3,6 +3,7 @@
 All emails, taxpayer numbers and broken lines here are made up for the tests.
 """
 
+import json
 import random
 import sys
 import time
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from feedmill.clubs.feed import CLUB_FEED
 from feedmill.functions.cells import date_cell, date_display, list_cell, list_display, text_cell
 from feedmill.functions.dates import iso_date
-from feedmill.functions.json_values import json_type, object_count
+from feedmill.functions.json_values import json_type, object_count, to_python
 from feedmill.functions.masking import cpf_count, email_count, mask_emails, mask_text
 from feedmill.functions.search_keys import search_key
 from feedmill.operators.classify import classify
@@ -55,6 +56,7 @@ CELLS = {
         "9" * 2000: "9" * 2000,
         '{"b": [1.0, "é"], "a": {}}': '{"b":[1.0,"é"],"a":{}}',
         '[{"a": 1, "a": 2}]': '[{"a":2}]',
+        '["\U0001f600", "\\ud83d\\ude00"]': '["\U0001f600","\U0001f600"]',
         r'"a\" b\u0022 c\u0022d\\u0022 e\\\u0022 f"': r'a" b" c"d\u0022 e\" f',
     },
     date_cell: {
@@ -97,6 +99,27 @@ def test_random_decimals_keep_their_digits(spark):
     assert converted(spark, text_cell, texts) == [str(float(text)) for text in texts]
 
 
+def test_random_values_survive_in_any_spelling(spark):
+    draw = random.Random(9)
+    pieces = [*'"" \\\\:,[{}]/\n\0\x7fé\u2028\U0001f600', "u0022", "uD83D", "true"]
+
+    def string():
+        return "".join(draw.choices(pieces, k=draw.randrange(6)))
+
+    def value(depth):
+        scalars = [string(), string(), None, True, False, draw.randrange(-(10**25), 10**25), draw.randrange(99) / 4]
+        items = [value(depth - 1) for _ in range(draw.randrange(4) if depth else 0)]
+        return draw.choice([draw.choice(scalars), items, {string(): item for item in items}])
+
+    values = [value(3) for _ in range(3_000)]
+    texts = [json.dumps(item, ensure_ascii=draw.random() < 0.5, indent=draw.choice([None, 1])) for item in values]
+    found = converted(spark, lambda sent: F.array(json_type(sent), text_cell(sent), sent), texts)
+    for item, (kind, cell, handed_over) in zip(values, found, strict=True):
+        assert kind == plain.TYPE_NAMES[type(item)]
+        assert json.loads(cell) == item if kind in ("array", "object") else cell == plain.text(item)
+        assert to_python(handed_over or "null") == item
+
+
 def test_mutated_lines_get_the_verdict_and_cells_of_a_strict_parser(spark):
     draw = random.Random(2)
     original = r'{"championship":"SERIE A","name":"a\" \\b","colors":["x",7],"players":[{"age":10},{"name":"y"}]}'
