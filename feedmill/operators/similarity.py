@@ -8,10 +8,12 @@ left of them without that piece, which must be within k edits as well. So no pai
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.operators.evaluate import evaluate_once
 from feedmill.operators.lookup import lookup
+from feedmill.sources.parquet import spread
 from feedmill.sources.workspace import materialize
 
 MAX_BLOCK_PAIRS = 16_384
@@ -23,7 +25,8 @@ def similar_pairs(texts: DataFrame, max_edits: int, max_block_pairs: int = MAX_B
     Gives ``scope``, ``text_a`` before ``text_b``, and ``edit_distance``. ``max_block_pairs`` only decides when a
     block is divided again; it does not change the result.
     """
-    members = _by_length(materialize(texts.select("scope", "text").distinct(), "texts"), max_edits)
+    distinct = texts.select("scope", "text").distinct().withColumn("letters", _letter_parities(F.col("text")))
+    members = _by_length(spread(materialize(distinct, "texts")), max_edits)
     settled = []
     while True:
         members = _by_piece(members, max_edits)
@@ -32,7 +35,16 @@ def similar_pairs(texts: DataFrame, max_edits: int, max_block_pairs: int = MAX_B
             return _verified_pairs(reduce(DataFrame.unionByName, [*settled, members]), max_edits)
         marked = materialize(lookup(members, crowded, ["block"], spread_by="text"), "blocks")
         settled.append(marked.where(F.col("pairs").isNull()).drop("pairs"))
-        members = marked.where(F.col("pairs").isNotNull())
+        members = _without_common_ends(marked.where(F.col("pairs").isNotNull()))
+
+
+def _letter_parities(text: Column) -> Column:
+    """64 bits, each telling whether a class of characters occurs an odd number of times. An edit flips at most two."""
+
+    def flip(bits: Column, character: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ascii(character) % 64))
+
+    return F.aggregate(F.regexp_extract_all(text, F.lit("(?s)."), 0), F.lit(0).cast("bigint"), flip)
 
 
 def _by_length(texts: DataFrame, max_edits: int) -> DataFrame:
@@ -63,6 +75,7 @@ def _by_piece(members: DataFrame, max_edits: int) -> DataFrame:
         .select(
             "scope",
             "text",
+            "letters",
             "is_probe",
             "surplus",
             F.overlay(rest, F.lit(""), at + 1, size).alias("rest"),
@@ -79,15 +92,35 @@ def _crowded_blocks(members: DataFrame, max_edits: int, max_block_pairs: int) ->
     return divisible.groupBy("block").agg(pairs.alias("pairs")).where(F.col("pairs") > max_block_pairs)
 
 
+def _without_common_ends(members: DataFrame) -> DataFrame:
+    """Cut off the beginning and the ending that all rests of a block share, which changes no distance.
+
+    Pieces of those would only repeat the block instead of dividing it.
+    """
+
+    def shared_length(text: Column) -> Column:
+        agreement = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), lambda a, b: a.eqNullSafe(b))
+        return (F.array_position(F.array_append(agreement, False), False) - 1).cast("int")
+
+    rest, width = F.col("rest"), F.col("width")
+    ends = members.groupBy("block").agg(shared_length(rest).alias("head"), shared_length(F.reverse(rest)).alias("tail"))
+    left = F.greatest(width - F.col("head") - F.col("tail"), F.lit(0))
+    shortened = {"rest": F.substr(rest, F.col("head") + 1, left + F.col("surplus")), "width": left}
+    return lookup(members, materialize(ends, "ends"), ["block"], spread_by="text").withColumns(shortened)
+
+
 def _verified_pairs(members: DataFrame, max_edits: int) -> DataFrame:
-    listed = members.where(~F.col("is_probe")).select("block", "scope", "text")
-    probes = members.where("is_probe").select("block", "scope", "surplus", F.col("text").alias("partner"))
+    """Compare within blocks, from the cheapest test to the exact distance of the whole texts."""
+    a, b = members.where(~F.col("is_probe")).alias("a"), members.where("is_probe").alias("b")
     # Texts of equal length meet in both directions; one is enough.
-    candidates = listed.join(probes, ["block", "scope"]).where("surplus > 0 OR text < partner")
-    measured = candidates.select(
-        "scope",
-        F.least("text", "partner").alias("text_a"),
-        F.greatest("text", "partner").alias("text_b"),
-        F.levenshtein("text", "partner", max_edits).alias("edit_distance"),
+    one_way = (F.col("b.surplus") > 0) | (F.col("a.text") < F.col("b.text"))
+    similar_letters = F.bit_count(F.col("a.letters").bitwiseXOR(F.col("b.letters"))) <= 2 * max_edits
+    similar_rests = F.levenshtein("a.rest", "b.rest", max_edits) >= 0
+    return (
+        a.join(b, ["block", "scope"])
+        .where(F.when(one_way & similar_letters, similar_rests))
+        .select("scope", F.least("a.text", "b.text").alias("text_a"), F.greatest("a.text", "b.text").alias("text_b"))
+        .distinct()
+        .transform(evaluate_once, "edit_distance", F.levenshtein("text_a", "text_b", max_edits))
+        .where(F.col("edit_distance") > 0)
     )
-    return measured.where(F.col("edit_distance") > 0).distinct()
