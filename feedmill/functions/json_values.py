@@ -8,8 +8,8 @@ space; after an opening quote it marks the string. A *value* here is therefore a
 * compact JSON text, for a number, boolean, array or object;
 * null, for JSON null and for a missing key.
 
-Read values only through this module's functions. Compared with ``VARIANT``, this converts records about three times as
-fast, skips the keys that nobody asked for, and keeps integers of any size exact.
+Read values only through this module's functions. Compared with ``VARIANT``, this skips the keys that nobody asked for,
+needs no costly cast to get at a value's text, and keeps integers of any size exact.
 """
 
 import json

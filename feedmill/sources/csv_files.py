@@ -35,13 +35,15 @@ def write_csv(rows: DataFrame, record: Column, header: Sequence[str], path: str)
 
 
 def write_csv_in_order(rows: DataFrame, record: Column, header: Sequence[str], path: str, order: Sequence[str]) -> None:
-    """Write sorted records so that the part files, joined in name order, are one CSV with a single header."""
+    """Write sorted records so that the part files, joined in name order, are one CSV with a single header.
+
+    The first ``order`` column must not be null: the header is the one record in which it is, and so sorts first.
+    """
     spark = rows.sparkSession
     parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_ORDERED_PARTS)
-    body = rows.select(record.alias("record"), F.struct(*order).alias("place"))
-    # The header has a null place, which sorts first.
-    records = body.unionByName(_one_record(spark, header_record(header)), allowMissingColumns=True)
-    _write_records(records.repartitionByRange(parts, "place").sortWithinPartitions("place").select("record"), path)
+    title = _one_record(spark, header_record(header))
+    records = rows.select(record.alias("record"), *order).unionByName(title, allowMissingColumns=True)
+    _write_records(records.repartitionByRange(parts, *order).sortWithinPartitions(*order).select("record"), path)
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Every job with an exact result, on the sample tables plus awkward rows, against SQL or a brute-force version."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -16,14 +17,29 @@ def sql_file(name):
     return Path(inspect.getfile(JOBS[name])).with_name(f"{name}.sql")
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    """The future columns and rows of each selected job. On tables this small, a few jobs at a time fill the cores."""
+
+    def run(name):
+        result = JOBS[name](spark, tables.folder)
+        return result.columns, rows_of(result)
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_file(name).exists()])
-def test_job_matches_its_sql(spark, tables, name):
-    result = JOBS[name](spark, tables.folder)
-    columns, expected = tables.sql(sql_file(name).read_text(encoding="utf-8"))
-    assert result.columns == columns
-    assert_same_rows(rows_of(result), expected)
+def test_job_matches_its_sql(results, tables, name):
+    columns, rows = results[name].result()
+    expected_columns, expected_rows = tables.sql(sql_file(name).read_text(encoding="utf-8"))
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if hasattr(brute_force, name)])
-def test_job_matches_brute_force(spark, tables, name):
-    assert_same_rows(rows_of(JOBS[name](spark, tables.folder)), getattr(brute_force, name)(tables))
+def test_job_matches_brute_force(results, tables, name):
+    _, rows = results[name].result()
+    assert_same_rows(rows, getattr(brute_force, name)(tables))
