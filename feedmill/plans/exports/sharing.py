@@ -6,26 +6,25 @@ from pyspark.sql import functions as F
 from feedmill.clubs.feed import CLUBS, PLAYERS
 from feedmill.clubs.records import text_cells
 from feedmill.clubs.tables import read_table
+from feedmill.functions.csv_text import csv_record
 from feedmill.functions.masking import mask_text
 from feedmill.operators.evaluate import evaluate_once
 from feedmill.sources.csv_files import read_csv_in_order, write_csv, write_csv_in_order
 from feedmill.sources.workspace import work_folder
 
 
-def masked_clubs(clubs: DataFrame) -> DataFrame:
-    """Stored clubs with each of the eleven cells masked on its own, and the number of cells that this changed."""
+def write_masked_clubs(clubs: DataFrame, path: str) -> DataFrame:
+    """Write stored clubs as CSV with each cell masked on its own; return the rows and how many cells changed."""
     cells = clubs.select("row_id", F.array(*text_cells(CLUBS.columns)).alias("cells"))
     masked = evaluate_once(cells, "masked", F.transform("cells", mask_text))
+    write_csv(masked, csv_record(F.col("masked")), CLUBS.header, path)
     changed = F.filter("masked", lambda cell, index: cell != F.get("cells", index))
-    columns = [F.get("masked", index).alias(name) for index, name in enumerate(CLUBS.columns)]
-    return masked.select("row_id", *columns, F.size(changed).alias("masked_cells"))
+    return masked.select("row_id", *CLUBS.named_cells(F.col("masked")), F.size(changed).alias("masked_cells"))
 
 
 def export_masked_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a clubs CSV that is safe to share: emails and taxpayer numbers are masked in every cell."""
-    clubs = masked_clubs(read_table(spark, data_dir, "legacy_clubs"))
-    write_csv(clubs, CLUBS.csv_record(), CLUBS.header, f"{work_folder(spark, 'masked')}/clubs.csv")
-    return clubs
+    """Write a clubs CSV for sharing, with emails and taxpayer numbers masked in every cell. Names of people stay."""
+    return write_masked_clubs(read_table(spark, data_dir, "legacy_clubs"), f"{work_folder(spark, 'masked')}/clubs.csv")
 
 
 def write_ordered_csv(spark: SparkSession, data_dir: str) -> DataFrame:

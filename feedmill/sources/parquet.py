@@ -11,6 +11,7 @@ from feedmill.session import expecting_many_files
 from feedmill.sources.filesystem import input_bytes, make_folder
 
 _SPLIT_BYTES = 128 * 1024 * 1024
+_MAX_FILES_PER_TASK = 4
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -35,8 +36,10 @@ def append_new(rows: DataFrame, path: str, partition: str, identity: Sequence[st
     make_folder(spark, path)
     touched = [value for (value,) in rows.select(partition).distinct().collect()]
     stored = read_partitioned(spark, path, rows.schema).where(F.col(partition).isin(touched))
-    # Rebalancing gathers each small partition into one file and divides a large one over many tasks.
-    new_rows = rows.join(stored, [partition, *identity], "left_anti").hint("rebalance", partition)
+    new_rows = rows.join(stored, [partition, *identity], "left_anti")
+    if len(touched) > _MAX_FILES_PER_TASK:
+        # Gathers each small partition into one file and divides a large one over many tasks.
+        new_rows = new_rows.hint("rebalance", partition)
     # Under the default attempt id, this commit would also publish the files that a killed load had staged.
     writer = new_rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
     writer.mode("append").partitionBy(partition).parquet(path)

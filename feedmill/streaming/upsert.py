@@ -43,9 +43,10 @@ class UpsertTable(StreamTable):
 
     def _current_with_batch(self) -> DataFrame:
         spark, batch = self.stream.sparkSession, F.col(_BATCH)
-        commits = [int(path.rpartition("/")[2]) for path in find(spark, self.folder, "progress/commits/[0-9]*")]
+        names = (path.rpartition("/")[2] for path in find(spark, self.folder, "progress/commits/*"))
+        last_committed = max((int(name) for name in names if name.isdigit()), default=-1)
         schema = StructType(list(self.stream.schema)).add(_BATCH, "long")
-        changes = spark.read.schema(schema).parquet(f"{self.folder}/rows").where(batch <= max(commits, default=-1))
+        changes = spark.read.schema(schema).parquet(f"{self.folder}/rows").where(batch <= last_committed)
         if self._snapshots().current():
             snapshot = self._snapshots().table()
             covered = snapshot.agg(F.coalesce(F.max(batch), F.lit(-1))).first()[0]

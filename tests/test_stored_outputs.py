@@ -3,17 +3,21 @@
 import csv
 import io
 import json
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from feedmill.clubs.feed import PLAYERS
+from feedmill.clubs.feed import CLUB_FEED, PLAYERS
 from feedmill.clubs.tables import read_messages, read_table
+from feedmill.operators.python_code import PythonConverter
 from feedmill.plans.dead_letters.log import leak_report, publish_masked_copy
 from feedmill.plans.dead_letters.replay import replay_log
 from feedmill.plans.exports.csv_exports import load_player_exports
 from feedmill.plans.exports.rebuild import write_nested_feed
+from feedmill.plans.exports.sharing import write_masked_clubs
 from feedmill.plans.fields.configured_outputs import outputs_from_table, write_outputs
+from feedmill.plans.fields.custom_converters import deliver_despite_errors, strict_integer
 from feedmill.plans.ingest.deliveries import file_rows, publish_tolerable_files, run_per_file
 from feedmill.plans.ingest.typed_records import flatten_records
 from feedmill.plans.warehouse.backfills import fill_founding_dates
@@ -79,6 +83,23 @@ def test_the_masked_log_keeps_its_entries_and_has_no_leak(spark, tables, tmp_pat
     assert leak_report(copy).where("leaking_entries > 0").isEmpty()
 
 
+def test_the_masked_csv_holds_exactly_the_masked_cells(spark, tables, tmp_path):
+    write_masked_clubs(read_table(spark, tables.folder, "legacy_clubs"), str(tmp_path / "out"))
+    parts = [list(csv.reader(io.StringIO(part.decode(), newline=""))) for part in part_bytes(tmp_path / "out")]
+    assert {",".join(part[0]) for part in parts} == {brute_force.HEADERS["clubs.csv"]}
+    expected = [row[1:-1] for row in brute_force.export_masked_clubs(tables)]
+    assert_same_rows([record for part in parts for record in part[1:]], expected)
+
+
+def test_records_that_raise_are_counted_and_all_others_delivered(spark, sample, tmp_path):
+    feed = replace(CLUB_FEED, children=PLAYERS.with_converter("age", PythonConverter(strict_integer)))
+    deliver_despite_errors(read_messages(spark, sample.folder), feed, str(tmp_path))
+    _, statuses, _, club_rows, player_rows = zip(*brute_force.isolate_record_errors(sample))
+    published = Publication(spark, str(tmp_path))
+    assert published.table("report").first().erros_processamento == statuses.count("error") > 0
+    assert [published.table(name).count() for name in ("clubs", "players")] == [sum(club_rows), sum(player_rows)]
+
+
 def test_replaying_dead_letters_again_adds_no_rows(spark, sample, tmp_path):
     for _ in range(2):
         objects = replay_log(read_table(spark, sample.folder, "dead_letter_log"), str(tmp_path)).where("accepted")
