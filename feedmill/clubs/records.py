@@ -10,7 +10,7 @@ from feedmill.clubs.feed import CHAMPIONSHIP_INVALID, CHAMPIONSHIP_OUT_OF_SCOPE,
 from feedmill.functions.cells import date_cell, list_cell, text_cell
 from feedmill.functions.dates import iso_date
 from feedmill.functions.text import is_filled, join_texts, or_empty
-from feedmill.operators.mapping import Output, unnest, with_outputs
+from feedmill.operators.mapping import Output
 from feedmill.operators.newest import newest_per_key
 from feedmill.operators.rules import Rule
 
@@ -28,7 +28,7 @@ _TYPED_CONVERTERS = {text_cell: or_empty, date_cell: iso_date, list_cell: join_t
 def _typed(output: Output) -> Output:
     """A typed record already names its fields like the output's columns."""
     fields = (replace(field, keys=(field.name,), convert=_TYPED_CONVERTERS[field.convert]) for field in output.fields)
-    return Output(f"{output.name}_rows", tuple(fields))
+    return Output(output.name, tuple(fields))
 
 
 TYPED_CLUBS = _typed(CLUBS)
@@ -61,9 +61,12 @@ def timed(records: DataFrame) -> DataFrame:
 
 
 def project(records: DataFrame, output: Output, *keep: str | Column) -> DataFrame:
-    """Apply a mapping to typed records: the kept columns, ``child_index`` and the cells."""
-    players = F.col("players") if output.per_child else F.array()
-    return unnest(with_outputs(records, [output], F.struct(*records.columns), players), output, *keep)
+    """Apply a mapping of Column converters to typed records: the kept columns and the cells."""
+    club, player = F.struct(*records.columns), F.col("_player")
+    if output.per_child:
+        records = records.withColumn("_player", F.explode("players")).where(player.isNotNull())
+    cells = [field.convert(field.read(player if field.from_child else club)) for field in output.fields]
+    return records.select(*keep, *(cell.alias(name) for cell, name in zip(cells, output.columns)))
 
 
 def newest_records(records: DataFrame, columns: Sequence[str | Column]) -> DataFrame:

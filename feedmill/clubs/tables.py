@@ -1,9 +1,10 @@
 """The input tables, each stored as ``<data_dir>/<name>.parquet``, and the views of them that many jobs start from."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from feedmill.clubs.feed import CLUB_FEED, CLUBS, PLAYERS
 from feedmill.operators.classify import MAX_LINE_BYTES, classify, records_in
@@ -47,6 +48,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_records(spark: SparkSession, data_dir: str, player_fields: Sequence[str]) -> DataFrame:
+    """The typed records with only some fields of each player.
+
+    Players are most of the table, and Spark reads all their fields once it explodes them or tests them for null.
+    """
+    declared = StructType.fromDDL(SCHEMAS["club_records"])
+    player = declared["players"].dataType.elementType
+    schema = StructType([field for field in declared if field.name != "players"])
+    schema.add("players", ArrayType(StructType([player[name] for name in player_fields])))
+    return spark.read.schema(schema).parquet(f"{data_dir}/club_records.parquet")
+
+
 def configuration_rows(table: DataFrame, order: str) -> list[Row]:
     """All rows of a configuration table, in order. A table too large to be configuration is refused."""
     rows = table.orderBy(order).take(MAX_CONFIGURATION_ROWS + 1)

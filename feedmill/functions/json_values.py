@@ -81,7 +81,7 @@ def json_type(value: Column) -> Column:
 
 def string_value(value: Column) -> Column:
     """The content of a JSON string; null for any other value, which is never coerced."""
-    return F.when(value.startswith(" "), _unmark(F.substr(value, F.lit(2))))
+    return F.when(value.startswith(" "), _content(value))
 
 
 def integer_digits(value: Column) -> Column:
@@ -104,7 +104,7 @@ def value_text(value: Column) -> Column:
     needs_plain_form = value.contains("E") & value.rlike(r"\A[-0-9.]++E(?:-4|[7-9]|1[0-5])\z")
     plain_form = F.regexp_replace(value.try_cast("decimal(38,22)").cast("string"), r"(?<=[0-9])0++\z", "")
     return (
-        string_value(value)
+        F.when(value.startswith(" "), _content(value))
         .when(value.isin("true", "false"), F.translate(value, "tf", "TF"))
         .when(needs_plain_form, plain_form)
         .when(value.contains('"'), _unmark(_tidy(value)))
@@ -225,6 +225,10 @@ def _if_array(value: Column) -> Column:
     return F.when(value.startswith("["), value)
 
 
+def _content(string: Column) -> Column:
+    return _unmark(F.substr(string, F.lit(2)))
+
+
 def _unmark(text: Column) -> Column:
     return F.replace(text, F.lit('" '), F.lit('"'))
 

@@ -6,12 +6,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.session import shuffle_partitions
+
 # The share of rows from which key frequencies are estimated. It steers the partitioning and never the result.
 _PROBE_SHARE = 0.01
 # A key seen less often than this has only about a thousand rows, whatever its share.
 _MIN_SIGHTINGS = 10
 # Any further key holds under a thousandth of the rows, and is joined undivided.
 _MAX_HOT_KEYS = 1_000
+# Pieces are placed by hash, so some share a partition.
+_PIECES_PER_PARTITION = 4
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
@@ -28,11 +32,11 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: s
 
 
 def _salts_per_key(facts: DataFrame, key_hash: Column) -> Column:
-    """Into how many pieces to divide a row's key so that no piece outweighs an average shuffle partition."""
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Into how many pieces to divide a row's key so that each is a small part of an average shuffle partition."""
+    slots = shuffle_partitions(facts.sparkSession) * _PIECES_PER_PARTITION
     frequencies = facts.select(key_hash.alias("key")).sample(_PROBE_SHARE, seed=0).rollup("key").count()
     counts = dict(frequencies.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
     probed = counts.pop(None, 0)
-    pieces = {key: math.ceil(count * partitions / probed) for key, count in counts.items() if count >= _MIN_SIGHTINGS}
+    pieces = {key: math.ceil(count * slots / probed) for key, count in counts.items() if count >= _MIN_SIGHTINGS}
     hot = [F.when(key_hash == key, count) for key, count in pieces.items() if count > 1]
     return F.coalesce(*hot, F.lit(1))

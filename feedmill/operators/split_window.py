@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmill.session import shuffle_partitions
 from feedmill.sources.workspace import materialize
 
 SEGMENT = "_segment"
@@ -59,7 +60,9 @@ class SplitWindow:
     def _carry(self, rows: DataFrame, edges: DataFrame, direction) -> tuple[DataFrame, Column]:
         """The rows with the nearest edge before their segment, and that edge's value where it has the row's key."""
         incoming = _last_before(F.col("edge"), Window.orderBy(direction(SEGMENT)))
-        joined = rows.join(F.broadcast(edges.select(SEGMENT, incoming.alias("_carry"))), SEGMENT, "left")
+        # One task per segment. Left to hashing, several segments of a hot key could meet in one task again.
+        placed = rows.repartitionById(shuffle_partitions(rows.sparkSession), SEGMENT)
+        joined = placed.join(F.broadcast(edges.select(SEGMENT, incoming.alias("_carry"))), SEGMENT, "left")
         return joined, F.when(F.col("_carry.key").eqNullSafe(F.col(self.key)), F.col("_carry.value"))
 
 

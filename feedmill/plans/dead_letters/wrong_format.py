@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from feedmill.clubs.feed import CLUB_FEED, CLUBS
 from feedmill.clubs.tables import read_table
 from feedmill.functions.json_values import elements, is_json, mark_strings, object_json
-from feedmill.functions.text import BYTE_ORDER_MARK, WHITE_SPACE
+from feedmill.functions.text import BYTE_ORDER_MARK
 from feedmill.operators.evaluate import evaluate_once
 from feedmill.operators.feed import process_lines
 from feedmill.operators.mapping import unnest
 from feedmill.sources.archive import split_lines
 
+_LEAD_IN = rf"\A{BYTE_ORDER_MARK}?\s*+"
 _CHARACTER_BEYOND_ASCII = "[^\\x00-\\x7f\ufffd]"
 
 
@@ -20,8 +21,8 @@ def document_lines(files: DataFrame) -> DataFrame:
     content = F.make_valid_utf8(F.col("file_bytes").cast("string"))
     text = F.col("text")
     # A file of JSON Lines has a whole record on its first line, so this rules it out without reading on.
-    laid_out = files.where(content.rlike(rf"\A{BYTE_ORDER_MARK}?\s*+(?:\[[^\n]*+|\{{[ \t\r]*+)\n\s*+\S"))
-    documents = evaluate_once(laid_out, "text", F.btrim(content, F.lit(BYTE_ORDER_MARK + WHITE_SPACE)))
+    laid_out = files.where(content.rlike(rf"{_LEAD_IN}(?:\[[^\n]*+|\{{[ \t\r]*+)\n\s*+\S"))
+    documents = evaluate_once(laid_out, "text", F.regexp_replace(content, _LEAD_IN, ""))
     values = F.coalesce(elements(mark_strings(text)), F.array(mark_strings(text)))
     records = documents.where(is_json(text)).select("file_id", F.posexplode(values).alias("record_index", "value"))
     return records.select("file_id", "record_index", object_json(F.col("value")).alias("line_text")).dropna()

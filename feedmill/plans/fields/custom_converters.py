@@ -30,7 +30,7 @@ def name_keys(records: DataFrame, converter: Converter) -> DataFrame:
         Field("city_key", "Chave da Cidade", ("city",), converter),
         Field("stadium_key", "Chave do Estádio", ("stadium",), converter),
     )
-    return project(records, Output("name_keys", fields), "record_id").drop("child_index")
+    return project(records, Output("name_keys", fields), "record_id")
 
 
 def strict_integer(value: Any) -> str:

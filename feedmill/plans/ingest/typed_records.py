@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedmill.clubs.feed import club_value
 from feedmill.clubs.records import TYPED_CLUBS, TYPED_PLAYERS, accepted, player_entries, project, squad_size
-from feedmill.clubs.tables import read_messages, read_table
+from feedmill.clubs.tables import read_messages, read_records, read_table
 from feedmill.functions.json_values import elements, integer_value, object_elements, string_value
 from feedmill.functions.text import or_empty
 from feedmill.operators.classify import records_in
@@ -77,7 +77,7 @@ def flatten_records(records: DataFrame, output_dir: str) -> DataFrame:
     kept = accepted(records)
     clubs = project(kept, TYPED_CLUBS, "record_id", squad_size().cast("bigint").alias("player_rows"))
     with Publication(records.sparkSession, output_dir).new_run() as folder:
-        project(kept, TYPED_PLAYERS).select(*TYPED_PLAYERS.columns).write.parquet(f"{folder}/players")
+        project(kept, TYPED_PLAYERS).write.parquet(f"{folder}/players")
         return store(clubs.select("record_id", *TYPED_CLUBS.columns, "player_rows"), f"{folder}/clubs")
 
 
@@ -90,7 +90,8 @@ def parse_typed_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the club and player job on the records that arrived typed."""
-    return flatten_records(read_table(spark, data_dir, "club_records"), work_folder(spark, "flattened"))
+    records = read_records(spark, data_dir, TYPED_PLAYERS.keys(from_child=True))
+    return flatten_records(records, work_folder(spark, "flattened"))
 
 
 def unnest_players(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.clubs.records import newest_player_entries
-from feedmill.clubs.tables import read_table
+from feedmill.clubs.tables import read_records
 from feedmill.functions.text import normalize_label
 from feedmill.operators.cross_fit import cross_fit, publish_predictions
 from feedmill.sources.workspace import work_folder
@@ -17,6 +17,7 @@ from feedmill.sources.workspace import work_folder
 # Numbers outside these inclusive ranges count as missing, so that one absurd value cannot tilt the fit.
 PLAUSIBLE = {"age": (14, 50), "goals": (0, 500), "titles": (0, 200)}
 
+_PLAYER_FIELDS = ["age", "goals", "player_position", "market_value"]
 _CATEGORIES = ["championship", "player_position"]
 _NUMBERS = [f"{name}_{term}" for name in PLAUSIBLE for term in ("missing", "log", "log_squared")]
 _HASHED_FEATURES = 256
@@ -26,9 +27,7 @@ _LARGEST_LOG_VALUE = math.log(2**63)
 
 def predict_market_values(records: DataFrame, output_dir: str) -> DataFrame:
     """Publish each player's known and predicted value, and the held-out mean absolute error of the logarithm."""
-    entries = newest_player_entries(
-        records, ["championship", "titles"], ["age", "goals", "player_position", "market_value"]
-    )
+    entries = newest_player_entries(records, ["championship", "titles"], _PLAYER_FIELDS)
     terms = [term for name in PLAUSIBLE for term in _curve_terms(name)]
     examples = entries.select(
         "player_id",
@@ -43,7 +42,8 @@ def predict_market_values(records: DataFrame, output_dir: str) -> DataFrame:
 
 def learn_market_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the value of every player in the typed records, to fill missing values and to expose wrong units."""
-    return predict_market_values(read_table(spark, data_dir, "club_records"), work_folder(spark, "market-values"))
+    records = read_records(spark, data_dir, player_fields=["player_id", *_PLAYER_FIELDS])
+    return predict_market_values(records, work_folder(spark, "market-values"))
 
 
 def _curve_terms(name: str) -> list[Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmill.clubs.records import TYPED_RULES, player_entries, squad_size
-from feedmill.clubs.tables import read_table
+from feedmill.clubs.tables import read_records, read_table
 from feedmill.functions.dates import parse_date
 from feedmill.functions.text import is_filled
 from feedmill.operators.evaluate import evaluate_once
@@ -61,7 +61,7 @@ def sort_out_players(records: DataFrame, path: str, rules: Sequence[Rule] = PLAY
 
 def apply_custom_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check all typed records with one rule added to the chain: no player may debut before the club was founded."""
-    return check_clubs(read_table(spark, data_dir, "club_records"), [DEBUT_RULE])
+    return check_clubs(read_records(spark, data_dir, player_fields=["debut_date"]), [DEBUT_RULE])
 
 
 def validate_players(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from feedmill.clubs.records import (
     text_cells,
     with_club_id,
 )
-from feedmill.clubs.tables import read_table
+from feedmill.clubs.tables import read_records, read_table
 from feedmill.operators.lookup import lookup
 from feedmill.sources.publication import Publication
 from feedmill.sources.workspace import work_folder
@@ -72,7 +72,7 @@ def swap_squads(table: Publication, records: DataFrame) -> DataFrame:
     """Replace all rows of each resent club by the squad of its newest record in scope, as one change of the table."""
     resent = with_club_id(accepted(records))
     provenance = F.lit("feed").alias("origin"), F.col("record_id").alias("source_id")
-    inserted = project(newest_records(resent, ["players"]), TYPED_PLAYERS, *provenance).drop("child_index")
+    inserted = project(newest_records(resent, ["players"]), TYPED_PLAYERS, *provenance)
     kept = lookup(table.table(), resent.select("club_id").distinct(), ["club_id"], "source_id", how="left_anti")
     return table.replace_table(kept.unionByName(inserted))
 
@@ -94,7 +94,7 @@ def replace_squads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the players of earlier runs as a table and replace each resent squad, so that departed players vanish."""
     table = Publication(spark, work_folder(spark, "players"))
     table.replace_table(stored_players(read_table(spark, data_dir, "legacy_players")))
-    return swap_squads(table, read_table(spark, data_dir, "club_records")).drop("source_id")
+    return swap_squads(table, read_records(spark, data_dir, TYPED_PLAYERS.keys(from_child=True))).drop("source_id")
 
 
 def _side_by_side(old_clubs: DataFrame, new_clubs: DataFrame) -> DataFrame:

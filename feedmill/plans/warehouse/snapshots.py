@@ -12,7 +12,7 @@ from feedmill.clubs.records import (
     timed,
     with_club_id,
 )
-from feedmill.clubs.tables import read_table
+from feedmill.clubs.tables import read_records, read_table
 from feedmill.functions.dates import parse_date
 from feedmill.functions.text import empty_to_null, normalize_label, or_empty
 from feedmill.operators.newest import newest_value
@@ -60,7 +60,7 @@ def best_scorers(records: DataFrame, places: int = TOP_SCORERS) -> DataFrame:
 
 def latest_club_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the typed records to the newest one of each club."""
-    return latest_snapshot(read_table(spark, data_dir, "club_records"))
+    return latest_snapshot(read_records(spark, data_dir, player_fields=["age"]))
 
 
 def golden_club_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,4 +70,4 @@ def golden_club_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten best scorers of each championship in scope and state, counting each player once."""
-    return best_scorers(read_table(spark, data_dir, "club_records"))
+    return best_scorers(read_records(spark, data_dir, player_fields=["player_id", "player_name", "goals"]))

@@ -19,6 +19,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles, before adaptive execution merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def preferred_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings within a block, except those that the user has chosen a value for."""

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from feedmill.functions.csv_text import RECORD_END
 from feedmill.functions.text import BYTES_AS_TEXT
 from feedmill.operators.numbering import count_within_splits, split_columns, split_offsets, with_numbers
-from feedmill.sources.workspace import materialize
+from feedmill.session import shuffle_partitions
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _IDS_PER_PARTITION = 2**33
@@ -40,7 +40,7 @@ def write_csv_in_order(rows: DataFrame, record: Column, header: Sequence[str], p
     The first ``order`` column must not be null: the header is the one record in which it is, and so sorts first.
     """
     spark = rows.sparkSession
-    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_ORDERED_PARTS)
+    parts = min(shuffle_partitions(spark), _MAX_ORDERED_PARTS)
     title = _one_record(spark, header_record(header))
     records = rows.select(record.alias("record"), *order).unionByName(title, allowMissingColumns=True)
     _write_records(records.repartitionByRange(parts, *order).sortWithinPartitions(*order).select("record"), path)
@@ -58,7 +58,8 @@ def read_csv_in_order(spark: SparkSession, path: str, columns: Sequence[str]) ->
     cells = [F.encode(name, BYTES_AS_TEXT).cast("string").alias(name) for name in columns]
     records = count_within_splits(scan.select(*split_columns(), *cells))
     positions = count_within_splits(scan.select(*split_columns()))
-    offsets = materialize(split_offsets(positions, across_files=True), "offsets")
+    # One row per part, of which there are at most _MAX_ORDERED_PARTS.
+    offsets = F.broadcast(split_offsets(positions, across_files=True))
     numbered = with_numbers(records, offsets, "record_number")
     return numbered.select((F.col("record_number") - 1).alias("record_number"), *columns)
 

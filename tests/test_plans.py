@@ -50,6 +50,8 @@ def test_jobs_that_spread_a_small_input_do_not_shuffle_a_large_one(spark, sample
         ("golden_club_records", "players"),
         ("diff_feed_against_legacy", "players"),
         ("top_scorers", "stadium"),
+        ("top_scorers", "nationality"),
+        ("latest_club_snapshot", "player_name"),
         ("squad_summary", "player_name"),
         ("measure_delivery_delays", "raw_line"),
     ],
