@@ -44,7 +44,6 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run)
     run.add_argument("input", help="a JSON Lines file, folder or glob")
     run.add_argument("output", nargs="?", help="by default the folder that holds the input")
-    run.add_argument("--ordered", action="store_true", help="keep input order, with one header across all part files")
 
     ingest = command("ingest", _ingest)
     ingest.add_argument("input", help="the folder in which files arrive")
@@ -54,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--publish", action="store_true", help="then publish all rows so far as the CSVs of one run")
 
     for subparser in (run, ingest):
+        subparser.add_argument("--ordered", action="store_true", help="write each CSV in input order, with one header")
         subparser.add_argument("--championship", action="append", help="keep this instead of Série A and B; repeatable")
 
     generate = command("generate", _generate)
@@ -91,7 +91,7 @@ def _ingest(arguments: argparse.Namespace) -> None:
     else:
         ingest.table.catch_up()
     if arguments.publish:
-        run = ingest.committed().publish(arguments.output)
+        run = ingest.committed().publish(arguments.output, ordered=arguments.ordered)
         _print_report(run.folder, run.report())
     else:
         _print_report(ingest.table.folder, ingest.committed().report())

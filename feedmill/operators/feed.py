@@ -53,7 +53,12 @@ def process_lines(
     return converted.withColumns(verdict | derived).drop("line_text", "byte_length", "record", "error")
 
 
-def dead_letters(lines: DataFrame, *keep: str) -> DataFrame:
-    """The broken ones among classified, numbered lines: the kept columns, ``reason`` and the masked ``dead_letter``."""
+def dead_letter() -> Column:
+    """The masked ``dead_letter`` of a classified, numbered line; null unless it is malformed or not an object."""
     text = format_dead_letter(F.col("line_number"), F.col("reason"), F.col("payload"))
-    return lines.where(has_status(*DEAD_LETTER_STATUSES)).select(*keep, "reason", text.alias("dead_letter"))
+    return F.when(has_status(*DEAD_LETTER_STATUSES), text).alias("dead_letter")
+
+
+def dead_letters(lines: DataFrame, *keep: str) -> DataFrame:
+    """The lines that have a dead letter: the kept columns, ``reason`` and ``dead_letter``."""
+    return lines.where(has_status(*DEAD_LETTER_STATUSES)).select(*keep, "reason", dead_letter())

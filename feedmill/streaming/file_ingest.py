@@ -14,9 +14,8 @@ from feedmill.operators.counters import CHILD_COUNTER, run_counters
 from feedmill.operators.feed import Feed, dead_letters, process_lines
 from feedmill.operators.mapping import Output
 from feedmill.operators.numbering import SCAN_ORDER, split_offsets, with_numbers
-from feedmill.plans.ingest.normalize import REPORT, FeedRun, write_dead_letters
+from feedmill.plans.ingest.normalize import REPORT, FeedRun, write_dead_letters, write_output
 from feedmill.sources.archive import unpack, unpacked_id
-from feedmill.sources.csv_files import write_csv
 from feedmill.sources.filesystem import make_folder, qualify
 from feedmill.sources.lines import stream_lines
 from feedmill.sources.publication import Publication
@@ -57,15 +56,16 @@ class Ingested:
         children = F.lit(self.rows(self.feed.children).count()).cast("bigint")
         return lines.agg(*run_counters(F.lit(0))).withColumn(CHILD_COUNTER, children)
 
-    def publish(self, output_dir: str) -> FeedRun:
+    def publish(self, output_dir: str, *, ordered: bool = False) -> FeedRun:
         """Publish the CSVs, dead letters and report that one batch run over the same files would."""
         spark = self.stored.sparkSession
         with Publication(spark, qualify(spark, output_dir)).new_run() as folder:
             for output in self.feed.outputs:
-                write_csv(self.rows(output), output.csv_record(), output.header, f"{folder}/{output.name}.csv")
-            write_dead_letters(self.rejects(), folder)
+                rows = output_rows(self.stored, output.name, SCAN_ORDER)
+                write_output(rows, output.csv_record(), output, f"{folder}/{output.name}.csv", ordered)
+            write_dead_letters(self.rejects(), folder, ordered=ordered)
             self.report().write.json(f"{folder}/{REPORT}")
-        return FeedRun(spark, folder)
+        return FeedRun(spark, folder, ordered)
 
 
 class FileIngest:

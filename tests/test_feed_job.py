@@ -114,6 +114,13 @@ def test_a_raising_converter_costs_its_whole_record_and_no_other(spark, feed_fil
     assert rows_of(run.report()) == [(8, 1, 3, 3, 1, 2, 2, 1)]
     assert sorted(rows_of(run.rows(CLUBS).select("championship"))) == [(" serie b ",), ("Série A",)]
     assert sorted(rows_of(run.rows(PLAYERS).select("age"))) == [("000",), ("027",)]
+    assert rows_of(run.faults().where("status = 'error'").drop("source_file")) == [(8, "error", "age:ValueError", None)]
+
+
+def test_an_oversize_line_is_counted_and_located_but_gets_no_dead_letter(spark, feed_file):
+    run = run_feed(spark, feed_file, feed=replace(CLUB_FEED, max_line_bytes=200))
+    assert rows_of(run.report()) == [(8, 1, 4, 3, 1, 2, 1, 0)]
+    assert rows_of(run.faults().where("dead_letter IS NULL").select("line_number", "status")) == [(1, "oversize")]
 
 
 def test_a_failure_names_the_field_and_child_but_not_the_value(spark):
@@ -168,6 +175,15 @@ def test_the_command_line_prints_the_report(spark, feed_file, capsys):
     assert (report["clubes_escritos"], report["clubes_filtrados"], report["jogadores_escritos"]) == (1, 3, 1)
 
 
+def test_the_command_line_ingests_into_the_same_bytes_as_a_batch_run(spark, feed_file, tmp_path, tmp_path_factory):
+    output_dir = str(tmp_path_factory.mktemp("ingested"))
+    assert main(["ingest", str(tmp_path), output_dir, "--publish", "--ordered"]) == 0
+    run = current_run(spark, output_dir)
+    assert joined(run, "clubs.csv") == f"{HEADERS['clubs.csv']}\r\n{CLUB_RECORDS}"
+    assert joined(run, "players.csv") == f"{HEADERS['players.csv']}\r\n{PLAYER_RECORDS}"
+    assert joined(run, "dlq_errors.txt") == DEAD_LETTERS
+
+
 def test_the_command_line_fails_on_a_missing_input_and_writes_nothing(spark, tmp_path):
     assert main(["run", str(tmp_path / "missing.jsonl")]) == 1
     assert not list(tmp_path.iterdir())
