@@ -25,7 +25,11 @@ def csv_record(cells: Column) -> Column:
     return F.array_join(encoded, ",", "")
 
 
-def csv_record_count(text: Column, cell_count: int) -> Column:
-    """How many records a text holds; null unless all of it is CRLF-ended records of ``cell_count`` cells."""
-    record = rf"{_CELL}(?:,{_CELL}){{{cell_count - 1}}}+\r\n"
-    return F.when(text.rlike(rf"\A(?:{record})*+\z"), F.regexp_count(text, F.lit(rf"\G{record}")))
+def is_csv(text: Column, cell_count: int) -> Column:
+    """Whether all of a text is CRLF-ended records of ``cell_count`` cells."""
+    return text.rlike(rf"\A(?:{_CELL}(?:,{_CELL}){{{cell_count - 1}}}+\r\n)*+\z")
+
+
+def csv_record_count(text: Column) -> Column:
+    """How many records a text holds for which :func:`is_csv` is true."""
+    return F.regexp_count(text, F.lit(r'\G(?:[^"\n]++|"[^"]*+")*+\n'))

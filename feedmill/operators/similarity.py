@@ -116,8 +116,9 @@ def _verified_pairs(members: DataFrame, max_edits: int) -> DataFrame:
     one_way = (F.col("b.surplus") > 0) | (F.col("a.text") < F.col("b.text"))
     similar_letters = F.bit_count(F.col("a.letters").bitwiseXOR(F.col("b.letters"))) <= 2 * max_edits
     similar_rests = F.levenshtein("a.rest", "b.rest", max_edits) >= 0
+    # Spark sizes exploded rows like their source, so without the hint it could broadcast many times what it expects.
     return (
-        a.join(b, ["block", "scope"])
+        a.join(b.hint("merge"), ["block", "scope"])
         .where(F.when(one_way & similar_letters, similar_rests))
         .select("scope", F.least("a.text", "b.text").alias("text_a"), F.greatest("a.text", "b.text").alias("text_b"))
         .distinct()

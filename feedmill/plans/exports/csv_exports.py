@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedmill.clubs.feed import CLUB_FEED, PLAYERS
 from feedmill.clubs.tables import read_table
-from feedmill.functions.csv_text import RECORD_END, csv_record_count
+from feedmill.functions.csv_text import RECORD_END, csv_record_count, is_csv
 from feedmill.functions.dates import parse_date
 from feedmill.functions.text import small_integer
 from feedmill.operators.evaluate import evaluate_once
@@ -23,20 +23,13 @@ OK = "ok"
 def with_verdicts(exports: DataFrame) -> DataFrame:
     """Add each file's ``verdict`` (bad_bytes, bad_header, bad_rows or ok) and, if it is ok, its ``data_rows``."""
     text = F.col("file_bytes").cast("string")
-
-    def finding(verdict, data_rows=None):
-        return F.struct(F.lit(verdict).alias("verdict"), F.lit(data_rows).cast("bigint").alias("data_rows"))
-
-    checked = F.when(~F.is_valid_utf8(text) | text.contains("\0"), finding("bad_bytes"))
+    verdict = F.when(~F.is_valid_utf8(text) | text.contains("\0"), "bad_bytes")
     for output in CLUB_FEED.outputs:
         has_header = text.startswith(header_record(output.header) + RECORD_END)
-        data_rows = csv_record_count(text, len(output.fields)) - 1
-        checked = checked.when((F.col("file_name") == f"{output.name}.csv") & has_header, finding(OK, data_rows))
-
-    verdict, data_rows = F.col("finding.verdict"), F.col("finding.data_rows")
-    final_verdict = F.when((verdict == OK) & data_rows.isNull(), "bad_rows").otherwise(verdict)
-    findings = evaluate_once(exports, "finding", checked.otherwise(finding("bad_header")))
-    return findings.withColumns({"verdict": final_verdict, "data_rows": data_rows}).drop("finding")
+        by_rows = F.when(is_csv(text, len(output.fields)), OK).otherwise("bad_rows")
+        verdict = verdict.when((F.col("file_name") == f"{output.name}.csv") & has_header, by_rows)
+    data_rows = F.when(F.col("verdict") == OK, csv_record_count(text) - 1).cast("bigint")
+    return evaluate_once(exports, "verdict", verdict.otherwise("bad_header")).withColumn("data_rows", data_rows)
 
 
 def read_player_files(spark: SparkSession, path: str) -> DataFrame:

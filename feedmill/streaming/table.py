@@ -42,7 +42,11 @@ class StreamTable:
     def catch_up(self) -> None:
         """Process all that has arrived since the last run, then stop."""
         with expecting_many_files(self.stream.sparkSession):
-            self.start(availableNow=True).awaitTermination()
+            query = self.start(availableNow=True)
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
 
     def read(self) -> DataFrame:
         """The rows of all batches committed so far."""

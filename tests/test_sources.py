@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from feedmill.functions.csv_text import csv_record
+from feedmill.functions.csv_text import csv_record, csv_record_count, is_csv
 from feedmill.plans.ingest.file_audits import oversize_lines
 from feedmill.sources.archive import unpack
 from feedmill.sources.csv_files import read_csv, read_csv_in_order, write_csv, write_csv_in_order
@@ -101,6 +101,13 @@ def test_a_csv_without_rows_has_its_header(spark, tmp_path):
     assert part_bytes(tmp_path / "any") == part_bytes(tmp_path / "ordered") == [b"A\r\n"]
 
 
+def test_a_large_csv_is_checked_without_exhausting_the_stack(spark):
+    intact = python_csv([("a", 'b"\r\n' * 200_000), *[("c", "")] * 200_000]).decode()
+    texts = spark.createDataFrame([(intact,), (intact + '"',)], "text string")
+    checked = texts.select(F.when(is_csv(F.col("text"), 2), csv_record_count(F.col("text"))))
+    assert rows_of(checked) == [(200_001,), (None,)]
+
+
 def test_a_run_is_invisible_until_it_succeeds(spark, tmp_path):
     publication = Publication(spark, str(tmp_path / "out [1]"))
     with publication.new_run() as first:
