@@ -38,5 +38,5 @@ def _salts_per_key(facts: DataFrame, key_hash: Column) -> Column:
     counts = dict(frequencies.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
     probed = counts.pop(None, 0)
     pieces = {key: math.ceil(count * slots / probed) for key, count in counts.items() if count >= _MIN_SIGHTINGS}
-    hot = [F.when(key_hash == key, count) for key, count in pieces.items() if count > 1]
-    return F.coalesce(*hot, F.lit(1))
+    hot = ", ".join(f"{key}L, {count}" for key, count in pieces.items() if count > 1)
+    return F.coalesce(F.try_element_at(F.expr(f"map({hot})"), key_hash), F.lit(1)) if hot else F.lit(1)

@@ -3,7 +3,7 @@
 If two texts are within k edits and the shorter is cut into k + 1 pieces, one piece occurs unchanged in the other, close
 to its own position (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011). Texts therefore meet in blocks, one per piece.
 A common piece such as "ESPORTE CLUBE" makes a crowded block. Its texts are not compared but blocked again on what is
-left of them without that piece, which must be within k edits as well. So no pair is lost and no block is large.
+left of them without that piece, which must be within k edits as well. So no pair is lost to a size limit.
 """
 
 from functools import reduce

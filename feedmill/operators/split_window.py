@@ -1,8 +1,9 @@
 """Window functions over keys that may be too large for one task."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedmill.session import shuffle_partitions
@@ -10,6 +11,8 @@ from feedmill.sources.workspace import materialize
 
 SEGMENT = "_segment"
 
+_Direction = Callable[[str], Column]
+
 
 @dataclass(frozen=True)
 class SplitWindow:
@@ -33,11 +36,11 @@ class SplitWindow:
 
     def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the nearest non-null value among the key's earlier rows."""
-        return self._with_nearest(rows, name, value, F.asc, F.max_by)
+        return self._with_nearest(rows, name, value, earlier=True)
 
     def with_next(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the nearest non-null value among the key's later rows."""
-        return self._with_nearest(rows, name, value, F.desc, F.min_by)
+        return self._with_nearest(rows, name, value, earlier=False)
 
     def with_row_number(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's number within its key, from 1."""
@@ -49,7 +52,8 @@ class SplitWindow:
         joined, carried = self._carry(rows, totals, F.asc)
         return joined.withColumn(name, inside + F.coalesce(carried, F.lit(0))).drop("_carry")
 
-    def _with_nearest(self, rows: DataFrame, name: str, value: Column, direction, pick_edge) -> DataFrame:
+    def _with_nearest(self, rows: DataFrame, name: str, value: Column, *, earlier: bool) -> DataFrame:
+        direction, pick_edge = (F.asc, F.max_by) if earlier else (F.desc, F.min_by)
         entry = F.struct(F.col(self.key).alias("key"), value.alias("value"))
         place = F.when(value.isNotNull(), F.struct(self.key, *self.order))
         edges = rows.groupBy(SEGMENT).agg(pick_edge(entry, place).alias("edge"))
@@ -57,7 +61,7 @@ class SplitWindow:
         joined, carried = self._carry(rows, edges, direction)
         return joined.withColumn(name, F.coalesce(inside, carried)).drop("_carry")
 
-    def _carry(self, rows: DataFrame, edges: DataFrame, direction) -> tuple[DataFrame, Column]:
+    def _carry(self, rows: DataFrame, edges: DataFrame, direction: _Direction) -> tuple[DataFrame, Column]:
         """The rows with the nearest edge before their segment, and that edge's value where it has the row's key."""
         incoming = _last_before(F.col("edge"), Window.orderBy(direction(SEGMENT)))
         # One task per segment. Left to hashing, several segments of a hot key could meet in one task again.
@@ -66,5 +70,5 @@ class SplitWindow:
         return joined, F.when(F.col("_carry.key").eqNullSafe(F.col(self.key)), F.col("_carry.value"))
 
 
-def _last_before(value: Column, window) -> Column:
+def _last_before(value: Column, window: WindowSpec) -> Column:
     return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))

@@ -1,5 +1,7 @@
 """Look at delivered files as bytes and lines, before any JSON is parsed."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ def encoding_findings(files: DataFrame) -> DataFrame:
     """Per file: its byte-order marks, its line ends, and the lines that UTF-8 repair would change. No shuffle."""
     content = F.col("file_bytes")
 
-    def lines_where(test) -> Column:
+    def lines_where(test: Callable[[Column], Column]) -> Column:
         return F.size(F.filter("lines", test)).cast("bigint")
 
     # A CR at the very end of a file has no LF after it.

@@ -16,7 +16,8 @@ _KEY = ["key_level", "json_key"]
 def object_members(clubs: DataFrame, *keep: str) -> DataFrame:
     """One row per key of each club and player object: ``key_level``, ``json_key`` and ``value``.
 
-    An empty object gives one row with a null key, and ``opens_object`` is true for exactly one row of every object.
+    ``clubs`` come from :func:`members_in`. An empty object gives one row with a null key, and ``opens_object`` is true
+    for exactly one row of every object.
     """
 
     def at_level(level: str, members: Column) -> Column:
@@ -48,9 +49,7 @@ def key_coverage(lines: DataFrame, mappings: DataFrame) -> DataFrame:
     """Every key that is mapped or arrives in an accepted line, as ``mapped``, ``unmapped`` or ``never_seen``."""
     accepted = members_in(lines).where(in_scope(string_value(find_member(F.col("members"), "championship"))))
     members = object_members(accepted).where(F.col("json_key").isNotNull())
-    arriving = members.groupBy(*_KEY).agg(
-        F.count("*").alias("present_count"), F.count("value").alias("filled_count")
-    )
+    arriving = members.groupBy(*_KEY).agg(F.count("*").alias("present_count"), F.count("value").alias("filled_count"))
     named = mappings.select("key_level", F.explode(F.array_distinct(F.array_compact("json_keys"))).alias("json_key"))
     mapped = named.groupBy(*_KEY).agg(F.count("*").alias("mapping_count"))
     finding = F.when(F.col("mapping_count") == 0, "unmapped").when(F.col("present_count") == 0, "never_seen")

@@ -1,6 +1,6 @@
 """Bring the stored club and player tables up to date from new records, or preview what that would change."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.clubs.feed import CLUB_DETAILS, PLAYERS
@@ -49,7 +49,7 @@ def club_changes(old_clubs: DataFrame, new_clubs: DataFrame) -> DataFrame:
     """One row per club that is ``added`` or ``removed``, and one per ``changed`` cell of the others."""
     old, new, nothing = F.col("old"), F.col("new"), F.lit(None).cast("string")
 
-    def change(column: str, kind: str, old_value=nothing, new_value=nothing):
+    def change(column: str, kind: str, old_value: Column = nothing, new_value: Column = nothing) -> Column:
         labels = F.lit(column).alias("column_name"), F.lit(kind).alias("change_kind")
         return F.struct(*labels, old_value.alias("old_value"), new_value.alias("new_value"))
 
