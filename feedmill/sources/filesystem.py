@@ -8,6 +8,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _MAX_FILES_TO_MEASURE = 256
 
 
@@ -18,14 +19,17 @@ def qualify(spark: SparkSession, path: str) -> str:
 
 
 def parent(spark: SparkSession, path: str) -> str:
-    """The folder that holds a path."""
+    """The folder that holds a path, or the nearest one that holds all that a glob can match."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).getParent().toString()
+    folder = file_system.makeQualified(location).getParent()
+    while _GLOB_CHARACTER.search(folder.toUri().getPath()):
+        folder = folder.getParent()
+    return folder.toString()
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under a folder that match a glob pattern, in name order."""
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    literal_folder = _GLOB_CHARACTER.sub(r"\\\g<0>", folder)
     file_system, location = _locate(spark, f"{literal_folder}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 

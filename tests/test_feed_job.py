@@ -1,5 +1,6 @@
 """The whole batch job on files, through the library and the command line."""
 
+import gzip
 import json
 from dataclasses import replace
 
@@ -108,6 +109,23 @@ def test_a_rerun_does_not_read_outputs_that_lie_in_the_input_folder(spark, feed_
     assert rows_of(first.report()) == rows_of(second.report())
 
 
+def test_a_glob_over_folders_publishes_above_them(spark, tmp_path):
+    for provider in ("north", "south"):
+        (tmp_path / provider).mkdir()
+        (tmp_path / provider / "clubs.jsonl").write_bytes(FEED)
+    run = run_feed(spark, f"{tmp_path}/*/*.jsonl")
+    assert run == current_run(spark, str(tmp_path))
+    assert sorted(joined(run, "dlq_errors.txt").splitlines()) == sorted(DEAD_LETTERS.splitlines() * 2)
+
+
+def test_an_unreadable_file_fails_the_run_and_keeps_the_previous_one(spark, feed_file, tmp_path):
+    previous = run_feed(spark, feed_file)
+    (tmp_path / "cut off.jsonl.gz").write_bytes(gzip.compress(FEED)[:-30])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        run_feed(spark, str(tmp_path), str(tmp_path))
+    assert current_run(spark, str(tmp_path)) == previous
+
+
 def test_a_raising_converter_costs_its_whole_record_and_no_other(spark, feed_file):
     feed = replace(CLUB_FEED, children=PLAYERS.with_converter("age", PythonConverter(lambda age: f"{age or 0:03d}")))
     run = run_feed(spark, feed_file, feed=feed)
