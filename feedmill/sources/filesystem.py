@@ -65,11 +65,16 @@ def tentative_folder(spark: SparkSession, parent_folder: str, prefix: str) -> It
     try:
         yield folder
     except BaseException:
-        file_system, location = _locate(spark, folder)
-        file_system.delete(location, True)
+        discard(spark, folder)
         raise
 
 
+def discard(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder whose unique name the caller drew in this run. Never pass a path that a user gave."""
+    file_system, location = _locate(spark, own_folder)
+    file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,4 +1,4 @@
-"""Files that Python tasks write themselves, for the two cases that Spark's own writers do not cover."""
+"""Files that Python tasks write and read themselves, in formats that Spark's own sources do not cover."""
 
 import uuid
 from collections.abc import Iterator
@@ -17,6 +17,10 @@ class TaskFolder:
         self._file_system, self._path = FileSystem.from_uri(uri)
         self._file_system.create_dir(self._path)
 
+    def open(self, name: str) -> pa.NativeFile:
+        """Open a file for reading at any offset."""
+        return self._file_system.open_input_file(f"{self._path}/{name}")
+
     @contextmanager
     def create(self, name: str) -> Iterator[pa.NativeFile]:
         """Write a file that appears under its name only when complete, so that a lost or repeated task does no harm."""

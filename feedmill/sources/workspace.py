@@ -2,18 +2,26 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmill.sources.filesystem import qualify
+from feedmill.sources.filesystem import discard, qualify
 from feedmill.sources.parquet import store
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[str] | None] = ContextVar("made_in_block", default=None)
+
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet, under the folder that the session names in ``spark.checkpoint.dir``."""
-    return qualify(spark, f"{_shared_folder(spark)}/feedmill-{purpose}-{uuid.uuid4().hex}")
+    folder = qualify(spark, f"{_shared_folder(spark)}/feedmill-{purpose}-{uuid.uuid4().hex}")
+    if (made := _made_in_block.get()) is not None:
+        made.append(folder)
+    return folder
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -21,6 +29,30 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return store(rows, work_folder(rows.sparkSession, purpose))
 
 
+@contextmanager
+def working_data(spark: SparkSession) -> Iterator[None]:
+    """When the block ends or fails, remove the working folders that this thread made within it, and nothing else.
+
+    Whatever is to outlive the block must be stored elsewhere before it ends.
+    """
+    made: list[str] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            discard(spark, folder)
+
+
+@contextmanager
+def result_only(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Like :func:`working_data`, and yield a function that stores the one table which outlives the block."""
+    folder = work_folder(spark, purpose)
+    with working_data(spark):
+        yield lambda rows: store(rows, folder)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
