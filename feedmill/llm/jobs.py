@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedmill.llm.dedup.exact import mark_exact_duplicates
+from feedmill.llm.dedup.near import Similarity, mark_near_duplicates
+from feedmill.llm.dedup.passages import find_repeated_passages
 from feedmill.llm.language.identify import identify_languages, train_identifier
 from feedmill.llm.mixing import mix_sources, word_count
+from feedmill.llm.scoring.language_model import LanguageModel
+from feedmill.llm.scoring.vocabulary import Vocabulary
+from feedmill.llm.search.neighbours import Index
 from feedmill.llm.sharding import shard_equal_texts_together
 from feedmill.llm.tokens import byte_bpe
 from feedmill.llm.tokens.token_files import read_token_files, write_token_files
@@ -23,6 +28,9 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET_SHARE = 1.5
 MIX_MAX_EPOCHS = 2
 SHARDS = 24
+REPORTED_SIMILARITY = Similarity(shingle_words=4)
+NEIGHBOURS = 5
+QUERY_EVERY = 50
 
 # A table below this size is likely a single row group, which one task would have to work through alone.
 _ONE_TASK_BYTES = 24 << 20
@@ -59,6 +67,32 @@ def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_exact_duplicates(read_documents(spark, data_dir))
 
 
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by sharing at least 80% of their four-word shingles."""
+    return mark_near_duplicates(read_documents(spark, data_dir), REPORTED_SIMILARITY)
+
+
+def find_shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every passage of 50 words or more that several documents have, and tell the copies from the originals."""
+    return find_repeated_passages(read_documents(spark, data_dir))
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a recurrent language model on nine tenths of the documents, and score all of them with it."""
+    docs = read_documents(spark, data_dir).select("doc_id", _in_fold(0, folds=10).alias("held_out"), "text")
+    vocabulary = Vocabulary.count(docs.where(~F.col("held_out")))
+    encoded = vocabulary.encode(docs)
+    scored = LanguageModel.train(vocabulary, encoded.where(~F.col("held_out"))).score(encoded)
+    train_tokens = F.lit(vocabulary.tokens).cast("bigint").alias("train_tokens")
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def find_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all ``embeddings``, and find the five nearest others of every row whose id is a multiple of 50."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return Index.build(vectors).search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
 def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again; return the token count and digests of both."""
     ranks = byte_bpe.read_ranks(tokenizer_path(RANKS_FILE, tokenizer_dir))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmill.llm.support.frames import whole_text
+from feedmill.llm.support.frames import unpacked_row, whole_text
 from feedmill.llm.support.ranking import rows_before, slice_of
 from feedmill.llm.support.words import WORD
 from feedmill.sources.workspace import materialize, result_only
@@ -79,11 +79,8 @@ def mix_sources(
     ranked = planned.where(in_last_slice).withColumn("drawn", F.row_number().over(order) <= F.col("from_last_slice"))
     others = planned.where(~in_last_slice).withColumn("drawn", F.col("slice") < F.col("last_slice"))
 
-    row = F.col("row")
-    for name in ("size", "source_size", "target"):
-        row = row.withField(name, F.col(name))
-    row = row.withField("copies", F.col("passes") + F.col("drawn").cast("int"))
-    return others.union(ranked).select(row.alias("row")).select("row.*")
+    added = {name: F.col(name) for name in ("size", "source_size", "target")}
+    return unpacked_row(others.union(ranked), "row", {**added, "copies": F.col("passes") + F.col("drawn").cast("int")})
 
 
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int = 0) -> np.ndarray:

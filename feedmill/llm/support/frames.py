@@ -1,5 +1,7 @@
 """Small DataFrame and Column helpers of the corpus operators."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +38,24 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def packed_row(rows: DataFrame, without: str) -> Column:
+    """All columns as one struct, out of the way of working columns. One that is no longer needed is emptied."""
+    return F.struct(*(F.lit(False).alias(name) if name == without else _column(name) for name in rows.columns))
+
+
+def unpacked_row(rows: DataFrame, packed: str, added: Mapping[str, Column]) -> DataFrame:
+    """The fields of a struct as columns again, with some added or replaced."""
+    row = F.col(packed)
+    for name, value in added.items():
+        row = row.withField(name, value)
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def one_row_per_key(rows: DataFrame, key: Column, preference: Column) -> DataFrame:
     """Of the rows with one key, the one with the least ``preference``. Each task sends at most one row per key."""
     packed = rows.select(key.alias("key"), preference.alias("preference"), F.struct("*").alias("row"))
     return packed.groupBy("key").agg(F.min_by("row", "preference").alias("row")).select("row.*")
+
+
+def _column(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
