@@ -87,11 +87,13 @@ class LanguageModel:
             (F.length("encoded.units") / 2).cast("bigint").alias("n_tokens"),
             score_units("encoded.units").alias("unit_score"),
         )
-        log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts")
+        known = F.col("n_known") + F.zeroifnull("rare_known")
+        log_unseen = (F.col("n_tokens") - known) * math.log10(SMOOTHING)
+        log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts") + log_unseen
         log_total = math.log10(vocabulary.tokens + SMOOTHING * (vocabulary.distinct_tokens + 1))
         added = {
             "n_tokens": F.col("n_tokens"),
-            "n_known": F.col("n_known") + F.zeroifnull("rare_known"),
+            "n_known": known,
             "base_score": log_counts - F.col("n_tokens") * log_total,
             "score": log_counts + F.col("unit_score"),
         }
