@@ -42,18 +42,18 @@ class Lexicon:
     units: int
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """Each text's ``units``, its ``rare`` words, and for its other tokens ``n_known`` and the sum ``log_counts``."""
+        """Each text's ``units`` and ``rare`` words; of its other tokens, the ``n_known`` and their ``log_counts``."""
         words, offsets = split_words(pc.ascii_lower(texts))
         places = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
         units = np.where(places < self.own_units, places + 1, self.shared_units(words)).astype(np.uint16)
         rare = np.flatnonzero(places == len(self.words))
         rare_offsets = np.searchsorted(rare, offsets)
         logs = np.append(np.log10(self.counts + SMOOTHING), 0)[places]
+        end_log = np.log10(self.documents + SMOOTHING) if self.documents else 0.0
         fields = {
             "units": binary_array(np.insert(units, offsets[1:], END), offsets + np.arange(len(offsets))),
             "n_known": np.diff(offsets - rare_offsets) + (self.documents > 0),
-            "log_counts": np.bincount(run_numbers(np.diff(offsets)), logs, len(texts))
-            + np.log10(self.documents + SMOOTHING),
+            "log_counts": np.bincount(run_numbers(np.diff(offsets)), logs, len(texts)) + end_log,
             "rare": list_array(words.take(rare), rare_offsets),
         }
         return pa.record_batch(fields).to_struct_array()
