@@ -12,7 +12,6 @@ Read values only through this module's functions. Compared with ``VARIANT``, thi
 needs no costly cast to get at a value's text, and keeps integers of any size exact.
 """
 
-import json
 import re
 from collections.abc import Callable, Iterable, Sequence
 from typing import Any
@@ -20,12 +19,12 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "maxNumLen": "100000",
-    "columnNameOfCorruptRecord": "broken",
-}
+from feedmill.functions.binding import bind
+from feedmill.functions.json_limits import MIN_FOLDED_BYTES, STRICT_UNLIMITED, fold, unfold
+from feedmill.functions.json_scan import decode
+from feedmill.functions.json_tidy import without_needless_escapes, without_repeated_keys
+
+_OPTIONS = {**STRICT_UNLIMITED, "columnNameOfCorruptRecord": "broken"}
 _ALL_KEYS = "map<string,string>"
 # Has no leading space, so no key of a marked text can equal it.
 _SEAL = "seal"
@@ -36,7 +35,8 @@ def mark_strings(json_text: Column) -> Column:
     """Turn JSON text into a value. This does not change whether the text is valid."""
     # A quote spelled \u0022 would go unmarked, so it is respelled first.
     respelled = F.regexp_replace(json_text, r"(?<!\\)((?:\\\\)*+\\)u0022", '$1"')
-    return F.replace(F.when(json_text.contains("\\u0022"), respelled).otherwise(json_text), F.lit('"'), F.lit('" '))
+    marked = F.replace(F.when(json_text.contains("\\u0022"), respelled).otherwise(json_text), F.lit('"'), F.lit('" '))
+    return F.when(F.octet_length(json_text) < MIN_FOLDED_BYTES, marked).otherwise(fold(marked))
 
 
 def parse_object(json_text: Column, keys: Iterable[str]) -> Column:
@@ -47,7 +47,7 @@ def parse_object(json_text: Column, keys: Iterable[str]) -> Column:
 
 def parse_members(json_text: Column) -> Column:
     """Like :func:`parse_object`, as an array of every ``json_key`` with its ``value``. The last of a key counts."""
-    return _bind(_parse_whole(json_text, _ALL_KEYS, _has_seal), _last_entries)
+    return bind(_parse_whole(json_text, _ALL_KEYS, _has_seal), _last_entries)
 
 
 def is_json(json_text: Column) -> Column:
@@ -66,16 +66,15 @@ def first_present(holder: Column, keys: Sequence[str]) -> Column:
     return F.coalesce(*values) if len(values) > 1 else values[0]
 
 
-def json_type(value: Column) -> Column:
-    """One of null, boolean, integer, float, string, array and object."""
+def json_type(value: Column, numbers: str | None = None) -> Column:
+    """One of null, boolean, integer, float, string, array and object. ``numbers`` gives both kinds one name."""
     return (
         F.when(value.isNull(), "null")
         .when(value.startswith(" "), "string")
         .when(value.startswith("["), "array")
         .when(value.startswith("{"), "object")
         .when(value.isin("true", "false"), "boolean")
-        .when(integer_digits(value).isNotNull(), "integer")
-        .otherwise("float")
+        .otherwise(numbers or F.when(integer_digits(value).isNotNull(), "integer").otherwise("float"))
     )
 
 
@@ -100,6 +99,12 @@ def value_text(value: Column) -> Column:
     Strings are unchanged, booleans give ``True`` and ``False``, a number written with a fraction keeps at least one
     decimal, and arrays and objects give compact JSON.
     """
+    compact = without_needless_escapes(_unmark(unfold(without_repeated_keys(value))))
+    return F.when(_is_container(value), compact).otherwise(scalar_text(value))
+
+
+def scalar_text(value: Column) -> Column:
+    """The same as :func:`value_text` for a string, number or boolean; null for any other value."""
     # The parser writes a float below 0.001 or from 10^7 with an exponent. Cells are plain from 0.0001 up to 10^16.
     needs_plain_form = value.contains("E") & value.rlike(r"\A[-0-9.]++E(?:-4|[7-9]|1[0-5])\z")
     plain_form = F.regexp_replace(value.try_cast("decimal(38,22)").cast("string"), r"(?<=[0-9])0++\z", "")
@@ -107,25 +112,46 @@ def value_text(value: Column) -> Column:
         F.when(value.startswith(" "), _content(value))
         .when(value.isin("true", "false"), F.translate(value, "tf", "TF"))
         .when(needs_plain_form, plain_form)
-        .when(value.contains('"'), _unmark(_tidy(value)))
-        .otherwise(value)
+        .when(~_is_container(value), value)
     )
 
 
+def plain_csv_record(values: Sequence[Column]) -> Column:
+    """The texts of values joined by commas, if all are null, integers, or strings that CSV need not quote; else null.
+
+    Most rows are such, and checking and converting one as a whole is several times as fast as going cell by cell.
+    """
+    plain = r'(?: [^,"\r\n]*+|[-0-9]*+)'
+    joined = F.array_join(F.array(F.lit(""), *values), ",", "")
+    if_plain = F.get(F.regexp_extract_all(joined, F.lit(rf"(?s)\A(?=, ?(.*))(?:,{plain}){{{len(values)}}}+\z"), 1), 0)
+    return F.replace(if_plain, F.lit(", "), F.lit(","))
+
+
+def as_value(text: Column) -> Column:
+    """A text as the value that a JSON string of it would give."""
+    return F.concat(F.lit(" "), F.replace(text, F.lit('"'), F.lit('" ')))
+
+
 def object_json(value: Column) -> Column:
     """An object as one line of JSON; null for any other value."""
-    return F.when(value.startswith("{"), _unmark(value))
+    return F.when(value.startswith("{"), _unmark(unfold(value)))
+
+
+def for_python(value: Column) -> Column:
+    """A value in the form that :func:`to_python` decodes. Never null."""
+    return F.when(_is_container(value), unfold(value)).otherwise(F.coalesce(value, F.lit("null")))
 
 
 def to_python(value: str) -> Any:
     """Decode a value that was handed to Python."""
     text = value.replace('" ', '"')
-    return text[1:] if text.startswith(" ") else json.loads(text)
+    return text[1:] if text.startswith(" ") else decode(text)
 
 
 def array_length(value: Column) -> Column:
     """The number of elements of an array; null for any other value."""
-    return F.json_array_length(_if_array(value))
+    # Counting is faster than parsing, but gives up on a number of over 1,000 digits.
+    return F.coalesce(F.json_array_length(_if_array(value)), F.array_size(elements(value)))
 
 
 def elements(value: Column) -> Column:
@@ -144,6 +170,11 @@ def object_count(value: Column) -> Column:
     return F.coalesce(F.array_size(F.array_compact(object_elements(value, ()))), F.lit(0)).cast("bigint")
 
 
+def members_of(value: Column) -> Column:
+    """The members, as in :func:`parse_members`, of an object; null for any other value."""
+    return F.when(value.startswith("{"), bind(F.from_json(value, _ALL_KEYS, _OPTIONS), _last_entries))
+
+
 def members_of_elements(value: Column) -> Column:
     """The members, as in :func:`parse_members`, of each object in an array; null for any other value."""
     return F.transform(F.array_compact(_objects(value, _ALL_KEYS)), _last_entries)
@@ -165,7 +196,7 @@ def _parse_whole(json_text: Column, value_type: str, is_seal: Callable[[Column],
     def first_if_sealed(parsed: Column) -> Column:
         return F.when(parsed["broken"].isNull() & is_seal(F.get(parsed["pair"], 1)), F.get(parsed["pair"], 0))
 
-    return _bind(F.from_json(sealed, f"pair array<{value_type}>, broken string", _OPTIONS), first_if_sealed)
+    return bind(F.from_json(sealed, f"pair array<{value_type}>, broken string", _OPTIONS), first_if_sealed)
 
 
 def _has_seal(parsed: Column) -> Column:
@@ -196,29 +227,27 @@ def _field_name(key: str) -> str:
 
 
 def _last_entries(parsed: Column) -> Column:
-    """The entries of a parsed map, which holds a repeated key as often as it was sent."""
+    """The entries of a parsed map, which holds a repeated key as often as it was sent, and a folded key as two."""
     keys = F.map_keys(parsed)
 
     def describe(entry: Column, position: Column) -> Column:
-        key = string_value(entry["key"]).alias("json_key")
+        spelling = F.when(entry["key"] == "of", F.get(F.map_values(parsed), position - 1)).otherwise(entry["key"])
+        key = string_value(spelling).alias("json_key")
         return F.struct(key, position.alias("position"), entry["value"].alias("value"))
 
     def last_of_each_key(by_key: Column) -> Column:
-        return F.filter(by_key, lambda entry, at: ~entry["json_key"].eqNullSafe(F.get(by_key, at + 1)["json_key"]))
+        def is_last(entry: Column, at: Column) -> Column:
+            return entry["json_key"].isNotNull() & ~entry["json_key"].eqNullSafe(F.get(by_key, at + 1)["json_key"])
 
-    entries = F.transform(F.map_entries(parsed), describe)
-    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
-    return F.when(has_repeats, _bind(F.sort_array(entries), last_of_each_key)).otherwise(entries)
+        return F.filter(by_key, is_last)
 
+    entries = F.transform(F.map_entries(parsed), describe)
+    has_surplus = (F.size(F.array_distinct(keys)) < F.size(keys)) | F.array_contains(keys, "of")
+    return F.when(has_surplus, bind(F.sort_array(entries), last_of_each_key)).otherwise(entries)
 
-def _tidy(container: Column) -> Column:
-    """A container's text as parsed, unless it repeats a key or escapes a character beyond U+FFFF.
 
-    Passing it through a variant mends both. That also sorts its keys and respells its floats, so it is a last resort.
-    """
-    rewritten, key_end = F.to_json(F.try_parse_json(container)), F.lit('":')
-    repeats_a_key = F.regexp_count(rewritten, key_end) < F.regexp_count(container, key_end)
-    return F.coalesce(F.when(container.contains("\\uD") | repeats_a_key, rewritten), container)
+def _is_container(value: Column) -> Column:
+    return value.startswith("[") | value.startswith("{")
 
 
 def _if_array(value: Column) -> Column:
@@ -231,8 +260,3 @@ def _content(string: Column) -> Column:
 
 def _unmark(text: Column) -> Column:
     return F.replace(text, F.lit('" '), F.lit('"'))
-
-
-def _bind(expensive: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate an expression once, however often ``use`` mentions it."""
-    return F.transform(F.array(expensive), use)[0]

@@ -54,8 +54,6 @@ def classify(
     * ``record``: for a filtered or accepted line, the values of ``keys`` and of the keys that the rules read;
     * ``payload``: the trimmed, masked text of a malformed or non-object line.
     """
-    # Lets the last of repeated keys win when a nested value becomes cell text. Spark has no per-expression option.
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text, record = F.col("_text"), F.col("record")
     trimmed = _with_text(lines, max_line_bytes)
     parsed = evaluate_once(trimmed, "record", F.when(_is_braced(text), parse_object(text, [*keys_read(rules), *keys])))

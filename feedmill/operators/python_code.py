@@ -13,7 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from feedmill.functions.json_values import member, to_python
+from feedmill.functions.json_scan import integers_of_any_length
+from feedmill.functions.json_values import for_python, member, to_python
 from feedmill.operators.rules import RULE_RAISED, Rule
 
 _OUTCOME = pa.struct([("cells", pa.list_(pa.string())), ("failed_index", pa.int32()), ("error", pa.string())])
@@ -33,10 +34,11 @@ class PythonConverter:
         """
 
         def convert_batch(records: pa.Array) -> pa.Array:
-            return pa.array([self._convert_record(values) for values in records.to_pylist()], _OUTCOME)
+            with integers_of_any_length():
+                return pa.array([self._convert_record(values) for values in records.to_pylist()], _OUTCOME)
 
         def encode(holder: Column) -> Column:
-            return F.when(holder.isNotNull(), F.coalesce(read(holder), F.lit("null")))
+            return F.when(holder.isNotNull(), for_python(read(holder)))
 
         return F.arrow_udf(convert_batch, from_arrow_type(_OUTCOME))(F.transform(holders, encode))
 
@@ -62,10 +64,11 @@ class PythonRule(Rule):
 
     def verdict(self, record: Column) -> Column:
         def judge_batch(records: pa.Array) -> pa.Array:
-            verdicts = [None if values is None else self._judge(values) for values in records.to_pylist()]
+            with integers_of_any_length():
+                verdicts = [None if values is None else self._judge(values) for values in records.to_pylist()]
             return pa.array(verdicts, pa.string())
 
-        values = F.array(*(F.coalesce(member(record, key), F.lit("null")) for key in self.keys)).cast("array<string>")
+        values = F.transform(F.array(*(member(record, key) for key in self.keys)).cast("array<string>"), for_python)
         return F.arrow_udf(judge_batch, "string")(F.when(record.isNotNull(), values))
 
     def _judge(self, values: list[str]) -> str | None:

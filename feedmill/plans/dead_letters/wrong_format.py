@@ -5,25 +5,24 @@ from pyspark.sql import functions as F
 
 from feedmill.clubs.feed import CLUB_FEED, CLUBS
 from feedmill.clubs.tables import read_table
+from feedmill.functions.binding import bind
 from feedmill.functions.json_values import elements, is_json, mark_strings, object_json
-from feedmill.functions.text import BYTE_ORDER_MARK
+from feedmill.functions.text import BYTE_ORDER_MARK, trim_white_space
 from feedmill.operators.evaluate import evaluate_once
 from feedmill.operators.feed import process_lines
 from feedmill.operators.mapping import unnest
 from feedmill.sources.archive import split_lines
+from feedmill.sources.parquet import spread
 
-_LEAD_IN = rf"\A{BYTE_ORDER_MARK}?\s*+"
 _CHARACTER_BEYOND_ASCII = "[^\\x00-\\x7f\ufffd]"
 
 
 def document_lines(files: DataFrame) -> DataFrame:
     """The objects of files that are one JSON array or object laid out over several lines, each as a line of its own."""
-    content = F.make_valid_utf8(F.col("file_bytes").cast("string"))
+    content = F.regexp_replace(F.make_valid_utf8(F.col("file_bytes").cast("string")), rf"\A{BYTE_ORDER_MARK}", "")
     text = F.col("text")
-    # A file of JSON Lines has a whole record on its first line, so this rules it out without reading on.
-    laid_out = files.where(content.rlike(rf"{_LEAD_IN}(?:\[[^\n]*+|\{{[ \t\r]*+)\n\s*+\S"))
-    documents = evaluate_once(laid_out, "text", F.regexp_replace(content, _LEAD_IN, ""))
-    values = F.coalesce(elements(mark_strings(text)), F.array(mark_strings(text)))
+    documents = evaluate_once(files, "text", trim_white_space(content)).where(text.contains("\n"))
+    values = bind(mark_strings(text), lambda value: F.coalesce(elements(value), F.array(value)))
     records = documents.where(is_json(text)).select("file_id", F.posexplode(values).alias("record_index", "value"))
     return records.select("file_id", "record_index", object_json(F.col("value")).alias("line_text")).dropna()
 
@@ -42,7 +41,7 @@ def latin1_lines(files: DataFrame) -> DataFrame:
 
 def recover_pretty_printed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The club rows of deliveries sent as one pretty-printed document, of which the job rejects every line."""
-    lines = document_lines(read_table(spark, data_dir, "feed_files"))
+    lines = document_lines(spread(read_table(spark, data_dir, "feed_files")))
     return unnest(process_lines(lines, CLUB_FEED, [CLUBS]), CLUBS, "file_id", "record_index").drop("child_index")
 
 

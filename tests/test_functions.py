@@ -56,6 +56,10 @@ CELLS = {
         "9" * 2000: "9" * 2000,
         '{"b": [1.0, "é"], "a": {}}': '{"b":[1.0,"é"],"a":{}}',
         '[{"a": 1, "a": 2}]': '[{"a":2}]',
+        f'["\U0001f600", {"1234567890" * 5}]': f'["\U0001f600",{"1234567890" * 5}]',
+        f'{{"a": 1, "a": {"1234567890" * 5}}}': f'{{"a":{"1234567890" * 5}}}',
+        r'["\u2028<&=", "\\u2028"]': '["\u2028<&=","\\\\u2028"]',
+        '["~41", {"key": null, "of": "12"}, "~"]': '["~41",{"key":null,"of":"12"},"~"]',
         '["\U0001f600", "\\ud83d\\ude00"]': '["\U0001f600","\U0001f600"]',
         r'"a\" b\u0022 c\u0022d\\u0022 e\\\u0022 f"': r'a" b" c"d\u0022 e\" f',
     },
