@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 
 from pyspark import inheritable_thread_target
@@ -34,7 +35,8 @@ def cross_fit(examples: DataFrame, subject: Column, label: str, learner: Learner
         return learner(folded.where(~held_out & F.col(label).isNotNull()), folded.where(held_out))
 
     with ThreadPoolExecutor(folds) as pool:
-        return reduce(DataFrame.unionByName, pool.map(score, range(folds)))
+        scored = [pool.submit(copy_context().run, score, fold) for fold in range(folds)]
+        return reduce(DataFrame.unionByName, (fold.result() for fold in scored))
 
 
 def publish_predictions(scored: DataFrame, metrics: dict[str, Column], output_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Discover recurring kinds of breakage in the dead-letter log, without a list of known causes.
 
 Each entry is reduced to traits that say how it departs from JSON and nothing about its content. Entries with equal
-traits share a shape. The frequent shapes that are unlike each other become the centres of clusters, every other shape
-joins the most similar centre, and a shape that resembles no centre stays a cluster of its own, where it stands out.
+traits share a shape. The frequent shapes that are unlike each other become the centres of clusters, and every shape that
+resembles one joins the most similar. That is repeated on the shapes left over, so a new kind founds its own cluster
+however rare it is.
 """
 
 import json
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +23,8 @@ from feedmill.sources.workspace import materialize, work_folder
 
 # The Jaccard similarity of traits from which a shape belongs to a centre.
 MIN_SIMILARITY = 0.5
-# Centres are chosen among this many of the most frequent shapes. Rarer shapes are still assigned or kept apart.
-CENTRE_CANDIDATES = 500
+# Centres are chosen among this many of the most frequent shapes at a time, until every shape has one.
+SHAPES_PER_PASS = 500
 
 # Rewrites that leave a payload's skeleton: 0 for a scalar, a for bare words, s for a string, ? for the unprintable.
 _SKELETON_STEPS = (
@@ -61,16 +63,12 @@ def entry_traits(log: DataFrame) -> DataFrame:
 def assign_clusters(log: DataFrame) -> DataFrame:
     """Every entry, masked, with its ``cluster_id`` and the ``pattern`` of traits at the centre of that cluster."""
     entries = materialize(entry_traits(log), "traits")
-    shapes = entries.groupBy("traits").count()
-    traits = F.col("traits")
-
-    def rate(centre: Column) -> Column:
-        similarity = F.size(F.array_intersect(traits, centre)) / F.size(F.array_union(traits, centre))
-        return F.when(similarity > MIN_SIMILARITY, F.struct(similarity, centre.alias("centre")))
-
-    centres = F.from_json(F.lit(json.dumps(_choose_centres(shapes))), "array<array<string>>")
-    pattern = F.concat_ws(" | ", F.coalesce(F.array_max(F.transform(centres, rate))["centre"], traits))
-    clustered = lookup(entries, shapes.select("traits", pattern.alias("pattern")), ["traits"], spread_by="entry_id")
+    unassigned, assigned = entries.groupBy("traits").count(), []
+    while (centres := _choose_centres(unassigned)) or not assigned:
+        shapes = materialize(unassigned.withColumn("pattern", _nearest_pattern(centres)), "shapes")
+        assigned.append(shapes.where(F.isnotnull("pattern")).select("traits", "pattern"))
+        unassigned = shapes.where(F.isnull("pattern"))
+    clustered = lookup(entries, reduce(DataFrame.union, assigned), ["traits"], spread_by="entry_id")
     return clustered.select(*log.columns, F.xxhash64("pattern").alias("cluster_id"), "pattern")
 
 
@@ -94,9 +92,20 @@ def cluster_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_clusters(store(assigned, work_folder(spark, "clusters")))
 
 
+def _nearest_pattern(centres: list[list[str]]) -> Column:
+    """The traits of the most similar centre as text, or null if none is similar enough."""
+
+    def rate(centre: Column) -> Column:
+        similarity = F.size(F.array_intersect("traits", centre)) / F.size(F.array_union("traits", centre))
+        return F.when(similarity > MIN_SIMILARITY, F.struct(similarity, centre.alias("centre")))
+
+    listed = F.from_json(F.lit(json.dumps(centres)), "array<array<string>>")
+    return F.array_join(F.array_max(F.transform(listed, rate))["centre"], " | ")
+
+
 def _choose_centres(shapes: DataFrame) -> list[list[str]]:
     centres: list[set[str]] = []
-    for row in shapes.orderBy(F.desc("count"), "traits").take(CENTRE_CANDIDATES):
+    for row in shapes.orderBy(F.desc("count"), "traits").take(SHAPES_PER_PASS):
         shape = set(row.traits)
         if all(len(shape & centre) <= MIN_SIMILARITY * len(shape | centre) for centre in centres):
             centres.append(shape)

@@ -50,7 +50,9 @@ def score_pairs(pairs: DataFrame, records: DataFrame, output_dir: str) -> DataFr
 
     A pair and its reverse fall into the same fold, and an id without records simply offers no evidence.
     """
-    profiles = materialize(club_profiles(records), "profiles")
+    reviewed = pairs.select(F.explode(F.array("club_id_a", "club_id_b")).alias("club_id")).distinct()
+    relevant = lookup(records, reviewed, ["club_id"], spread_by="record_id", how="left_semi")
+    profiles = materialize(club_profiles(relevant), "profiles")
     for side in "ab":
         pairs = lookup(pairs, profiles.toDF(f"club_id_{side}", side), [f"club_id_{side}"], spread_by="pair_id")
     agreement = F.array(*(term for name in _EVIDENCE for term in _agreement(F.col("a")[name], F.col("b")[name])))

@@ -1,22 +1,22 @@
-"""Learn players' positions from shirt number, goals and age, with naive Bayes, which needs a single pass."""
+"""Learn players' positions from shirt number, goals and age, with naive Bayes on tables of counts.
+
+Position cells are free text, so there may be any number of labels. A player meets only those that were seen with one of
+their values; all others keep a base score that is the same for everyone.
+"""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.clubs.tables import read_table
 from feedmill.functions.text import empty_to_null, is_filled, small_integer
 from feedmill.operators.cross_fit import cross_fit, publish_predictions
+from feedmill.operators.lookup import lookup
 from feedmill.operators.newest import newest_per_key
-from feedmill.sources.workspace import work_folder
-
-# Position cells are free text. The model tells apart this many of the most common, which bounds its size.
-MAX_POSITIONS = 64
+from feedmill.sources.workspace import materialize, work_folder
 
 _FEATURES = ["shirt", "goal_band", "age_band"]
-_HASHED_FEATURES = 4_096
+# Stands for a cell that is missing or not a number.
+_UNKNOWN = -1
 _SMOOTHING = 0.05
 
 
@@ -30,7 +30,7 @@ def predict_positions(players: DataFrame, output_dir: str) -> DataFrame:
         F.floor(F.log2(small_integer(F.col("goals")) + 1) * 2).alias("goal_band"),
         F.floor(small_integer(F.col("age")) / 5).alias("age_band"),
     )
-    latest = newest_per_key(examples, ["player_id"], ["row_id"])
+    latest = newest_per_key(examples, ["player_id"], ["row_id"]).fillna(_UNKNOWN, _FEATURES)
     scored = cross_fit(latest, F.col("player_id"), "known_position", _learn_and_predict)
     is_right = (F.col("predicted_position") == F.col("known_position")).cast("int")
     return publish_predictions(scored, {"players": F.count(is_right), "accuracy": F.avg(is_right)}, output_dir)
@@ -42,18 +42,31 @@ def learn_player_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _learn_and_predict(training: DataFrame, held_out: DataFrame) -> DataFrame:
-    frequencies = training.groupBy("known_position").count().orderBy(F.desc("count"), "known_position")
-    positions = [row.known_position for row in frequencies.take(MAX_POSITIONS)]
-    predicted, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    if positions:
-        hasher = FeatureHasher(
-            inputCols=_FEATURES, categoricalCols=_FEATURES, numFeatures=_HASHED_FEATURES, outputCol="features"
-        )
-        labelled = training.withColumn("label", F.array_position(F.lit(positions), F.col("known_position")) - 1)
-        model = NaiveBayes(smoothing=_SMOOTHING).fit(hasher.transform(labelled.where(F.col("label") >= 0)))
-        held_out = model.transform(hasher.transform(held_out))
-        predicted = F.get(F.lit(positions), F.col("prediction").cast("int"))
-        confidence = F.array_max(vector_to_array(F.col("probability")))
-    return held_out.select(
-        "player_id", "known_position", predicted.alias("predicted_position"), confidence.alias("confidence")
+    each_feature = F.posexplode(F.array(*_FEATURES)).alias("feature", "value")
+    seen = training.select(F.col("known_position").alias("label"), each_feature)
+    counts = materialize(seen.groupBy("label", "feature", "value").count(), "position-counts")
+
+    # A label's base is its prior times the chance of a value never seen with it, for each feature.
+    players = F.sum("count") / len(_FEATURES)
+    base = players
+    for _, values in counts.groupBy("feature").agg(F.count_distinct("value")).collect():
+        base = base * _SMOOTHING / (players + _SMOOTHING * (values + 1))
+    labels = counts.groupBy("label").agg(base.alias("base"))
+    overall = labels.agg(F.sum("base"), F.max("base"), F.max(F.struct("base", "label"))["label"]).first()
+    all_bases, best_base = (F.lit(value).cast("double") for value in overall[:2])
+    best_label = F.lit(overall[2]).cast("string")
+
+    profiles = held_out.select(*_FEATURES).distinct().select("*", each_feature)
+    evidence = profiles.join(counts.join(labels, "label"), ["feature", "value"]).groupBy(*_FEATURES, "label", "base")
+    scores = evidence.agg((F.col("base") * F.product(1 + F.col("count") / _SMOOTHING)).alias("score"))
+    verdicts = scores.groupBy(*_FEATURES).agg(
+        F.max(F.struct("score", "label")).alias("best"), F.sum(F.col("score") - F.col("base")).alias("gain")
+    )
+    best = F.greatest("best", F.struct(best_base.alias("score"), best_label.alias("label")))
+    share = best["score"] / (all_bases + F.zeroifnull("gain"))
+    return lookup(held_out, verdicts, _FEATURES, spread_by="player_id").select(
+        "player_id",
+        "known_position",
+        best["label"].alias("predicted_position"),
+        F.when(share > 1, 1.0).otherwise(share).alias("confidence"),
     )

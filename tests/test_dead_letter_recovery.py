@@ -1,6 +1,7 @@
 """Repairing and clustering broken lines. All damage and all personal data here are made up for the tests."""
 
 import json
+import random
 import re
 from datetime import datetime
 
@@ -100,3 +101,13 @@ def test_a_long_cut_off_string_full_of_quotes_has_the_traits_of_a_short_one(spar
     texts = [('[LINHA:1][JSON_MALFORMADO] {"a":"' + '\\"x' * repeats,) for repeats in (1, 300_000)]
     short, long = rows_of(entry_traits(spark.createDataFrame(texts, "entry_text string")).select("traits"))
     assert short == long
+
+
+def test_a_new_kind_forms_one_cluster_behind_any_number_of_older_shapes(spark, tmp_path):
+    marks = "!#$%&()*+/;<=>@^|~"
+    draw = random.Random(0)
+    older = [f"[LINHA:1][OLD_{kind}] " + "".join(draw.choices(marks, k=6)) for kind in range(520)] * 2
+    newer = [f"[LINHA:1][NEW] `'.'`.`.{first}{second}`" for first in marks[:11] for second in marks[:10]]
+    log = [{"entry_id": at, "provider": text[10:13], "entry_text": text} for at, text in enumerate(older + newer)]
+    clusters = cluster_dead_letters(spark, Tables.write(tmp_path, dead_letter_log=log).folder)
+    assert rows_of(clusters.where("pattern LIKE '%NEW%'").select("entries")) == [(110,)]

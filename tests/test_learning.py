@@ -30,6 +30,15 @@ def test_positions_beat_the_most_common_one(spark, tables, caplog):
     assert f"'accuracy': {accuracy}" in caplog.text
 
 
+def test_any_number_of_positions_can_be_predicted(spark, tmp_path):
+    players = [
+        {"row_id": at, "player_id": f"P{at}", "player_position": f"role {at % 80}", "shirt_number": str(at % 80)}
+        for at in range(4_000)
+    ]
+    rows = rows_of(learn_player_positions(spark, Tables.write(tmp_path, legacy_players=players).folder))
+    assert [known == predicted and confidence > 0.5 for _, known, predicted, confidence in rows] == [True] * 4_000
+
+
 def test_market_values_beat_the_best_constant(spark, tables):
     rows = rows_of(learn_market_values(spark, tables.folder))
     assert len({player_id for player_id, _, _ in rows}) == len(rows)
