@@ -3,7 +3,8 @@
 If two texts are within k edits and the shorter is cut into k + 1 pieces, one piece occurs unchanged in the other, close
 to its own position (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011). Texts therefore meet in blocks, one per piece.
 A common piece such as "ESPORTE CLUBE" makes a crowded block. Its texts are not compared but blocked again on what is
-left of them without that piece, which must be within k edits as well. So no pair is lost to a size limit.
+left of them without that piece, which must be within k edits as well. So no pair is lost to a size limit. A crowded
+block with nothing left to divide it by is one whose texts are mostly similar; it is cut into tiles for many tasks.
 """
 
 from functools import reduce
@@ -11,12 +12,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.functions.edit_distance import edit_distance
 from feedmill.operators.evaluate import evaluate_once
 from feedmill.operators.lookup import lookup
 from feedmill.sources.parquet import spread
 from feedmill.sources.workspace import materialize
 
 MAX_BLOCK_PAIRS = 16_384
+# Every tile gets a copy of its block's probes, which only pays if each is compared with at least this many texts.
+_MIN_TILE_TEXTS = 16
 
 
 def similar_pairs(texts: DataFrame, max_edits: int, max_block_pairs: int = MAX_BLOCK_PAIRS) -> DataFrame:
@@ -30,12 +34,14 @@ def similar_pairs(texts: DataFrame, max_edits: int, max_block_pairs: int = MAX_B
     settled = []
     while True:
         members = _by_piece(members, max_edits)
-        crowded = materialize(_crowded_blocks(members, max_edits, max_block_pairs), "crowded")
+        crowded = materialize(_crowded_blocks(members, max_block_pairs), "crowded")
         if crowded.isEmpty():
-            return _verified_pairs(reduce(DataFrame.unionByName, [*settled, members]), max_edits)
+            everything = reduce(DataFrame.unionByName, [*settled, members.withColumn("tiles", F.lit(1))])
+            return _verified_pairs(everything, max_edits)
         marked = materialize(lookup(members, crowded, ["block"], spread_by="text"), "blocks")
-        settled.append(marked.where(F.col("pairs").isNull()).drop("pairs"))
-        members = _without_common_ends(marked.where(F.col("pairs").isNotNull()))
+        divisible = F.col("tiles").isNotNull() & (F.col("width") > max_edits)
+        settled.append(marked.where(~divisible).fillna(1, ["tiles"]))
+        members = _without_common_ends(marked.where(divisible))
 
 
 def _letter_parities(text: Column) -> Column:
@@ -85,11 +91,12 @@ def _by_piece(members: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def _crowded_blocks(members: DataFrame, max_edits: int, max_block_pairs: int) -> DataFrame:
-    """Blocks with too many pairs. Those with only ``max_edits`` characters left cannot be divided further."""
-    pairs = F.count_if("is_probe").cast("double") * F.count_if(~F.col("is_probe"))
-    divisible = members.where(F.col("width") > max_edits)
-    return divisible.groupBy("block").agg(pairs.alias("pairs")).where(F.col("pairs") > max_block_pairs)
+def _crowded_blocks(members: DataFrame, max_block_pairs: int) -> DataFrame:
+    """Blocks with too many pairs, and into how many ``tiles`` to cut one that cannot be divided by its texts."""
+    texts = F.count_if(~F.col("is_probe"))
+    tiles = F.ceil(texts * F.least(F.count_if("is_probe") / max_block_pairs, F.lit(1 / _MIN_TILE_TEXTS)))
+    is_crowded = F.count_if("is_probe").cast("double") * texts > max_block_pairs
+    return members.groupBy("block").agg(F.when(is_crowded, tiles).alias("tiles")).dropna()
 
 
 def _without_common_ends(members: DataFrame) -> DataFrame:
@@ -109,19 +116,23 @@ def _without_common_ends(members: DataFrame) -> DataFrame:
     return lookup(members, materialize(ends, "ends"), ["block"], spread_by="text").withColumns(shortened)
 
 
-def _verified_pairs(members: DataFrame, max_edits: int) -> DataFrame:
-    """Compare within blocks, from the cheapest test to the exact distance of the whole texts."""
-    a, b = members.where(~F.col("is_probe")).alias("a"), members.where("is_probe").alias("b")
+def _candidates(members: DataFrame, max_edits: int) -> DataFrame:
+    """The pairs within tiles that pass the cheap tests, from the cheapest on."""
+    a = members.where(~F.col("is_probe")).withColumn("tile", F.pmod(F.xxhash64("text"), "tiles")).alias("a")
+    b = members.where("is_probe").withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).alias("b")
     # Texts of equal length meet in both directions; one is enough.
     one_way = (F.col("b.surplus") > 0) | (F.col("a.text") < F.col("b.text"))
     similar_letters = F.bit_count(F.col("a.letters").bitwiseXOR(F.col("b.letters"))) <= 2 * max_edits
-    similar_rests = F.levenshtein("a.rest", "b.rest", max_edits) >= 0
+    similar_rests = might_be_close(F.col("a.rest"), F.col("b.rest"), max_edits)
     # Spark sizes exploded rows like their source, so without the hint it could broadcast many times what it expects.
     return (
-        a.join(b.hint("merge"), ["block", "scope"])
+        a.join(b.hint("merge"), ["block", "scope", "tile"])
         .where(F.when(one_way & similar_letters, similar_rests))
         .select("scope", F.least("a.text", "b.text").alias("text_a"), F.greatest("a.text", "b.text").alias("text_b"))
-        .distinct()
-        .transform(evaluate_once, "edit_distance", F.levenshtein("text_a", "text_b", max_edits))
-        .where(F.col("edit_distance") > 0)
     )
+
+
+def _verified_pairs(members: DataFrame, max_edits: int) -> DataFrame:
+    distance = edit_distance(F.col("text_a"), F.col("text_b"), max_edits)
+    measured = evaluate_once(_candidates(members, max_edits).distinct(), "edit_distance", distance)
+    return measured.where(F.col("edit_distance") > 0)
