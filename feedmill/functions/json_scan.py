@@ -1,4 +1,4 @@
-"""Read JSON token by token, for the few texts about which Spark's parser cannot tell enough: broken and very deep ones."""
+"""Read JSON token by token, where Spark's parser cannot tell enough: in broken texts and in very deep ones."""
 
 import json
 import re

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions.edit_distance import edit_distance
+from feedmill.functions.edit_distance import edit_distance, might_be_close
 from feedmill.operators.evaluate import evaluate_once
 from feedmill.operators.lookup import lookup
 from feedmill.sources.parquet import spread

@@ -1,9 +1,9 @@
 """Discover recurring kinds of breakage in the dead-letter log, without a list of known causes.
 
 Each entry is reduced to traits that say how it departs from JSON and nothing about its content. Entries with equal
-traits share a shape. The frequent shapes that are unlike each other become the centres of clusters, and every shape that
-resembles one joins the most similar. That is repeated on the shapes left over, so a new kind founds its own cluster
-however rare it is.
+traits share a shape. The frequent shapes that are unlike each other become the centres of clusters, and every shape
+that resembles one joins the most similar. That is repeated on the shapes left over, so a new kind founds its own
+cluster however rare it is.
 """
 
 import json
