@@ -13,12 +13,12 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 
 def jobs() -> dict[str, Job]:
-    """Every function of ``(spark, data_dir)`` that a batch or streaming module defines, by name."""
+    """Every public function of ``(spark, data_dir)`` that a batch or streaming module defines, by name."""
     found = {}
     for package in (plans, streaming):
         for listed in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction):
                 takes_tables = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-                if takes_tables and function.__module__ == listed.name:
+                if takes_tables and function.__module__ == listed.name and not name.startswith("_"):
                     found[name] = function
     return found

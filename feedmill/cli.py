@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 
@@ -12,8 +13,11 @@ from feedmill.catalog import jobs
 from feedmill.clubs.feed import CHAMPIONSHIPS, club_feed
 from feedmill.operators.feed import Feed
 from feedmill.plans.ingest.normalize import run_feed
+from feedmill.plans.ingest.runs import current_run
 from feedmill.plans.ingest.volume_feed import DEFAULT_RECORD_COUNT, generate_feed
 from feedmill.session import build_session
+from feedmill.sources.publication import Publication
+from feedmill.sources.workspace import working_data
 from feedmill.streaming.file_ingest import FileIngest
 
 logger = logging.getLogger("feedmill")
@@ -56,6 +60,8 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--ordered", action="store_true", help="write each CSV in input order, with one header")
         subparser.add_argument("--championship", action="append", help="keep this instead of Série A and B; repeatable")
 
+    command("current", _current).add_argument("output", help="the output folder of earlier runs")
+
     generate = command("generate", _generate)
     generate.add_argument("output")
     generate.add_argument("--records", type=int, default=DEFAULT_RECORD_COUNT)
@@ -65,6 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=sorted(jobs()), metavar="name")
     job.add_argument("data_dir", help="the folder of input tables")
     job.add_argument("--output", help="store the result here as Parquet, instead of showing its first rows")
+    job.add_argument("--keep-work", action="store_true", help="keep the tables and files that the job wrote on the way")
 
     command("jobs", _list_jobs)
     return parser
@@ -97,18 +104,30 @@ def _ingest(arguments: argparse.Namespace) -> None:
         _print_report(ingest.table.folder, ingest.committed().report())
 
 
+def _current(arguments: argparse.Namespace) -> None:
+    """Print where the current run of an output folder lies, its layout and row counts, and any unfinished runs."""
+    spark = build_session()
+    run = current_run(spark, arguments.output)
+    if run is None:
+        raise FileNotFoundError(f"nothing is published in {arguments.output}")
+    unfinished = Publication(spark, arguments.output).unfinished()
+    print(json.dumps({"folder": run.folder, **run.manifest, "unfinished_runs": unfinished}))
+
+
 def _generate(arguments: argparse.Namespace) -> None:
     """Write a synthetic club feed for volume runs."""
     generate_feed(build_session(), arguments.output, arguments.records, arguments.seed)
 
 
 def _job(arguments: argparse.Namespace) -> None:
-    """Run one job on a folder of input tables."""
-    result = jobs()[arguments.name](build_session(), arguments.data_dir)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show()
+    """Run one job on a folder of input tables, and remove its working folders once the result is out."""
+    spark = build_session()
+    with nullcontext() if arguments.keep_work else working_data(spark):
+        result = jobs()[arguments.name](spark, arguments.data_dir)
+        if arguments.output:
+            result.write.parquet(arguments.output)
+        else:
+            result.show()
 
 
 def _list_jobs(arguments: argparse.Namespace) -> None:

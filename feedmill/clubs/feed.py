@@ -2,12 +2,13 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.cells import date_cell, list_cell
-from feedmill.functions.json_values import member, object_count, string_value
+from feedmill.functions.json_values import find_member, member, object_count, string_value
 from feedmill.functions.text import normalize_label
+from feedmill.operators.classify import members_in
 from feedmill.operators.feed import Feed
 from feedmill.operators.mapping import Field, Output
 from feedmill.operators.rules import Rule, text_rule, value_rule
@@ -75,6 +76,11 @@ def club_feed(championships: Iterable[str] = CHAMPIONSHIPS, extra_rules: Iterabl
 CLUB_FEED = club_feed()
 
 
+def accepted_members(lines: DataFrame) -> DataFrame:
+    """The lines that hold a club in scope, with all its top-level keys and values as ``members``."""
+    return members_in(lines).where(in_scope(string_value(find_member(F.col("members"), "championship"))))
+
+
 def club_value(key: str) -> Column:
     """The value of a top-level key that a line was classified with."""
     return member(F.col("record"), key)

@@ -1,6 +1,7 @@
 """The input tables, each stored as ``<data_dir>/<name>.parquet``, and the views of them that many jobs start from."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +9,11 @@ from pyspark.sql.types import ArrayType, StructType
 
 from feedmill.clubs.feed import CLUB_FEED, CLUBS, PLAYERS
 from feedmill.operators.classify import MAX_LINE_BYTES, classify, records_in
-from feedmill.sources.archive import split_lines, unpack
+from feedmill.sources.archive import sortable_name, split_lines, unpack
+from feedmill.sources.filesystem import literal
 from feedmill.sources.lines import line_columns
 from feedmill.sources.parquet import spread
+from feedmill.sources.workspace import temporary_folder
 
 _LOAD_COLUMNS = "row_id bigint, run_id bigint, loaded_at timestamp_ntz"
 
@@ -45,7 +48,7 @@ MAX_CONFIGURATION_ROWS = 10_000
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(literal(f"{data_dir}/{name}.parquet"))
 
 
 def read_records(spark: SparkSession, data_dir: str, player_fields: Sequence[str]) -> DataFrame:
@@ -57,7 +60,7 @@ def read_records(spark: SparkSession, data_dir: str, player_fields: Sequence[str
     player = declared["players"].dataType.elementType
     schema = StructType([field for field in declared if field.name != "players"])
     schema.add("players", ArrayType(StructType([player[name] for name in player_fields])))
-    return spark.read.schema(schema).parquet(f"{data_dir}/club_records.parquet")
+    return spark.read.schema(schema).parquet(literal(f"{data_dir}/club_records.parquet"))
 
 
 def configuration_rows(table: DataFrame, order: str) -> list[Row]:
@@ -88,9 +91,15 @@ def parsed_messages(spark: SparkSession, data_dir: str, keys: Iterable[str] = ()
     return records_in(read_messages(spark, data_dir), keys)
 
 
-def unpack_deliveries(spark: SparkSession, data_dir: str) -> str:
-    """Restore the archived deliveries as JSON Lines files named by ``file_id``, and return their folder."""
-    return unpack(read_table(spark, data_dir, "feed_files"), "file_id", ".jsonl")
+@contextmanager
+def unpacked_deliveries(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """A folder with the archived deliveries as JSON Lines files, whose names sort by ``file_id``.
+
+    The files are an unmasked copy of the input, so they are removed when the block ends.
+    """
+    files = read_table(spark, data_dir, "feed_files").withColumn("name", sortable_name(F.col("file_id")))
+    with temporary_folder(spark, "unpacked") as folder:
+        yield unpack(files, "name", ".jsonl", folder)
 
 
 def delivery_lines(files: DataFrame, max_line_bytes: int = MAX_LINE_BYTES) -> DataFrame:

@@ -13,6 +13,8 @@ from feedmill.operators.classify import (
     has_status,
 )
 
+DEAD_LETTER_COUNTER = "linhas_dlq"
+PARENT_COUNTER = "clubes_escritos"
 CHILD_COUNTER = "jogadores_escritos"
 
 # The counters under the names that the report uses, each with the statuses of the lines that it counts.
@@ -20,9 +22,9 @@ _COUNTED_STATUSES = {
     "linhas_lidas": (BLANK, *INVALID_STATUSES, FILTERED, ACCEPTED, ERROR),
     "linhas_vazias": (BLANK,),
     "linhas_json_invalido": INVALID_STATUSES,
-    "linhas_dlq": DEAD_LETTER_STATUSES,
+    DEAD_LETTER_COUNTER: DEAD_LETTER_STATUSES,
     "clubes_filtrados": (FILTERED,),
-    "clubes_escritos": (ACCEPTED,),
+    PARENT_COUNTER: (ACCEPTED,),
     CHILD_COUNTER: (ACCEPTED,),
     "erros_processamento": (ERROR,),
 }

@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.dead_letters import format_dead_letter
+from feedmill.functions.json_scan import diagnosis
 from feedmill.functions.json_values import member, object_elements
-from feedmill.operators.classify import DEAD_LETTER_STATUSES, ERROR, MAX_LINE_BYTES, classify, has_status
+from feedmill.functions.text import trim_white_space
+from feedmill.operators.classify import DEAD_LETTER_STATUSES, ERROR, MALFORMED, MAX_LINE_BYTES, classify, has_status
 from feedmill.operators.mapping import Output, with_outputs
 from feedmill.operators.rules import Rule
 
@@ -29,13 +31,14 @@ class Feed:
 
 
 def process_lines(
-    lines: DataFrame, feed: Feed, outputs: Sequence[Output] | None = None, **derived: Column
+    lines: DataFrame, feed: Feed, outputs: Sequence[Output] | None = None, *, as_csv: bool = False, **derived: Column
 ) -> DataFrame:
     """Classify, validate and convert ``line_text`` in one narrow stage, on a batch or a stream.
 
     Gives one compact row per line, without the raw text: ``status``, ``reason``, ``payload``, ``failed_index``, and an
     array of rows under the name of each output, by default the feed's two. A record whose converter raised has the
     status error. ``derived`` adds columns computed from the parsed ``record`` before it is dropped.
+    ``as_csv`` gives the rows as encoded CSV records, which is faster and takes less than half the space.
     """
     outputs = feed.outputs if outputs is None else outputs
     own_keys = [key for output in outputs for key in output.keys(from_child=False)]
@@ -45,7 +48,8 @@ def process_lines(
         own_keys.append(feed.children_key)
         children = object_elements(member(record, feed.children_key), child_keys)
 
-    converted = with_outputs(classify(lines, feed.rules, own_keys, feed.max_line_bytes), outputs, record, children)
+    classified = classify(lines, feed.rules, own_keys, feed.max_line_bytes)
+    converted = with_outputs(classified, outputs, record, children, as_csv=as_csv)
     verdict = {
         "status": F.when(F.col("error").isNotNull(), ERROR).otherwise(F.col("status")),
         "reason": F.coalesce("error", "reason"),
@@ -53,6 +57,17 @@ def process_lines(
     return converted.withColumns(verdict | derived).drop("line_text", "byte_length", "record", "error")
 
 
+def malformed_text() -> Column:
+    """The trimmed text of a classified line if it is malformed. It is not masked, so it must not be stored."""
+    return F.when(has_status(MALFORMED), trim_white_space(F.col("line_text")))
+
+
+def diagnosed(lines: DataFrame) -> DataFrame:
+    """Replace the column ``malformed_text`` by the ``cause`` and ``char_offset`` of its first fault."""
+    found = lines.withColumn("_diagnosis", diagnosis(F.col("malformed_text")))
+    return found.select("*", "_diagnosis.*").drop("_diagnosis", "malformed_text")
+
+
 def dead_letter() -> Column:
     """The masked ``dead_letter`` of a classified, numbered line; null unless it is malformed or not an object."""
     text = format_dead_letter(F.col("line_number"), F.col("reason"), F.col("payload"))

@@ -3,14 +3,14 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import lru_cache
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.functions.binding import bind
 from feedmill.functions.cells import text_cell
 from feedmill.functions.csv_text import csv_record
-from feedmill.functions.json_values import first_present
+from feedmill.functions.json_values import as_value, first_present, plain_csv_record
 from feedmill.operators.python_code import PythonConverter
 
 Converter = Callable[[Column], Column]
@@ -81,12 +81,14 @@ class Output:
         return [cells[index].alias(name) for index, name in enumerate(self.columns)]
 
 
-def with_outputs(rows: DataFrame, outputs: Sequence[Output], record: Column, children: Column) -> DataFrame:
+def with_outputs(
+    rows: DataFrame, outputs: Sequence[Output], record: Column, children: Column, *, as_csv: bool = False
+) -> DataFrame:
     """Add, under each output's name, the array of rows that the record gives: ``child_index`` and ``cells``.
 
     A null record and a null child give no rows. If a Python converter raises, the record gives no rows in any output,
     and ``error`` and ``failed_index`` say what failed and for which child. Keeping a record's rows together until they
-    are written makes that possible without a shuffle.
+    are written makes that possible without a shuffle. With ``as_csv``, each row is its encoded CSV record instead.
     """
     fields = dict.fromkeys(field for output in outputs for field in output.fields)
     fallible = tuple(field for field in fields if isinstance(field.convert, PythonConverter))
@@ -97,7 +99,7 @@ def with_outputs(rows: DataFrame, outputs: Sequence[Output], record: Column, chi
 
     failure = _first_failure(fallible)
     delivered = F.col(_RECORD).isNotNull() & failure.isNull()
-    arrays = [F.when(delivered, _rows(output, fallible)).otherwise(F.array()).alias(output.name) for output in outputs]
+    arrays = [F.when(delivered, _rows(out, fallible, as_csv)).otherwise(F.array()).alias(out.name) for out in outputs]
     return converted.select(*rows.columns, *arrays, *(failure[name].alias(name) for name in ("error", "failed_index")))
 
 
@@ -108,7 +110,7 @@ def unnest(converted: DataFrame, output: Output, *keep: str | Column) -> DataFra
 
 
 @lru_cache
-def _rows(output: Output, fallible: tuple[Field, ...]) -> Column:
+def _rows(output: Output, fallible: tuple[Field, ...], as_csv: bool) -> Column:
     """The array of an output's rows. It is kept for reuse because building it takes about a thousand JVM calls."""
 
     def row(child: Column | None, index: Column) -> Column:
@@ -120,12 +122,15 @@ def _rows(output: Output, fallible: tuple[Field, ...]) -> Column:
                 return F.get(F.col(_OUTCOME.format(fallible.index(field)))["cells"], index if field.from_child else 0)
             return field.convert(value(field))
 
-        # Neighbouring text fields share one expression, which keeps the plan of a wide mapping small.
-        runs = (
-            F.transform(F.array(*map(value, fields)), text_cell) if is_text else F.array(*map(cell, fields))
-            for is_text, fields in groupby(output.fields, lambda field: field.convert is text_cell)
-        )
-        return F.struct(index.alias("child_index"), F.flatten(F.array(*runs)).alias("cells"))
+        # All text fields share one expression, which keeps the plan of a wide mapping small.
+        is_text = [field.convert is text_cell for field in output.fields]
+        slots = [value(field) if text else cell(field).cast("string") for field, text in zip(output.fields, is_text)]
+        texts = [place for place, text in enumerate(is_text) if text]
+        cells = F.transform(F.array(*slots), lambda slot, at: F.when(at.isin(texts), text_cell(slot)).otherwise(slot))
+        if not as_csv:
+            return F.struct(index.alias("child_index"), cells.alias("cells"))
+        values = [slot if text else as_value(slot) for slot, text in zip(slots, is_text)]
+        return F.coalesce(plain_csv_record(values), bind(cells, csv_record))
 
     if not output.per_child:
         return F.array(row(None, F.lit(None).cast("int")))

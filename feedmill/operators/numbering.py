@@ -36,23 +36,24 @@ def count_within_splits(scan: DataFrame) -> DataFrame:
     return scan.mapInArrow(_count_within_splits, schema)
 
 
-def split_offsets(rows: DataFrame, *, across_files: bool = False) -> DataFrame:
-    """One row per split, with the amount that turns its positions into numbers from 1.
+def split_offsets(rows: DataFrame, *totals: Column, across_files: bool = False) -> DataFrame:
+    """One row per split, with the amount that turns its positions into numbers from 1, and any other ``totals``.
 
     Numbers restart in each file, or run on through all files in name order. ``rows`` must hold at least the first and
     last row of each split. Rows of a splittable format must be persisted or stored, because a second scan may divide
     the files differently.
     """
     first, last = F.min("scan_position"), F.max("scan_position")
-    splits = rows.groupBy(*SPLIT).agg(first.alias("first"), (last - first + 1).alias("size"))
+    splits = rows.groupBy(*SPLIT).agg(first.alias("first"), (last - first + 1).alias("size"), *totals)
     order = Window.orderBy(*SPLIT) if across_files else Window.partitionBy("source_file").orderBy("split_start")
     rows_before = F.sum("size").over(order) - F.col("size")
-    return splits.select(*SPLIT, (rows_before - F.col("first") + 1).alias("_offset"))
+    return splits.withColumn("_offset", rows_before - F.col("first") + 1).drop("first", "size")
 
 
 def with_numbers(rows: DataFrame, offsets: DataFrame, name: str) -> DataFrame:
     """Add each row's number to any selection of the rows that :func:`split_offsets` summarized."""
-    return rows.join(offsets, list(SPLIT)).withColumn(name, F.col("scan_position") + F.col("_offset")).drop("_offset")
+    placed = rows.join(offsets.select(*SPLIT, "_offset"), list(SPLIT))
+    return placed.withColumn(name, F.col("scan_position") + F.col("_offset")).drop("_offset")
 
 
 def _count_within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ from feedmill.sources.archive import unpack, unpacked_id
 from feedmill.sources.csv_files import header_record, read_csv
 from feedmill.sources.parquet import store
 from feedmill.sources.publication import Publication
-from feedmill.sources.workspace import work_folder
+from feedmill.sources.workspace import temporary_folder, work_folder
 
 OK = "ok"
 
@@ -45,11 +45,13 @@ def load_player_exports(exports: DataFrame, output_dir: str) -> DataFrame:
     spark = exports.sparkSession
     checked = with_verdicts(exports.where(F.col("file_name") == f"{PLAYERS.name}.csv"))
     is_intact = F.col("verdict") == OK
-    players = read_player_files(spark, unpack(checked.where(is_intact), "export_id", ".csv"))
     export_id = unpacked_id(F.col("source_file")).alias("export_id")
-    with expecting_many_files(spark), Publication(spark, output_dir).new_run() as folder:
+    with temporary_folder(spark, "unpacked") as files, Publication(spark, output_dir).new_run() as folder:
         checked.where(~is_intact).drop("data_rows").write.parquet(f"{folder}/quarantine")
-        return store(players.select(export_id, "record_number", *PLAYERS.columns), f"{folder}/players")
+        unpack(checked.where(is_intact), "export_id", ".csv", files)
+        with expecting_many_files(spark):
+            players = read_player_files(spark, files).select(export_id, "record_number", *PLAYERS.columns)
+            return store(players, f"{folder}/players")
 
 
 def verify_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:

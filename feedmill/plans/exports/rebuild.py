@@ -10,40 +10,44 @@ from feedmill.functions.text import empty_to_null
 from feedmill.operators.lookup import lookup
 from feedmill.operators.mapping import Field
 from feedmill.operators.newest import newest_per_key
+from feedmill.sources.filesystem import literal
 from feedmill.sources.workspace import work_folder
 
 _CLUB_IN_RUN = ["run_id", "club_id"]
+_PLAYER_FIELDS = [field for field in PLAYERS.fields if field.from_child]
 # Players are gathered and sorted in slices of 2^12 consecutive row ids.
 _SLICE_BITS = 12
 
 
-def nested_records(clubs: DataFrame, players: DataFrame) -> DataFrame:
-    """One record per run and club, under the feed's key names, from its last club row and all its player rows.
+def record_lines(clubs: DataFrame, players: DataFrame) -> DataFrame:
+    """One line of JSON per run and club, under the feed's key names, from its last club row and all its player rows.
 
-    A record holds its whole squad, so a squad has to meet in one row in the end. Until then a large one is spread:
-    players without a club are removed first, and the rest are sorted in bounded slices that only need joining up.
+    A line holds its whole squad, so a squad has to meet in one task in the end. All other work is spread: players are
+    sorted and rendered in bounded slices, and the last step only joins those pieces of text behind the club's own.
     """
     last_rows = newest_per_key(with_club_id(clubs).drop("loaded_at"), _CLUB_IN_RUN, ["row_id"])
+    colors = F.coalesce(F.split(empty_to_null(F.col("colors")), r"\|"), F.array())
+    club = _json(F.struct("run_id", *map(_feed_value, CLUBS.fields)).withField("colors", colors))
+    heads = last_rows.select(*_CLUB_IN_RUN, F.regexp_replace(club, r"\}\z", ',"players":[').alias("head"))
+
     written = with_club_id(clubs).select(*_CLUB_IN_RUN).distinct()
-    player = F.struct(*(_feed_value(field) for field in PLAYERS.fields if field.from_child))
-    squads = (
+    player = _json(F.struct(*map(_feed_value, _PLAYER_FIELDS)))
+    slices = (
         lookup(with_club_id(players), written, _CLUB_IN_RUN, spread_by="row_id", how="left_semi")
         .groupBy(*_CLUB_IN_RUN, F.shiftright("row_id", _SLICE_BITS).alias("slice"))
-        .agg(_ordered_list(player, "row_id").alias("players"))
-        .groupBy(*_CLUB_IN_RUN)
-        .agg(F.flatten(_ordered_list(F.col("players"), "slice")).alias("players"))
-    )
-    records = last_rows.join(squads, _CLUB_IN_RUN, "left").select("run_id", *map(_feed_value, CLUBS.fields), "players")
-    return records.withColumns(
-        {"colors": F.coalesce(F.split("colors", r"\|"), F.array()), "players": F.coalesce("players", F.array())}
+        .agg(_joined_in_order(player, "row_id").alias("players"))
     )
+    line = F.concat(F.max("head"), _joined_in_order(F.col("players"), "slice"), F.lit("]}")).alias("line")
+    return heads.unionByName(slices, allowMissingColumns=True).groupBy(*_CLUB_IN_RUN).agg(line).select("line")
 
 
 def write_nested_feed(clubs: DataFrame, players: DataFrame, path: str) -> DataFrame:
     """Write the rebuilt records as UTF-8 JSON Lines, with empty cells as JSON null, and return them as read back."""
-    records = nested_records(clubs, players)
-    records.write.json(path, ignoreNullFields=False)
-    return clubs.sparkSession.read.json(path, records.schema)
+    record_lines(clubs, players).write.text(path)
+    player = ", ".join(f"{field.keys[-1]} string" for field in _PLAYER_FIELDS)
+    types = {"run_id": "bigint"} | {field.keys[-1]: "string" for field in CLUBS.fields}
+    types |= {"colors": "array<string>", "players": f"array<struct<{player}>>"}
+    return clubs.sparkSession.read.json(literal(path), ", ".join(map(" ".join, types.items())))
 
 
 def rebuild_nested_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,5 +66,9 @@ def _feed_value(field: Field) -> Column:
     return empty_to_null(F.col(field.name)).alias(field.keys[-1])
 
 
-def _ordered_list(item: Column, order: str) -> Column:
-    return F.sort_array(F.collect_list(F.struct(order, item.alias("item"))))["item"]
+def _json(fields: Column) -> Column:
+    return F.to_json(fields, {"ignoreNullFields": "false"})
+
+
+def _joined_in_order(text: Column, order: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))["text"], ",")

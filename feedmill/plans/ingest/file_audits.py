@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.clubs.tables import read_table, unpack_deliveries
+from feedmill.clubs.tables import read_table, unpacked_deliveries
 from feedmill.operators.classify import MAX_LINE_BYTES
 from feedmill.operators.evaluate import evaluate_once
 from feedmill.operators.lookup import lookup
@@ -75,7 +75,8 @@ def duplicate_files(files: DataFrame) -> DataFrame:
 
 def scan_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all archived deliveries as files of numbered, repaired text lines, withholding the oversize ones."""
-    lines = read_numbered_lines(spark, unpack_deliveries(spark, data_dir))
+    with unpacked_deliveries(spark, data_dir) as deliveries:
+        lines = read_numbered_lines(spark, deliveries)
     return lines.select(unpacked_id(F.col("source_file")).alias("file_id"), "line_number", "byte_length", "line_text")
 
 

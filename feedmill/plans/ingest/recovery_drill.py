@@ -1,4 +1,4 @@
-"""Rehearse an aborted run, to confirm on the storage in use that readers only ever see one complete result."""
+"""Confirm on the storage in use that readers only ever see one complete result, and find all of it unaided."""
 
 from contextlib import suppress
 from functools import reduce
@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.clubs.feed import CLUB_FEED, CLUBS, PLAYERS, club_feed
-from feedmill.clubs.tables import unpack_deliveries
+from feedmill.clubs.tables import unpacked_deliveries
+from feedmill.functions.csv_text import RECORD_END, csv_record
+from feedmill.operators.counters import total
 from feedmill.operators.feed import Feed
-from feedmill.plans.ingest.normalize import FeedRun, current_run, run_feed
+from feedmill.plans.ingest.normalize import run_feed
+from feedmill.plans.ingest.runs import FeedRun, current_run
 from feedmill.sources.workspace import materialize, work_folder
 
 
@@ -37,10 +40,42 @@ def rehearse_abort(spark: SparkSession, input_path: str, output_dir: str, old_fe
     return reduce(DataFrame.unionByName, findings)
 
 
+def audit_current_run(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Read every output of a folder's current run as its manifest describes it, and count the rows and bytes found."""
+    run = current_run(spark, output_dir)
+    if run is None:
+        raise FileNotFoundError(f"nothing is published in {output_dir}")
+
+    def audit(name: str, entry: dict) -> DataFrame:
+        if "columns" in entry:
+            rows, size = run.rows(name), F.octet_length(csv_record(F.array(*entry["columns"]))) + len(RECORD_END)
+        else:
+            rows, size = run.dead_letters(), F.octet_length("dead_letter") + 1
+        return rows.agg(
+            F.lit(name).alias("output_name"),
+            F.lit(run.manifest["layout"]).alias("layout"),
+            F.lit(entry["rows"]).cast("bigint").alias("manifest_rows"),
+            F.count("*").alias("rows_read"),
+            total(size).alias("data_bytes"),
+        )
+
+    return reduce(DataFrame.union, (audit(*output) for output in run.manifest["outputs"].items()))
+
+
+def read_current_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all archived deliveries in either layout in turn, and audit what a consumer of the folder finds."""
+    output_dir, audits = work_folder(spark, "runs"), []
+    with unpacked_deliveries(spark, data_dir) as deliveries:
+        for number, (feed, ordered) in enumerate([(club_feed(["SERIE A"]), False), (CLUB_FEED, True)], 1):
+            run_feed(spark, deliveries, output_dir, feed, ordered=ordered)
+            audits.append(audit_current_run(spark, output_dir).select(F.lit(number).alias("run_number"), "*"))
+    return reduce(DataFrame.union, audits)
+
+
 def publish_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse an abort on all archived deliveries, while the allow-list grows from Série A to Série A and B."""
-    deliveries = unpack_deliveries(spark, data_dir)
-    return rehearse_abort(spark, deliveries, work_folder(spark, "drill"), club_feed(["SERIE A"]), CLUB_FEED)
+    with unpacked_deliveries(spark, data_dir) as deliveries:
+        return rehearse_abort(spark, deliveries, work_folder(spark, "drill"), club_feed(["SERIE A"]), CLUB_FEED)
 
 
 def _row_counts(run: FeedRun) -> DataFrame:

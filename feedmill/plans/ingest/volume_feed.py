@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.clubs.tables import read_table
+from feedmill.sources.filesystem import literal
 from feedmill.sources.workspace import work_folder
 
 DEFAULT_RECORD_COUNT = 1_000_000
@@ -78,7 +79,7 @@ def generate_feed(spark: SparkSession, path: str, record_count: int = DEFAULT_RE
     """Write a synthetic feed as UTF-8 JSON Lines files, and return its records as read back."""
     clubs = synthetic_clubs(spark, record_count, seed)
     clubs.write.json(path)
-    return spark.read.json(path, clubs.schema)
+    return spark.read.json(literal(path), clubs.schema)
 
 
 def generate_volume_feed(spark: SparkSession, data_dir: str) -> DataFrame:

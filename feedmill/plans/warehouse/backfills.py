@@ -54,6 +54,7 @@ def load_leagues(files: DataFrame, leagues: Sequence[str], folder: str) -> list[
                 f"{folder}/{output.name}",
                 partition="league",
                 identity=[*line, "child_index"] if output.per_child else line,
+                touched=[normalize_label(F.lit(name)) for name in leagues],
             )
             for output in feed.outputs
         ]

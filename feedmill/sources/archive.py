@@ -10,7 +10,6 @@ from feedmill.functions.text import BYTES_AS_TEXT
 from feedmill.sources.filesystem import make_folder, qualify
 from feedmill.sources.parquet import spread
 from feedmill.sources.task_files import TaskFolder
-from feedmill.sources.workspace import work_folder
 
 UTF8_BOM = b"\xef\xbb\xbf"
 
@@ -35,13 +34,13 @@ def split_lines(files: DataFrame) -> DataFrame:
     return lines.withColumn("line_number", F.col("line_number").cast("bigint") + 1).drop("file_bytes")
 
 
-def unpack(files: DataFrame, id_column: str, suffix: str, folder: str | None = None) -> str:
-    """Restore each row as the file ``<id><suffix>``, byte for byte, and return the folder, by default a new one.
+def unpack(files: DataFrame, id_column: str, suffix: str, folder: str) -> str:
+    """Restore each row as the file ``<id><suffix>``, byte for byte in a folder, and return its full path.
 
     The executors write the files. Each appears under its name only when complete, so a retried task does no harm.
     """
     spark = files.sparkSession
-    folder = qualify(spark, folder) if folder else work_folder(spark, "unpacked")
+    folder = qualify(spark, folder)
     make_folder(spark, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,9 +56,15 @@ def unpack(files: DataFrame, id_column: str, suffix: str, folder: str | None = N
     return folder
 
 
+def sortable_name(file_id: Column) -> Column:
+    """An id as a file name whose order as text is the order of the ids. :func:`unpacked_id` reads it back."""
+    return F.format_string("%016x_%d", file_id.bitwiseXOR(F.lit(-(2**63))), file_id)
+
+
 def unpacked_id(source_file: Column) -> Column:
     """The id of the archive row that :func:`unpack` restored a file from."""
-    return F.substring_index(F.substring_index(source_file, "/", -1), ".", 1).cast("bigint")
+    name = F.substring_index(F.substring_index(source_file, "/", -1), ".", 1)
+    return F.substring_index(name, "_", -1).cast("bigint")
 
 
 def _without_last(items: Column) -> Column:

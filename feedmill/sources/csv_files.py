@@ -12,6 +12,7 @@ from feedmill.functions.csv_text import RECORD_END
 from feedmill.functions.text import BYTES_AS_TEXT
 from feedmill.operators.numbering import count_within_splits, split_columns, split_offsets, with_numbers
 from feedmill.session import shuffle_partitions
+from feedmill.sources.filesystem import literal
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _IDS_PER_PARTITION = 2**33
@@ -48,13 +49,13 @@ def write_csv_in_order(rows: DataFrame, record: Column, header: Sequence[str], p
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read RFC 4180 files with a header as text, keeping spaces, backslashes and line breaks. Empty cells are null."""
-    return _reader(spark, columns).csv(path, header=True)
+    return _reader(spark, columns).csv(literal(path), header=True)
 
 
 def read_csv_in_order(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read what :func:`write_csv_in_order` wrote, with a ``record_number`` that is 0 for the header."""
     # Read as UTF-8, a part whose first cell starts with U+FEFF would lose it as a byte-order mark.
-    scan = _reader(spark, columns).csv(path, encoding=BYTES_AS_TEXT)
+    scan = _reader(spark, columns).csv(literal(path), encoding=BYTES_AS_TEXT)
     cells = [F.encode(name, BYTES_AS_TEXT).cast("string").alias(name) for name in columns]
     records = count_within_splits(scan.select(*split_columns(), *cells))
     positions = count_within_splits(scan.select(*split_columns()))

@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,18 +22,61 @@ def parent(spark: SparkSession, path: str) -> str:
     """The folder that holds a path, or the nearest one that holds all that a glob can match."""
     file_system, location = _locate(spark, path)
     folder = file_system.makeQualified(location).getParent()
-    while _GLOB_CHARACTER.search(folder.toUri().getPath()):
+    while _GLOB_CHARACTER.search(folder.toUri().getPath()) and not file_system.exists(folder):
         folder = folder.getParent()
     return folder.toString()
 
 
+def literal(path: str) -> str:
+    """A path as a glob that matches only itself. Spark's readers take every path for a glob."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under a folder that match a glob pattern, in name order."""
-    literal_folder = _GLOB_CHARACTER.sub(r"\\\g<0>", folder)
-    file_system, location = _locate(spark, f"{literal_folder}/{pattern}")
+    file_system, location = _locate(spark, f"{literal(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def input_glob(spark: SparkSession, path: str) -> str:
+    """The glob under which Spark reads a user's input: the path itself if it exists, else the pattern that it is.
+
+    Raises ValueError for input that Spark would pass over in silence: a file that is named or matched directly, or a
+    JSON file in a named folder, whose name starts with ``_``, or a named file whose name starts with ``.``.
+    """
+    file_system, location = _locate(spark, path)
+    name = location.getName()
+    if not file_system.exists(location):
+        base = parent(spark, path).rstrip("/")
+        pattern = literal(base) + qualify(spark, path).removeprefix(base)
+        folders, _, last = pattern.rpartition("/")
+        hidden = [last] if last.startswith(("_", ".")) else ["_*.json*"] * last.startswith(("*", "?"))
+        skipped = [found for glob in (*hidden, f"{last}/_*.json*") for found in _files(spark, f"{folders}/{glob}")]
+    elif file_system.getFileStatus(location).isDirectory():
+        pattern = literal(path)
+        skipped = _files(spark, f"{pattern}/_*.json*")
+    else:
+        pattern = literal(path)
+        skipped = [path] * (name.startswith(("_", ".")) or name.endswith("._COPYING_") or ":" in name)
+    if skipped:
+        raise ValueError(f"Spark cannot read {skipped[0]}; rename it, without ':' and without '_' or '.' in front")
+    return pattern
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create one small UTF-8 file that does not exist yet."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
 def input_bytes(rows: DataFrame) -> int | None:
     """The size of the files that rows are read from; None if there are none, or too many to ask about each."""
     # The public inputFiles() would copy every name to Python, one call at a time, before they could be counted.
@@ -75,6 +118,11 @@ def discard(spark: SparkSession, own_folder: str) -> None:
     file_system.delete(location, True)
 
 
+def _files(spark: SparkSession, pattern: str) -> list[str]:
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or () if status.isFile()]
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -16,6 +16,7 @@ from feedmill.operators.numbering import (
     with_numbers,
 )
 from feedmill.session import expecting_many_files
+from feedmill.sources.filesystem import input_glob, literal
 from feedmill.sources.workspace import materialize
 
 # By default Spark ignores an arriving file whose modification time lies a week before that of the newest one.
@@ -30,8 +31,11 @@ def line_columns(raw_line: Column, max_line_bytes: int = MAX_LINE_BYTES) -> list
 
 
 def read_lines(spark: SparkSession, path: str, max_line_bytes: int = MAX_LINE_BYTES) -> DataFrame:
-    """One row per physical line of a file, folder or glob: its scan order, ``byte_length`` and ``line_text``."""
-    scan = spark.read.text(path, lineSep="\n")
+    """One row per physical line of a file, folder or glob: its scan order, ``byte_length`` and ``line_text``.
+
+    A path that exists is taken literally, and a folder is read with all folders in it.
+    """
+    scan = spark.read.text(input_glob(spark, path), lineSep="\n", recursiveFileLookup=True)
     return scan.select(*scan_order_columns(), *line_columns(F.col("value"), max_line_bytes))
 
 
@@ -48,5 +52,5 @@ def stream_lines(
 ) -> DataFrame:
     """Like :func:`read_lines`, as a stream of the files that appear in a folder. None is too old to be picked up."""
     reader = spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge=_ANY_AGE)
-    scan = reader.text(folder, lineSep="\n")
+    scan = reader.text(literal(folder), lineSep="\n", recursiveFileLookup=True)
     return count_within_splits(scan.select(*split_columns(), *line_columns(F.col("value"), max_line_bytes)))

@@ -3,39 +3,46 @@
 import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmill.session import expecting_many_files
-from feedmill.sources.filesystem import input_bytes, make_folder
+from feedmill.sources.filesystem import input_bytes, literal, make_folder
 
 _SPLIT_BYTES = 128 * 1024 * 1024
 _MAX_FILES_PER_TASK = 4
+_MAX_LISTED_PARTITIONS = 1_000
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows as a new table and return them as stored. An existing path is an error, never overwritten."""
     rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A table with many partitions, or with none yet."""
     with expecting_many_files(spark):
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(literal(path))
 
 
-def append_new(rows: DataFrame, path: str, partition: str, identity: Sequence[str]) -> DataFrame:
+def append_new(
+    rows: DataFrame, path: str, partition: str, identity: Sequence[str], touched: Sequence[Column] | None = None
+) -> DataFrame:
     """Add to a partitioned table the rows whose ``identity`` it does not hold yet, and return the whole table.
 
-    Only the partitions that the rows belong to are read, and no stored file is rewritten, so repeating a load, or
-    retrying one that failed halfway, is harmless. ``rows`` is evaluated twice and its partition must not be null.
+    No stored file is rewritten, so repeating a load, or retrying one that failed halfway, is harmless. Unless they are
+    very many, only the partitions that the rows belong to are read. A caller who knows those can list them as
+    ``touched``; otherwise ``rows`` is evaluated twice. The partition must not be null.
     """
     spark = rows.sparkSession
     make_folder(spark, path)
-    touched = [value for (value,) in rows.select(partition).distinct().collect()]
-    stored = read_partitioned(spark, path, rows.schema).where(F.col(partition).isin(touched))
+    if touched is None:
+        touched = [value for (value,) in rows.select(partition).distinct().take(_MAX_LISTED_PARTITIONS + 1)]
+    stored = read_partitioned(spark, path, rows.schema)
+    if len(touched) <= _MAX_LISTED_PARTITIONS:
+        stored = stored.where(F.col(partition).isin(*touched))
     new_rows = rows.join(stored, [partition, *identity], "left_anti")
     if len(touched) > _MAX_FILES_PER_TASK:
         # Gathers each small partition into one file and divides a large one over many tasks.

@@ -11,11 +11,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmill.sources.filesystem import create_marker, find, tentative_folder
+from feedmill.sources.filesystem import create_marker, find, literal, tentative_folder
 from feedmill.sources.parquet import store
 
 # The underscore hides runs from Spark's file listing, so outputs can live next to the input.
 _RUNS = "_runs"
+_RUN_NAME = "[0-9]" * 10 + "-" + "[0-9a-f]" * 32
 _MARKER = "_PUBLISHED"
 _SOLE_TABLE = "table"
 
@@ -32,12 +33,27 @@ class Publication:
         markers = find(self.spark, self.folder, f"{_RUNS}/*/{_MARKER}")
         return markers[-1].removesuffix(f"/{_MARKER}") if markers else None
 
+    def current_number(self) -> int:
+        """How many runs have succeeded."""
+        return self.number_of(self.current())
+
+    @staticmethod
+    def number_of(run: str | None) -> int:
+        """The number of a run's folder, from 1; 0 for no run."""
+        return int(run.rpartition("/")[2].partition("-")[0]) if run else 0
+
+    def unfinished(self) -> list[str]:
+        """The folders of runs that were killed or are still being written. Readers never see them.
+
+        A run removes its own folder when it fails, and no other: from here a killed run and a slow one look alike.
+        """
+        runs, markers = (find(self.spark, self.folder, f"{_RUNS}/{_RUN_NAME}{end}") for end in ("", f"/{_MARKER}"))
+        return sorted({*runs} - {marker.removesuffix(f"/{_MARKER}") for marker in markers})
+
     @contextmanager
     def new_run(self) -> Iterator[str]:
         """Yield an empty folder that becomes current if the block succeeds, and is removed if it fails."""
-        current = self.current()
-        number = int(current.rpartition("/")[2].partition("-")[0]) + 1 if current else 1
-        with tentative_folder(self.spark, f"{self.folder}/{_RUNS}", f"{number:010d}") as run:
+        with tentative_folder(self.spark, f"{self.folder}/{_RUNS}", f"{self.current_number() + 1:010d}") as run:
             yield run
             create_marker(self.spark, f"{run}/{_MARKER}")
 
@@ -46,9 +62,9 @@ class Publication:
         with self.new_run() as run:
             return store(rows, f"{run}/{_SOLE_TABLE}")
 
-    def table(self, name: str = _SOLE_TABLE) -> DataFrame:
-        """A Parquet table of the current run, by default the one that :meth:`replace_table` published."""
-        current = self.current()
-        if current is None:
+    def table(self, name: str = _SOLE_TABLE, run: str | None = None) -> DataFrame:
+        """A Parquet table of a run, by default the one that :meth:`replace_table` published last."""
+        run = run or self.current()
+        if run is None:
             raise FileNotFoundError(f"nothing is published in {self.folder}")
-        return self.spark.read.parquet(f"{current}/{name}")
+        return self.spark.read.parquet(literal(f"{run}/{name}"))

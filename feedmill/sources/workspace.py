@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmill.sources.filesystem import discard, qualify
+from feedmill.sources.filesystem import discard, make_folder, qualify
 from feedmill.sources.parquet import store
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -45,6 +45,17 @@ def working_data(spark: SparkSession) -> Iterator[None]:
             discard(spark, folder)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new, empty working folder that is removed when the block ends or fails."""
+    folder = work_folder(spark, purpose)
+    make_folder(spark, folder)
+    try:
+        yield folder
+    finally:
+        discard(spark, folder)
+
+
 @contextmanager
 def result_only(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Like :func:`working_data`, and yield a function that stores the one table which outlives the block."""

@@ -11,15 +11,16 @@ from feedmill.clubs.feed import CLUB_FEED, CLUBS, PLAYERS
 from feedmill.clubs.tables import read_table
 from feedmill.operators.classify import ACCEPTED, has_status
 from feedmill.operators.counters import CHILD_COUNTER, run_counters
-from feedmill.operators.feed import Feed, dead_letters, process_lines
+from feedmill.operators.feed import Feed, dead_letters, diagnosed, malformed_text, process_lines
 from feedmill.operators.mapping import Output
 from feedmill.operators.numbering import SCAN_ORDER, split_offsets, with_numbers
-from feedmill.plans.ingest.normalize import REPORT, FeedRun, write_dead_letters, write_output
+from feedmill.plans.ingest.normalize import write_dead_letters, write_output
+from feedmill.plans.ingest.runs import FeedRun, describe_run
 from feedmill.sources.archive import unpack, unpacked_id
-from feedmill.sources.filesystem import make_folder, qualify
+from feedmill.sources.filesystem import qualify
 from feedmill.sources.lines import stream_lines
 from feedmill.sources.publication import Publication
-from feedmill.sources.workspace import work_folder
+from feedmill.sources.workspace import temporary_folder, work_folder
 from feedmill.streaming.outputs import feed_outputs, output_rows, outputs_table
 from feedmill.streaming.table import earlier_and_later
 
@@ -64,8 +65,8 @@ class Ingested:
                 rows = output_rows(self.stored, output.name, SCAN_ORDER)
                 write_output(rows, output.csv_record(), output, f"{folder}/{output.name}.csv", ordered)
             write_dead_letters(self.rejects(), folder, ordered=ordered)
-            self.report().write.json(f"{folder}/{REPORT}")
-        return FeedRun(spark, folder, ordered)
+            describe_run(folder, self.feed, self.report(), ordered)
+        return FeedRun(spark, folder)
 
 
 class FileIngest:
@@ -85,13 +86,17 @@ class FileIngest:
         max_files_per_batch: int = MAX_FILES_PER_BATCH,
     ):
         source = qualify(spark, input_dir)
-        lines = process_lines(stream_lines(spark, source, max_files_per_batch, feed.max_line_bytes), feed)
+        folder = f"{output_dir}/input-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+        if qualify(spark, folder).startswith(f"{source}/"):
+            raise ValueError(f"the output of an ingest must lie outside {input_dir}, or it would be read as input")
+        lines = stream_lines(spark, source, max_files_per_batch, feed.max_line_bytes)
+        lines = diagnosed(process_lines(lines, feed, malformed_text=malformed_text()))
+        reject = F.struct("status", "reason", "payload", "cause", "char_offset")
         outputs = {
             **feed_outputs(feed),
-            _REJECTS: F.when(~has_status(ACCEPTED), F.array(F.struct("status", "reason", "payload"))),
+            _REJECTS: F.when(~has_status(ACCEPTED), F.array(reject)),
             _SPLIT_EDGES: F.when(F.col("at_edge"), F.array(F.struct("at_edge"))),
         }
-        folder = f"{output_dir}/input-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
         self.feed = feed
         self.table = outputs_table(lines, outputs, SCAN_ORDER, folder)
 
@@ -102,12 +107,11 @@ class FileIngest:
 
 def resume_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the archived deliveries arrive in two waves, with a restart between, and count each file's stored rows."""
-    folder = work_folder(spark, "ingest")
-    make_folder(spark, f"{folder}/inbox")
-    ingest = FileIngest(spark, f"{folder}/inbox", folder)
-    for arrivals in earlier_and_later(read_table(spark, data_dir, "feed_files"), "file_id"):
-        unpack(arrivals, "file_id", ".jsonl", f"{folder}/inbox")
-        ingest.table.catch_up()
+    with temporary_folder(spark, "inbox") as inbox:
+        ingest = FileIngest(spark, inbox, work_folder(spark, "ingest"))
+        for arrivals in earlier_and_later(read_table(spark, data_dir, "feed_files"), "file_id"):
+            unpack(arrivals, "file_id", ".jsonl", inbox)
+            ingest.table.catch_up()
 
     final = ingest.committed()
     outputs = {"club_rows": final.rows(CLUBS), "player_rows": final.rows(PLAYERS), "dead_letters": final.dead_letters()}

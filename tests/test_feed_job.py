@@ -15,11 +15,12 @@ from feedmill.operators.feed import Feed, process_lines
 from feedmill.operators.mapping import Field, Output
 from feedmill.operators.python_code import PythonConverter, PythonRule
 from feedmill.operators.rules import Rule
-from feedmill.plans.ingest.normalize import current_run, run_feed
+from feedmill.plans.ingest.normalize import export_players_in_input_order, normalize_feed, run_feed
+from feedmill.plans.ingest.runs import current_run
 from feedmill.sources.lines import read_lines
 from tests.support import plain
 from tests.support.brute_force import HEADERS
-from tests.support.tables import part_bytes, rows_of
+from tests.support.tables import Tables, part_bytes, rows_of
 
 # Made up for the test: the clubs, the personal data and the broken lines.
 FEED = plain.BOM + "\r\n".join(
@@ -63,7 +64,7 @@ def joined(run, name):
 def test_an_ordered_run_is_exact_to_the_byte_however_the_file_is_split(spark, settings, feed_file, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "64"})
     run = run_feed(spark, feed_file, ordered=True)
-    assert run == current_run(spark, str(tmp_path), ordered=True)
+    assert run == current_run(spark, str(tmp_path))
     assert joined(run, "clubs.csv") == f"{HEADERS['clubs.csv']}\r\n{CLUB_RECORDS}"
     assert joined(run, "players.csv") == f"{HEADERS['players.csv']}\r\n{PLAYER_RECORDS}"
     assert joined(run, "dlq_errors.txt") == DEAD_LETTERS
@@ -126,13 +127,84 @@ def test_an_unreadable_file_fails_the_run_and_keeps_the_previous_one(spark, feed
     assert current_run(spark, str(tmp_path)) == previous
 
 
+def test_a_path_that_exists_is_not_taken_for_a_glob(spark, tmp_path):
+    (tmp_path / "clubs[1].jsonl").write_bytes(FEED)
+    (tmp_path / "clubs1.jsonl").write_text("another file")
+    run = run_feed(spark, str(tmp_path / "clubs[1].jsonl"), str(tmp_path / "out [1]"))
+    assert run == current_run(spark, str(tmp_path / "out [1]"))
+    assert rows_of(run.report()) == [(8, 1, 3, 3, 1, 3, 3, 0)]
+    assert (run.rows(CLUBS).count(), run.dead_letters().count()) == (3, 3)
+    assert rows_of(run.faults().where("cause IS NOT NULL").select("line_number", "cause", "char_offset")) == [
+        (4, "expected_value", 0)
+    ]
+
+
+def test_a_folder_is_read_with_the_folders_in_it(spark, feed_file, tmp_path):
+    (tmp_path / "north" / "day=1").mkdir(parents=True)
+    (tmp_path / "north" / "day=1" / "more.jsonl").write_bytes(FEED)
+    assert read_lines(spark, str(tmp_path)).count() == 16
+
+
+def test_input_that_spark_cannot_read_is_refused_and_the_previous_run_kept(spark, feed_file, tmp_path_factory):
+    output_dir = str(tmp_path_factory.mktemp("out"))
+    previous = run_feed(spark, feed_file, output_dir)
+    cases = [(name, name) for name in ("_clubs.jsonl", ".clubs.jsonl", "clubs-10:00.jsonl")]
+    for name, given in (*cases, ("_clubs.jsonl", ""), ("_clubs.jsonl", "*.jsonl"), ("_clubs.jsonl", "_c*")):
+        folder = tmp_path_factory.mktemp("in")
+        (folder / name).write_bytes(FEED)
+        with pytest.raises(ValueError, match="rename it"):
+            run_feed(spark, str(folder / given), output_dir)
+    assert current_run(spark, output_dir) == previous
+
+
+def test_a_consumer_finds_every_row_of_an_ordered_run_from_the_folder_alone(spark, tmp_path, capsys):
+    lines = (f'{{"club_id":{at},"championship":"SERIE A"}}' for at in range(100))
+    (tmp_path / "clubs.jsonl").write_text("\n".join(lines))
+    assert main(["current", str(tmp_path)]) == 1
+    killed = tmp_path / "_runs" / f"0000000001-{'a' * 32}"
+    killed.mkdir(parents=True)
+    (tmp_path / "_runs" / "0000000001-someone-else").mkdir()
+    folder = run_feed(spark, str(tmp_path / "clubs.jsonl"), ordered=True).folder
+    assert len(part_bytes(f"{folder}/clubs.csv")) > 2
+    clubs = current_run(spark, str(tmp_path)).rows("clubs").select("record_number", "club_id")
+    assert sorted(rows_of(clubs)) == [(at + 1, str(at)) for at in range(100)]
+
+    assert main(["current", str(tmp_path)]) == 0
+    told = json.loads(capsys.readouterr().out)
+    assert (told["folder"], told["layout"], told["outputs"]["clubs"]["rows"]) == (folder, "ordered", 100)
+    assert told["unfinished_runs"] == [f"file:{killed}"]
+
+
+def test_archived_files_are_taken_in_the_order_of_their_ids(spark, tmp_path):
+    file_ids = [-10, -2, 1, 2, 9, 10, 11]
+    club = b'{"club_id":%d,"championship":"SERIE A","players":[{}]}'
+    tables = Tables.write(tmp_path, feed_files=[{"file_id": at, "file_bytes": club % at} for at in file_ids])
+    players = export_players_in_input_order(spark, tables.folder).select("record_number", "club_id")
+    assert [int(club_id) for _, club_id in sorted(rows_of(players))] == file_ids
+
+
+def test_no_copy_of_the_input_and_no_intermediate_table_is_left(spark, sample, tmp_path, monkeypatch):
+    shared = tmp_path / "shared"
+    (shared / "feedmill-of-another-job").mkdir(parents=True)
+    monkeypatch.setattr("feedmill.sources.workspace._shared_folder", lambda spark: str(shared))
+
+    def purposes():
+        return sorted(path.name.split("-")[1] for path in shared.iterdir())
+
+    assert main(["job", "learn_player_positions", sample.folder, "--output", str(tmp_path / "out")]) == 0
+    assert purposes() == ["of"]
+    assert normalize_feed(spark, sample.folder).count() and jobs()["stream_dead_letters"](spark, sample.folder).count()
+    assert purposes() == ["normalized", "of", "stream"]
+
+
 def test_a_raising_converter_costs_its_whole_record_and_no_other(spark, feed_file):
     feed = replace(CLUB_FEED, children=PLAYERS.with_converter("age", PythonConverter(lambda age: f"{age or 0:03d}")))
     run = run_feed(spark, feed_file, feed=feed)
     assert rows_of(run.report()) == [(8, 1, 3, 3, 1, 2, 2, 1)]
     assert sorted(rows_of(run.rows(CLUBS).select("championship"))) == [(" serie b ",), ("Série A",)]
     assert sorted(rows_of(run.rows(PLAYERS).select("age"))) == [("000",), ("027",)]
-    assert rows_of(run.faults().where("status = 'error'").drop("source_file")) == [(8, "error", "age:ValueError", None)]
+    errors = run.faults().where("status = 'error'").drop("source_file")
+    assert rows_of(errors) == [(8, "error", "age:ValueError", None, None, None)]
 
 
 def test_an_oversize_line_is_counted_and_located_but_gets_no_dead_letter(spark, feed_file):
