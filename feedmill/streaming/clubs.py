@@ -5,39 +5,46 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.clubs.feed import CLUB_DETAILS, CLUBS, in_scope
-from feedmill.clubs.records import RECORD_ORDER, TYPED_CLUBS, accepted, newest_records, project, with_club_id
+from feedmill.clubs.feed import CLUBS, in_scope
+from feedmill.clubs.records import RECORD_ORDER, TYPED_CLUBS, accepted, project, timed, with_club_id
 from feedmill.clubs.tables import read_table
 from feedmill.functions.text import is_filled
+from feedmill.sources.publication import Publication
+from feedmill.streaming.merging import Extreme, MergingTable
 from feedmill.streaming.table import replay
-from feedmill.streaming.upsert import UpsertTable
 
 
-def current_clubs_table(records: DataFrame, folder: str) -> UpsertTable:
+def current_clubs_table(records: DataFrame, folder: str) -> MergingTable:
     """Keeps each club's newest record that names a championship; older and replayed records change nothing.
 
     A record out of scope is kept as ``removed``, which stops a late older record from bringing the club back.
     """
-    deciding = newest_records(records.where(is_filled(F.col("championship"))), CLUB_DETAILS)
+    deciding = timed(with_club_id(records)).where(is_filled(F.col("championship")))
     clubs = project(deciding, TYPED_CLUBS, *RECORD_ORDER).select(*CLUBS.columns, "record_id", "as_of")
-    return UpsertTable(clubs.withColumn("removed", ~in_scope(F.col("championship"))), folder, keys=("club_id",))
+    newest = Extreme(("club_id",), RECORD_ORDER, greatest=True)
+    return MergingTable(clubs.withColumn("removed", ~in_scope(F.col("championship"))), folder, merge=newest)
 
 
-def read_current_clubs(table: UpsertTable) -> DataFrame:
+def read_current_clubs(table: MergingTable) -> DataFrame:
     """The clubs that are in scope as of the last committed batch."""
     return table.read().where(~F.col("removed")).drop("removed")
 
 
-def new_clubs_table(records: DataFrame, folder: str, known_clubs: DataFrame) -> UpsertTable:
+def new_clubs_table(records: DataFrame, folder: str, known_clubs: DataFrame) -> MergingTable:
     """Keeps the first record in scope of each club that the fixed table ``known_clubs`` lacks.
 
-    A batch is reduced to one row per club before the join, so a hot club cannot skew it.
+    The distinct known ids are stored with the table, once. Each task reduces its records to one per club before they
+    are looked up there, so a hot club cannot skew the join.
     """
-    sighting = F.struct("record_id", F.col("received_at").alias("first_received_at"), "provider", "club_name")
-    first = F.min_by(sighting, F.struct("received_at", "record_id")).alias("first")
-    clubs = with_club_id(accepted(records)).groupBy("club_id").agg(first).select("club_id", "first.*")
-    unknown = clubs.join(known_clubs.select("club_id", F.lit(True).alias("known")).distinct(), "club_id", "left")
-    return UpsertTable(unknown.where(F.col("known").isNull()).drop("known"), folder, keys=("club_id",))
+    known = Publication(records.sparkSession, f"{folder}/known")
+    known_ids = known.table() if known.current() else known.replace_table(known_clubs.select("club_id").distinct())
+    sightings = with_club_id(accepted(records)).withColumnRenamed("received_at", "first_received_at")
+    return MergingTable(
+        sightings.select("club_id", "record_id", "first_received_at", "provider", "club_name"),
+        folder,
+        merge=Extreme(("club_id",), ("first_received_at", "record_id"), greatest=False),
+        admit=lambda clubs: clubs.join(known_ids, "club_id", "left_anti"),
+    )
 
 
 def stream_current_clubs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,82 +2,85 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmill.clubs.feed import CLUB_FEED, PLAYERS_KEY, player_count
 from feedmill.clubs.records import record_time
 from feedmill.clubs.tables import message_lines, read_table
 from feedmill.operators.classify import ACCEPTED, INVALID_STATUSES, classify, has_status
-from feedmill.operators.counters import run_counters, total
+from feedmill.operators.counters import line_counters
+from feedmill.streaming.merging import MergingTable, Totals
 from feedmill.streaming.table import replay
-from feedmill.streaming.upsert import UpsertTable
 
 # An hour needs attention if it has at least this many lines and more than this share of them is broken.
 ALERT_MIN_LINES = 5
 ALERT_SHARE = Fraction(1, 5)
 
 # A longer pause than this starts a new session.
-SESSION_GAP = "30 minutes"
+SESSION_GAP_MINUTES = 30
 
 _SESSION_SUMS = ("line_count", "accepted_lines", "byte_count")
 
 
-def counters_table(messages: DataFrame, folder: str) -> UpsertTable:
+def counters_table(messages: DataFrame, folder: str) -> MergingTable:
     """Keeps each provider's run counters and when its last line was received, readable after every batch."""
+    amounts = line_counters(player_count())
+    del amounts["erros_processamento"]
+    functions = dict.fromkeys(amounts, "sum") | {"last_received_at": "max"}
     lines = classify(message_lines(messages), CLUB_FEED.rules, [PLAYERS_KEY])
-    last_received_at = F.max("received_at").alias("last_received_at")
-    counters = lines.groupBy("provider").agg(*run_counters(player_count()), last_received_at)
-    return UpsertTable(counters.drop("erros_processamento"), folder, keys=("provider",))
+    counted = lines.withColumns(amounts | {"last_received_at": F.col("received_at")}).select("provider", *functions)
+    return MergingTable(counted, folder, merge=Totals(("provider",), functions))
 
 
-def hourly_table(messages: DataFrame, folder: str) -> UpsertTable:
+def hourly_table(messages: DataFrame, folder: str) -> MergingTable:
     """Keeps the share of broken lines per provider and hour of sending, and whether it calls for an alert.
 
-    There is no watermark: a late line revises its own hour, however old. The state is one row per provider and hour.
+    There is no watermark: a late line revises its own hour, however old.
     """
-    lines, invalid = F.count("*"), F.count_if(has_status(*INVALID_STATUSES))
+    counted = classify(message_lines(messages)).select(
+        "provider",
+        _slot_start(record_time(), 60).alias("window_start"),
+        F.lit(1).cast("bigint").alias("line_count"),
+        has_status(*INVALID_STATUSES).cast("bigint").alias("invalid_lines"),
+    )
+    lines, invalid = F.col("line_count"), F.col("invalid_lines")
     alert = (lines >= ALERT_MIN_LINES) & (invalid * ALERT_SHARE.denominator > lines * ALERT_SHARE.numerator)
-    hours = (
-        classify(message_lines(messages))
-        .groupBy("provider", F.window(record_time(), "1 hour")["start"].alias("window_start"))
-        .agg(
-            lines.alias("line_count"),
-            invalid.alias("invalid_lines"),
-            (invalid / lines).alias("invalid_share"),
-            alert.alias("alert"),
-        )
+    return MergingTable(
+        counted,
+        folder,
+        merge=Totals(("provider", "window_start"), {"line_count": "sum", "invalid_lines": "sum"}),
+        present=lambda hours: hours.withColumns({"invalid_share": invalid / lines, "alert": alert}),
     )
-    return UpsertTable(hours, folder, keys=("provider", "window_start"))
 
 
-def sessions_table(messages: DataFrame, folder: str) -> UpsertTable:
+def sessions_table(messages: DataFrame, folder: str) -> MergingTable:
     """Keeps each provider's activity in slots as long as the session gap; :func:`read_sessions` joins them up.
 
     No pause inside a slot can end a session, so a slot is always one piece of one session. Spark's own session windows
     reach a table only behind a watermark, which would drop late lines and withhold each provider's last session.
     """
-    slots = (
-        classify(message_lines(messages), CLUB_FEED.rules)
-        .groupBy("provider", F.window("received_at", SESSION_GAP)["start"].alias("slot"))
-        .agg(
-            F.min("received_at").alias("first_at"),
-            F.max("received_at").alias("last_at"),
-            F.count("*").alias("line_count"),
-            F.count_if(has_status(ACCEPTED)).alias("accepted_lines"),
-            total(F.octet_length("line_text")).alias("byte_count"),
-        )
+    counted = classify(message_lines(messages), CLUB_FEED.rules).select(
+        "provider",
+        _slot_start(F.col("received_at"), SESSION_GAP_MINUTES).alias("slot"),
+        F.col("received_at").alias("first_at"),
+        F.col("received_at").alias("last_at"),
+        F.lit(1).cast("bigint").alias("line_count"),
+        has_status(ACCEPTED).cast("bigint").alias("accepted_lines"),
+        F.zeroifnull(F.octet_length("line_text")).cast("bigint").alias("byte_count"),
     )
-    return UpsertTable(slots, folder, keys=("provider", "slot"))
+    functions = {"first_at": "min", "last_at": "max"} | dict.fromkeys(_SESSION_SUMS, "sum")
+    return MergingTable(counted, folder, merge=Totals(("provider", "slot"), functions))
 
 
-def read_sessions(table: UpsertTable) -> DataFrame:
+def read_sessions(table: MergingTable) -> DataFrame:
     """All sessions so far, open ones included. A late line may have joined two of them into one.
 
     The window sees slots and not lines: at most 48 for each day of a provider, however much it sends.
     """
     in_time = Window.partitionBy("provider").orderBy("slot")
-    follows_pause = F.col("first_at") > F.lag("last_at").over(in_time) + F.expr(f"INTERVAL {SESSION_GAP}")
+    gap = F.make_dt_interval(mins=F.lit(SESSION_GAP_MINUTES))
+    follows_pause = F.col("first_at") > F.lag("last_at").over(in_time) + gap
     return (
         table.read()
         .withColumn("follows_pause", follows_pause)
@@ -105,3 +108,8 @@ def stream_hourly_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_provider_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all received lines, with one restart, and return every upload session, reported like a run."""
     return read_sessions(replay(read_table(spark, data_dir, "feed_lines"), "message_id", sessions_table))
+
+
+def _slot_start(moment: Column, minutes: int) -> Column:
+    """Round a time without a zone down to a part of its hour. ``date_trunc`` would go through the session's zone."""
+    return moment - F.make_dt_interval(mins=F.minute(moment) % minutes, secs=F.extract(F.lit("second"), moment))

@@ -1,16 +1,17 @@
 """A stream together with the table that it fills, and replaying stored rows through it."""
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NoReturn
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedmill.session import expecting_many_files, preferred_settings
-from feedmill.sources.filesystem import make_folder
 from feedmill.sources.parquet import is_small, spread
-from feedmill.sources.workspace import work_folder
+from feedmill.sources.workspace import temporary_folder, work_folder
 
 # State that no watermark expires can outgrow the heap, so it is kept on disk and checkpointed as a log of changes.
 _STATE_SETTINGS = {
@@ -48,6 +49,12 @@ class StreamTable:
             finally:
                 query.stop()
 
+    def keep_up(self, pause_seconds: float) -> NoReturn:
+        """Catch up again and again. Unlike :meth:`start`, this lets a table tidy itself between runs."""
+        while True:
+            self.catch_up()
+            time.sleep(pause_seconds)
+
     def read(self) -> DataFrame:
         """The rows of all batches committed so far."""
         return self.stream.sparkSession.read.schema(self.stream.schema).parquet(f"{self.folder}/rows")
@@ -67,16 +74,13 @@ def replay(rows: DataFrame, arrival_id: str, job: Callable[[DataFrame, str], Str
     """Send all stored rows through a streaming job, as two scheduled runs would see them, and return its table.
 
     ``job`` takes the stream and a folder. The earlier rows arrive and are processed, the stream stops, the later rows
-    arrive, and it resumes from its saved progress and state.
+    arrive, and it resumes from its saved progress and state. The copies that arrived are then removed.
     """
     spark = rows.sparkSession
-    folder = work_folder(spark, "stream")
-    inbox = f"{folder}/inbox"
-    make_folder(spark, inbox)
-    table = job(spark.readStream.schema(rows.schema).parquet(inbox), folder)
     # Adaptive execution does not merge state partitions, so a small replay asks for no more than it has cores.
     sizing = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_small(rows) else {}
-    with preferred_settings(spark, sizing):
+    with temporary_folder(spark, "inbox") as inbox, preferred_settings(spark, sizing):
+        table = job(spark.readStream.schema(rows.schema).parquet(inbox), work_folder(spark, "stream"))
         for arrivals in earlier_and_later(rows, arrival_id):
             spread(arrivals).write.mode("append").parquet(inbox)
             table.catch_up()

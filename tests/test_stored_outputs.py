@@ -1,14 +1,17 @@
 """What the jobs leave in storage besides their result, and what happens when they are run again."""
 
 import csv
+import inspect
 import io
 import json
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedmill.clubs.feed import CLUB_FEED, PLAYERS
+from feedmill.clubs.records import player_entries
 from feedmill.clubs.tables import read_messages, read_table
 from feedmill.operators.python_code import PythonConverter
 from feedmill.plans.dead_letters.log import leak_report, publish_masked_copy
@@ -19,11 +22,15 @@ from feedmill.plans.exports.sharing import write_masked_clubs
 from feedmill.plans.fields.configured_outputs import outputs_from_table, write_outputs
 from feedmill.plans.fields.custom_converters import deliver_despite_errors, strict_integer
 from feedmill.plans.ingest.deliveries import file_rows, publish_tolerable_files, run_per_file
-from feedmill.plans.ingest.typed_records import flatten_records
+from feedmill.plans.ingest.typed_records import flatten_records, parse_typed_clubs
+from feedmill.plans.validation.record_rules import sort_out_players
 from feedmill.plans.warehouse.backfills import fill_founding_dates
 from feedmill.plans.warehouse.merges import merge_clubs, stored_clubs, stored_players, swap_squads
 from feedmill.sources.parquet import append_new
 from feedmill.sources.publication import Publication
+from feedmill.streaming.lines import normalized_tables
+from feedmill.streaming.outputs import output_rows
+from feedmill.streaming.table import replay
 from tests.support import brute_force, plain
 from tests.support.tables import Tables, assert_same_rows, part_bytes, rows_of
 
@@ -64,6 +71,39 @@ def test_typed_records_give_one_player_row_for_each_counted(spark, tables, tmp_p
     assert rows_of(clubs.agg(F.sum("player_rows"))) == [(len(expected),)]
 
 
+def test_typed_clubs_keep_every_player_field_of_the_declared_type(spark, sample):
+    def typed(player):
+        kinds = dict(player_id=str, name=str, age=int, goals=int, debut_date=str, position=str, shirt_number=int)
+        kinds |= dict(nationality=str, market_value=int)
+        values = (player.get(key) if type(player.get(key)) is kind else None for key, kind in kinds.items())
+        return tuple(None if isinstance(value, int) and abs(value) >= 2**63 else value for value in values)
+
+    lines = [line for row in sample["feed_lines"] if (line := plain.judge(row["raw_line"], row)).record]
+    expected = [(line["message_id"], at, *typed(player)) for line in lines for at, player in line.players.items()]
+    stored = spark.read.parquet(*parse_typed_clubs(spark, sample.folder).inputFiles())
+    assert_same_rows(rows_of(player_entries(stored, "message_id")), expected)
+
+
+def test_every_player_that_is_not_quarantined_is_stored_unchanged(spark, tables, tmp_path):
+    sort_out_players(read_table(spark, tables.folder, "club_records"), str(tmp_path / "out"))
+    rules = Path(inspect.getfile(sort_out_players)).with_name("validate_players.sql").read_text(encoding="utf-8")
+    quarantined = {row[:2] for row in tables.sql(rules)[1]}
+    expected = {
+        (record["record_id"], record["club_id"], at, *player.values(), None)
+        for record in tables["club_records"]
+        for at, player in enumerate(record["players"] or [])
+        if player and (record["record_id"], at) not in quarantined
+    }
+    assert_same_rows(rows_of(spark.read.parquet(str(tmp_path / "out" / "verdict=passed"))), expected)
+
+
+def test_the_stream_stores_the_club_of_every_accepted_line(spark, sample):
+    table = replay(read_table(spark, sample.folder, "feed_lines"), "message_id", normalized_tables)
+    lines = plain.with_status([plain.judge(row["raw_line"], row) for row in sample["feed_lines"]], "accepted")
+    clubs = output_rows(table.read(), "clubs", ["message_id"]).drop("child_index")
+    assert_same_rows(rows_of(clubs), [(line["message_id"], *line.club_cells) for line in lines])
+
+
 def test_each_configured_output_is_a_csv_with_its_titles(spark, sample, tmp_path):
     outputs = outputs_from_table(read_table(spark, sample.folder, "field_mappings"))
     write_outputs(read_messages(spark, sample.folder), outputs, str(tmp_path))
@@ -134,6 +174,15 @@ def test_a_rebuilt_record_is_one_line_under_the_feeds_keys(spark, tmp_path):
     assert json.loads(line) == empty_club | filled
 
 
+def test_a_squad_of_a_million_rows_is_rebuilt_whole(spark, tmp_path):
+    folder = Tables.write(tmp_path, legacy_clubs=[{"row_id": 1, "run_id": 5, "club_id": "A"}]).folder
+    clubs, no_players = (read_table(spark, folder, name) for name in ("legacy_clubs", "legacy_players"))
+    squad = spark.range(1_000_000).selectExpr("id row_id", "5L run_id", "'A' club_id", "string(id) player_id")
+    records = write_nested_feed(clubs, no_players.unionByName(squad, allowMissingColumns=True), f"{folder}/out")
+    in_order = F.col("players.player_id") == F.sequence(F.lit(0), F.lit(999_999)).cast("array<string>")
+    assert rows_of(records.select(in_order)) == [(True,)]
+
+
 def test_merging_again_changes_no_cell_and_a_failed_merge_changes_nothing(spark, tables, tmp_path):
     table, records = Publication(spark, str(tmp_path)), read_table(spark, tables.folder, "club_records")
     table.replace_table(stored_clubs(read_table(spark, tables.folder, "legacy_clubs")))

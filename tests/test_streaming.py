@@ -2,18 +2,21 @@
 
 import os
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from feedmill.clubs.feed import CLUBS, PLAYERS
 from feedmill.clubs.tables import SCHEMAS
-from feedmill.plans.ingest.normalize import FeedRun, run_feed
-from feedmill.streaming.clubs import current_clubs_table, read_current_clubs
+from feedmill.plans.ingest.normalize import run_feed
+from feedmill.plans.ingest.runs import FeedRun
+from feedmill.streaming import merging
+from feedmill.streaming.clubs import current_clubs_table, new_clubs_table, read_current_clubs
 from feedmill.streaming.file_ingest import FileIngest
 from feedmill.streaming.lines import distinct_lines_table
 from feedmill.streaming.monitors import counters_table, hourly_table, read_sessions, sessions_table
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.tables import Tables, assert_same_rows, rows_of
 
 START = datetime(2025, 1, 1, 23, 50)
 CLUB = '{"club_id":"A","championship":"SERIE A","players":[{"player_id":"P"}]}'
@@ -38,9 +41,9 @@ def few_state_partitions(settings):
     settings({"spark.sql.shuffle.partitions": "2"})
 
 
-def forget_last_commit(table):
-    """Leave the progress as it is after a crash between the last batch's write and its commit."""
-    commits = Path(table.folder) / "progress" / "commits"
+def forget_last_commit(table, log="progress/commits"):
+    """Leave a log as it is after a crash between the last batch's write and its commit."""
+    commits = Path(table.folder) / log
     last = max(int(path.name) for path in commits.glob("[0-9]*"))
     for name in (str(last), f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)
@@ -86,20 +89,54 @@ def test_progress_of_another_input_is_ignored(spark, tmp_path):
         assert ingest.committed().rows(CLUBS).count() == clubs
 
 
-def test_counters_show_only_committed_batches_and_survive_compaction(spark, tmp_path):
+def lines_read(table):
+    return dict(rows_of(table.read().select("provider", "linhas_lidas")))
+
+
+def test_counters_count_once_whichever_commit_a_crash_prevents(spark, tmp_path, monkeypatch):
     inbox = Inbox(spark, tmp_path, "feed_lines", counters_table)
+    inbox.deliver(message(), message(provider="q"))
+    table = inbox.deliver(message(), message(raw_line=None))
+    forget_last_commit(table)
+    forget_last_commit(table, "rows/_spark_metadata")
+    assert lines_read(table) == {"p": 1, "q": 1}
+    monkeypatch.setattr(merging, "MAX_LOOSE_FILES", 0)
+    table.catch_up()
+    assert lines_read(table) == {"p": 3, "q": 1}
+    forget_last_commit(table)
+    assert lines_read(inbox.deliver(message(provider="q"))) == {"p": 3, "q": 2}
+
+
+def test_a_read_after_many_batches_needs_only_a_snapshot_and_newer_files(spark, tmp_path):
+    inbox = tmp_path / "inbox"
 
-    def lines_read():
-        return dict(rows_of(inbox.table.read().select("provider", "linhas_lidas")))
-
-    inbox.deliver(message(), message(provider="q")).compact()
-    inbox.deliver(message(), message(raw_line=None))
-    forget_last_commit(inbox.table)
-    assert lines_read() == {"p": 1, "q": 1}
-    inbox.table.catch_up()
-    assert lines_read() == {"p": 3, "q": 1}
-    inbox.table.compact()
-    assert lines_read() == {"p": 3, "q": 1}
+    def deliver(numbers):
+        for number in numbers:
+            (inbox / str(number)).mkdir(parents=True)
+            Tables.write(inbox / str(number), feed_lines=[message(raw_line=None)])
+
+    deliver(range(50))
+    reader = spark.readStream.schema(SCHEMAS["feed_lines"]).option("maxFilesPerTrigger", 1)
+    table = counters_table(reader.parquet(f"{inbox}/*/feed_lines.parquet"), str(tmp_path / "table"))
+    table.catch_up()
+    covered = list((tmp_path / "table" / "rows").rglob("part-*"))
+    assert len(covered) == 50
+    for path in covered:
+        path.write_bytes(b"no longer readable")
+    deliver([50])
+    table.catch_up()
+    assert lines_read(table) == {"p": 51}
+
+
+def test_known_clubs_are_read_once_however_many_batches_follow(spark, tmp_path):
+    spark.createDataFrame([("A",), ("A",)], "club_id string").write.parquet(str(tmp_path / "known"))
+    job = partial(new_clubs_table, known_clubs=spark.read.parquet(str(tmp_path / "known")))
+    inbox = Inbox(spark, tmp_path, "club_records", job)
+    for path in (tmp_path / "known").glob("part-*"):
+        path.write_bytes(b"no longer readable")
+    inbox.deliver(record(1, "Série A", "known"), record(5, "Série A", "later") | {"club_id": "B"})
+    table = inbox.deliver(record(3, "Série B", "first") | {"club_id": "B"})
+    assert rows_of(table.read().select("club_id", "club_name")) == [("B", "first")]
 
 
 def test_a_late_line_clears_the_alert_of_its_own_hour(spark, tmp_path):
