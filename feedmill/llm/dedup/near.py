@@ -71,7 +71,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
     grouped = _labelled(docs, similarity).where("has_copies")
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest"))["digest"].alias("digest")
     winners = grouped.groupBy("component").agg(first).select("digest", F.lit(True).alias("stays"))
-    verdicts = winners.union(grouped.select("digest", F.lit(False))).groupBy("digest").agg(F.max("stays").alias("stays"))
+    verdicts = winners.union(grouped.select("digest", F.lit(False)))
+    verdicts = verdicts.groupBy("digest").agg(F.max("stays").alias("stays"))
 
     suspects = BloomFilter.of_keys(grouped, F.col("digest"))
     packed = suspects.perhaps(docs, text_digest()).select(text_digest().alias("digest"), F.struct("*").alias("row"))
@@ -82,7 +83,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
 
 
 def _labelled(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's ``doc_id``, ``digest``, ``n_shingles``, ``component``, ``component_id`` and whether it ``has_copies``."""
+    """Each row's ``doc_id``, ``digest``, ``n_shingles``, ``component``, ``component_id`` and ``has_copies``."""
     bound_arrow_batches(docs.sparkSession)
     texts = docs.select(document_id(), text_digest().alias("digest"), whole_text().alias("text"))
     with result_only(docs.sparkSession, "near-copies") as keep:

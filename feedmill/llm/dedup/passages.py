@@ -182,7 +182,8 @@ def _match(suffixes: pa.RecordBatch, min_words: int) -> Iterator[pa.RecordBatch]
     # All windows of a context overlap in its anchor, so those of one kind form one span.
     for is_copy, marks in ((True, copy), (False, leading & repeated & ~divided[:, None])):
         rows = np.flatnonzero(marks.any(axis=1))
-        yield findings(rows, marks[rows].argmax(axis=1), min_words - 1 - marks[rows, ::-1].argmax(axis=1), is_copy, True)
+        last_starts = min_words - 1 - marks[rows, ::-1].argmax(axis=1)
+        yield findings(rows, marks[rows].argmax(axis=1), last_starts, is_copy, True)
     undecided = np.flatnonzero(divided & leading.any(axis=1))
     hashes, hash_offsets = word_hashes(contexts.take(undecided))
     rows, starts = np.nonzero(leading[undecided])

@@ -108,7 +108,7 @@ class Vocabulary:
         return cls(counts, int(tokens.sum()), int(distinct.sum()), lexicon, unit_counts)
 
     def encode(self, docs: DataFrame) -> DataFrame:
-        """Store the rows with ``encoded`` in place of ``text``, so that training and scoring need not split it again."""
+        """Store the rows with ``encoded`` in place of ``text``, so that it is split once for training and scoring."""
         lexicon = self.lexicon
 
         @F.arrow_udf(_ENCODED_SCHEMA)
@@ -127,7 +127,8 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Count within blocks of texts, so that the commonest word is shuffled as one row per block."""
     parts = (split_words(pc.ascii_lower(batch[0][part])) for batch in batches for part in text_slices(batch[0]))
     for block in gathered(parts, lambda split: split[0].nbytes + split[1].nbytes, _COUNTED_AT_ONCE):
-        yield pa.record_batch(pa.chunked_array([words for words, _ in block]).value_counts().flatten(), ["word", "count"])
+        counts = pa.chunked_array([words for words, _ in block]).value_counts()
+        yield pa.record_batch(counts.flatten(), ["word", "count"])
         yield pa.record_batch({"word": [_END_TOKEN], "count": [sum(len(offsets) - 1 for _, offsets in block)]})
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from feedmill.llm.support.arrays import flat_bytes, offsets_of, places_in_runs
+from feedmill.llm.support.arrays import flat_bytes, places_in_runs
 
 WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = r"[\x20\x09-\x0D]+"

@@ -31,7 +31,7 @@ from feedmill.llm.support.frames import bound_arrow_batches, document_id, whole_
 from feedmill.llm.tokens.fragments import encode_by_fragment
 from feedmill.llm.tokens.seekable import SeekableReader, SeekableWriter
 from feedmill.session import shuffle_partitions
-from feedmill.sources.filesystem import find, input_bytes, qualify
+from feedmill.sources.filesystem import find, input_bytes, literal, qualify
 from feedmill.sources.parquet import store
 from feedmill.sources.task_files import TaskFolder
 from feedmill.sources.workspace import materialize, working_data
@@ -113,7 +113,7 @@ def read_token_files(
                 with TaskFolder(f"{folder}/frames").open(entry["file"]) as file:
                     yield from _read_documents(SeekableReader(file), entry["start"], wanted, packed)
 
-    files = spark.read.parquet(f"{folder}/manifest").repartition(shuffle_partitions(spark))
+    files = spark.read.parquet(literal(f"{folder}/manifest")).repartition(shuffle_partitions(spark))
     ids_type = "binary" if packed else "array<int>"
     return files.mapInArrow(read_files, f"doc_id bigint, start bigint, n_tokens bigint, token_ids {ids_type}")
 
