@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedmill.clubs.feed import PLAYERS_KEY, in_scope
+from feedmill.clubs.feed import PLAYERS_KEY, accepted_members
 from feedmill.clubs.tables import read_messages, read_table
-from feedmill.functions.json_values import find_member, json_type, members_of_elements, string_value
+from feedmill.functions.json_values import find_member, json_type, members_of_elements
 from feedmill.operators.classify import members_in
 from feedmill.operators.evaluate import evaluate_once
 from feedmill.sources.workspace import materialize
@@ -13,12 +13,8 @@ from feedmill.sources.workspace import materialize
 _KEY = ["key_level", "json_key"]
 
 
-def object_members(clubs: DataFrame, *keep: str) -> DataFrame:
-    """One row per key of each club and player object: ``key_level``, ``json_key`` and ``value``.
-
-    ``clubs`` come from :func:`members_in`. An empty object gives one row with a null key, and ``opens_object`` is true
-    for exactly one row of every object.
-    """
+def clubs_and_players(clubs: DataFrame, *keep: str) -> DataFrame:
+    """One row per club from :func:`members_in` and per player object in it: ``key_level`` and ``members``."""
 
     def at_level(level: str, members: Column) -> Column:
         return F.struct(F.lit(level).alias("key_level"), members.alias("members"))
@@ -26,7 +22,15 @@ def object_members(clubs: DataFrame, *keep: str) -> DataFrame:
     squad = evaluate_once(clubs, "squad", find_member(F.col("members"), PLAYERS_KEY))
     players = F.transform(members_of_elements(F.col("squad")), lambda player: at_level("player", player))
     objects = F.array_append(F.coalesce(players, F.array()), at_level("club", F.col("members")))
-    return _member_rows(squad.select(*keep, F.inline(objects)), *keep, "key_level")
+    return squad.select(*keep, F.inline(objects))
+
+
+def object_members(clubs: DataFrame, *keep: str) -> DataFrame:
+    """One row per key of each club and player object: ``key_level``, ``json_key`` and ``value``.
+
+    An empty object gives one row with a null key, and ``opens_object`` is true for exactly one row of every object.
+    """
+    return _member_rows(clubs_and_players(clubs, *keep), *keep, "key_level")
 
 
 def field_types(lines: DataFrame) -> DataFrame:
@@ -47,8 +51,7 @@ def field_types(lines: DataFrame) -> DataFrame:
 
 def key_coverage(lines: DataFrame, mappings: DataFrame) -> DataFrame:
     """Every key that is mapped or arrives in an accepted line, as ``mapped``, ``unmapped`` or ``never_seen``."""
-    accepted = members_in(lines).where(in_scope(string_value(find_member(F.col("members"), "championship"))))
-    members = object_members(accepted).where(F.col("json_key").isNotNull())
+    members = object_members(accepted_members(lines)).where(F.col("json_key").isNotNull())
     arriving = members.groupBy(*_KEY).agg(F.count("*").alias("present_count"), F.count("value").alias("filled_count"))
     named = mappings.select("key_level", F.explode(F.array_distinct(F.array_compact("json_keys"))).alias("json_key"))
     mapped = named.groupBy(*_KEY).agg(F.count("*").alias("mapping_count"))

@@ -1,70 +1,54 @@
 """All paths in nested records, to any depth, as a basis for mapping further child tables."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-
-from feedmill.clubs.tables import parsed_messages
-from feedmill.functions.text import WHITE_SPACE
 
-_TYPE_NAMES = {type(None): "null", bool: "boolean", float: "number", str: "string", list: "array", dict: "object"}
-_COUNTS = pa.schema(
-    {
-        "json_path": pa.string(),
-        "path_depth": pa.int32(),
-        "json_type": pa.string(),
-        "occurrences": pa.int64(),
-        "line_count": pa.int64(),
-    }
-)
+from feedmill.clubs.tables import read_messages
+from feedmill.functions.json_values import json_type
+from feedmill.operators.classify import members_in
+from feedmill.operators.evaluate import evaluate_once
+from feedmill.operators.walk import json_path, nodes_below, step_count, with_nodes
+from feedmill.sources.workspace import materialize
 
 
-def nested_paths(parsed: DataFrame) -> DataFrame:
-    """For each path such as ``$.players[].age``, its depth and type: how many values and how many lines have it.
+def shallow_counts(lines: DataFrame) -> DataFrame:
+    """Count each ``field`` of the records' first levels in the JVM. Tasks pass on only counts.
 
-    Tasks walk their records and pass on counts only. Exploding level by level would instead take one job per level
-    and copy each subtree once for every level above it.
+    The ``deep`` containers of a record that has any are passed on as a row of their own, with the lines that have them.
     """
-    partial = parsed.select("line_text").mapInArrow(_count_paths, from_arrow_schema(_COUNTS))
-    return partial.groupBy("json_path", "path_depth", "json_type").agg(
-        F.sum("occurrences").alias("occurrences"), F.sum("line_count").alias("line_count")
-    )
+    walked = with_nodes(members_in(lines).select("members"), positions=False)
+    return _field_counts(walked.withColumn("line_count", F.lit(1)))
+
+
+def nested_paths(lines: DataFrame) -> DataFrame:
+    """For each path such as ``$.players[].age``, its depth and type: how many values and how many lines have it."""
+    shallow = materialize(shallow_counts(lines), "paths")
+    below = nodes_below(F.col("deep"), positions=False).alias("nodes")
+    none_left = F.slice("deep", 1, 0).alias("deep")
+    deep = _field_counts(shallow.where(F.isnotnull("deep")).select(below, none_left, "line_count"))
+    depth, kind, path = (F.split("field", " ", 3)[part] for part in range(3))
+    described = path.alias("json_path"), depth.cast("int").alias("path_depth"), kind.alias("json_type")
+    return shallow.union(deep).where(F.isnotnull("field")).select(*described, "occurrences", "line_count")
 
 
 def discover_nested_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every nested path of the received records with its types."""
-    return nested_paths(parsed_messages(spark, data_dir))
+    return nested_paths(read_messages(spark, data_dir))
 
 
-def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decoder = json.JSONDecoder(parse_int=float)
-    for batch in batches:
-        values, lines = Counter(), Counter()
-        for text in batch["line_text"].to_pylist():
-            found = list(_walk(decoder.decode(text.strip(WHITE_SPACE))))
-            values.update(found)
-            lines.update(set(found))
-        rows = [
-            (path.encode(errors="replace"), depth, _TYPE_NAMES[kind], count, lines[path, depth, kind])
-            for (path, depth, kind), count in values.items()
-        ]
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_COUNTS)))
+def _field_counts(walked: DataFrame) -> DataFrame:
+    """A field is a depth, type and path in one string, since only plain values are made distinct by hashing."""
 
+    def describe(node: Column) -> Column:
+        route = node["route"]
+        return F.concat_ws(" ", step_count(route), json_type(node["value"], numbers="number"), json_path(route))
 
-def _walk(record: dict) -> Iterator[tuple[str, int, type]]:
-    pending = [("$", 1, record)]
-    while pending:
-        path, depth, container = pending.pop()
-        if type(container) is dict:
-            children = ((f"{path}.{key}", value) for key, value in container.items())
-        else:
-            children = ((f"{path}[]", value) for value in container)
-        for child_path, value in children:
-            yield child_path, depth, type(value)
-            if type(value) in (dict, list):
-                pending.append((child_path, depth + 1, value))
+    fields, lines = F.col("fields"), F.col("line_count")
+    then_distinct = F.concat(fields, F.array_distinct(fields), F.array(F.lit(None).cast("string")))
+    described = evaluate_once(walked, "fields", F.transform("nodes", describe))
+    entries = described.select("deep", lines, F.size(fields).alias("values"), F.posexplode(then_distinct))
+    deep = F.when(F.isnull("col") & (F.size("deep") > 0), F.col("deep")).alias("deep")
+    is_value = F.col("pos") < F.col("values")
+    return entries.groupBy(F.col("col").alias("field"), deep).agg(
+        F.sum(F.when(is_value, lines)).alias("occurrences"), F.sum(F.when(~is_value, lines)).alias("line_count")
+    )

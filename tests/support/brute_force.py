@@ -71,7 +71,7 @@ def export_players_csv(tables):
 
 
 def export_players_in_input_order(tables):
-    lines = sorted(with_status(_file_lines(tables), "accepted"), key=lambda line: f"{line['file_id']}.jsonl")
+    lines = sorted(with_status(_file_lines(tables), "accepted"), key=lambda line: line["file_id"])
     rows = (cells for line in lines for cells in line.player_cells.values())
     return [(number, *cells) for number, cells in enumerate(rows, 1)]
 
@@ -99,6 +99,54 @@ def quarantine_dead_letters(tables):
     return [(line["file_id"], line["line_number"], line.reason, line.dead_letter) for line in dead]
 
 
+def diagnose_malformed_lines(tables):
+    for line in with_status(_file_lines(tables), "malformed"):
+        yield line["file_id"], line["line_number"], *plain.first_fault(line["raw"].decode(errors="replace").strip())
+
+
+def read_current_run(tables):
+    for number, layout, allowed in ((1, "parts", ("SERIE A",)), (2, "ordered", plain.IN_SCOPE)):
+        lines = _file_lines(tables, allowed)
+        clubs = with_status(lines, "accepted")
+        outputs = {
+            "clubs": [plain.csv_record(line.club_cells) + "\r\n" for line in clubs],
+            "players": [plain.csv_record(cells) + "\r\n" for line in clubs for cells in line.player_cells.values()],
+            "dlq_errors": [line.dead_letter + "\n" for line in with_status(lines, *DEAD)],
+        }
+        for name, rows in outputs.items():
+            yield number, name, layout, len(rows), len(rows), len("".join(rows).encode())
+
+
+def normalize_nested_tables(tables):
+    for line in with_status(_file_lines(tables), "accepted"):
+        for pointer, (table, parent, cells) in plain.linked_rows(line.record).items():
+            size = len("".join(cells.values()).encode(errors="replace"))
+            yield line["file_id"], line["line_number"], pointer, table, parent, len(cells), size
+
+
+def suggest_key_aliases(tables):
+    def usable(holder):
+        scalars = {key: plain.text(value) for key, value in holder.items() if type(value) not in (list, dict)}
+        return {key: text for key, text in scalars.items() if text}
+
+    seen = defaultdict(lambda: defaultdict(set))
+    for line in _parsed(tables):
+        for level, holder in _objects(line):
+            texts = usable(holder)
+            for key, text in texts.items() if f"{level}_id" in texts else ():
+                seen[level, texts[f"{level}_id"]][key].add(text)
+    for mapping in tables["field_mappings"]:
+        compared, agreeing = Counter(), Counter()
+        for (level, _), values in seen.items():
+            known = set().union(*(values.get(key, ()) for key in mapping["json_keys"]))
+            if known and (level == "player") == (mapping["key_level"] == "player"):
+                candidates = values.keys() - set(mapping["json_keys"])
+                compared.update(candidates)
+                agreeing.update(key for key in candidates if values[key] & known)
+        for key, ids in agreeing.items():
+            yield mapping["mapping_id"], key, compared[key], ids, ids / compared[key]
+
+
 def publish_all_or_nothing(tables):
     for attempt, visible, allowed in ((1, 1, ("SERIE A",)), (2, 1, ("SERIE A",)), (3, 3, plain.IN_SCOPE)):
         *_, dead, _, clubs, players = counters(_file_lines(tables, allowed))

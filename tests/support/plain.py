@@ -174,3 +174,48 @@ def connected_groups(links):
         merged = set(linked).union(*(groups.get(member, ()) for member in linked))
         groups.update(dict.fromkeys(merged, merged))
     return groups
+
+
+# How the messages of Python's decoder begin, and the cause that each stands for.
+CAUSES = {
+    "Unexpected UTF-8 BOM": "stray_bom",
+    "Expecting value": "expected_value",
+    "Expecting property": "expected_key",
+    "Expecting ':'": "expected_colon",
+    "Expecting ','": "expected_comma",
+    "Extra data": "extra_data",
+    "Invalid control": "control_character",
+    "Invalid \\escape": "bad_escape",
+    "Invalid \\u": "bad_unicode_escape",
+    "Unterminated": "unterminated_string",
+    "Illegal trailing comma before end of object": "expected_key",
+    "Illegal trailing comma before end of array": "expected_value",
+}
+
+
+def first_fault(line):
+    """The cause and offset at which Python's decoder gives up, once it is kept from knowing NaN and Infinity."""
+    try:
+        json.loads(line.replace("N", "X").replace("I", "X") + " " * (not line.endswith("\\")))
+    except json.JSONDecodeError as error:
+        (cause,) = (cause for beginning, cause in CAUSES.items() if error.msg.startswith(beginning))
+        after_comma = len(line) - len(line[error.pos + 1 :].lstrip(" \t\r\n"))
+        return cause, after_comma if "trailing comma" in error.msg else min(error.pos, len(line))
+    return None
+
+
+def linked_rows(record):
+    """The table, parent and cells of each row of a record, by its pointer."""
+    rows, pending = {"": ("$", None, {})}, [(record, "$", "", "")]
+    while pending:
+        value, path, pointer, row = pending.pop()
+        if isinstance(value, list):
+            for at, item in enumerate(value):
+                rows[f"{pointer}/{at}"] = (f"{path}[]", row, {})
+                pending.append((item, f"{path}[]", f"{pointer}/{at}", f"{pointer}/{at}"))
+        elif isinstance(value, dict):
+            for key, item in value.items():
+                pending.append((item, f"{path}.{key}", f"{pointer}/{key.replace('~', '~0').replace('/', '~1')}", row))
+        elif value is not None:
+            rows[row][2][pointer.removeprefix(row)] = text(value)
+    return rows

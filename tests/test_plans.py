@@ -11,6 +11,7 @@ from feedmill.clubs.feed import CLUB_FEED, PLAYERS
 from feedmill.operators.classify import ACCEPTED, has_status
 from feedmill.operators.feed import process_lines
 from feedmill.operators.mapping import unnest
+from feedmill.plans.quality.nested_paths import shallow_counts
 from feedmill.plans.warehouse.snapshots import top_scorers
 from feedmill.sources.lines import read_lines
 
@@ -28,6 +29,12 @@ def test_a_line_is_parsed_once_without_python_or_a_shuffle(spark, tmp_path):
     assert not re.search("Exchange|Python|Arrow|Pandas", text)
 
 
+def test_the_paths_of_ordinary_records_are_counted_in_the_jvm_from_one_parse(spark, tmp_path):
+    text = plan(shallow_counts(read_lines(spark, str(tmp_path))))
+    assert text.count("from_json(StructField(pair,") == 1
+    assert not re.search("Python|Arrow|Pandas", text)
+
+
 @pytest.mark.parametrize(
     "name",
     ["unnest_players", "find_oversize_lines", "verify_csv_exports", "normalize_dates", "apply_custom_rule"],
