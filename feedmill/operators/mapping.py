@@ -112,6 +112,16 @@ def unnest(converted: DataFrame, output: Output, *keep: str | Column) -> DataFra
 @lru_cache
 def _rows(output: Output, fallible: tuple[Field, ...], as_csv: bool) -> Column:
     """The array of an output's rows. It is kept for reuse because building it takes about a thousand JVM calls."""
+    numbered = list(enumerate(output.fields))
+    # Text fields are converted last, by one shared expression, which keeps the plan of a wide mapping small.
+    texts = [at for at, field in numbered if field.convert is text_cell]
+
+    def cells(slots: Column) -> Column:
+        return F.transform(slots, lambda slot, at: F.when(at.isin(texts), text_cell(slot)).otherwise(slot))
+
+    def record(slots: Column) -> Column:
+        plain = plain_csv_record([slots[at] if at in texts else as_value(slots[at]) for at, _ in numbered])
+        return F.coalesce(plain, bind(cells(slots), csv_record))
 
     def row(child: Column | None, index: Column) -> Column:
         def value(field: Field) -> Column:
@@ -122,15 +132,10 @@ def _rows(output: Output, fallible: tuple[Field, ...], as_csv: bool) -> Column:
                 return F.get(F.col(_OUTCOME.format(fallible.index(field)))["cells"], index if field.from_child else 0)
             return field.convert(value(field))
 
-        # All text fields share one expression, which keeps the plan of a wide mapping small.
-        is_text = [field.convert is text_cell for field in output.fields]
-        slots = [value(field) if text else cell(field).cast("string") for field, text in zip(output.fields, is_text)]
-        texts = [place for place, text in enumerate(is_text) if text]
-        cells = F.transform(F.array(*slots), lambda slot, at: F.when(at.isin(texts), text_cell(slot)).otherwise(slot))
-        if not as_csv:
-            return F.struct(index.alias("child_index"), cells.alias("cells"))
-        values = [slot if text else as_value(slot) for slot, text in zip(slots, is_text)]
-        return F.coalesce(plain_csv_record(values), bind(cells, csv_record))
+        slots = F.array(*(value(field) if at in texts else cell(field).cast("string") for at, field in numbered))
+        if as_csv:
+            return bind(slots, record)
+        return F.struct(index.alias("child_index"), cells(slots).alias("cells"))
 
     if not output.per_child:
         return F.array(row(None, F.lit(None).cast("int")))

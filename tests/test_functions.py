@@ -145,6 +145,24 @@ def test_mutated_lines_get_the_verdict_and_cells_of_a_strict_parser(spark):
         assert actual == (expected.status, expected.reason, *cells), line
 
 
+def test_whole_rows_are_encoded_as_they_would_be_cell_by_cell(spark):
+    draw = random.Random(8)
+    pieces = [*' ,"\r\n-1aé\u2028', ", ", ", 1"]
+
+    def value():
+        return draw.choice([None, -7, 2.5, True, [" a", "b"], *["".join(draw.choices(pieces, k=n)) for n in range(3)]])
+
+    def some_of(*keys):
+        return {key: value() for key in keys if draw.random() < 0.5}
+
+    clubs = (some_of("club_id", "name", "nickname", "colors") for _ in range(3_000))
+    squads = ({"championship": "SERIE A", "players": [some_of("name", "shirt_number")]} | club for club in clubs)
+    lines = list(map(json.dumps, squads))
+    encoded = process_lines(spark.createDataFrame(pa.table({"line_text": lines})), CLUB_FEED, as_csv=True)
+    for line, found in zip(map(plain.judge, lines), rows_of(encoded.select("clubs", "players")), strict=True):
+        assert found == ([plain.csv_record(line.club_cells)], [plain.csv_record(line.player_cells[0])])
+
+
 def test_the_size_limit_counts_bytes_before_trimming(spark):
     lines = classified(spark, ['{"é":12}', '{"é":123}', "{}" + " " * 8, " " * 10], max_line_bytes=10)
     assert rows_of(lines.select("status", "payload")) == [("accepted", None), *[("oversize", None)] * 3]
