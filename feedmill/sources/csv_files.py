@@ -58,9 +58,10 @@ def read_csv_in_order(spark: SparkSession, path: str, columns: Sequence[str]) ->
     scan = _reader(spark, columns).csv(literal(path), encoding=BYTES_AS_TEXT)
     cells = [F.encode(name, BYTES_AS_TEXT).cast("string").alias(name) for name in columns]
     records = count_within_splits(scan.select(*split_columns(), *cells))
-    positions = count_within_splits(scan.select(*split_columns()))
+    parts = scan.groupBy(*split_columns()).count()
+    first_and_last = parts.withColumn("scan_position", F.explode(F.array(F.lit(1), "count")))
     # One row per part, of which there are at most _MAX_ORDERED_PARTS.
-    offsets = F.broadcast(split_offsets(positions, across_files=True))
+    offsets = F.broadcast(split_offsets(first_and_last, across_files=True))
     numbered = with_numbers(records, offsets, "record_number")
     return numbered.select((F.col("record_number") - 1).alias("record_number"), *columns)
 

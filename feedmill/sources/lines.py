@@ -48,9 +48,9 @@ def read_numbered_lines(spark: SparkSession, path: str, max_line_bytes: int = MA
 
 
 def stream_lines(
-    spark: SparkSession, folder: str, max_files_per_batch: int, max_line_bytes: int = MAX_LINE_BYTES
+    spark: SparkSession, folder: str, max_bytes_per_batch: int, max_line_bytes: int = MAX_LINE_BYTES
 ) -> DataFrame:
     """Like :func:`read_lines`, as a stream of the files that appear in a folder. None is too old to be picked up."""
-    reader = spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge=_ANY_AGE)
+    reader = spark.readStream.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge=_ANY_AGE)
     scan = reader.text(literal(folder), lineSep="\n", recursiveFileLookup=True)
     return count_within_splits(scan.select(*split_columns(), *line_columns(F.col("value"), max_line_bytes)))

@@ -24,7 +24,8 @@ from feedmill.sources.workspace import temporary_folder, work_folder
 from feedmill.streaming.outputs import feed_outputs, output_rows, outputs_table
 from feedmill.streaming.table import earlier_and_later
 
-MAX_FILES_PER_BATCH = 10_000
+# About the most work that a crash can undo. A larger file is a batch of its own.
+MAX_BYTES_PER_BATCH = 64 * 2**30
 
 _REJECTS = "rejects"
 _SPLIT_EDGES = "split_edges"
@@ -83,13 +84,13 @@ class FileIngest:
         input_dir: str,
         output_dir: str,
         feed: Feed = CLUB_FEED,
-        max_files_per_batch: int = MAX_FILES_PER_BATCH,
+        max_bytes_per_batch: int = MAX_BYTES_PER_BATCH,
     ):
         source = qualify(spark, input_dir)
         folder = f"{output_dir}/input-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
         if qualify(spark, folder).startswith(f"{source}/"):
             raise ValueError(f"the output of an ingest must lie outside {input_dir}, or it would be read as input")
-        lines = stream_lines(spark, source, max_files_per_batch, feed.max_line_bytes)
+        lines = stream_lines(spark, source, max_bytes_per_batch, feed.max_line_bytes)
         lines = diagnosed(process_lines(lines, feed, malformed_text=malformed_text()))
         reject = F.struct("status", "reason", "payload", "cause", "char_offset")
         outputs = {

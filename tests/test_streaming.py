@@ -80,6 +80,20 @@ def test_file_ingest_numbers_split_files_and_survives_a_crash(spark, settings, t
         assert_same_rows(rows_of(read(resumed)), rows_of(read(at_once)))
 
 
+def test_an_ingest_reads_all_folders_in_batches_bounded_by_bytes_and_never_its_own_output(spark, tmp_path):
+    inbox = tmp_path / "in [1]"
+    for folder in (inbox, inbox / "north"):
+        folder.mkdir()
+        (folder / "feed").write_text(f"{CLUB}\n" * 2)
+    ingest = FileIngest(spark, str(inbox), str(tmp_path / "out [1]"), max_bytes_per_batch=len(CLUB))
+    query = ingest.table.start(availableNow=True)
+    query.awaitTermination()
+    assert [batch.numInputRows for batch in query.recentProgress] == [2, 2]
+    assert ingest.committed().rows(CLUBS).count() == 4
+    with pytest.raises(ValueError, match="outside"):
+        FileIngest(spark, str(inbox), str(inbox))
+
+
 def test_progress_of_another_input_is_ignored(spark, tmp_path):
     for name, clubs in (("one", 1), ("other", 2)):
         (tmp_path / name).mkdir()
