@@ -96,11 +96,11 @@ def find_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again; return the token count and digests of both."""
     ranks = byte_bpe.read_ranks(tokenizer_path(RANKS_FILE, tokenizer_dir))
-    decoded = byte_bpe.decode(byte_bpe.encode(read_documents(spark, data_dir), ranks), ranks)
+    decoded = byte_bpe.encode(read_documents(spark, data_dir), ranks, packed=True, decoded=True)
     return decoded.select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(byte_bpe.packed_ids(F.col("token_ids")), 256).alias("ids_sha256"),
+        (F.length("token_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -88,3 +88,9 @@ def gathered(items: Iterable[Item], size: Callable[[Item], int], limit: int) ->
             block, total = [], 0
     if block:
         yield block
+
+
+def then_release(results: Iterable[Item]) -> Iterator[Item]:
+    """Pass results on, then return Arrow's spare memory to the system. An idle worker would otherwise keep it."""
+    yield from results
+    pa.default_memory_pool().release_unused()

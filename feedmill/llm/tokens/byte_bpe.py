@@ -11,12 +11,19 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
-from feedmill.llm.support.arrays import binary_array, flat_bytes, flat_values, list_array, offsets_of, text_slices
-from feedmill.llm.support.frames import bound_arrow_batches, whole_text
+from feedmill.llm.support.arrays import (
+    binary_array,
+    flat_bytes,
+    flat_values,
+    list_array,
+    offsets_of,
+    text_slices,
+    then_release,
+)
+from feedmill.llm.support.frames import bound_arrow_batches, unused_name, whole_text
 from feedmill.llm.tokens.fragments import SPLIT_PATTERN, encode_by_fragment
 from feedmill.llm.tokens.merge_replay import MergeTable, replay_merges
 
@@ -30,56 +37,64 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def encode(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+def encode(docs: DataFrame, ranks: Mapping[bytes, int], *, packed: bool = False, decoded: bool = False) -> DataFrame:
     """Add ``token_ids``, the encoding of each whole ``text`` without special tokens.
 
-    A null or empty text gives no ids. Every row is encoded for itself, repeated or not; other columns pass through,
-    and one named ``token_ids`` is replaced.
+    ``packed`` gives the ids as bytes, little-endian unsigned 32-bit, which is cheaper to move than a list. ``decoded``
+    also adds what :func:`decode` would, without a second Python process per task. A null or empty text gives no ids.
+    Every row is encoded for itself, repeated or not; other columns pass through, and those of the same name are
+    replaced.
     """
-    table = MergeTable(ranks)
+    table, spellings = MergeTable(ranks), _spellings(ranks)
+    types = {"token_ids": "binary" if packed else "array<int>", **({"decoded": "binary"} if decoded else {})}
 
-    @F.arrow_udf(ArrayType(IntegerType()))
-    def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        def encode_distinct(fragments: pa.Array) -> pa.Array:
-            parts = text_slices(fragments, _REPLAY_BYTES)
-            return pa.concat_arrays([_encode_fragments(table, fragments[part]) for part in parts])
+    def encode_distinct(fragments: pa.Array) -> pa.Array:
+        parts = text_slices(fragments, _REPLAY_BYTES)
+        return pa.concat_arrays([_encode_fragments(table, fragments[part]) for part in parts])
 
-        return encode_by_fragment(batches, encode_distinct)
+    @F.arrow_udf(", ".join(map(" ".join, types.items())))
+    def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in then_release(encode_by_fragment(batches, encode_distinct)):
+            ids, offsets = flat_values(lists)
+            fields = [binary_array(ids.astype("<u4"), offsets) if packed else lists]
+            if decoded:
+                fields.append(_spelled(spellings, lists))
+            yield pa.StructArray.from_arrays(fields, list(types))
 
     bound_arrow_batches(docs.sparkSession)
-    # Marked so that Spark never copies the call into each expression that uses the ids.
-    return docs.withColumn("token_ids", encode_texts.asNondeterministic()(F.make_valid_utf8(whole_text())))
+    result = unused_name(docs, "_encoded")
+    # Marked so that Spark never copies the call into each expression that uses its result.
+    encoded = docs.withColumn(result, encode_texts.asNondeterministic()(F.make_valid_utf8(whole_text())))
+    return encoded.withColumns({name: F.col(result)[name] for name in types}).drop(result)
 
 
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
-    """Add ``decoded``, the bytes that ``token_ids`` stand for.
+    """Add ``decoded``, the bytes that the list ``token_ids`` stands for.
 
     They are bytes because a list of ids may end inside a character. A null list gives no bytes, and a null or unknown
     id gives those of U+FFFD. Other columns pass through, and one named ``decoded`` is replaced.
     """
-    by_rank = {rank: token for token, rank in ranks.items()}
-    unknown = max(by_rank) + 1
-    spellings = pa.array([by_rank.get(rank, "�".encode()) for rank in range(unknown + 1)], pa.large_binary())
+    spellings = _spellings(ranks)
 
-    @F.arrow_udf(BinaryType())
+    @F.arrow_udf("binary")
     def decode_ids(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(unknown).to_numpy()
-        data, token_offsets = flat_bytes(spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
-        return binary_array(data, token_offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
+        return _spelled(spellings, lists)
 
     bound_arrow_batches(encoded.sparkSession)
     return encoded.withColumn("decoded", decode_ids("token_ids"))
 
 
-def packed_ids(token_ids: Column) -> Column:
-    """A list of ids as little-endian unsigned 32-bit integers."""
+def _spellings(ranks: Mapping[bytes, int]) -> pa.Array:
+    """The bytes of each id, and last those for an unknown one."""
+    by_rank = {rank: token for token, rank in ranks.items()}
+    return pa.array([by_rank.get(rank, "\ufffd".encode()) for rank in range(max(by_rank) + 2)], pa.large_binary())
 
-    @F.arrow_udf(BinaryType())
-    def pack_ids(lists: pa.Array) -> pa.Array:
-        ids, offsets = flat_values(lists)
-        return binary_array(ids.astype("<u4"), offsets)
 
-    return pack_ids(token_ids)
+def _spelled(spellings: pa.Array, lists: pa.Array) -> pa.Array:
+    unknown = len(spellings) - 1
+    ids = lists.flatten().fill_null(unknown).to_numpy()
+    data, token_offsets = flat_bytes(spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+    return binary_array(data, token_offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
 
 
 def _encode_fragments(table: MergeTable, fragments: pa.Array) -> pa.Array:
