@@ -40,7 +40,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace ``text`` by ``token_ids`` and ``n_tokens``, and tell whether they ``round_trip``. Null is empty."""
     ranks = byte_bpe.read_ranks(tokenizer_path(RANKS_FILE))
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    decoded = byte_bpe.encode(docs, ranks, decoded=True)
     round_trip = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.withColumns({"n_tokens": F.size("token_ids"), "round_trip": round_trip}).drop("text", "decoded")
 
