@@ -73,11 +73,11 @@ def mix_sources(
     plan = _plan(keyed, weights, budget_share, max_epochs, seed)
     planned = keyed.join(F.broadcast(plan) if plan.count() <= MAX_BROADCAST_PLAN_ROWS else plan, ["source", "size"])
 
-    # Slices before a group's last one are taken whole, so only the rows of that slice are shuffled and ranked.
-    in_last_slice = F.col("slice") == F.col("last_slice")
+    # A group's first slices are drawn whole. Only the rows of one that is drawn in part are shuffled and ranked.
+    undecided = (F.col("slice") == F.col("whole_slices")) & (F.col("from_next") > 0)
     order = Window.partitionBy("source", "size").orderBy("draw", F.xxhash64(F.col("row").cast("string")))
-    ranked = planned.where(in_last_slice).withColumn("drawn", F.row_number().over(order) <= F.col("from_last_slice"))
-    others = planned.where(~in_last_slice).withColumn("drawn", F.col("slice") < F.col("last_slice"))
+    ranked = planned.where(undecided).withColumn("drawn", F.row_number().over(order) <= F.col("from_next"))
+    others = planned.where(~undecided).withColumn("drawn", F.col("slice") < F.col("whole_slices"))
 
     added = {name: F.col(name) for name in ("size", "source_size", "target")}
     return unpacked_row(others.union(ranked), "row", {**added, "copies": F.col("passes") + F.col("drawn").cast("int")})
@@ -101,7 +101,7 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int =
 
 
 def _plan(keyed: DataFrame, weights: DataFrame, budget_share: float, max_epochs: int, seed: int) -> DataFrame:
-    """Per source and length: the whole ``passes``, the ``last_slice`` to draw from, and how many rows of it to draw."""
+    """Per source and length: whole ``passes``, then ``whole_slices`` to draw, and the rows ``from_next``."""
 
     def fit_source(histogram: pa.Table) -> pa.Table:
         histogram = histogram.sort_by("size")
@@ -126,10 +126,11 @@ def _plan(keyed: DataFrame, weights: DataFrame, budget_share: float, max_epochs:
         # A source with n tokens has fewer than sqrt(2n) + 1 different lengths, which bounds each group.
         fitted = budgets.groupBy("source").applyInArrow(fit_source, f"{budgets.schema.toDDL()}, passes int, picks long")
         edges = slices.withColumn("before", rows_before(["source", "size"], ["slice"])).join(fitted, ["source", "size"])
-        wanted = (F.col("picks") - F.col("before")).alias("from_last_slice")
+        wanted = F.col("picks") - F.col("before")
         last = edges.where(((wanted > 0) | (F.col("before") == 0)) & (wanted <= F.col("count")))
-        columns = ["source", "size", "source_size", "target", "passes", F.col("slice").alias("last_slice"), wanted]
-        return keep(last.select(*columns))
+        whole_slices = (F.col("slice") + (wanted == F.col("count")).cast("int")).alias("whole_slices")
+        from_next = (wanted % F.col("count")).alias("from_next")
+        return keep(last.select("source", "size", "source_size", "target", "passes", whole_slices, from_next))
 
 
 def _in_proportion(lengths: np.ndarray, counts: np.ndarray, budget: int, random: np.random.Generator) -> np.ndarray:
