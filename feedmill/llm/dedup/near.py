@@ -20,7 +20,7 @@ from feedmill.llm.dedup.minhash import CirculantMinHash, shingle_sets
 from feedmill.llm.dedup.open_buckets import BLOCK_SHINGLES, remaining_links
 from feedmill.llm.dedup.stars import as_stars
 from feedmill.llm.support.arrays import list_array, offsets_of, text_slices
-from feedmill.llm.support.bloom import BloomFilter
+from feedmill.llm.support.bloom import BloomFilter, likely_in
 from feedmill.llm.support.frames import (
     bound_arrow_batches,
     document_id,
@@ -134,8 +134,7 @@ def _in_shared_buckets(sketches: DataFrame) -> DataFrame:
         F.min_by("node", order).alias("pivot"), F.min("n_shingles").alias("pivot_size"), F.count("*").alias("members")
     )
     pivots = materialize(pivots.where(F.col("members") > 1).drop("members"), "pivots")
-    likely = BloomFilter.of_keys(pivots, F.col("bucket")).perhaps(members, F.col("bucket"))
-    return lookup(likely, pivots, ["bucket"], spread_by="node", how="inner")
+    return lookup(likely_in(members, pivots, "bucket"), pivots, ["bucket"], spread_by="node", how="inner")
 
 
 def _sets(texts: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
@@ -147,7 +146,7 @@ def _sets(texts: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
             yield pa.record_batch({"node": rows["node"], "shingles": list_array(shingles.view(np.int64), offsets)})
 
     wanted = materialize(nodes.select("digest", "node"), "wanted")
-    likely = BloomFilter.of_keys(wanted, F.col("digest")).perhaps(texts.drop("doc_id"), F.col("digest"))
+    likely = likely_in(texts.drop("doc_id"), wanted, "digest")
     named = likely.dropDuplicates(["digest"]).join(wanted, "digest").select("node", "text")
     return named.mapInArrow(shingle, "node bigint, shingles array<bigint>")
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from feedmill.llm.dedup.sparse_suffixes import equal_windows, minimisers
 from feedmill.llm.support.arrays import flat_bytes, run_offsets, text_slices
-from feedmill.llm.support.bloom import BloomFilter
+from feedmill.llm.support.bloom import BloomFilter, likely_in
 from feedmill.llm.support.frames import bound_arrow_batches, document_id, unpacked_row, whole_text
 from feedmill.llm.support.words import gram_hashes, split_words, word_bounds, word_hashes
 from feedmill.operators.lookup import lookup
@@ -107,7 +107,7 @@ def _repeated(anchors: DataFrame, suffixes_per_piece: int) -> DataFrame:
         F.ceil(F.count("*") / suffixes_per_piece).alias("pieces"), (F.min(owner) < F.max(owner)).alias("shared")
     )
     grams = materialize(grams.where("shared").drop("shared"), "grams")
-    likely = BloomFilter.of_keys(grams, F.col("gram")).perhaps(anchors, F.col("gram"))
+    likely = likely_in(anchors, grams, "gram")
     shared = lookup(likely.withColumn("draw", F.xxhash64(owner, "word")), grams, ["gram"], "draw", how="inner")
     piece = F.xxhash64("gram", F.pmod("draw", "pieces")).alias("piece")
     anchor = F.struct(piece, (F.col("pieces") > 1).alias("divided"), "word", "first", "last")
@@ -132,8 +132,7 @@ def _suffixes(texts: DataFrame, anchors: DataFrame, min_words: int) -> DataFrame
                 columns = [*rows.select(_DOCUMENT).take(owners[part]).columns, piece, divided, word, first, contexts]
                 yield pa.record_batch(columns, [*_DOCUMENT, "piece", "divided", "word", "first", "context"])
 
-    likely = BloomFilter.of_keys(anchors, F.col("text_hash")).perhaps(texts, F.col("text_hash"))
-    anchored = likely.dropDuplicates(_DOCUMENT).join(anchors, _DOCUMENT)
+    anchored = likely_in(texts, anchors, "text_hash").dropDuplicates(_DOCUMENT).join(anchors, _DOCUMENT)
     schema = f"{_DOCUMENT_SCHEMA}, piece bigint, divided boolean, word int, first int, context binary"
     return anchored.mapInArrow(cut, schema)
 

@@ -1,8 +1,8 @@
 """Blocked Bloom filters as DataFrames, built and probed with SQL functions alone.
 
-A filter is a table of its non-empty 64-bit words. A key sets one bit in each quarter of one word, so probing takes a
-single broadcast lookup. A filter never has more than ``max_words`` rows: with more keys it only gets denser and lets
-more rows through to the exact step that must follow it.
+A key sets one bit in each quarter of one 64-bit word, and a filter is a table of pages of words, so probing takes a
+single broadcast lookup. A filter never has more than ``max_words``: with more keys it only gets denser and lets more
+rows through to the exact step that must follow it.
 """
 
 import operator
@@ -15,35 +15,40 @@ from pyspark.sql import functions as F
 from feedmill.llm.support.frames import unused_name
 from feedmill.sources.workspace import materialize
 
-# About 100 MB as a broadcast table when full. It then passes 1% of the strangers at 20 million keys.
-MAX_WORDS = 1 << 22
+# 128 MB of bits. A filter of this size passes under 1% of the strangers at 67 million keys, and a fifth at 270 million.
+MAX_WORDS = 1 << 24
+
 _BITS_PER_KEY = 4
 _QUARTER = 64 // _BITS_PER_KEY
-_KEYS_PER_COUNTING_WORD = 2
+_KEYS_PER_WORD = 4
+_WORDS_PER_PAGE = 16
+# A counting filter is this many times as large as the one that is kept of it.
+_FOLDING = 4
 
 
 @dataclass(frozen=True)
 class BloomFilter:
     """A set of keys that may answer "perhaps" for a stranger, but never "no" for a member."""
 
-    table: DataFrame
+    pages: DataFrame
     words: int
 
     @classmethod
     def of_keys(cls, rows: DataFrame, key: Column, max_words: int = MAX_WORDS) -> "BloomFilter":
-        """A filter of all keys that occur in the rows."""
-        return cls._folded(rows.select(_word(key, max_words).alias("word"), _mask(key).alias("bits")), max_words)
+        """A filter of all keys that occur in the rows. They are read twice, so they should be stored."""
+        words = min(rows.count() // _KEYS_PER_WORD + 1, max_words)
+        return cls._folded(rows.select(_word(key, words).alias("word"), _mask(key).alias("bits")), words)
 
     @classmethod
     def of_repeated_keys(cls, rows: DataFrame, key: Column, max_words: int = MAX_WORDS) -> "BloomFilter":
-        """A filter of the keys that occur more than once, found without grouping by key.
+        """A filter of the keys that occur more than once in stored rows, found without grouping by key.
 
-        A counting filter, sized for all rows, tells which bits are set at least twice. Words with too few such bits
-        to match any key are left out, and the rest is folded to at most ``max_words``.
+        A counting filter, sized for all rows and never gathered, tells which bits are set at least twice. Words with
+        too few such bits to match any key are left out, and the rest is folded to at most ``max_words``.
         """
-        needed = rows.count() // _KEYS_PER_COUNTING_WORD + 1
+        needed = rows.count() // 2 // _KEYS_PER_WORD + 1
         words = min(needed, max_words)
-        counting_words = -(-needed // words) * words
+        counting_words = -(-needed // words) * words * _FOLDING
         cells = rows.select(_word(key, counting_words).alias("word"), F.explode(F.array(*_bits(key))).alias("bit"))
         set_twice = cells.groupBy("word", "bit").count().where(F.col("count") > 1)
         packed = set_twice.groupBy("word").agg(F.bit_or("bit").alias("bits"))
@@ -59,22 +64,33 @@ class BloomFilter:
 
     @classmethod
     def _folded(cls, entries: DataFrame, words: int) -> "BloomFilter":
-        table = entries.groupBy((F.col("word") % words).alias("word")).agg(F.bit_or("bits").alias("bits"))
-        return cls(materialize(table, "bloom"), words)
+        page, place = _page_and_place(F.col("word") % words)
+        each_word = ", ".join(f"bit_or(if(place = {at}, bits, 0))" for at in range(_WORDS_PER_PAGE))
+        placed = entries.select(page.alias("page"), place.alias("place"), "bits")
+        return cls(materialize(placed.groupBy("page").agg(F.expr(f"array({each_word}) AS words")), "bloom"), words)
 
     def _probe(self, rows: DataFrame, key: Column, how: str) -> DataFrame:
-        value, word, bits = (unused_name(rows, name) for name in ("_key", "_word", "_bits"))
+        value, number, words = (unused_name(rows, name) for name in ("_key", "_page", "_words"))
         # As a generator's output, a costly key is computed once and not copied into each use in the condition.
         keyed = rows.withColumn(value, F.explode(F.array(key)))
-        mask = _mask(F.col(value))
-        matches = (_word(F.col(value), self.words) == F.col(word)) & (F.col(bits).bitwiseAND(mask) == mask)
-        return keyed.join(F.broadcast(self.table.toDF(word, bits)), matches, how).drop(value)
+        mask, (page, place) = _mask(F.col(value)), _page_and_place(_word(F.col(value), self.words))
+        matches = (page == F.col(number)) & (F.col(words)[place].bitwiseAND(mask) == mask)
+        return keyed.join(F.broadcast(self.pages.toDF(number, words)), matches, how).drop(value)
+
+
+def likely_in(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Ahead of a join, leave out nearly all rows whose ``key`` a stored table lacks, so that they are not shuffled."""
+    return BloomFilter.of_keys(stored, F.col(key)).perhaps(rows, F.col(key))
 
 
 def _word(key: Column, words: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(words))
 
 
+def _page_and_place(word: Column) -> tuple[Column, Column]:
+    return F.floor(word / _WORDS_PER_PAGE), (word % _WORDS_PER_PAGE).cast("int")
+
+
 def _bits(key: Column) -> list[Column]:
     draws = (F.shiftright(F.hash(key), 8 * quarter).bitwiseAND(_QUARTER - 1) for quarter in range(_BITS_PER_KEY))
     one = F.lit(1).cast("bigint")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
 # Names that the operators use for their own columns, and some that need quoting.
-CLASHING_NAMES = "row key node digest draw slice count word bits _key _word _verdict given document a.b x`y".split()
+CLASHING_NAMES = "row key node digest draw slice count word bits _key _page _verdict given document a.b x`y".split()
 
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

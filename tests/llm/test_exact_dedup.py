@@ -50,7 +50,7 @@ def test_the_filter_finds_every_repeat_and_lets_almost_all_others_pass(spark):
     assert suspects.where("key < 1000").count() == 2_000 and suspects.count() < 2_500
     passed = repeated.surely_not(keys, F.col("key"))
     assert passed.count() + suspects.count() == 51_000 and "Exchange hash" not in plan(passed)
-    assert BloomFilter.of_keys(keys, F.col("key"), max_words=100).table.count() == 100
+    assert BloomFilter.of_keys(keys, F.col("key"), max_words=96).pages.select(F.explode("words")).count() == 96
 
 
 def test_an_empty_table(spark):
