@@ -4,12 +4,16 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from fnmatch import fnmatchcase
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _MAX_FILES_TO_MEASURE = 256
+# The names that Spark's file listing skips, and those among them that are more likely data than a marker.
+_HIDDEN_NAMES = ("_*", ".*", "*._COPYING_")
+_HIDDEN_JSON = "_*.json*"
 
 
 def qualify(spark: SparkSession, path: str) -> str:
@@ -41,25 +45,24 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 def input_glob(spark: SparkSession, path: str) -> str:
     """The glob under which Spark reads a user's input: the path itself if it exists, else the pattern that it is.
 
-    Raises ValueError for input that Spark would pass over in silence: a file that is named or matched directly, or a
-    JSON file in a named folder, whose name starts with ``_``, or a named file whose name starts with ``.``.
+    Raises ValueError for input that Spark would pass over in silence or choke on: a file that is named although its
+    name is hidden, a ``_*.json*`` file in the named folder or glob, or a local file with a colon in its name.
     """
     file_system, location = _locate(spark, path)
-    name = location.getName()
+    colons = ["*:*"] if file_system.getUri().getScheme() == "file" else []
     if not file_system.exists(location):
         base = parent(spark, path).rstrip("/")
         pattern = literal(base) + qualify(spark, path).removeprefix(base)
-        folders, _, last = pattern.rpartition("/")
-        hidden = [last] if last.startswith(("_", ".")) else ["_*.json*"] * last.startswith(("*", "?"))
-        skipped = [found for glob in (*hidden, f"{last}/_*.json*") for found in _files(spark, f"{folders}/{glob}")]
+        unreadable = _hidden_matches(spark, pattern)
     elif file_system.getFileStatus(location).isDirectory():
         pattern = literal(path)
-        skipped = _files(spark, f"{pattern}/_*.json*")
+        names = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")("{" + ",".join([_HIDDEN_JSON, *colons]) + "}")
+        unreadable = [status.getPath().toString() for status in file_system.listStatus(location, names)]
     else:
         pattern = literal(path)
-        skipped = [path] * (name.startswith(("_", ".")) or name.endswith("._COPYING_") or ":" in name)
-    if skipped:
-        raise ValueError(f"Spark cannot read {skipped[0]}; rename it, without ':' and without '_' or '.' in front")
+        unreadable = [path for name in (*_HIDDEN_NAMES, *colons) if fnmatchcase(location.getName(), name)]
+    if unreadable:
+        raise ValueError(f"Spark cannot read {unreadable[0]}; rename it, without ':' and without '_' or '.' in front")
     return pattern
 
 
@@ -118,9 +121,16 @@ def discard(spark: SparkSession, own_folder: str) -> None:
     file_system.delete(location, True)
 
 
-def _files(spark: SparkSession, pattern: str) -> list[str]:
-    file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or () if status.isFile()]
+def _hidden_matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The hidden JSON files that a glob matches, or that lie in a folder it matches."""
+    folders, _, last = pattern.rpartition("/")
+    globs = [f"{pattern}/{_HIDDEN_JSON}"]
+    if last.startswith(("_", ".")):
+        globs.append(pattern)
+    elif last.startswith(("*", "?")):
+        globs.append(f"{folders}/{_HIDDEN_JSON}")
+    located = (_locate(spark, glob) for glob in globs)
+    return [status.getPath().toString() for system, glob in located for status in system.globStatus(glob) or ()]
 
 
 def _locate(spark: SparkSession, path: str):

@@ -149,7 +149,8 @@ def test_input_that_spark_cannot_read_is_refused_and_the_previous_run_kept(spark
     output_dir = str(tmp_path_factory.mktemp("out"))
     previous = run_feed(spark, feed_file, output_dir)
     cases = [(name, name) for name in ("_clubs.jsonl", ".clubs.jsonl", "clubs-10:00.jsonl")]
-    for name, given in (*cases, ("_clubs.jsonl", ""), ("_clubs.jsonl", "*.jsonl"), ("_clubs.jsonl", "_c*")):
+    cases += [("clubs-10:00.jsonl", ""), ("_clubs.jsonl", ""), ("_clubs.jsonl", "*.jsonl"), ("_clubs.jsonl", "_c*")]
+    for name, given in cases:
         folder = tmp_path_factory.mktemp("in")
         (folder / name).write_bytes(FEED)
         with pytest.raises(ValueError, match="rename it"):
