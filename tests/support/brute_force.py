@@ -509,3 +509,28 @@ def link_club_identities(tables):
     sharing = _grouped(rows, lambda row: _signature(row) if all(_signature(row)) else row["club_id"])
     groups = plain.connected_groups({row["club_id"] for row in linked} for linked in sharing.values())
     return [(club_id, min(group), len(group)) for club_id, group in groups.items()]
+
+
+def profile_lost_dates(tables):
+    def shape(text):
+        marks = ("a" if char.isalpha() else "9" if char in "0123456789" else char for char in text.strip())
+        return re.sub("a+", "a", "".join(marks))
+
+    groups = defaultdict(list)
+    for record in tables["club_records"]:
+        debuts = [("debut_date", player["debut_date"]) for player in filter(None, record["players"] or [])]
+        for field, text in (("founding_date", record["founding_date"]), *debuts):
+            groups[record["provider"], field, shape(text or "")].append(not plain.iso(text))
+    return [(*key, len(lost), sum(lost)) for key, lost in groups.items() if key[-1] and any(lost)]
+
+
+def audit_stored_personal_data(tables):
+    found = defaultdict(list)
+    for name in ("clubs", "players"):
+        for row in tables[f"legacy_{name}"]:
+            for column, cell in row.items():
+                if isinstance(cell, str) and any(counts := plain.mask(cell)[1:]):
+                    found[name, row["run_id"], column].append((*counts, row["row_id"]))
+    for key, cells in found.items():
+        emails, cpfs, row_ids = zip(*cells)
+        yield *key, len(cells), sum(emails), sum(cpfs), min(row_ids)
