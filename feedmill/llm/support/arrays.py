@@ -91,6 +91,8 @@ def gathered(items: Iterable[Item], size: Callable[[Item], int], limit: int) ->
 
 
 def then_release(results: Iterable[Item]) -> Iterator[Item]:
-    """Pass results on, then return Arrow's spare memory to the system. An idle worker would otherwise keep it."""
+    """Pass results on, then return spare memory to the system. An idle worker would otherwise keep it."""
     yield from results
     pa.default_memory_pool().release_unused()
+    # This pool is the C heap, which NumPy uses too.
+    pa.system_memory_pool().release_unused()

@@ -27,8 +27,9 @@ from feedmill.llm.support.frames import bound_arrow_batches, unused_name, whole_
 from feedmill.llm.tokens.fragments import SPLIT_PATTERN, encode_by_fragment
 from feedmill.llm.tokens.merge_replay import MergeTable, replay_merges
 
-# One replay covers distinct words of about this many bytes, and needs some 25 times as much memory.
-_REPLAY_BYTES = 4 << 20
+# One replay covers distinct words of about this many bytes, and needs some 30 times as much memory.
+_REPLAY_BYTES = 1 << 20
+_BLOCK_BYTES = 16 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -54,7 +55,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], *, packed: bool = False,
 
     @F.arrow_udf(", ".join(map(" ".join, types.items())))
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in then_release(encode_by_fragment(batches, encode_distinct)):
+        for lists in then_release(encode_by_fragment(batches, encode_distinct, _BLOCK_BYTES)):
             ids, offsets = flat_values(lists)
             fields = [binary_array(ids.astype("<u4"), offsets) if packed else lists]
             if decoded:
