@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 def bind(expensive: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate an expression once, however often ``use`` mentions it."""
-    return F.transform(F.array(expensive), use)[0]
+    # Unlike indexing, element_at does not work out its type anew for every row.
+    return F.element_at(F.transform(F.array(expensive), use), 1)
 
 
 def through(value: Column, *sql_lambdas: str) -> Column:
@@ -16,4 +17,4 @@ def through(value: Column, *sql_lambdas: str) -> Column:
     boxed = F.array(value)
     for sql_lambda in sql_lambdas:
         boxed = F.call_function("transform", boxed, F.expr(sql_lambda))
-    return boxed[0]
+    return F.element_at(boxed, 1)

@@ -119,17 +119,17 @@ def scalar_text(value: Column) -> Column:
 def plain_csv_record(values: Sequence[Column]) -> Column:
     """The texts of values joined by commas, if all are null, integers, or strings that CSV need not quote; else null.
 
-    Most rows are such, and checking and converting one as a whole is several times as fast as going cell by cell.
+    Most rows are such, and checking and converting one as a whole is faster than going cell by cell.
     """
-    plain = r'(?: [^,"\r\n]*+|[-0-9]*+)'
-    joined = F.array_join(F.array(F.lit(""), *values), ",", "")
-    if_plain = F.get(F.regexp_extract_all(joined, F.lit(rf"(?s)\A(?=, ?(.*))(?:,{plain}){{{len(values)}}}+\z"), 1), 0)
+    text, digits = r'[^,"\r\n]*', "[-0-9]*"
+    row = rf"\A(?: |(?={digits}(?:,|\z)))((?>{text})(?>, {text}|,{digits}){{{len(values) - 1}}})\z"
+    if_plain = F.get(F.regexp_extract_all(F.array_join(F.array(*values), ",", ""), F.lit(row), 1), 0)
     return F.replace(if_plain, F.lit(", "), F.lit(","))
 
 
-def as_value(text: Column) -> Column:
-    """A text as the value that a JSON string of it would give."""
-    return F.concat(F.lit(" "), F.replace(text, F.lit('"'), F.lit('" ')))
+def as_plain_value(text: Column) -> Column:
+    """A text in the form that :func:`plain_csv_record` takes for a string."""
+    return F.concat(F.lit(" "), text)
 
 
 def object_json(value: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.binding import bind
 from feedmill.functions.cells import text_cell
 from feedmill.functions.csv_text import csv_record
-from feedmill.functions.json_values import as_value, first_present, plain_csv_record
+from feedmill.functions.json_values import as_plain_value, first_present, plain_csv_record
 from feedmill.operators.python_code import PythonConverter
 
 Converter = Callable[[Column], Column]
@@ -120,7 +120,7 @@ def _rows(output: Output, fallible: tuple[Field, ...], as_csv: bool) -> Column:
         return F.transform(slots, lambda slot, at: F.when(at.isin(texts), text_cell(slot)).otherwise(slot))
 
     def record(slots: Column) -> Column:
-        plain = plain_csv_record([slots[at] if at in texts else as_value(slots[at]) for at, _ in numbered])
+        plain = plain_csv_record([slots[at] if at in texts else as_plain_value(slots[at]) for at, _ in numbered])
         return F.coalesce(plain, bind(cells(slots), csv_record))
 
     def row(child: Column | None, index: Column) -> Column:

@@ -1,14 +1,14 @@
 """Visit every value of nested records, to any depth.
 
-A *node* is a value with its ``route`` from the root: ``/`` and the key, escaped as in RFC 6901, for a step into an
-object, and ``/~i`` and the position for a step into an array. An array or object is a node too, shown as empty.
-
-The first levels are expanded by expressions within the record's own row, each container being parsed once. The rare
-containers below them are set aside, and only those are walked in Python, where depth costs nothing extra.
+A *node* is a ``value`` with its ``route`` from the root and its ``depth``; arrays and objects are nodes too. The first
+levels are expanded by expressions within the record's own row, each container being parsed once. The rare containers
+below them are set aside, and only those are walked in Python, where depth costs nothing extra.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,84 +20,72 @@ from feedmill.functions.json_values import elements, for_python, members_of, to_
 from feedmill.operators.evaluate import evaluate_once
 
 SHALLOW_LEVELS = 5
-ARRAY_STEP = "/~i"
 
-_NODES = pa.list_(pa.struct([("route", pa.string()), ("value", pa.string())]))
+_NODES = pa.list_(pa.struct([("route", pa.string()), ("depth", pa.int32()), ("value", pa.string())]))
+
+
+@dataclass(frozen=True)
+class Notation:
+    """How a route is spelled: its start, what precedes a key and a position, and the replacements within a key."""
+
+    root: str
+    key_step: str
+    array_step: str
+    positions: bool
+    escapes: tuple[tuple[str, str], ...] = ()
+
 
+# As in $.players[].age.
+PATHS = Notation("$", ".", "[]", positions=False)
 
-def with_nodes(records: DataFrame, *, positions: bool = True) -> DataFrame:
-    """Replace the records' ``members`` by two arrays: the ``nodes`` of the first levels, and the ``deep`` ones.
 
-    Those are the non-empty containers of the last level once more, with their content, for :func:`nodes_below`.
-    Without ``positions``, all elements of an array have the same route.
+def with_nodes(records: DataFrame, notation: Notation, show: Callable[[Column], Column]) -> DataFrame:
+    """Replace the records' ``members`` by two arrays.
+
+    ``nodes`` holds what ``show`` makes of each node of the first levels. ``deep`` holds the non-empty containers of
+    the last of these, for :func:`nodes_below`.
     """
 
+    def member_nodes(route: Column, depth: Column, members: Column) -> Column:
+        def step(member: Column) -> Column:
+            key = reduce(lambda text, pair: F.replace(text, *map(F.lit, pair)), notation.escapes, member["json_key"])
+            return _node(F.concat(route, F.lit(notation.key_step), key), depth, member["value"])
+
+        return F.transform(members, step)
+
     def children(node: Column) -> Column:
-        def element(value: Column, at: Column) -> Column:
-            position = at.cast("string") if positions else F.lit("")
-            return _node(F.concat(node["route"], F.lit(ARRAY_STEP), position), value)
+        route, depth, value = node["route"], node["depth"] + 1, node["value"]
 
-        return F.coalesce(
-            _member_nodes(node["route"], members_of(node["value"])), F.transform(elements(node["value"]), element)
-        )
+        def element(item: Column, at: Column) -> Column:
+            position = [at.cast("string")] if notation.positions else []
+            return _node(F.concat(route, F.lit(notation.array_step), *position), depth, item)
 
-    def emptied(node: Column) -> Column:
-        value = node["value"]
-        shown = F.when(value.startswith("{"), "{}").when(value.startswith("["), "[]").otherwise(value)
-        return _node(node["route"], shown)
+        return F.coalesce(member_nodes(route, depth, members_of(value)), F.transform(elements(value), element))
 
     def descend(state: Column, level: Column) -> Column:
         containers = F.filter(state["front"], _has_children)
         front = F.when(level < SHALLOW_LEVELS, F.flatten(F.transform(containers, children))).otherwise(containers)
-        seen = F.concat(state["seen"], F.transform(state["front"], emptied))
-        return F.struct(seen.alias("seen"), front.alias("front"))
+        return F.struct(F.concat(state["seen"], F.transform(state["front"], show)).alias("seen"), front.alias("front"))
 
-    none = F.array().cast(from_arrow_type(_NODES))
-    outset = F.struct(none.alias("seen"), _member_nodes(F.lit(""), F.col("members")).alias("front"))
+    none = F.transform(F.array().cast(from_arrow_type(_NODES)), show)
+    outset = F.struct(none.alias("seen"), member_nodes(F.lit(notation.root), F.lit(1), F.col("members")).alias("front"))
     walked = evaluate_once(records, "_walk", F.aggregate(F.sequence(F.lit(1), F.lit(SHALLOW_LEVELS)), outset, descend))
     return walked.withColumns({"nodes": F.col("_walk.seen"), "deep": F.col("_walk.front")}).drop("_walk", "members")
 
 
-def nodes_below(deep: Column, *, positions: bool = True) -> Column:
-    """All nodes inside the ``deep`` containers of a record."""
-
-    def walk_record(starts: list[dict]) -> list[tuple]:
-        return [node for start in starts for node in _descendants(start["route"], to_python(start["value"]), positions)]
+def nodes_below(deep: Column, notation: Notation, show: Callable[[Column], Column]) -> Column:
+    """What ``show`` makes of all nodes inside the ``deep`` containers of a record. It sees containers as empty."""
 
     def walk_batch(records: pa.Array) -> pa.Array:
         with integers_of_any_length():
-            return pa.array(map(walk_record, records.to_pylist()), _NODES)
-
-    handed_over = F.transform(deep, lambda node: _node(node["route"], for_python(node["value"])))
-    return F.arrow_udf(walk_batch, from_arrow_type(_NODES))(handed_over)
+            return pa.array([list(_descendants(starts, notation)) for starts in records.to_pylist()], _NODES)
 
+    handed_over = F.transform(deep, lambda node: _node(node["route"], node["depth"], for_python(node["value"])))
+    return F.transform(F.arrow_udf(walk_batch, from_arrow_type(_NODES))(handed_over), show)
 
-def json_path(route: Column) -> Column:
-    """A route as a path such as ``$.players[].age``, with the keys as they are."""
-    dotted = F.replace(F.regexp_replace(route, f"{ARRAY_STEP}[0-9]*+", "[]"), F.lit("/"), F.lit("."))
-    return F.concat(F.lit("$"), F.replace(F.replace(dotted, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~")))
 
-
-def json_pointer(route: Column) -> Column:
-    """A route as an RFC 6901 pointer such as ``/players/0/age``."""
-    return F.replace(route, F.lit(ARRAY_STEP), F.lit("/"))
-
-
-def step_count(route: Column) -> Column:
-    """How far below the root a route leads."""
-    return F.octet_length(route) - F.octet_length(F.replace(route, F.lit("/")))
-
-
-def _node(route: Column, value: Column) -> Column:
-    return F.struct(route.alias("route"), value.alias("value"))
-
-
-def _member_nodes(route: Column, members: Column) -> Column:
-    def step(member: Column) -> Column:
-        key = F.replace(F.replace(member["json_key"], F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
-        return _node(F.concat(route, F.lit("/"), key), member["value"])
-
-    return F.transform(members, step)
+def _node(route: Column, depth: Column, value: Column) -> Column:
+    return F.struct(route.alias("route"), depth.alias("depth"), value.alias("value"))
 
 
 def _has_children(node: Column) -> Column:
@@ -105,17 +93,21 @@ def _has_children(node: Column) -> Column:
     return (value.startswith("{") | value.startswith("[")) & (F.octet_length(value) > 2)
 
 
-def _descendants(route: str, container: dict | list, positions: bool) -> Iterator[tuple[bytes, bytes | None]]:
-    pending = [(route, container)]
+def _descendants(starts: list[dict], notation: Notation) -> Iterator[tuple[bytes, int, bytes | None]]:
+    def escaped(key: str) -> str:
+        return reduce(lambda text, pair: text.replace(*pair), notation.escapes, key)
+
+    pending = [(start["route"], start["depth"] + 1, to_python(start["value"])) for start in starts]
     while pending:
-        route, container = pending.pop()
+        route, depth, container = pending.pop()
         if isinstance(container, dict):
-            steps = (("/" + key.replace("~", "~0").replace("/", "~1"), value) for key, value in container.items())
+            steps = ((notation.key_step + escaped(key), value) for key, value in container.items())
         else:
-            steps = ((f"{ARRAY_STEP}{at if positions else ''}", value) for at, value in enumerate(container))
+            steps = ((notation.array_step + str(at) * notation.positions, value) for at, value in enumerate(container))
         for step, value in steps:
             if isinstance(value, dict | list):
-                pending.append((route + step, value))
+                pending.append((route + step, depth + 1, value))
                 value = type(value)()
             marked = " " + value.replace('"', '" ') if isinstance(value, str) else json.dumps(value)
-            yield (route + step).encode(errors="replace"), None if value is None else marked.encode(errors="replace")
+            shown = None if value is None else marked.encode(errors="replace")
+            yield (route + step).encode(errors="replace"), depth, shown

@@ -14,6 +14,8 @@ from feedmill.operators.mapping import unnest
 from feedmill.sources.archive import split_lines
 from feedmill.sources.parquet import spread
 
+# No single JSON value has this, so it rules out nearly every file of JSON Lines without parsing it.
+_ONE_RECORD_AFTER_ANOTHER = r"\}\r?\n\{"
 _CHARACTER_BEYOND_ASCII = "[^\\x00-\\x7f\ufffd]"
 
 
@@ -21,7 +23,8 @@ def document_lines(files: DataFrame) -> DataFrame:
     """The objects of files that are one JSON array or object laid out over several lines, each as a line of its own."""
     content = F.regexp_replace(F.make_valid_utf8(F.col("file_bytes").cast("string")), rf"\A{BYTE_ORDER_MARK}", "")
     text = F.col("text")
-    documents = evaluate_once(files, "text", trim_white_space(content)).where(text.contains("\n"))
+    candidates = files.where(~F.col("file_bytes").cast("string").rlike(_ONE_RECORD_AFTER_ANOTHER))
+    documents = evaluate_once(candidates, "text", trim_white_space(content)).where(text.contains("\n"))
     values = bind(mark_strings(text), lambda value: F.coalesce(elements(value), F.array(value)))
     records = documents.where(is_json(text)).select("file_id", F.posexplode(values).alias("record_index", "value"))
     return records.select("file_id", "record_index", object_json(F.col("value")).alias("line_text")).dropna()

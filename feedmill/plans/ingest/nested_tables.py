@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from feedmill.clubs.feed import accepted_members
 from feedmill.clubs.tables import unpacked_deliveries
-from feedmill.functions.json_values import value_text
-from feedmill.operators.walk import ARRAY_STEP, json_path, json_pointer, nodes_below, with_nodes
+from feedmill.functions.json_values import scalar_text
+from feedmill.operators.walk import Notation, nodes_below, with_nodes
 from feedmill.sources.archive import unpacked_id
 from feedmill.sources.lines import read_numbered_lines
 from feedmill.sources.parquet import store
@@ -14,6 +14,8 @@ from feedmill.sources.publication import Publication
 from feedmill.sources.workspace import materialize, work_folder, working_data
 
 _LINE = ("source_file", "line_number")
+# RFC 6901 pointers in which positions are marked, to tell them from keys that are numbers.
+_ROUTES = Notation("", "/", "/~i", positions=True, escapes=(("~", "~0"), ("/", "~1")))
 
 
 def linked_rows(records: DataFrame) -> DataFrame:
@@ -23,20 +25,21 @@ def linked_rows(records: DataFrame) -> DataFrame:
     by ``row_pointer`` and linked to the row around it by ``parent_pointer``. ``cells`` maps the pointer of each of its
     strings, numbers and booleans, relative to the row, to their text. No group is larger than a line.
     """
-    walked = materialize(with_nodes(records.select(*_LINE, "members")), "nodes")
-    root = F.struct(F.lit("").alias("route"), F.lit("{}").alias("value"))
+    walked = materialize(with_nodes(records.select(*_LINE, "members"), _ROUTES, _route_and_text), "nodes")
+    root = F.struct(F.lit("").alias("route"), F.lit(None).cast("string").alias("text"))
     shallow = walked.select(*_LINE, F.inline(F.array_append("nodes", root)))
-    nodes = shallow.union(walked.where(F.size("deep") > 0).select(*_LINE, F.inline(nodes_below(F.col("deep")))))
+    below = nodes_below(F.col("deep"), _ROUTES, _route_and_text)
+    nodes = shallow.union(walked.where(F.size("deep") > 0).select(*_LINE, F.inline(below)))
 
-    route, value, row = F.col("route"), F.col("value"), F.col("row")
-    cell = F.when(~value.isin("{}", "[]"), F.struct(F.substr(route, F.length(row) + 1), value_text(value)))
+    route, row = F.col("route"), F.col("row")
+    cell = F.when(F.isnotnull("text"), F.struct(F.substr(route, F.length(row) + 1), "text"))
     rows = nodes.withColumn("row", _row_holding(route)).groupBy(*_LINE, row).agg(F.collect_list(cell).alias("cells"))
     parent = F.when(row != "", _row_holding(F.regexp_replace(row, r"/[^/]*+\z", "")))
     return rows.select(
         *_LINE,
-        json_pointer(row).alias("row_pointer"),
-        json_path(row).alias("table_path"),
-        json_pointer(parent).alias("parent_pointer"),
+        _pointer(row).alias("row_pointer"),
+        _path(row).alias("table_path"),
+        _pointer(parent).alias("parent_pointer"),
         F.map_from_entries(F.sort_array("cells")).alias("cells"),
     )
 
@@ -73,9 +76,22 @@ def normalize_nested_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _route_and_text(node: Column) -> Column:
+    return F.struct(node["route"].alias("route"), scalar_text(node["value"]).alias("text"))
+
+
+def _pointer(route: Column) -> Column:
+    return F.replace(route, F.lit(_ROUTES.array_step), F.lit("/"))
+
+
+def _path(route: Column) -> Column:
+    dotted = F.replace(F.regexp_replace(route, f"{_ROUTES.array_step}[0-9]++", "[]"), F.lit("/"), F.lit("."))
+    return F.concat(F.lit("$"), F.replace(F.replace(dotted, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~")))
+
+
 def _row_holding(route: Column) -> Column:
     """The route up to its last step into an array; empty, for the record itself, if it has none."""
-    return F.regexp_extract(route, rf"(?s)\A.*{ARRAY_STEP}[0-9]++", 0)
+    return F.regexp_extract(route, rf"(?s)\A.*{_ROUTES.array_step}[0-9]++", 0)
 
 
 def _table_id(table_path: Column) -> Column:

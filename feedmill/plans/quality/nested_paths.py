@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from feedmill.clubs.tables import read_messages
 from feedmill.functions.json_values import json_type
 from feedmill.operators.classify import members_in
-from feedmill.operators.evaluate import evaluate_once
-from feedmill.operators.walk import json_path, nodes_below, step_count, with_nodes
+from feedmill.operators.walk import PATHS, nodes_below, with_nodes
 from feedmill.sources.workspace import materialize
 
 
@@ -16,14 +15,14 @@ def shallow_counts(lines: DataFrame) -> DataFrame:
 
     The ``deep`` containers of a record that has any are passed on as a row of their own, with the lines that have them.
     """
-    walked = with_nodes(members_in(lines).select("members"), positions=False)
+    walked = with_nodes(members_in(lines).select("members"), PATHS, _field)
     return _field_counts(walked.withColumn("line_count", F.lit(1)))
 
 
 def nested_paths(lines: DataFrame) -> DataFrame:
     """For each path such as ``$.players[].age``, its depth and type: how many values and how many lines have it."""
     shallow = materialize(shallow_counts(lines), "paths")
-    below = nodes_below(F.col("deep"), positions=False).alias("nodes")
+    below = nodes_below(F.col("deep"), PATHS, _field).alias("nodes")
     none_left = F.slice("deep", 1, 0).alias("deep")
     deep = _field_counts(shallow.where(F.isnotnull("deep")).select(below, none_left, "line_count"))
     depth, kind, path = (F.split("field", " ", 3)[part] for part in range(3))
@@ -36,17 +35,15 @@ def discover_nested_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return nested_paths(read_messages(spark, data_dir))
 
 
-def _field_counts(walked: DataFrame) -> DataFrame:
-    """A field is a depth, type and path in one string, since only plain values are made distinct by hashing."""
+def _field(node: Column) -> Column:
+    """A depth, type and path in one string, since only plain values are made distinct by hashing."""
+    return F.concat_ws(" ", node["depth"], json_type(node["value"], numbers="number"), node["route"])
 
-    def describe(node: Column) -> Column:
-        route = node["route"]
-        return F.concat_ws(" ", step_count(route), json_type(node["value"], numbers="number"), json_path(route))
 
-    fields, lines = F.col("fields"), F.col("line_count")
+def _field_counts(walked: DataFrame) -> DataFrame:
+    fields, lines = F.col("nodes"), F.col("line_count")
     then_distinct = F.concat(fields, F.array_distinct(fields), F.array(F.lit(None).cast("string")))
-    described = evaluate_once(walked, "fields", F.transform("nodes", describe))
-    entries = described.select("deep", lines, F.size(fields).alias("values"), F.posexplode(then_distinct))
+    entries = walked.select("deep", lines, F.size(fields).alias("values"), F.posexplode(then_distinct))
     deep = F.when(F.isnull("col") & (F.size("deep") > 0), F.col("deep")).alias("deep")
     is_value = F.col("pos") < F.col("values")
     return entries.groupBy(F.col("col").alias("field"), deep).agg(
