@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedmill.functions.dates import DATE_LAYOUTS, iso_date
-from feedmill.functions.json_values import elements, string_value, value_text
+from feedmill.functions.dates import DATE_LAYOUTS, ISO_LAYOUT, SURELY_ISO, parse_date
+from feedmill.functions.json_values import elements, plain_strings_joined, string_matching, string_value, value_text
 from feedmill.functions.text import join_texts, or_empty, trim_white_space
 
 # The text of each non-string value that a list shown to people leaves out.
@@ -20,12 +20,14 @@ def text_cell(value: Column) -> Column:
 
 def date_cell(value: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
     """A date string as ISO text. Invalid dates and non-strings give the empty string."""
-    return iso_date(string_value(value), layouts)
+    converted = or_empty(parse_date(string_value(value), layouts))
+    return F.coalesce(string_matching(value, SURELY_ISO), converted) if layouts[0] == ISO_LAYOUT else converted
 
 
 def list_cell(value: Column, separator: str = "|") -> Column:
     """The non-null elements of an array, joined without trimming or escaping. Non-arrays give the empty string."""
-    return join_texts(F.transform(elements(value), value_text), separator)
+    one_by_one = join_texts(F.transform(elements(value), value_text), separator)
+    return F.coalesce(plain_strings_joined(value, separator), one_by_one)
 
 
 def list_display(value: Column) -> Column:

@@ -10,10 +10,11 @@ from feedmill.functions.text import WHITE_SPACE, or_empty
 
 # The accepted date layouts, tried in order. Y is a four-digit year; M and D have one or two digits.
 DATE_LAYOUTS = ("Y-M-D", "D/M/Y", "Y/M/D")
+ISO_LAYOUT = "Y-M-D"
+# Most dates arrive as ISO text, and all but the 29th of February need no calendar to be valid.
+SURELY_ISO = "(?!0000)[0-9]{4}-(?!02-(?:29|3)|(?:0[469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
 
 _PART_PATTERNS = {"Y": "(?!0000)([0-9]{4})", "M": "([0-9]{1,2})", "D": "([0-9]{1,2})"}
-# Most dates arrive as ISO text, and up to the 28th of a month they need no calendar to be valid.
-_SURELY_ISO = r"\A(?!0000)[0-9]{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])\z"
 
 
 def parse_date(text: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
@@ -30,7 +31,8 @@ def parse_date(text: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
 def iso_date(text: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
     """A date as ``yyyy-MM-dd`` text, or the empty string where :func:`parse_date` finds none."""
     converted = or_empty(parse_date(text, layouts))
-    return F.when(text.rlike(_SURELY_ISO), text).otherwise(converted) if layouts[0] == "Y-M-D" else converted
+    unchanged = F.when(text.rlike(rf"\A{SURELY_ISO}\z"), text)
+    return unchanged.otherwise(converted) if layouts[0] == ISO_LAYOUT else converted
 
 
 def _layout_rewrite(layouts: Sequence[str]) -> tuple[str, str]:

@@ -116,14 +116,14 @@ def scalar_text(value: Column) -> Column:
     )
 
 
-def plain_csv_record(values: Sequence[Column]) -> Column:
-    """The texts of values joined by commas, if all are null, integers, or strings that CSV need not quote; else null.
+def plain_csv_record(values: Column, count: int) -> Column:
+    """An array of ``count`` values joined by commas, if all are null, integers, or strings that CSV need not quote.
 
-    Most rows are such, and checking and converting one as a whole is faster than going cell by cell.
+    Otherwise null. Most rows are such, and checking and converting one as a whole is faster than going cell by cell.
     """
     text, digits = r'[^,"\r\n]*', "[-0-9]*"
-    row = rf"\A(?: |(?={digits}(?:,|\z)))((?>{text})(?>, {text}|,{digits}){{{len(values) - 1}}})\z"
-    if_plain = F.get(F.regexp_extract_all(F.array_join(F.array(*values), ",", ""), F.lit(row), 1), 0)
+    row = rf"\A(?: |(?={digits}(?:,|\z)))((?>{text})(?>, {text}|,{digits}){{{count - 1}}})\z"
+    if_plain = F.get(F.regexp_extract_all(F.array_join(values, ",", ""), F.lit(row), 1), 0)
     return F.replace(if_plain, F.lit(", "), F.lit(","))
 
 
@@ -132,6 +132,23 @@ def as_plain_value(text: Column) -> Column:
     return F.concat(F.lit(" "), text)
 
 
+def from_plain_value(value: Column) -> Column:
+    """The text that :func:`as_plain_value` was given."""
+    return F.substr(value, F.lit(2))
+
+
+def string_matching(value: Column, pattern: str) -> Column:
+    """The content of a string that matches a pattern as a whole; else null. The pattern must admit no double quote."""
+    return F.when(value.rlike(rf"\A (?:{pattern})\z"), from_plain_value(value))
+
+
+def plain_strings_joined(value: Column, separator: str) -> Column:
+    """The elements of an array joined without parsing it, if all are strings that need no escape; else null."""
+    between_outer_quotes = F.substr(value, F.lit(len('[" ') + 1), F.length(value) - len('[" "]'))
+    joined = F.replace(between_outer_quotes, F.lit('"," '), F.lit(separator))
+    return F.when(value.rlike(r'\A\[" [^"\\]*+"(?:," [^"\\]*+")*+\]\z'), joined)
+
+
 def object_json(value: Column) -> Column:
     """An object as one line of JSON; null for any other value."""
     return F.when(value.startswith("{"), _unmark(unfold(value)))

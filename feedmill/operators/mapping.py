@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.binding import bind
 from feedmill.functions.cells import text_cell
 from feedmill.functions.csv_text import csv_record
-from feedmill.functions.json_values import as_plain_value, first_present, plain_csv_record
+from feedmill.functions.json_values import as_plain_value, first_present, from_plain_value, plain_csv_record
 from feedmill.operators.python_code import PythonConverter
 
 Converter = Callable[[Column], Column]
@@ -117,11 +117,13 @@ def _rows(output: Output, fallible: tuple[Field, ...], as_csv: bool) -> Column:
     texts = [at for at, field in numbered if field.convert is text_cell]
 
     def cells(slots: Column) -> Column:
-        return F.transform(slots, lambda slot, at: F.when(at.isin(texts), text_cell(slot)).otherwise(slot))
+        def finish(slot: Column, at: Column) -> Column:
+            return F.when(at.isin(texts), text_cell(slot)).otherwise(from_plain_value(slot))
+
+        return F.transform(slots, finish)
 
     def record(slots: Column) -> Column:
-        plain = plain_csv_record([slots[at] if at in texts else as_plain_value(slots[at]) for at, _ in numbered])
-        return F.coalesce(plain, bind(cells(slots), csv_record))
+        return F.coalesce(plain_csv_record(slots, len(numbered)), bind(cells(slots), csv_record))
 
     def row(child: Column | None, index: Column) -> Column:
         def value(field: Field) -> Column:
@@ -132,7 +134,7 @@ def _rows(output: Output, fallible: tuple[Field, ...], as_csv: bool) -> Column:
                 return F.get(F.col(_OUTCOME.format(fallible.index(field)))["cells"], index if field.from_child else 0)
             return field.convert(value(field))
 
-        slots = F.array(*(value(field) if at in texts else cell(field).cast("string") for at, field in numbered))
+        slots = F.array(*(value(f) if at in texts else as_plain_value(cell(f).cast("string")) for at, f in numbered))
         if as_csv:
             return bind(slots, record)
         return F.struct(index.alias("child_index"), cells(slots).alias("cells"))

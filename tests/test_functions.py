@@ -3,6 +3,7 @@
 All emails, taxpayer numbers and broken lines here are made up for the tests.
 """
 
+import calendar
 import json
 import random
 import sys
@@ -163,6 +164,22 @@ def test_whole_rows_are_encoded_as_they_would_be_cell_by_cell(spark):
         assert found == ([plain.csv_record(line.club_cells)], [plain.csv_record(line.player_cells[0])])
 
 
+def test_an_iso_date_is_kept_only_if_the_calendar_has_it(spark):
+    days = list(product([0, 1900, 2023, 2024], range(14), range(33)))
+    texts = [f"{year:04d}-{month:02d}-{day:02d}" for year, month, day in days]
+    real = [year and 1 <= month <= 12 and 1 <= day <= calendar.monthrange(year, month)[1] for year, month, day in days]
+    expected = [text if is_real else "" for text, is_real in zip(texts, real)]
+    assert converted(spark, date_cell, map(json.dumps, texts)) == applied(spark, iso_date, texts) == expected
+
+
+def test_lists_of_strings_are_joined_whatever_they_hold(spark):
+    draw = random.Random(4)
+    pieces = [*'aaé  ,,[]|"\\\n\U0001f600', '","', '"," ']
+    lists = [["".join(draw.choices(pieces, k=draw.randrange(4))) for _ in range(at % 4)] for at in range(2_000)]
+    lists.append(["x"] * 50_000)
+    assert converted(spark, list_cell, map(json.dumps, lists)) == list(map("|".join, lists))
+
+
 def test_the_size_limit_counts_bytes_before_trimming(spark):
     lines = classified(spark, ['{"é":12}', '{"é":123}', "{}" + " " * 8, " " * 10], max_line_bytes=10)
     assert rows_of(lines.select("status", "payload")) == [("accepted", None), *[("oversize", None)] * 3]
