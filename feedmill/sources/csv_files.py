@@ -2,6 +2,7 @@
 
 import csv
 import io
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -11,13 +12,16 @@ from pyspark.sql.types import StringType, StructField, StructType
 from feedmill.functions.csv_text import RECORD_END
 from feedmill.functions.text import BYTES_AS_TEXT
 from feedmill.operators.numbering import count_within_splits, split_columns, split_offsets, with_numbers
-from feedmill.session import shuffle_partitions
 from feedmill.sources.filesystem import literal
 
+PART_BYTES = 128 << 20
+
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _IDS_PER_PARTITION = 2**33
 # Part files are numbered with five digits; beyond that, name order is no longer written order.
 _MAX_ORDERED_PARTS = 100_000
+# The share of rows from which an output's size is estimated. It steers the number of parts and never their content.
+_PROBE_SHARE = 0.01
 
 
 def header_record(header: Sequence[str]) -> str:
@@ -35,14 +39,21 @@ def write_csv(rows: DataFrame, record: Column, header: Sequence[str], path: str)
     _write_records(_one_record(rows.sparkSession, title).union(body), path)
 
 
-def write_csv_in_order(rows: DataFrame, record: Column, header: Sequence[str], path: str, order: Sequence[str]) -> None:
+def write_csv_in_order(
+    rows: DataFrame,
+    record: Column,
+    header: Sequence[str],
+    path: str,
+    order: Sequence[str],
+    part_bytes: int = PART_BYTES,
+) -> None:
     """Write sorted records so that the part files, joined in name order, are one CSV with a single header.
 
     The first ``order`` column must not be null: the header is the one record in which it is, and so sorts first.
+    Parts have about ``part_bytes`` each, or less where that would leave cores idle.
     """
-    spark = rows.sparkSession
-    parts = min(shuffle_partitions(spark), _MAX_ORDERED_PARTS)
-    title = _one_record(spark, header_record(header))
+    parts = _part_count(rows, record, part_bytes)
+    title = _one_record(rows.sparkSession, header_record(header))
     records = rows.select(record.alias("record"), *order).unionByName(title, allowMissingColumns=True)
     _write_records(records.repartitionByRange(parts, *order).sortWithinPartitions(*order).select("record"), path)
 
@@ -66,6 +77,12 @@ def read_csv_in_order(spark: SparkSession, path: str, columns: Sequence[str]) ->
     return numbered.select((F.col("record_number") - 1).alias("record_number"), *columns)
 
 
+def _part_count(rows: DataFrame, record: Column, part_bytes: int) -> int:
+    probed = rows.sample(_PROBE_SHARE, seed=0).agg(F.sum(F.octet_length(record) + len(RECORD_END))).first()[0] or 0
+    by_size = math.ceil(probed / _PROBE_SHARE / part_bytes)
+    return min(max(by_size, rows.sparkSession.sparkContext.defaultParallelism), _MAX_ORDERED_PARTS)
+
+
 def _reader(spark: SparkSession, columns: Sequence[str]) -> DataFrameReader:
     schema = StructType([StructField(name, StringType()) for name in columns])
     quoting = {"escape": '"', "charToEscapeQuoteEscaping": '"'}

@@ -94,6 +94,15 @@ def test_ordered_parts_join_into_one_csv(spark, tmp_path, awkward_rows):
     assert sorted(rows_of(read_back)) == [(at, *row) for at, row in enumerate([header, *awkward_rows])]
 
 
+def test_ordered_parts_are_sized_by_bytes_whatever_the_shuffle_setting(spark, tmp_path, settings):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    record = F.format_string("%08d", "id")
+    write_csv_in_order(spark.range(100_000), record, ["N"], str(tmp_path / "out"), ["id"], part_bytes=40_000)
+    parts = part_bytes(tmp_path / "out")
+    assert max(map(len, parts)) < 60_000
+    assert b"".join(parts) == python_csv([["N"], *([f"{number:08d}"] for number in range(100_000))])
+
+
 def test_a_csv_without_rows_has_its_header(spark, tmp_path):
     nothing = spark.createDataFrame([], "a string")
     write_csv(nothing, F.col("a"), ["A"], str(tmp_path / "any"))
