@@ -13,20 +13,22 @@ from feedmill.operators.classify import (
     has_status,
 )
 
+INVALID_COUNTER = "linhas_json_invalido"
 DEAD_LETTER_COUNTER = "linhas_dlq"
 PARENT_COUNTER = "clubes_escritos"
 CHILD_COUNTER = "jogadores_escritos"
+ERROR_COUNTER = "erros_processamento"
 
 # The counters under the names that the report uses, each with the statuses of the lines that it counts.
 _COUNTED_STATUSES = {
     "linhas_lidas": (BLANK, *INVALID_STATUSES, FILTERED, ACCEPTED, ERROR),
     "linhas_vazias": (BLANK,),
-    "linhas_json_invalido": INVALID_STATUSES,
+    INVALID_COUNTER: INVALID_STATUSES,
     DEAD_LETTER_COUNTER: DEAD_LETTER_STATUSES,
     "clubes_filtrados": (FILTERED,),
     PARENT_COUNTER: (ACCEPTED,),
     CHILD_COUNTER: (ACCEPTED,),
-    "erros_processamento": (ERROR,),
+    ERROR_COUNTER: (ERROR,),
 }
 COUNTER_NAMES = tuple(_COUNTED_STATUSES)
 

@@ -66,7 +66,7 @@ class Ingested:
                 rows = output_rows(self.stored, output.name, SCAN_ORDER)
                 write_output(rows, output.csv_record(), output, f"{folder}/{output.name}.csv", ordered)
             write_dead_letters(self.rejects(), folder, ordered=ordered)
-            describe_run(folder, self.feed, self.report(), ordered)
+            describe_run(spark, folder, self.feed, self.report().first().asDict(), ordered)
         return FeedRun(spark, folder)
 
 

@@ -94,6 +94,16 @@ def test_an_empty_file_gives_all_outputs(spark, tmp_path):
     assert rows_of(run.report()) == [(0,) * 8]
 
 
+def test_valid_lines_give_no_faults_unless_a_converter_raises(spark, tmp_path):
+    path = tmp_path / "clubs.jsonl"
+    path.write_text('{"championship":"SERIE A","name":"7"}\n{"championship":"SERIE A","name":"seven"}\n')
+    clean = run_feed(spark, str(path))
+    assert clean.faults().isEmpty() and clean.dead_letters().isEmpty()
+    strict = replace(CLUB_FEED, parents=CLUBS.with_converter("club_name", PythonConverter(lambda name: str(int(name)))))
+    faults = run_feed(spark, str(path), feed=strict).faults()
+    assert faults.schema == clean.faults().schema and rows_of(faults.select("line_number", "status")) == [(2, "error")]
+
+
 def test_an_interrupted_first_run_leaves_nothing(spark, feed_file, tmp_path):
     def interrupt(name):
         raise KeyboardInterrupt
