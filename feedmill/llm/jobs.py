@@ -2,7 +2,7 @@
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -15,6 +15,7 @@ from feedmill.llm.scoring.language_model import LanguageModel
 from feedmill.llm.scoring.vocabulary import Vocabulary
 from feedmill.llm.search.neighbours import Index
 from feedmill.llm.sharding import shard_equal_texts_together
+from feedmill.llm.support.ranking import with_sorted_rank
 from feedmill.llm.tokens import byte_bpe
 from feedmill.llm.tokens.token_files import read_token_files, write_token_files
 from feedmill.sources.filesystem import input_bytes
@@ -50,8 +51,8 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
 
 def standard_mix(docs: DataFrame, size: Column | None = None) -> DataFrame:
     """Mix documents under the production weights and budget. The null source comes last in the order of names."""
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(SOURCE_WEIGHTS)
-    weights = docs.select("source").distinct().withColumn("weight", F.lit(list(SOURCE_WEIGHTS))[turn])
+    sources = with_sorted_rank(docs.select("source").distinct(), "rank", F.asc_nulls_last("source"))
+    weights = sources.withColumn("weight", F.lit(list(SOURCE_WEIGHTS))[F.col("rank") % len(SOURCE_WEIGHTS)])
     return mix_sources(docs, weights, budget_share=MIX_BUDGET_SHARE, max_epochs=MIX_MAX_EPOCHS, size=size)
 
 

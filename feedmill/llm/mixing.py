@@ -31,17 +31,19 @@ def capped_targets(sources: DataFrame, budget_share: float, max_epochs: int) ->
     """Add a ``target`` to a table of one ``source_size`` and ``weight`` per source.
 
     The sources share ``budget_share`` times the sum of all sizes by weight. No target exceeds ``max_epochs`` times its
-    source's size; the excess goes to the others by weight. The windows here see one row per source.
+    source's size; the excess goes to the others by weight until none is above. Each pass is one aggregate that caps all
+    sources then above, so the sources may be as many as the documents. They should be stored.
     """
     cap, weight = F.col("source_size") * max_epochs, F.col("weight")
-    everything = Window.partitionBy()
-    capped_sooner = Window.orderBy(F.asc_nulls_last(F.try_divide(cap, weight)), "source")
-    spent = F.sum(cap).over(capped_sooner.rowsBetween(Window.unboundedPreceding, 0)) - cap
-    weight_left = F.sum(weight).over(capped_sooner.rowsBetween(0, Window.unboundedFollowing))
-    # Tokens per unit of weight if exactly the earlier sources are capped. The true level is the highest of these.
-    level = F.try_divide(F.sum("source_size").over(everything) * budget_share - spent, weight_left)
-    target = F.least(cap, weight * F.coalesce(F.max("level").over(everything), F.lit(0.0)))
-    return sources.withColumn("level", level).withColumn("target", target).drop("level")
+    # Tokens per unit of weight. It only rises, and stands still once a pass caps no further source.
+    level = 0.0
+    while True:
+        capped = cap <= weight * level
+        left = F.sum("source_size") * budget_share - F.sum(F.when(capped, cap).otherwise(0))
+        (raised,) = sources.agg(F.try_divide(left, F.sum(F.when(~capped, weight)))).first()
+        if raised is None or raised <= level:
+            return sources.withColumn("target", F.least(cap, weight * level))
+        level = raised
 
 
 def mix_sources(
@@ -121,7 +123,8 @@ def _plan(keyed: DataFrame, weights: DataFrame, budget_share: float, max_epochs:
         source = F.struct(F.col("source").cast("string").alias("name")).alias("source")
         given = weights.groupBy(source).agg(F.max("weight").cast("double").alias("weight"))
         weighted = sizes.join(given, "source", "left").withColumn("weight", F.greatest("weight", F.lit(0.0)))
-        budgets = histogram.join(capped_targets(weighted, budget_share, max_epochs).drop("weight"), "source")
+        targets = capped_targets(materialize(weighted, "sources"), budget_share, max_epochs)
+        budgets = histogram.join(targets.drop("weight"), "source")
 
         # A source with n tokens has fewer than sqrt(2n) + 1 different lengths, which bounds each group.
         fitted = budgets.groupBy("source").applyInArrow(fit_source, f"{budgets.schema.toDDL()}, passes int, picks long")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmill.sources.workspace import materialize
+
 # A group is ranked in this many slices, which tasks sort independently.
 SLICES = 4096
 
@@ -30,3 +32,12 @@ def with_rank(rows: DataFrame, name: str, groups: Sequence[str], first_by: Seque
     before = sliced.groupBy(*cell).count().select(*cell, rows_before(groups, [*first_by, "_slice"]).alias("_before"))
     inside = F.row_number().over(Window.partitionBy(*cell).orderBy("draw", *rows.columns)) - 1
     return sliced.join(before, cell).select(*rows.columns, (F.col("_before") + inside).alias(name))
+
+
+def with_sorted_rank(rows: DataFrame, name: str, order: Column) -> DataFrame:
+    """Number rows from 0 in an ``order`` that has no ties. Only one count per sorted range meets in one task."""
+    place = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    placed = materialize(rows.orderBy(order).withColumns(place), "sorted")
+    ranges = placed.groupBy("_range").agg(F.count("*").alias("count"), F.min("_position").alias("first"))
+    offsets = ranges.select("_range", (rows_before([], ["_range"]) - F.col("first")).alias("_offset"))
+    return placed.join(offsets, "_range").select(*rows.columns, (F.col("_position") + F.col("_offset")).alias(name))

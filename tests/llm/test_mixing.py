@@ -6,11 +6,14 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from feedmill.llm import mixing
 from feedmill.llm.jobs import mix_to_weights, standard_mix
-from feedmill.llm.mixing import fit_budget, mix_sources
-from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words
+from feedmill.llm.mixing import capped_targets, fit_budget, mix_sources
+from feedmill.llm.support.ranking import with_sorted_rank
+from feedmill.sources.workspace import materialize
+from tests.llm.corpus import documents, odd_rows, plan, prose, with_clashing_columns, words
 from tests.support.tables import assert_same_rows, rows_of
 
 
@@ -18,11 +21,12 @@ def expected_targets(sizes):
     """Cap and reshare, one source at a time."""
     weights = dict(zip(sorted(sizes, key=lambda source: (source is None, source or "")), cycle([5, 2, 1])))
     budget, targets = 1.5 * sizes.total(), {}
-    while over := [name for name in weights if budget * weights[name] / sum(weights.values()) > 2 * sizes[name]]:
+    weight_left = sum(weights.values())
+    while over := [name for name in weights if budget * weights[name] / weight_left > 2 * sizes[name]]:
         targets[over[0]] = 2 * sizes[over[0]]
         budget -= targets[over[0]]
-        del weights[over[0]]
-    return targets | {name: budget * weight / sum(weights.values()) for name, weight in weights.items()}
+        weight_left -= weights.pop(over[0])
+    return targets | {name: budget * weight / weight_left for name, weight in weights.items()}
 
 
 def totals(pairs):
@@ -87,5 +91,21 @@ def test_the_seed_chooses_among_equal_lengths_and_unweighted_sources_get_nothing
     assert one != other and len(one) == len(other) == 50 and all(at % 2 == 0 for at in one | other)
 
 
+def test_many_sources_are_ranked_by_code_point_across_tasks(spark, as_on_a_cluster):
+    names = sorted(f"{first}{at}" for first in "aZé\uffee\U0001f600" for at in range(400))
+    sources = spark.createDataFrame([(name,) for name in [None, *names[::-1]]], "source string")
+    ranked = with_sorted_rank(sources, "rank", F.asc_nulls_last("source"))
+    assert sorted(rows_of(ranked.select("rank", "source"))) == list(enumerate([*names, None]))
+
+
+def test_the_excess_of_many_sources_is_reshared_without_gathering_them(spark):
+    sizes = Counter({f"{at:04d}": 10**7 // (at + 1) * (at % 50 > 0) for at in range(1_500)})
+    rows = [(*source, weight) for source, weight in zip(sizes.items(), cycle([5.0, 2.0, 1.0]))]
+    sources = materialize(spark.createDataFrame(rows, ["source", "source_size", "weight"]), "sources")
+    targets = capped_targets(sources, 1.5, 2).select("source", "target")
+    assert dict(rows_of(targets)) == pytest.approx(expected_targets(sizes)) and "Exchange" not in plan(targets)
+    assert capped_targets(sources.where("source < '0005'"), 3, 2).where("target <> 2 * source_size").isEmpty()
+
+
 def test_an_empty_table(spark):
     assert standard_mix(documents(spark, [])).isEmpty()
