@@ -2,17 +2,20 @@
 
 :func:`fold` respells just those parts in a form that the parser takes, and :func:`unfold` restores them wherever a
 container becomes text again. Both work on marked text, in which every string starts with a space, so the strings that
-they insert cannot be mistaken for data. Folding never changes whether a text is valid.
+they insert cannot be mistaken for data. Folding never changes whether a text is valid, and :func:`parse_or_fold`
+resorts to it only for a text that the parser has refused.
 
 * ``"<long key>":`` becomes ``"key":"<long key>","of":``.
 * A long integer is put in quotes. It reads as the same digits, without a quadratic trip through binary.
 * A deep container becomes ``["~<its text in hex>","~"]``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedmill.functions.binding import through
+from feedmill.functions.binding import bind, through
 
 _UNLIMITED = str(2**31 - 1)
 STRICT_UNLIMITED = {
@@ -23,14 +26,18 @@ STRICT_UNLIMITED = {
     "maxNestingDepth": _UNLIMITED,
 }
 
-# A container at the first depth is folded if it reaches the second. The parser stops at 1,000.
+# The parser gives no container as text that is deeper than this.
+MAX_PARSED_DEPTH = 1_000
+# A container at the first depth is folded if it reaches the second.
 _FOLD_DEPTH, SAFE_DEPTH = 500, 900
 # No shorter text has anything to fold.
 MIN_FOLDED_BYTES = 2 * SAFE_DEPTH
+# An integer with more digits than the first number holds a whole probe of the second, wherever the probes start.
+_LONG_DIGITS, _PROBE_BYTES = 5_000, 100
 
 STRING = r'"(?:[^"\\]++|\\.)*+"'
 _SHORT_STRING = r'"(?:[^"\\]|\\.){0,20000}+"'
-_LONG_INTEGER = r"(?<![^:,\[\s])-?[1-9][0-9]{5000,}+(?=\s*+(?:[,\]}]|\z))"
+_LONG_INTEGER = rf"(?<![^:,\[\s])-?[1-9][0-9]{{{_LONG_DIGITS},}}+(?=\s*+(?:[,\]}}]|\z))"
 _UP_TO_LONG_KEY = rf'\G((?:[^"]++|{STRING}(?!\s*+:)|{_SHORT_STRING})*+)({STRING})'
 _UP_TO_LONG_INTEGER = rf'\G((?:{STRING}|(?!{_LONG_INTEGER})[^"])*+)({_LONG_INTEGER})'
 _MANY_BRACKETS = rf"\A(?:[^\[{{]*+[\[{{]){{{SAFE_DEPTH}}}+"
@@ -72,9 +79,32 @@ _FOLDED_RUNS = rf"""runs -> array_join(transform(runs, (run, n) -> CASE
         map{sum(STRICT_UNLIMITED.items(), ())}).valid
     THEN '["~' || hex(regexp_replace(array_join(run, ''), r'({STRING})|\s++', '$1')) || '","~"]'
     ELSE 'invalid' END), '')"""
+_PROBED_FOR_DIGITS = rf"""bytes -> exists(
+    sequence(1, length(bytes), {_LONG_DIGITS - _PROBE_BYTES}),
+    at -> string(substring(bytes, at, {_PROBE_BYTES})) RLIKE r'\A[0-9]{{{_PROBE_BYTES}}}')"""
 _UNFOLDED_RUNS = "runs -> array_join(transform(runs, (run, n) -> if(n % 2 = 0, run, string(unhex(run)))), '')"
 
 
+def parse_or_fold(marked: Column, parse: Callable[[Column], Column], parsed_type: str) -> Column:
+    """Parse a text as it is and, only if that gives null, once more folded.
+
+    The parser does not refuse a very long integer but takes quadratic time over it, so a few bytes in every five
+    thousand are probed for digits, and a text that may hold one is folded at once.
+    """
+
+    def in_turn(text: Column) -> Column:
+        size = F.octet_length(text)
+        may_be_slow = (size > _LONG_DIGITS) & through(text.cast("binary"), _PROBED_FOR_DIGITS)
+        foldings = F.when(size < MIN_FOLDED_BYTES, F.lit([False])).when(may_be_slow, F.lit([True]))
+
+        def attempt(parsed: Column, folding: Column) -> Column:
+            return F.coalesce(parsed, parse(F.when(folding, fold(text)).otherwise(text)))
+
+        return F.aggregate(foldings.otherwise(F.lit([False, True])), F.lit(None).cast(parsed_type), attempt)
+
+    return bind(marked, in_turn)
+
+
 def fold(marked: Column) -> Column:
     """The same JSON within the parser's limits."""
     keys_folded = F.regexp_replace(marked, _UP_TO_LONG_KEY, '$1"key":$2,"of"')

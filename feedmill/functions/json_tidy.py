@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 
 from feedmill.functions.binding import through
-from feedmill.functions.json_limits import SAFE_DEPTH, STRING
+from feedmill.functions.json_limits import MAX_PARSED_DEPTH, STRING
 
 # A surrogate pair, or one escaped character that JSON also allows unescaped.
 _NEEDLESS_ESCAPE = r"(?i:\\ud[89ab]..\\ud[c-f]..|\\u(?!00[01]|0022|005c|d[89a-f])....)"
@@ -27,7 +27,7 @@ _LAST_MEMBERS = """concat('{', array_join(sort_array(transform(
     by_key -> filter(by_key, (entry, n) -> NOT entry.key <=> get(by_key, n + 1).key))[0].place).text, ','), '}')"""
 # Each pass settles the innermost containers and hides their punctuation, which makes the next level innermost.
 _SETTLED = rf"""text -> aggregate(
-    sequence(1, least(regexp_count(text, r'[\[{{]'), {SAFE_DEPTH})),
+    sequence(1, least(regexp_count(text, r'[\[{{]'), {MAX_PARSED_DEPTH})),
     text,
     (rest, pass) -> if(rest < ' ', rest, array_join(transform(
         regexp_extract_all(rest, r'{_INNERMOST}|(?s).[^\[{{]*+', 0),

@@ -20,7 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedmill.functions.binding import bind
-from feedmill.functions.json_limits import MIN_FOLDED_BYTES, STRICT_UNLIMITED, fold, unfold
+from feedmill.functions.json_limits import MIN_FOLDED_BYTES, STRICT_UNLIMITED, fold, parse_or_fold, unfold
 from feedmill.functions.json_scan import decode
 from feedmill.functions.json_tidy import without_needless_escapes, without_repeated_keys
 
@@ -33,9 +33,7 @@ _SEAL_OBJECT = f'{{"{_SEAL}":0}}'
 
 def mark_strings(json_text: Column) -> Column:
     """Turn JSON text into a value. This does not change whether the text is valid."""
-    # A quote spelled \u0022 would go unmarked, so it is respelled first.
-    respelled = F.regexp_replace(json_text, r"(?<!\\)((?:\\\\)*+\\)u0022", '$1"')
-    marked = F.replace(F.when(json_text.contains("\\u0022"), respelled).otherwise(json_text), F.lit('"'), F.lit('" '))
+    marked = _marked(json_text)
     return F.when(F.octet_length(json_text) < MIN_FOLDED_BYTES, marked).otherwise(fold(marked))
 
 
@@ -208,12 +206,21 @@ def _parse_whole(json_text: Column, value_type: str, is_seal: Callable[[Column],
     Spark stops after the first value and ignores the rest. So the text is parsed as the first element of an array
     whose second is a seal, which comes out second only if nothing trails.
     """
-    sealed = F.concat(F.lit('{"pair":['), mark_strings(json_text), F.lit(f",{_SEAL_OBJECT}]}}"))
 
     def first_if_sealed(parsed: Column) -> Column:
         return F.when(parsed["broken"].isNull() & is_seal(F.get(parsed["pair"], 1)), F.get(parsed["pair"], 0))
 
-    return bind(F.from_json(sealed, f"pair array<{value_type}>, broken string", _OPTIONS), first_if_sealed)
+    def parse(marked: Column) -> Column:
+        sealed = F.concat(F.lit('{"pair":['), marked, F.lit(f",{_SEAL_OBJECT}]}}"))
+        return bind(F.from_json(sealed, f"pair array<{value_type}>, broken string", _OPTIONS), first_if_sealed)
+
+    return parse_or_fold(_marked(json_text), parse, value_type)
+
+
+def _marked(json_text: Column) -> Column:
+    # A quote spelled \u0022 would go unmarked, so it is respelled first.
+    respelled = F.regexp_replace(json_text, r"(?<!\\)((?:\\\\)*+\\)u0022", '$1"')
+    return F.replace(F.when(json_text.contains("\\u0022"), respelled).otherwise(json_text), F.lit('"'), F.lit('" '))
 
 
 def _has_seal(parsed: Column) -> Column:

@@ -1,7 +1,7 @@
 """Give every raw line a status, and parse the ones that hold a record."""
 
 from collections.abc import Iterable, Sequence
-from functools import cache
+from functools import cache, lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,9 +54,8 @@ def classify(
     * ``record``: for a filtered or accepted line, the values of ``keys`` and of the keys that the rules read;
     * ``payload``: the trimmed, masked text of a malformed or non-object line.
     """
-    text, record = F.col("_text"), F.col("record")
-    trimmed = _with_text(lines, max_line_bytes)
-    parsed = evaluate_once(trimmed, "record", F.when(_is_braced(text), parse_object(text, [*keys_read(rules), *keys])))
+    record = F.col("record")
+    parsed = evaluate_once(_with_text(lines, max_line_bytes), "record", _parsed_record((*keys_read(rules), *keys)))
     reason = F.when(record.isNotNull(), first_failure(record, rules)).otherwise(_reason_without_record())
     return evaluate_once(parsed, "reason", reason).withColumns(_status_and_payload()).drop("_oversize", "_text")
 
@@ -68,9 +67,14 @@ def records_in(lines: DataFrame, keys: Iterable[str] = ()) -> DataFrame:
 
 def members_in(lines: DataFrame, max_line_bytes: int = MAX_LINE_BYTES) -> DataFrame:
     """The same lines as :func:`records_in`, with all their top-level keys and values as ``members``."""
+    return with_members(lines, max_line_bytes).where(F.col("members").isNotNull())
+
+
+def with_members(lines: DataFrame, max_line_bytes: int = MAX_LINE_BYTES) -> DataFrame:
+    """All lines, with ``members`` as in :func:`members_in`, or null where a line holds no object."""
     text = F.col("_text")
     parsed = evaluate_once(_with_text(lines, max_line_bytes), "members", F.when(_is_braced(text), parse_members(text)))
-    return parsed.where(F.col("members").isNotNull()).drop("_oversize", "_text")
+    return parsed.drop("_oversize", "_text")
 
 
 def _with_text(lines: DataFrame, max_line_bytes: int) -> DataFrame:
@@ -82,7 +86,13 @@ def _is_braced(text: Column) -> Column:
     return text.startswith("{") & text.endswith("}")
 
 
-# The expressions below are the same for every feed. They are kept because building them takes hundreds of JVM calls.
+# The expressions below are kept for reuse, because building them takes hundreds of JVM calls.
+@lru_cache
+def _parsed_record(keys: tuple[str, ...]) -> Column:
+    text = F.col("_text")
+    return F.when(_is_braced(text), parse_object(text, keys))
+
+
 @cache
 def _trimmed_text() -> Column:
     raw = F.col("line_text")
