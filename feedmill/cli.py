@@ -48,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run)
     run.add_argument("input", help="a JSON Lines file, folder or glob")
     run.add_argument("output", nargs="?", help="by default the folder that holds the input")
+    run.add_argument("--skip", action="append", default=[], help="a pattern of hidden names that hold no data")
 
     ingest = command("ingest", _ingest)
     ingest.add_argument("input", help="the folder in which files arrive")
@@ -85,6 +86,7 @@ def _run(arguments: argparse.Namespace) -> None:
         arguments.output,
         _feed(arguments),
         ordered=arguments.ordered,
+        skip=arguments.skip,
         on_written=lambda name: logger.info("staged %s", name),
     )
     _print_report(run.folder, run.report())
@@ -93,6 +95,8 @@ def _run(arguments: argparse.Namespace) -> None:
 def _ingest(arguments: argparse.Namespace) -> None:
     """Process the files that have arrived in a folder since the last time, and print the report of all so far."""
     ingest = FileIngest(build_session(), arguments.input, arguments.output, _feed(arguments))
+    if overlooked := ingest.overlooked().count():
+        logger.warning("%d file(s) wait under hidden names and are not ingested until they are renamed", overlooked)
     if arguments.every:
         ingest.table.start(processingTime=arguments.every).awaitTermination()
     else:

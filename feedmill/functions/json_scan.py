@@ -19,6 +19,11 @@ _SPACE = re.compile(r"[ \t\r\n]*+")
 _OPEN_STRING = re.compile(r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+')
 _SCALAR = re.compile(r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?|true|false|null")
 _CLOSERS = {"{": "}", "[": "]"}
+# All that the grammar tells from a plain letter: escapes, literals, numbers, punctuation and white space.
+_GRAMMAR = r'\\u\p{XDigit}{4}|\\.|true|false|null|(?<=[0-9])[eE]|[-+.0-9"{}\[\],:\x00-\x20\ufeff]'
+_UP_TO_CONTENT = rf"(?s)\G((?:{_GRAMMAR})*+)."
+# Of a digit it only matters whether it is a zero that starts a number.
+_TELLING_DIGIT = "[2-9]|(?<=[0-9.])0"
 _DIAGNOSIS = pa.struct([("cause", pa.string()), ("char_offset", pa.int64())])
 
 
@@ -26,6 +31,14 @@ class JsonFault(ValueError):
     """The first place at which a text departs from RFC 8259. Its arguments are the cause and the offset."""
 
 
+def outline(text: Column) -> Column:
+    """A text with its letters as ``x`` and its digits as ``1``, as far as that leaves its :func:`diagnosis` the same.
+
+    No name, address or number can be read from an outline, so it may be stored until it is diagnosed.
+    """
+    return F.regexp_replace(F.regexp_replace(text, _UP_TO_CONTENT, "$1x"), _TELLING_DIGIT, "1")
+
+
 def diagnosis(text: Column) -> Column:
     """Why a trimmed text is not JSON, as a ``cause`` and the ``char_offset`` in code points; null if it is, or is null.
 

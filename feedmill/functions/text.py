@@ -10,6 +10,7 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 BYTE_ORDER_MARK = "\ufeff"
+UTF8_BOM = BYTE_ORDER_MARK.encode()
 # This encoding maps each byte to one character and back, which lets text functions work on raw bytes.
 BYTES_AS_TEXT = "ISO-8859-1"
 

@@ -7,13 +7,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.dead_letters import format_dead_letter
-from feedmill.functions.json_scan import diagnosis
+from feedmill.functions.json_scan import diagnosis, outline
 from feedmill.functions.json_values import member, object_elements
 from feedmill.functions.text import trim_white_space
-from feedmill.operators.classify import DEAD_LETTER_STATUSES, ERROR, MALFORMED, MAX_LINE_BYTES, classify, has_status
+from feedmill.operators.classify import (
+    DEAD_LETTER_STATUSES,
+    ERROR,
+    INVALID_STATUSES,
+    MALFORMED,
+    MAX_LINE_BYTES,
+    classify,
+    has_status,
+)
 from feedmill.operators.mapping import Output, with_outputs
 from feedmill.operators.rules import Rule
 
+# What is kept of a faulty line. None of it is unmasked text.
+FAULT = ("status", "reason", "payload", "outline")
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -57,15 +68,20 @@ def process_lines(
     return converted.withColumns(verdict | derived).drop("line_text", "byte_length", "record", "error")
 
 
-def malformed_text() -> Column:
-    """The trimmed text of a classified line if it is malformed. It is not masked, so it must not be stored."""
-    return F.when(has_status(MALFORMED), trim_white_space(F.col("line_text")))
+def is_faulty() -> Column:
+    """Whether a processed line is invalid, or made a user's code raise."""
+    return has_status(*INVALID_STATUSES, ERROR)
+
+
+def malformed_outline() -> Column:
+    """What it takes to diagnose a classified line if it is malformed, without anything of its content."""
+    return F.when(has_status(MALFORMED), outline(trim_white_space(F.col("line_text"))))
 
 
 def diagnosed(lines: DataFrame) -> DataFrame:
-    """Replace the column ``malformed_text`` by the ``cause`` and ``char_offset`` of its first fault."""
-    found = lines.withColumn("_diagnosis", diagnosis(F.col("malformed_text")))
-    return found.select("*", "_diagnosis.*").drop("_diagnosis", "malformed_text")
+    """Replace the column ``outline`` by the ``cause`` and ``char_offset`` of its first fault."""
+    found = lines.withColumn("_diagnosis", diagnosis(F.col("outline")))
+    return found.select("*", "_diagnosis.*").drop("_diagnosis", "outline")
 
 
 def dead_letter() -> Column:

@@ -10,7 +10,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 SPLIT = ("source_file", "split_start")
 SCAN_ORDER = (*SPLIT, "scan_position")
@@ -30,44 +29,38 @@ def count_within_splits(scan: DataFrame) -> DataFrame:
     """Add a ``scan_position`` that starts at 1 in each split, to a batch or streaming scan with :func:`split_columns`.
 
     For a format that is not split, this is already the row's number. ``at_edge`` marks a few rows of each split, its
-    first and last among them, which is all that :func:`split_offsets` needs to see.
+    first and last among them, which is all that :func:`split_offsets` needs to see. Spark has no counter that a stream
+    may use, or that restarts with each file, so Python counts; it is sent eight bytes per row, and none of the data.
     """
-    schema = StructType(list(scan.schema)).add("scan_position", "long").add("at_edge", "boolean")
-    return scan.mapInArrow(_count_within_splits, schema)
+    count = F.arrow_udf(_count_runs, "scan_position bigint, at_edge boolean").asNondeterministic()
+    return scan.withColumn("_counted", count(F.xxhash64(*SPLIT))).select(*scan.columns, "_counted.*")
 
 
-def split_offsets(rows: DataFrame, *totals: Column, across_files: bool = False) -> DataFrame:
+def split_offsets(rows: DataFrame, *totals: Column, file: str = "source_file") -> DataFrame:
     """One row per split, with the amount that turns its positions into numbers from 1, and any other ``totals``.
 
-    Numbers restart in each file, or run on through all files in name order. ``rows`` must hold at least the first and
-    last row of each split. Rows of a splittable format must be persisted or stored, because a second scan may divide
-    the files differently.
+    Numbers restart in each ``file``. ``rows`` must hold at least the first and last row of each split. Rows of a
+    splittable format must be persisted or stored, because a second scan may divide the files differently.
     """
     first, last = F.min("scan_position"), F.max("scan_position")
-    splits = rows.groupBy(*SPLIT).agg(first.alias("first"), (last - first + 1).alias("size"), *totals)
-    order = Window.orderBy(*SPLIT) if across_files else Window.partitionBy("source_file").orderBy("split_start")
-    rows_before = F.sum("size").over(order) - F.col("size")
+    splits = rows.groupBy(file, "split_start").agg(first.alias("first"), (last - first + 1).alias("size"), *totals)
+    rows_before = F.sum("size").over(Window.partitionBy(file).orderBy("split_start")) - F.col("size")
     return splits.withColumn("_offset", rows_before - F.col("first") + 1).drop("first", "size")
 
 
-def with_numbers(rows: DataFrame, offsets: DataFrame, name: str) -> DataFrame:
+def with_numbers(rows: DataFrame, offsets: DataFrame, name: str, file: str = "source_file") -> DataFrame:
     """Add each row's number to any selection of the rows that :func:`split_offsets` summarized."""
-    placed = rows.join(offsets.select(*SPLIT, "_offset"), list(SPLIT))
+    placed = rows.join(offsets.select(file, "split_start", "_offset"), [file, "split_start"])
     return placed.withColumn(name, F.col("scan_position") + F.col("_offset")).drop("_offset")
 
 
-def _count_within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    current_split, counted = None, 0
-    for batch in batches:
-        files = batch["source_file"].dictionary_encode().indices.to_numpy()
-        changes = np.diff(files, prepend=-1) | np.diff(batch["split_start"].to_numpy(), prepend=-1)
-        starts = np.flatnonzero(changes).tolist()
-        positions, at_edge = np.empty(batch.num_rows, np.int64), np.zeros(batch.num_rows, bool)
-        for start, end in zip(starts, [*starts[1:], batch.num_rows]):
-            split = tuple(batch[name][start].as_py() for name in SPLIT)
-            if split != current_split:
-                current_split, counted = split, 0
-            positions[start:end] = counted + 1 + np.arange(end - start)
-            at_edge[[start, end - 1]] = True
-            counted += end - start
-        yield batch.append_column("scan_position", pa.array(positions)).append_column("at_edge", pa.array(at_edge))
+def _count_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Count from 1 within each run of equal keys, which may continue from one batch to the next."""
+    last_key, counted = None, 0
+    for keys in (batch.to_numpy() for batch in batches if len(batch)):
+        places, opens = np.arange(len(keys)), np.append(True, keys[1:] != keys[:-1])
+        run_starts = np.maximum.accumulate(places * opens)
+        positions = places - run_starts + 1 + (run_starts == 0) * (counted if keys[0] == last_key else 0)
+        last_key, counted = keys[-1], positions[-1]
+        at_edge = opens | np.append(opens[1:], True)
+        yield pa.StructArray.from_arrays([positions, at_edge], ["scan_position", "at_edge"])

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.clubs.tables import read_table, unpacked_deliveries
+from feedmill.functions.text import UTF8_BOM
 from feedmill.operators.classify import MAX_LINE_BYTES
 from feedmill.operators.evaluate import evaluate_once
 from feedmill.operators.lookup import lookup
-from feedmill.sources.archive import UTF8_BOM, byte_lines, starts_with_bom, unpacked_id
+from feedmill.sources.archive import byte_lines, starts_with_bom, unpacked_id
 from feedmill.sources.lines import read_numbered_lines
 from feedmill.sources.parquet import spread
 from feedmill.sources.workspace import materialize

@@ -21,20 +21,26 @@ _COLORS = ("azul", "branco", "grená", "preto", "verde", "vermelho")
 _RECORDS_PER_FILE = 200_000
 
 
-def synthetic_clubs(spark: SparkSession, record_count: int, seed: int = 0, partitions: int | None = None) -> DataFrame:
-    """Made-up clubs under the feed's key names.
+def synthetic_clubs(
+    spark: SparkSession,
+    record_count: int,
+    seed: int = 0,
+    partitions: int | None = None,
+    squad_sizes: tuple[int, int] = RANGES["players"],
+) -> DataFrame:
+    """Made-up clubs under the feed's key names, each with a number of players in the inclusive ``squad_sizes``.
 
     Every draw is a hash of the seed, the record number and what is drawn, so the records do not depend on how the work
     is divided or on how often a task is retried.
     """
-    number = F.col("id")
+    number, ranges = F.col("id"), RANGES | {"players": squad_sizes}
     club_id = F.format_string("CLUB-%d", number)
 
     def below(limit: int, purpose: str, *within: Column) -> Column:
         return F.pmod(F.xxhash64(F.lit(seed), F.lit(purpose), number, *within), F.lit(limit)).cast("int")
 
     def uniform(name: str, *within: Column) -> Column:
-        least, most = RANGES[name]
+        least, most = ranges[name]
         return below(most - least + 1, name, *within) + least
 
     def choice(values: Sequence[str], purpose: str, *within: Column) -> Column:
@@ -56,7 +62,7 @@ def synthetic_clubs(spark: SparkSession, record_count: int, seed: int = 0, parti
 
     percent = below(100, "championship")
     bounds = zip(CHAMPIONSHIP_MIX, accumulate(CHAMPIONSHIP_MIX.values()))
-    player_indexes = F.slice(F.sequence(F.lit(0), F.lit(RANGES["players"][1])), 1, uniform("players"))
+    player_indexes = F.slice(F.sequence(F.lit(0), F.lit(squad_sizes[1])), 1, uniform("players"))
     partitions = partitions or max(spark.sparkContext.defaultParallelism, record_count // _RECORDS_PER_FILE)
     return spark.range(1, record_count + 1, numPartitions=partitions).select(
         club_id.alias("club_id"),
@@ -75,9 +81,15 @@ def synthetic_clubs(spark: SparkSession, record_count: int, seed: int = 0, parti
     )
 
 
-def generate_feed(spark: SparkSession, path: str, record_count: int = DEFAULT_RECORD_COUNT, seed: int = 0) -> DataFrame:
+def generate_feed(
+    spark: SparkSession,
+    path: str,
+    record_count: int = DEFAULT_RECORD_COUNT,
+    seed: int = 0,
+    squad_sizes: tuple[int, int] = RANGES["players"],
+) -> DataFrame:
     """Write a synthetic feed as UTF-8 JSON Lines files, and return its records as read back."""
-    clubs = synthetic_clubs(spark, record_count, seed)
+    clubs = synthetic_clubs(spark, record_count, seed, squad_sizes=squad_sizes)
     clubs.write.json(path)
     return spark.read.json(literal(path), clubs.schema)
 

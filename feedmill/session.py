@@ -1,8 +1,10 @@
 """A Spark session with the settings that the jobs run best with. Any other session works too."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -24,6 +26,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def setting_in_bytes(spark: SparkSession, key: str) -> int:
+    """A size setting such as ``128m`` as a number. One that is negative, to turn something off, is 0."""
+    text = spark.conf.get(key)
+    parse = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    return 0 if text.startswith("-") else parse(text)
+
+
 @contextmanager
 def preferred_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings within a block, except those that the user has chosen a value for."""
@@ -46,3 +55,10 @@ def expecting_many_files(spark: SparkSession) -> AbstractContextManager[None]:
         "spark.sql.files.openCostInBytes": "256k",
     }
     return preferred_settings(spark, settings)
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent actions that are too small to fill the cluster. An error is raised once all have ended."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        for outcome in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
+            outcome.result()

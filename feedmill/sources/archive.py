@@ -6,13 +6,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions.text import BYTES_AS_TEXT
+from feedmill.functions.text import BYTES_AS_TEXT, UTF8_BOM
 from feedmill.sources.filesystem import make_folder, qualify
 from feedmill.sources.parquet import spread
 from feedmill.sources.task_files import TaskFolder
 
-UTF8_BOM = b"\xef\xbb\xbf"
-
 
 def starts_with_bom(content: Column) -> Column:
     """Whether bytes start with a UTF-8 byte-order mark."""
@@ -37,7 +35,8 @@ def split_lines(files: DataFrame) -> DataFrame:
 def unpack(files: DataFrame, id_column: str, suffix: str, folder: str) -> str:
     """Restore each row as the file ``<id><suffix>``, byte for byte in a folder, and return its full path.
 
-    The executors write the files. Each appears under its name only when complete, so a retried task does no harm.
+    An id may be a relative path. The executors write the files. Each appears under its name only when complete, so a
+    retried task does no harm.
     """
     spark = files.sparkSession
     folder = qualify(spark, folder)

@@ -2,19 +2,24 @@
 
 import csv
 import io
+import json
 import math
+from bisect import bisect_right
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from feedmill.functions.csv_text import RECORD_END
 from feedmill.functions.text import BYTES_AS_TEXT
-from feedmill.operators.numbering import count_within_splits, split_columns, split_offsets, with_numbers
-from feedmill.sources.filesystem import literal
+from feedmill.operators.numbering import count_within_splits, split_columns
+from feedmill.sources.filesystem import find, literal, read_text, write_text
 
 PART_BYTES = 128 << 20
+# Lies among the parts of an ordered CSV and lists how many records each holds, the header included.
+PART_INDEX = "_index.json"
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _IDS_PER_PARTITION = 2**33
@@ -31,12 +36,16 @@ def header_record(header: Sequence[str]) -> str:
     return text.getvalue().removesuffix(RECORD_END)
 
 
+def with_header(records: Column, header: Sequence[str]) -> Column:
+    """Encoded records, or null for none, with the header in front in the first row of each task."""
+    opens_part = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+    return F.when(opens_part, F.concat_ws(RECORD_END, F.lit(header_record(header)), records)).otherwise(records)
+
+
 def write_csv(rows: DataFrame, record: Column, header: Sequence[str], path: str) -> None:
     """Write one encoded ``record`` per row, without a shuffle. Every part file is a complete CSV with the header."""
-    title = header_record(header)
-    opens_part = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
-    body = rows.select(F.concat(F.when(opens_part, title + RECORD_END).otherwise(""), record))
-    _write_records(_one_record(rows.sparkSession, title).union(body), path)
+    body = rows.select(record.alias("record")).select(with_header(F.col("record"), header))
+    _write_records(_one_record(rows.sparkSession, header_record(header)).union(body), path)
 
 
 def write_csv_in_order(
@@ -46,16 +55,25 @@ def write_csv_in_order(
     path: str,
     order: Sequence[str],
     part_bytes: int = PART_BYTES,
+    total_bytes: int | None = None,
 ) -> None:
     """Write sorted records so that the part files, joined in name order, are one CSV with a single header.
 
     The first ``order`` column must not be null: the header is the one record in which it is, and so sorts first.
-    Parts have about ``part_bytes`` each, or less where that would leave cores idle.
+    Parts have about ``part_bytes`` each, or less where that would leave cores idle; a caller who knows ``total_bytes``
+    saves estimating them. The records of each part are counted as they are written, for the index of the parts.
     """
-    parts = _part_count(rows, record, part_bytes)
-    title = _one_record(rows.sparkSession, header_record(header))
+    spark = rows.sparkSession
+    by_size = math.ceil((_estimated_bytes(rows, record) if total_bytes is None else total_bytes) / part_bytes)
+    parts = min(max(by_size, spark.sparkContext.defaultParallelism), _MAX_ORDERED_PARTS)
+    title = _one_record(spark, header_record(header))
     records = rows.select(record.alias("record"), *order).unionByName(title, allowMissingColumns=True)
-    _write_records(records.repartitionByRange(parts, *order).sortWithinPartitions(*order).select("record"), path)
+    in_order = records.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    # With a bin for every part, the histogram merges none and is exact.
+    written, per_part = Observation(), F.histogram_numeric("part", F.lit(parts + 1)).alias("per_part")
+    counted = in_order.select("record", F.spark_partition_id().alias("part")).observe(written, per_part)
+    _write_records(counted.select("record"), path)
+    write_text(spark, f"{path}/{PART_INDEX}", json.dumps({"records": _by_part(written.get["per_part"])}) + "\n")
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
@@ -63,24 +81,40 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFram
     return _reader(spark, columns).csv(literal(path), header=True)
 
 
-def read_csv_in_order(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read what :func:`write_csv_in_order` wrote, with a ``record_number`` that is 0 for the header."""
+def read_csv_in_order(
+    spark: SparkSession, path: str, columns: Sequence[str], first: int = 0, last: int | None = None
+) -> DataFrame:
+    """Read what :func:`write_csv_in_order` wrote in one scan, with a ``record_number`` that is 0 for the header.
+
+    Only the parts that hold the records from ``first`` to ``last`` are opened. Parts that were copied without their
+    index are counted first.
+    """
     # Read as UTF-8, a part whose first cell starts with U+FEFF would lose it as a byte-order mark.
     scan = _reader(spark, columns).csv(literal(path), encoding=BYTES_AS_TEXT)
+    part = F.split_part(F.col("_metadata.file_name"), F.lit("-"), F.lit(2)).cast("int")
+    if find(spark, path, PART_INDEX):
+        sizes = json.loads(read_text(spark, f"{path}/{PART_INDEX}"))["records"]
+    else:
+        sizes = _by_part(scan.groupBy(part).count().take(_MAX_ORDERED_PARTS))
+    starts = list(accumulate(sizes, initial=0))
+    last = starts[-1] if last is None else last
+
+    wanted = scan.where(part.between(bisect_right(starts, first) - 1, bisect_right(starts, last) - 1))
     cells = [F.encode(name, BYTES_AS_TEXT).cast("string").alias(name) for name in columns]
-    records = count_within_splits(scan.select(*split_columns(), *cells))
-    parts = scan.groupBy(*split_columns()).count()
-    first_and_last = parts.withColumn("scan_position", F.explode(F.array(F.lit(1), "count")))
-    # One row per part, of which there are at most _MAX_ORDERED_PARTS.
-    offsets = F.broadcast(split_offsets(first_and_last, across_files=True))
-    numbered = with_numbers(records, offsets, "record_number")
-    return numbered.select((F.col("record_number") - 1).alias("record_number"), *columns)
+    records = count_within_splits(wanted.select(*split_columns(), part.alias("_part"), *cells))
+    number = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")[F.col("_part")] + F.col("scan_position") - 1
+    return records.select(number.alias("record_number"), *columns).where(F.col("record_number").between(first, last))
 
 
-def _part_count(rows: DataFrame, record: Column, part_bytes: int) -> int:
+def _estimated_bytes(rows: DataFrame, record: Column) -> float:
     probed = rows.sample(_PROBE_SHARE, seed=0).agg(F.sum(F.octet_length(record) + len(RECORD_END))).first()[0] or 0
-    by_size = math.ceil(probed / _PROBE_SHARE / part_bytes)
-    return min(max(by_size, rows.sparkSession.sparkContext.defaultParallelism), _MAX_ORDERED_PARTS)
+    return probed / _PROBE_SHARE
+
+
+def _by_part(counts: Sequence[tuple[float, float]]) -> list[int]:
+    """From pairs of a part's number and its count to a list of counts, with 0 for a part that was not written."""
+    known = {int(part): int(count) for part, count in counts}
+    return [known.get(part, 0) for part in range(max(known, default=0) + 1)]
 
 
 def _reader(spark: SparkSession, columns: Sequence[str]) -> DataFrameReader:

@@ -4,16 +4,16 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
-from fnmatch import fnmatchcase
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _MAX_FILES_TO_MEASURE = 256
-# The names that Spark's file listing skips, and those among them that are more likely data than a marker.
-_HIDDEN_NAMES = ("_*", ".*", "*._COPYING_")
-_HIDDEN_JSON = "_*.json*"
+# The size that Spark assumes of a source that it cannot measure.
+_UNKNOWN_BYTES = 2**63 - 1
+# The file systems that rename a folder without copying its content.
+_RENAMING_SCHEMES = ("file", "hdfs", "viewfs", "webhdfs")
 
 
 def qualify(spark: SparkSession, path: str) -> str:
@@ -42,28 +42,34 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def input_glob(spark: SparkSession, path: str) -> str:
-    """The glob under which Spark reads a user's input: the path itself if it exists, else the pattern that it is.
+def resolve_input(spark: SparkSession, path: str) -> tuple[str, str, list[str]]:
+    """The folder that holds a user's input, a glob for the input, and what that matches relative to the folder.
 
-    Raises ValueError for input that Spark would pass over in silence or choke on: a file that is named although its
-    name is hidden, a ``_*.json*`` file in the named folder or glob, or a local file with a colon in its name.
+    A path that exists is taken literally. Raises FileNotFoundError if it does not and matches nothing either.
     """
     file_system, location = _locate(spark, path)
-    colons = ["*:*"] if file_system.getUri().getScheme() == "file" else []
-    if not file_system.exists(location):
-        base = parent(spark, path).rstrip("/")
-        pattern = literal(base) + qualify(spark, path).removeprefix(base)
-        unreadable = _hidden_matches(spark, pattern)
-    elif file_system.getFileStatus(location).isDirectory():
-        pattern = literal(path)
-        names = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")("{" + ",".join([_HIDDEN_JSON, *colons]) + "}")
-        unreadable = [status.getPath().toString() for status in file_system.listStatus(location, names)]
-    else:
-        pattern = literal(path)
-        unreadable = [path for name in (*_HIDDEN_NAMES, *colons) if fnmatchcase(location.getName(), name)]
-    if unreadable:
-        raise ValueError(f"Spark cannot read {unreadable[0]}; rename it, without ':' and without '_' or '.' in front")
-    return pattern
+    whole = qualify(spark, path)
+    if file_system.isDirectory(location):
+        return whole, literal(whole), [""]
+    folder = parent(spark, path)
+    prefix = f"{folder.rstrip('/')}/"
+    if file_system.exists(location):
+        return folder, literal(whole), [whole.removeprefix(prefix)]
+    pattern = literal(prefix) + whole.removeprefix(prefix)
+    matches = file_system.globStatus(_locate(spark, pattern)[1])
+    if not matches:
+        raise FileNotFoundError(f"there is no input at {path}")
+    return folder, pattern, sorted({match.getPath().toString().removeprefix(prefix) for match in matches})
+
+
+def entries(spark: SparkSession, folder: str, name: str) -> list[tuple[str, int | None]]:
+    """The path relative to ``folder`` and the size of each entry of a folder in it, or of a file itself."""
+    prefix = f"{folder.rstrip('/')}/"
+    file_system, location = _locate(spark, prefix + name)
+    return [
+        (status.getPath().toString().removeprefix(prefix), None if status.isDirectory() else status.getLen())
+        for status in file_system.listStatus(location)
+    ]
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -90,6 +96,13 @@ def input_bytes(rows: DataFrame) -> int | None:
     return sum(file_system.getFileStatus(location).getLen() for file_system, location in files)
 
 
+def estimated_bytes(rows: DataFrame) -> int | None:
+    """What Spark knows of the size of all that rows are read from, however many files that is; None if nothing."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size()))
+    return size if size < _UNKNOWN_BYTES else None
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it exists."""
     file_system, location = _locate(spark, path)
@@ -97,6 +110,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create {path}")
 
 
+def rename_if_cheap(spark: SparkSession, own_folder: str, new_path: str) -> str:
+    """Rename a folder that the caller wrote, unless the storage would have to copy it. Return where it lies now."""
+    file_system, location = _locate(spark, own_folder)
+    if file_system.getUri().getScheme() not in _RENAMING_SCHEMES:
+        return own_folder
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"cannot rename {own_folder} to {new_path}")
+    return new_path
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file that does not exist yet. Having no content, it appears at once on object stores too."""
     file_system, location = _locate(spark, path)
@@ -121,18 +144,6 @@ def discard(spark: SparkSession, own_folder: str) -> None:
     file_system.delete(location, True)
 
 
-def _hidden_matches(spark: SparkSession, pattern: str) -> list[str]:
-    """The hidden JSON files that a glob matches, or that lie in a folder it matches."""
-    folders, _, last = pattern.rpartition("/")
-    globs = [f"{pattern}/{_HIDDEN_JSON}"]
-    if last.startswith(("_", ".")):
-        globs.append(pattern)
-    elif last.startswith(("*", "?")):
-        globs.append(f"{folders}/{_HIDDEN_JSON}")
-    located = (_locate(spark, glob) for glob in globs)
-    return [status.getPath().toString() for system, glob in located for status in system.globStatus(glob) or ()]
-
-
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmill.operators.classify import MAX_LINE_BYTES
 from feedmill.operators.numbering import (
+    SCAN_ORDER,
     count_within_splits,
     scan_order_columns,
     split_columns,
@@ -16,7 +17,9 @@ from feedmill.operators.numbering import (
     with_numbers,
 )
 from feedmill.session import expecting_many_files
-from feedmill.sources.filesystem import input_glob, literal
+from feedmill.sources.filesystem import literal
+from feedmill.sources.inventory import Inventory, refuses_colons, take_inventory
+from feedmill.sources.overlooked import read_overlooked
 from feedmill.sources.workspace import materialize
 
 # By default Spark ignores an arriving file whose modification time lies a week before that of the newest one.
@@ -33,10 +36,24 @@ def line_columns(raw_line: Column, max_line_bytes: int = MAX_LINE_BYTES) -> list
 def read_lines(spark: SparkSession, path: str, max_line_bytes: int = MAX_LINE_BYTES) -> DataFrame:
     """One row per physical line of a file, folder or glob: its scan order, ``byte_length`` and ``line_text``.
 
-    A path that exists is taken literally, and a folder is read with all folders in it.
+    A path that exists is taken literally, and a folder is read with every file below it, whatever its name.
     """
-    scan = spark.read.text(input_glob(spark, path), lineSep="\n", recursiveFileLookup=True)
-    return scan.select(*scan_order_columns(), *line_columns(F.col("value"), max_line_bytes))
+    return listed_lines(take_inventory(spark, path), max_line_bytes)
+
+
+def listed_lines(inventory: Inventory, max_line_bytes: int = MAX_LINE_BYTES) -> DataFrame:
+    """The lines of an inventory's files. Only the files that Spark overlooks, if any, are read in Python."""
+    spark = inventory.files.sparkSession
+    paths = [inventory.pattern] if inventory.file_count > inventory.overlooked_count else []
+    reader = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+    scan = reader.text(paths, lineSep="\n", recursiveFileLookup=True)
+    if inventory.overlooked_bytes and refuses_colons(inventory.folder):
+        scan = scan.where(~F.col("_metadata.file_name").contains(":"))
+    lines = scan.select(*scan_order_columns(), *line_columns(F.col("value"), max_line_bytes))
+    if not inventory.overlooked_bytes:
+        return lines
+    others = read_overlooked(inventory, max_line_bytes)
+    return lines.union(others.select(*SCAN_ORDER, "byte_length", F.make_valid_utf8(F.col("line_bytes").cast("string"))))
 
 
 def read_numbered_lines(spark: SparkSession, path: str, max_line_bytes: int = MAX_LINE_BYTES) -> DataFrame:

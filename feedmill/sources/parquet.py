@@ -3,7 +3,7 @@
 import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,13 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 
+def store_counting(rows: DataFrame, path: str, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`store`, and take aggregates of the rows as they are written, which saves scanning them again."""
+    observation = Observation()
+    stored = store(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())), path)
+    return stored, observation.get
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A table with many partitions, or with none yet."""
     with expecting_many_files(spark):

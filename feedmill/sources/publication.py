@@ -5,6 +5,7 @@ empty marker; readers take the newest marked run. Nothing is renamed, so this is
 superseded runs stay in place for readers that are still using them.
 """
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,11 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmill.sources.filesystem import create_marker, find, literal, tentative_folder
 from feedmill.sources.parquet import store
 
-# The underscore hides runs from Spark's file listing, so outputs can live next to the input.
+# Spark's file listing skips this name and an inventory skips the runs in it, so outputs can live next to the input.
 _RUNS = "_runs"
 _RUN_NAME = "[0-9]" * 10 + "-" + "[0-9a-f]" * 32
 _MARKER = "_PUBLISHED"
 _SOLE_TABLE = "table"
+_IN_RUN = re.compile(f"(?:^|/){_RUNS}/{_RUN_NAME}(?:/|$)")
+
+
+def is_run_folder(path: str) -> bool:
+    """Whether a path is, or lies in, the folder of a published or unfinished run."""
+    return bool(_IN_RUN.search(path))
 
 
 @dataclass(frozen=True)

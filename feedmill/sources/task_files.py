@@ -1,4 +1,4 @@
-"""Files that Python tasks write and read themselves, in formats that Spark's own sources do not cover."""
+"""Files that Python tasks list, write and read themselves, where Spark's own sources do not cover the need."""
 
 import uuid
 from collections.abc import Iterator
@@ -6,25 +6,51 @@ from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
+
+# The name of a file that a task is still writing, or that a lost task left behind.
+UNFINISHED_NAME = "." + "[0-9a-f]" * 32 + ".unfinished"
 
 
 class TaskFolder:
-    """A folder on shared storage that Arrow can reach: a mounted file system, HDFS, S3, GCS or Azure."""
+    """A folder on shared storage that Arrow can reach: a mounted file system, HDFS, S3, GCS or Azure.
+
+    Names are relative to the folder and may lead through folders within it.
+    """
 
     def __init__(self, qualified_path: str):
         uri = quote(qualified_path.replace("s3a://", "s3://", 1), safe=":/@")
         self._file_system, self._path = FileSystem.from_uri(uri)
-        self._file_system.create_dir(self._path)
+
+    @classmethod
+    def is_reachable(cls, qualified_path: str) -> bool:
+        """Whether Arrow knows the file system of a folder that exists, and is allowed to see the folder."""
+        try:
+            folder = cls(qualified_path)
+            return folder._file_system.get_file_info(folder._path).type == FileType.Directory
+        except (OSError, pa.ArrowException):
+            return False
+
+    def entries(self, name: str) -> list[tuple[str, int | None]]:
+        """The name and size of each entry of a folder, or of a file itself. A folder has no size."""
+        found = [self._file_system.get_file_info(self._place(name))]
+        if not found[0].is_file:
+            found = self._file_system.get_file_info(FileSelector(self._place(name)))
+        return [(entry.path.removeprefix(self._place("")), entry.size) for entry in found]
 
     def open(self, name: str) -> pa.NativeFile:
         """Open a file for reading at any offset."""
-        return self._file_system.open_input_file(f"{self._path}/{name}")
+        return self._file_system.open_input_file(self._place(name))
 
     @contextmanager
     def create(self, name: str) -> Iterator[pa.NativeFile]:
         """Write a file that appears under its name only when complete, so that a lost or repeated task does no harm."""
-        hidden = f"{self._path}/.{uuid.uuid4().hex}"
-        with self._file_system.open_output_stream(hidden) as stream:
+        folder = self._place(name).rpartition("/")[0]
+        self._file_system.create_dir(folder)
+        unfinished = f"{folder}/.{uuid.uuid4().hex}.unfinished"
+        with self._file_system.open_output_stream(unfinished) as stream:
             yield stream
-        self._file_system.move(hidden, f"{self._path}/{name}")
+        self._file_system.move(unfinished, self._place(name))
+
+    def _place(self, name: str) -> str:
+        return f"{self._path.rstrip('/')}/{name}"

@@ -6,10 +6,10 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from feedmill.sources.filesystem import discard, make_folder, qualify
-from feedmill.sources.parquet import store
+from feedmill.sources.parquet import store, store_counting
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -29,6 +29,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return store(rows, work_folder(rows.sparkSession, purpose))
 
 
+def materialize_counting(rows: DataFrame, purpose: str, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`materialize`, and take aggregates of the rows as they are written."""
+    return store_counting(rows, work_folder(rows.sparkSession, purpose), **aggregates)
+
+
 @contextmanager
 def working_data(spark: SparkSession) -> Iterator[None]:
     """When the block ends or fails, remove the working folders that this thread made within it, and nothing else.

@@ -2,7 +2,7 @@
 
 import hashlib
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +11,15 @@ from feedmill.clubs.feed import CLUB_FEED, CLUBS, PLAYERS
 from feedmill.clubs.tables import read_table
 from feedmill.operators.classify import ACCEPTED, has_status
 from feedmill.operators.counters import CHILD_COUNTER, run_counters
-from feedmill.operators.feed import Feed, dead_letters, diagnosed, malformed_text, process_lines
+from feedmill.operators.feed import FAULT, Feed, dead_letters, malformed_outline, process_lines
 from feedmill.operators.mapping import Output
 from feedmill.operators.numbering import SCAN_ORDER, split_offsets, with_numbers
-from feedmill.plans.ingest.normalize import write_dead_letters, write_output
-from feedmill.plans.ingest.runs import FeedRun, describe_run
+from feedmill.plans.ingest.normalize import write_dead_letters
+from feedmill.plans.ingest.runs import FeedRun, csv_name, describe_run
 from feedmill.sources.archive import unpack, unpacked_id
+from feedmill.sources.csv_files import write_csv, write_csv_in_order
 from feedmill.sources.filesystem import qualify
+from feedmill.sources.inventory import take_inventory
 from feedmill.sources.lines import stream_lines
 from feedmill.sources.publication import Publication
 from feedmill.sources.workspace import temporary_folder, work_folder
@@ -62,11 +64,12 @@ class Ingested:
         """Publish the CSVs, dead letters and report that one batch run over the same files would."""
         spark = self.stored.sparkSession
         with Publication(spark, qualify(spark, output_dir)).new_run() as folder:
-            for output in self.feed.outputs:
-                rows = output_rows(self.stored, output.name, SCAN_ORDER)
-                write_output(rows, output.csv_record(), output, f"{folder}/{output.name}.csv", ordered)
+            paths = {output: f"{folder}/{csv_name(output)}" for output in self.feed.outputs}
+            write = partial(write_csv_in_order, order=[*SCAN_ORDER, "child_index"]) if ordered else write_csv
+            for output, path in paths.items():
+                write(output_rows(self.stored, output.name, SCAN_ORDER), output.csv_record(), output.header, path)
             write_dead_letters(self.rejects(), folder, ordered=ordered)
-            describe_run(spark, folder, self.feed, self.report().first().asDict(), ordered)
+            describe_run(spark, folder, paths, self.report().first().asDict(), ordered)
         return FeedRun(spark, folder)
 
 
@@ -91,20 +94,24 @@ class FileIngest:
         if qualify(spark, folder).startswith(f"{source}/"):
             raise ValueError(f"the output of an ingest must lie outside {input_dir}, or it would be read as input")
         lines = stream_lines(spark, source, max_bytes_per_batch, feed.max_line_bytes)
-        lines = diagnosed(process_lines(lines, feed, malformed_text=malformed_text()))
-        reject = F.struct("status", "reason", "payload", "cause", "char_offset")
+        lines = process_lines(lines, feed, outline=malformed_outline())
         outputs = {
             **feed_outputs(feed),
-            _REJECTS: F.when(~has_status(ACCEPTED), F.array(reject)),
+            _REJECTS: F.when(~has_status(ACCEPTED), F.array(F.struct(*FAULT))),
             _SPLIT_EDGES: F.when(F.col("at_edge"), F.array(F.struct("at_edge"))),
         }
-        self.feed = feed
+        self.feed, self._source = feed, source
         self.table = outputs_table(lines, outputs, SCAN_ORDER, folder)
 
     def committed(self) -> Ingested:
         """The outputs of all batches committed so far."""
         return Ingested(self.table.read(), self.feed)
 
+    def overlooked(self) -> DataFrame:
+        """The files with content that the stream does not see. It takes a hidden name for an upload in progress."""
+        files = take_inventory(self.table.stream.sparkSession, self._source).files
+        return files.where(F.col("overlooked") & (F.col("listed_bytes") > 0)).drop("overlooked")
+
 
 def resume_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the archived deliveries arrive in two waves, with a restart between, and count each file's stored rows."""

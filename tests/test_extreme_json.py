@@ -12,7 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmill.clubs.feed import CLUB_FEED
-from feedmill.functions.json_scan import decode, diagnosis, integers_of_any_length
+from feedmill.functions import json_limits
+from feedmill.functions.json_scan import decode, diagnosis, integers_of_any_length, outline
+from feedmill.functions.json_values import parse_object
 from feedmill.operators.feed import process_lines
 from feedmill.plans.dead_letters.wrong_format import recover_pretty_printed_files
 from feedmill.plans.fields.custom_converters import isolate_record_errors
@@ -23,7 +25,7 @@ from tests.support.tables import Tables, assert_same_rows, rows_of
 
 LONG_KEY = 'k\\"' * 30_000
 EXTREME_VALUES = [
-    *("[" * depth + "]" * depth for depth in (897, 898, 899, 900, 998, 20_000)),
+    *("[" * depth + "]" * depth for depth in (897, 898, 899, 900, 998, 999, 1_000, 1_001, 20_000)),
     '{"a":[1,' * 700 + '"é \\" ]\U0001f600"' + '],"b":"[["}' * 700,
     "[" * 600 + ",".join(["[" * 500 + "7" + "]" * 500, "[]"] * 2) + "]" * 600,
     f'{{"{LONG_KEY}":1,"z":{{"{LONG_KEY}":"{LONG_KEY}"}}}}',
@@ -56,6 +58,14 @@ def test_extreme_lines_get_the_verdict_of_a_strict_parser(spark):
     assert rows_of(process_lines(frame(spark, lines), CLUB_FEED).select("status", "reason")) == expected
 
 
+def test_only_what_the_parser_refuses_or_would_crawl_through_is_folded(spark, monkeypatch):
+    monkeypatch.setattr(json_limits, "fold", lambda text: F.lit('{" name":"folded"}'))
+    ordinary = [json.dumps([{"age": at} for at in range(size)]) for size in (1, 200, 500, 50_000)] + EXTREME_VALUES[:4]
+    extreme = [f'["{"-" * shift}",{"1" * 5_001}]' for shift in range(0, 5_000, 97)] + EXTREME_VALUES[-6:]
+    parsed = frame(spark, map(club, ordinary + extreme)).select(parse_object(F.col("line_text"), ["name"])["name"])
+    assert [name == "folded" for (name,) in rows_of(parsed)] == [False] * len(ordinary) + [True] * len(extreme)
+
+
 def test_a_number_of_megabytes_takes_linear_time(spark):
     started = time.monotonic()
     processed = process_lines(frame(spark, [club("7" * 3_000_000)]), CLUB_FEED)
@@ -117,3 +127,10 @@ def test_the_first_fault_is_where_pythons_decoder_finds_it(spark, original):
     faults = [fault and tuple(fault.values()) for (fault,) in found]
     assert faults[:2] == [("expected_comma", 6), ("expected_key", 7)]
     assert dict(zip(lines, faults)) == {line: plain.first_fault(line) for line in lines}
+    assert rows_of(frame(spark, lines).select(diagnosis(outline(F.col("line_text"))))) == found
+
+
+def test_an_outline_tells_nothing_of_the_content(spark):
+    line = '{"nome":"Zé 😀","mail":"ana@clube.example","cpf":120.456.789-09, "ok":true'
+    expected = '{"xxxx":"xx x","xxxx":"xxxxxxxxx.xxxxxxx","xxx":111.111.111-01, "xx":true'
+    assert rows_of(frame(spark, [line]).select(outline(F.col("line_text")))) == [(expected,)]

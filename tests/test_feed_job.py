@@ -3,6 +3,7 @@
 import gzip
 import json
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -71,19 +72,33 @@ def test_an_ordered_run_is_exact_to_the_byte_however_the_file_is_split(spark, se
     assert rows_of(run.report()) == [(8, 1, 3, 3, 1, 3, 3, 0)]
 
 
-def test_losing_the_cached_lines_between_outputs_changes_nothing(spark, settings, feed_file):
-    def lose_cached_blocks(name):
-        """As when all executors are replaced, after which a new scan would also choose other splits."""
-        context = spark.sparkContext._jsc
-        assert context.getPersistentRDDs()
-        for rdd_id in context.getPersistentRDDs():
-            context.sc().env().blockManager().master().removeRdd(rdd_id, True)
-        settings({"spark.sql.files.maxPartitionBytes": "1000"})
+@pytest.mark.parametrize("ordered", [False, True])
+def test_the_input_is_scanned_once_and_nothing_is_kept_on_executors(spark, settings, feed_file, ordered):
+    def spoil_any_further_scan(name):
+        assert not spark.sparkContext._jsc.getPersistentRDDs()
+        Path(feed_file).write_bytes(FEED.replace(b"{", b"\n"))
+        settings({"spark.sql.files.maxPartitionBytes": "100000"})
 
-    settings({"spark.sql.files.maxPartitionBytes": "64"})
-    run = run_feed(spark, feed_file, ordered=True, on_written=lose_cached_blocks)
-    assert joined(run, "players.csv").endswith(PLAYER_RECORDS)
-    assert joined(run, "dlq_errors.txt") == DEAD_LETTERS
+    settings({"spark.sql.files.maxPartitionBytes": "300"})
+    run = run_feed(spark, feed_file, ordered=ordered, on_written=spoil_any_further_scan)
+    title = f"{HEADERS['players.csv']}\r\n"
+    assert ordered or all(part.startswith(title.encode()) for part in part_bytes(f"{run.folder}/players.csv"))
+    assert joined(run, "players.csv").replace(title, "") == PLAYER_RECORDS
+    assert sorted(joined(run, "dlq_errors.txt").splitlines()) == DEAD_LETTERS.splitlines()
+    assert rows_of(run.report()) == [(8, 1, 3, 3, 1, 3, 3, 0)]
+
+
+@pytest.mark.parametrize("ordered", [False, True])
+def test_no_unmasked_dead_letter_is_stored_even_for_a_while(spark, settings, feed_file, tmp_path, monkeypatch, ordered):
+    def search_all_files(name):
+        stored = b"".join(path.read_bytes() for path in (tmp_path / "out").rglob("*") if path.is_file())
+        assert b"EMAIL_OCULTO" in stored and b"ana@clube" not in stored and b"222.333" not in stored
+
+    settings({"spark.sql.parquet.compression.codec": "uncompressed"})
+    monkeypatch.setattr("feedmill.sources.workspace._shared_folder", lambda spark: str(tmp_path / "out"))
+    run = run_feed(spark, feed_file, str(tmp_path / "out"), ordered=ordered, on_written=search_all_files)
+    names = "clubs.csv dlq_errors.txt faults.parquet inventory.parquet manifest.json players.csv report.json"
+    assert sorted(path.name for path in Path(run.folder.removeprefix("file:")).glob("[!._]*")) == names.split()
 
 
 def test_an_empty_file_gives_all_outputs(spark, tmp_path):
@@ -155,17 +170,13 @@ def test_a_folder_is_read_with_the_folders_in_it(spark, feed_file, tmp_path):
     assert read_lines(spark, str(tmp_path)).count() == 16
 
 
-def test_input_that_spark_cannot_read_is_refused_and_the_previous_run_kept(spark, feed_file, tmp_path_factory):
-    output_dir = str(tmp_path_factory.mktemp("out"))
-    previous = run_feed(spark, feed_file, output_dir)
+def test_input_that_spark_cannot_read_is_read_all_the_same(spark, tmp_path_factory):
     cases = [(name, name) for name in ("_clubs.jsonl", ".clubs.jsonl", "clubs-10:00.jsonl")]
     cases += [("clubs-10:00.jsonl", ""), ("_clubs.jsonl", ""), ("_clubs.jsonl", "*.jsonl"), ("_clubs.jsonl", "_c*")]
     for name, given in cases:
         folder = tmp_path_factory.mktemp("in")
         (folder / name).write_bytes(FEED)
-        with pytest.raises(ValueError, match="rename it"):
-            run_feed(spark, str(folder / given), output_dir)
-    assert current_run(spark, output_dir) == previous
+        assert rows_of(run_feed(spark, str(folder / given), str(folder)).report()) == [(8, 1, 3, 3, 1, 3, 3, 0)]
 
 
 def test_a_consumer_finds_every_row_of_an_ordered_run_from_the_folder_alone(spark, tmp_path, capsys):

@@ -3,7 +3,9 @@
 import csv
 import gzip
 import io
+import json
 import random
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.csv_text import csv_record, csv_record_count, is_csv
 from feedmill.plans.ingest.file_audits import oversize_lines
 from feedmill.sources.archive import unpack
-from feedmill.sources.csv_files import read_csv, read_csv_in_order, write_csv, write_csv_in_order
+from feedmill.sources.csv_files import PART_INDEX, read_csv, read_csv_in_order, write_csv, write_csv_in_order
 from feedmill.sources.filesystem import parent, qualify
 from feedmill.sources.lines import read_numbered_lines
 from feedmill.sources.parquet import spread, store
@@ -103,6 +105,19 @@ def test_ordered_parts_are_sized_by_bytes_whatever_the_shuffle_setting(spark, tm
     assert b"".join(parts) == python_csv([["N"], *([f"{number:08d}"] for number in range(100_000))])
 
 
+def test_the_index_of_the_parts_finds_records_without_opening_the_other_parts(spark, tmp_path):
+    path = tmp_path / "out"
+    write_csv_in_order(spark.range(1, 1_001), F.format_string('"%d\n"', "id"), ["N"], str(path), ["id"])
+    assert json.loads((path / PART_INDEX).read_text())["records"] == [part.count(b"\r\n") for part in part_bytes(path)]
+    shutil.copytree(path, tmp_path / "bare", ignore=shutil.ignore_patterns("_*"))
+    expected = [(number, f"{number}\n") for number in range(990, 1_000)]
+    assert sorted(rows_of(read_csv_in_order(spark, str(tmp_path / "bare"), ["n"], 990, 999))) == expected
+    # Deliberate damage, which the checksum of any of these parts would show.
+    for part in sorted(path.glob("part-*"))[:-1]:
+        part.write_bytes(b"damaged")
+    assert sorted(rows_of(read_csv_in_order(spark, str(path), ["n"], first=990, last=999))) == expected
+
+
 def test_a_csv_without_rows_has_its_header(spark, tmp_path):
     nothing = spark.createDataFrame([], "a string")
     write_csv(nothing, F.col("a"), ["A"], str(tmp_path / "any"))
