@@ -78,7 +78,12 @@ CLUB_FEED = club_feed()
 
 def accepted_members(lines: DataFrame) -> DataFrame:
     """The lines that hold a club in scope, with all its top-level keys and values as ``members``."""
-    return members_in(lines).where(in_scope(string_value(find_member(F.col("members"), "championship"))))
+    return members_in(lines).where(has_members_in_scope())
+
+
+def has_members_in_scope() -> Column:
+    """Whether a line's ``members`` are those of a club in scope."""
+    return in_scope(string_value(find_member(F.col("members"), "championship")))
 
 
 def club_value(key: str) -> Column:

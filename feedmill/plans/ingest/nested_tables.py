@@ -3,51 +3,66 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.clubs.feed import accepted_members
+from feedmill.clubs.feed import has_members_in_scope
 from feedmill.clubs.tables import unpacked_deliveries
+from feedmill.functions.binding import bind
 from feedmill.functions.json_values import scalar_text
+from feedmill.operators.classify import with_members
+from feedmill.operators.numbering import SCAN_ORDER, split_offsets, with_numbers
 from feedmill.operators.walk import Notation, nodes_below, with_nodes
+from feedmill.session import expecting_many_files
 from feedmill.sources.archive import unpacked_id
-from feedmill.sources.lines import read_numbered_lines
+from feedmill.sources.lines import read_lines
 from feedmill.sources.parquet import store
 from feedmill.sources.publication import Publication
 from feedmill.sources.workspace import materialize, work_folder, working_data
 
-_LINE = ("source_file", "line_number")
 # RFC 6901 pointers in which positions are marked, to tell them from keys that are numbers.
 _ROUTES = Notation("", "/", "/~i", positions=True, escapes=(("~", "~0"), ("/", "~1")))
 
 
-def linked_rows(records: DataFrame) -> DataFrame:
-    """One row for each numbered record with ``members``, and one for each element of its arrays at any depth.
+def with_rows(records: DataFrame) -> DataFrame:
+    """Replace the ``members`` of each record, within its line, by its ``rows``: itself, and each array element in it.
+
+    A row has a ``route`` and ``cells``, which map the pointer of each of its strings, numbers and booleans, relative to
+    the row, to their text. Null members give null rows. Nothing is shuffled.
+    """
+    filled = records.withColumns({"is_record": F.isnotnull("members"), "members": F.coalesce("members", F.array())})
+    walked = with_nodes(filled, _ROUTES, _as_cell)
+    root = _as_cell(F.struct(F.lit("").alias("route"), F.lit("{}").alias("value")))
+    nodes = F.concat(F.array(root), "nodes", nodes_below(F.col("deep"), _ROUTES, _as_cell))
+    rows = F.when(F.col("is_record"), bind(F.sort_array(nodes), _grouped))
+    return walked.withColumn("rows", rows).drop("is_record", "nodes", "deep")
+
+
+def linked_rows(lines: DataFrame) -> DataFrame:
+    """The ``rows`` of numbered lines as rows of tables.
 
     A row belongs to the table named by its ``table_path``, such as ``$.players[]``. It is identified within its line
-    by ``row_pointer`` and linked to the row around it by ``parent_pointer``. ``cells`` maps the pointer of each of its
-    strings, numbers and booleans, relative to the row, to their text. No group is larger than a line.
+    by ``row_pointer`` and linked to the row around it by ``parent_pointer``.
     """
-    walked = materialize(with_nodes(records.select(*_LINE, "members"), _ROUTES, _route_and_text), "nodes")
-    root = F.struct(F.lit("").alias("route"), F.lit(None).cast("string").alias("text"))
-    shallow = walked.select(*_LINE, F.inline(F.array_append("nodes", root)))
-    below = nodes_below(F.col("deep"), _ROUTES, _route_and_text)
-    nodes = shallow.union(walked.where(F.size("deep") > 0).select(*_LINE, F.inline(below)))
-
-    route, row = F.col("route"), F.col("row")
-    cell = F.when(F.isnotnull("text"), F.struct(F.substr(route, F.length(row) + 1), "text"))
-    rows = nodes.withColumn("row", _row_holding(route)).groupBy(*_LINE, row).agg(F.collect_list(cell).alias("cells"))
-    parent = F.when(row != "", _row_holding(F.regexp_replace(row, r"/[^/]*+\z", "")))
-    return rows.select(
-        *_LINE,
-        _pointer(row).alias("row_pointer"),
-        _path(row).alias("table_path"),
+    route = F.col("route")
+    parent = F.when(route != "", _row_holding(F.regexp_replace(route, r"/[^/]*+\z", "")))
+    return lines.select("source_file", "line_number", F.inline("rows")).select(
+        "source_file",
+        "line_number",
+        _pointer(route).alias("row_pointer"),
+        _path(route).alias("table_path"),
         _pointer(parent).alias("parent_pointer"),
-        F.map_from_entries(F.sort_array("cells")).alias("cells"),
+        "cells",
     )
 
 
 def publish_linked_tables(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
-    """Publish the linked rows of a feed's clubs in scope, a folder per table, with a ``catalog``; return all rows."""
-    with working_data(spark), Publication(spark, output_dir).new_run() as folder:
-        rows = linked_rows(accepted_members(read_numbered_lines(spark, input_path)))
+    """Publish the linked rows of a feed's clubs in scope, a folder per table, with a ``catalog``; return all rows.
+
+    The rows are shuffled once, so that each table gets files of a good size.
+    """
+    with expecting_many_files(spark), working_data(spark), Publication(spark, output_dir).new_run() as folder:
+        members = F.when(has_members_in_scope(), F.col("members")).alias("members")
+        records = with_members(read_lines(spark, input_path)).select(*SCAN_ORDER, members)
+        lines = materialize(with_rows(records), "nested-rows")
+        rows = linked_rows(with_numbers(lines, materialize(split_offsets(lines), "offsets"), "line_number"))
         placed = rows.withColumn("table_id", _table_id(F.col("table_path"))).hint("rebalance", "table_id")
         stored = store(placed, f"{folder}/tables", partition_by=["table_id"])
         stored.groupBy("table_path", "table_id").agg(F.count("*").alias("row_count")).write.parquet(f"{folder}/catalog")
@@ -76,8 +91,29 @@ def normalize_nested_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _route_and_text(node: Column) -> Column:
-    return F.struct(node["route"].alias("route"), scalar_text(node["value"]).alias("text"))
+def _as_cell(node: Column) -> Column:
+    """The ``route`` of the row that holds a node, the node's ``name`` within that row, and its ``text`` if any."""
+
+    def within(row: Column) -> Column:
+        name = F.substr(node["route"], F.length(row) + 1)
+        return F.struct(row.alias("route"), name.alias("name"), scalar_text(node["value"]).alias("text"))
+
+    return bind(_row_holding(node["route"]), within)
+
+
+def _grouped(nodes: Column) -> Column:
+    """The rows of one record from its sorted nodes. Each row's nodes begin with its own, whose name is empty."""
+
+    def rows(starts: Column) -> Column:
+        def row(start: Column, number: Column) -> Column:
+            own = F.slice(nodes, start + 1, F.coalesce(F.get(starts, number + 1), F.size(nodes)) - start)
+            filled = F.filter(own, lambda node: node["text"].isNotNull())
+            cells = F.map_from_entries(F.transform(filled, lambda node: F.struct(node["name"], node["text"])))
+            return F.struct(F.element_at(nodes, start + 1)["route"].alias("route"), cells.alias("cells"))
+
+        return F.transform(starts, row)
+
+    return bind(F.array_compact(F.transform(nodes, lambda node, at: F.when(node["name"] == "", at))), rows)
 
 
 def _pointer(route: Column) -> Column:

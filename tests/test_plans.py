@@ -8,12 +8,13 @@ import pytest
 
 from feedmill.catalog import jobs
 from feedmill.clubs.feed import CLUB_FEED, PLAYERS
-from feedmill.operators.classify import ACCEPTED, has_status
+from feedmill.operators.classify import ACCEPTED, has_status, with_members
 from feedmill.operators.feed import process_lines
 from feedmill.operators.mapping import unnest
+from feedmill.plans.ingest.nested_tables import with_rows
 from feedmill.plans.quality.nested_paths import shallow_counts
 from feedmill.plans.warehouse.snapshots import top_scorers
-from feedmill.sources.lines import read_lines
+from feedmill.sources.lines import read_lines, stream_lines
 
 
 def plan(frame):
@@ -35,6 +36,22 @@ def test_the_paths_of_ordinary_records_are_counted_in_the_jvm_from_one_parse(spa
     assert not re.search("Python|Arrow|Pandas", text)
 
 
+def test_cells_are_grouped_into_rows_within_their_line(spark, tmp_path):
+    text = plan(with_rows(with_members(read_lines(spark, str(tmp_path)))))
+    assert text.count("from_json(StructField(pair,") == 1 and not re.search("Exchange|Aggregate|Union", text)
+
+
+def test_an_ordered_csv_is_read_back_in_one_scan(spark, sample):
+    text = plan(jobs()["write_ordered_csv"](spark, sample.folder))
+    assert text.count("ReadSchema") == 1 and not re.search("Exchange|MapInArrow", text)
+
+
+def test_a_stream_is_numbered_without_sending_its_lines_to_python(spark, tmp_path):
+    text = plan(stream_lines(spark, str(tmp_path), max_bytes_per_batch=1))
+    assert re.findall(r"_count_runs\((\w+)\([^()]*\)\)", text) == ["xxhash64"]
+    assert "MapInArrow" not in text
+
+
 @pytest.mark.parametrize(
     "name",
     ["unnest_players", "find_oversize_lines", "verify_csv_exports", "normalize_dates", "apply_custom_rule"],
