@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.session import shuffle_partitions
+from feedmill.session import setting_in_bytes, shuffle_partitions
 
 # The share of rows from which key frequencies are estimated. It steers the partitioning and never the result.
 _PROBE_SHARE = 0.01
@@ -23,8 +23,11 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: s
 
     The facts of a hot key are divided by the hash of ``spread_by``, which should differ between them, and only that
     key's table rows are repeated. Adaptive execution alone does not help here: it cannot split a partition when the
-    table is an aggregate on the join key. Spark still broadcasts the table if it finds it small.
+    table is an aggregate on the join key. A table that Spark knows to be small enough to broadcast needs none of this.
     """
+    known_bytes = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if known_bytes < setting_in_bytes(facts.sparkSession, "spark.sql.autoBroadcastJoinThreshold"):
+        return facts.join(F.broadcast(table), list(keys), how)
     salts = _salts_per_key(facts, F.xxhash64(*keys))
     salted_facts = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

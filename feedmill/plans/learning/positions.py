@@ -56,8 +56,10 @@ def _learn_and_predict(training: DataFrame, held_out: DataFrame) -> DataFrame:
     all_bases, best_base = (F.lit(value).cast("double") for value in overall[:2])
     best_label = F.lit(overall[2]).cast("string")
 
-    profiles = held_out.select(*_FEATURES).distinct().select("*", each_feature)
-    evidence = profiles.join(counts.join(labels, "label"), ["feature", "value"]).groupBy(*_FEATURES, "label", "base")
+    profiles = held_out.select(*_FEATURES).distinct().select("*", F.hash(*_FEATURES).alias("profile"), each_feature)
+    # A few age bands hold nearly all profiles.
+    met = lookup(profiles, counts.join(labels, "label"), ["feature", "value"], spread_by="profile", how="inner")
+    evidence = met.groupBy(*_FEATURES, "label", "base")
     scores = evidence.agg((F.col("base") * F.product(1 + F.col("count") / _SMOOTHING)).alias("score"))
     verdicts = scores.groupBy(*_FEATURES).agg(
         F.max(F.struct("score", "label")).alias("best"), F.sum(F.col("score") - F.col("base")).alias("gain")
