@@ -1,4 +1,4 @@
-"""RFC 4180 as expressions: encode records, and check the form of a whole file."""
+"""RFC 4180 as expressions: encode and split records, and check the form of a whole file."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ RECORD_END = "\r\n"
 
 _NEEDS_QUOTES = r'[,"\r\n]'
 _CELL = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+)'
+_UP_TO_RECORD_END = r'\G(?:[^"\n]++|"[^"]*+")*+\n'
 
 
 def csv_record(cells: Column) -> Column:
@@ -25,6 +26,21 @@ def csv_record(cells: Column) -> Column:
     return F.array_join(encoded, ",", "")
 
 
+def csv_cells(record: Column) -> Column:
+    """The cells of one well-formed record without its line end: the inverse of :func:`csv_record`."""
+
+    def decode(cell: Column) -> Column:
+        unquoted = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.startswith('"'), unquoted).otherwise(cell)
+
+    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_CELL}),"), 1), decode)
+
+
+def split_records(text: Column) -> Column:
+    """Cut any text after each LF that has an even number of double quotes before it. A rest is the last piece."""
+    return F.regexp_extract_all(text, F.lit(rf"{_UP_TO_RECORD_END}|(?s).++"), 0)
+
+
 def is_csv(text: Column, cell_count: int) -> Column:
     """Whether all of a text is CRLF-ended records of ``cell_count`` cells."""
     return text.rlike(rf"\A(?:{_CELL}(?:,{_CELL}){{{cell_count - 1}}}+\r\n)*+\z")
@@ -32,4 +48,4 @@ def is_csv(text: Column, cell_count: int) -> Column:
 
 def csv_record_count(text: Column) -> Column:
     """How many records a text holds for which :func:`is_csv` is true."""
-    return F.regexp_count(text, F.lit(r'\G(?:[^"\n]++|"[^"]*+")*+\n'))
+    return F.regexp_count(text, F.lit(_UP_TO_RECORD_END))

@@ -36,6 +36,11 @@ def mask_text(text: Column) -> Column:
     )
 
 
+def tokens(text: Column) -> Column:
+    """The tokens of a text: its longest runs without a space, quote, brace, bracket, comma, backslash, LF or CR."""
+    return F.regexp_extract_all(text, F.lit(f"[^{_TOKEN_ENDS}]++"), 0)
+
+
 def email_count(text: Column) -> Column:
     """How many emails :func:`mask_text` replaces; 0 for null."""
     return F.when(text.contains("@"), F.regexp_count(text, F.lit(_EMAIL))).otherwise(0).cast("bigint")

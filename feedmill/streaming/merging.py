@@ -11,16 +11,12 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from feedmill.sources.publication import Publication
-from feedmill.streaming.table import StreamTable
+from feedmill.streaming.table import GENERATION, SnapshotTable
 
 # A run that ends with more files than this outside the snapshot takes a new one.
 MAX_LOOSE_FILES = 32
 
-_GENERATION = "generation"
-
 
 @dataclass(frozen=True)
 class Totals:
@@ -59,12 +55,10 @@ class Extreme:
 
 
 @dataclass(frozen=True, kw_only=True)
-class MergingTable(StreamTable):
+class MergingTable(SnapshotTable):
     """Holds one row per key: all committed rows of ``stream`` under ``merge``, shown through ``present``.
 
-    The partial results that ``admit`` lets through are filed under the generation of the next snapshot. Snapshots are
-    taken only between runs of the stream, so each covers exactly the generations up to its own, and a read scans one
-    snapshot and the newer files.
+    The partial results that ``admit`` lets through are appended, and a read scans one snapshot and the newer files.
     """
 
     merge: Totals | Extreme
@@ -78,32 +72,22 @@ class MergingTable(StreamTable):
     def catch_up(self) -> None:
         """Process all that has arrived since the last run, then take a snapshot if reads have become long."""
         super().catch_up()
-        loose_files = self._newer_than(self._snapshots().current_number()).select("_metadata.file_path").distinct()
+        loose_files = self.newer_than(self.snapshots().current_number()).select("_metadata.file_path").distinct()
         if loose_files.count() > MAX_LOOSE_FILES:
-            self._snapshots().replace_table(self._merged())
+            self.snapshots().replace_table(self._merged())
 
     def _merged(self) -> DataFrame:
-        snapshots = self._snapshots()
+        snapshots = self.snapshots()
         run = snapshots.current()
-        partial = self._newer_than(snapshots.number_of(run)).drop(_GENERATION)
+        partial = self.newer_than(snapshots.number_of(run)).drop(GENERATION)
         everything = partial.unionByName(snapshots.table(run=run)) if run else partial
         return self.merge.overall(everything).select(*self.stream.columns)
 
-    def _newer_than(self, generation: int) -> DataFrame:
-        schema = self.stream.withColumn(_GENERATION, F.lit(generation)).schema
-        stored = self.stream.sparkSession.read.schema(schema).parquet(f"{self.folder}/rows")
-        return stored.where(F.col(_GENERATION) > generation)
-
-    def _snapshots(self) -> Publication:
-        return Publication(self.stream.sparkSession, f"{self.folder}/snapshots")
-
-    def _writer(self) -> DataStreamWriter:
+    def _appended(self) -> DataFrame:
         merge = self.merge
 
         def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield from merge.in_memory(pa.table(batch)).select(batch.schema.names).to_batches()
 
-        partial = self.admit(self.stream.mapInArrow(reduce_batches, self.stream.schema.toNullable()))
-        filed = partial.withColumn(_GENERATION, F.lit(self._snapshots().current_number() + 1))
-        return filed.writeStream.format("parquet").partitionBy(_GENERATION)
+        return self.admit(self.stream.mapInArrow(reduce_batches, self.stream.schema.toNullable()))

@@ -11,8 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedmill.session import expecting_many_files, preferred_settings
 from feedmill.sources.parquet import is_small, spread
+from feedmill.sources.publication import Publication
 from feedmill.sources.workspace import temporary_folder, work_folder
 
+GENERATION = "generation"
+
 # State that no watermark expires can outgrow the heap, so it is kept on disk and checkpointed as a log of changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -63,6 +66,31 @@ class StreamTable:
         return self.stream.writeStream.format("parquet").partitionBy(*self.partition_by)
 
 
+@dataclass(frozen=True)
+class SnapshotTable(StreamTable):
+    """A stream whose rows are filed under the generation of the next snapshot that will sum them up.
+
+    Snapshots are taken only between runs of the stream, so each covers exactly the generations up to its own.
+    """
+
+    def snapshots(self) -> Publication:
+        """The snapshots, numbered by generation."""
+        return Publication(self.stream.sparkSession, f"{self.folder}/snapshots")
+
+    def newer_than(self, generation: int) -> DataFrame:
+        """The committed rows of later generations. The files of the others are not opened."""
+        schema = self.stream.withColumn(GENERATION, F.lit(generation)).schema
+        stored = self.stream.sparkSession.read.schema(schema).parquet(f"{self.folder}/rows")
+        return stored.where(F.col(GENERATION) > generation)
+
+    def _appended(self) -> DataFrame:
+        return self.stream
+
+    def _writer(self) -> DataStreamWriter:
+        filed = self._appended().withColumn(GENERATION, F.lit(self.snapshots().current_number() + 1))
+        return filed.writeStream.format("parquet").partitionBy(GENERATION)
+
+
 def earlier_and_later(rows: DataFrame, arrival_id: str) -> tuple[DataFrame, DataFrame]:
     """Divide rows in the middle of their ids' range. Neither part is empty if there are two different ids."""
     least, greatest = rows.agg(F.min(arrival_id), F.max(arrival_id)).first()

@@ -534,3 +534,67 @@ def audit_stored_personal_data(tables):
     for key, cells in found.items():
         emails, cpfs, row_ids = zip(*cells)
         yield *key, len(cells), sum(emails), sum(cpfs), min(row_ids)
+
+
+def file_inventory(tables):
+    """Each delivery's id, size, lines, line bytes, framing bytes, clubs, players and dead letters."""
+    for file, lines in _files(tables):
+        content, (read, _, _, dead, _, clubs, players) = file["file_bytes"], counters(lines)
+        framing = content.count(b"\n") + len(BOM) * content.startswith(BOM)
+        line_bytes = sum(len(line["raw"]) for line in lines)
+        yield file["file_id"], len(content), read, line_bytes, framing, clubs, players, dead
+
+
+def erase_listed_players(tables):
+    squads = [(row["record_id"], [player or {} for player in row["players"] or []]) for row in tables["club_records"]]
+    ages = [(player.get("player_id"), player.get("age")) for _, squad in squads for player in squad]
+    listed = {player_id for player_id, age in ages if player_id and age in range(1, 18)}
+    for row in tables["legacy_players"]:
+        if row["player_id"] not in listed:
+            yield "legacy_players", row["row_id"], None
+    for record_id, squad in squads:
+        ids = [player.get("player_id") or "" for player in squad]
+        yield "club_records", record_id, "|".join(player_id for player_id in ids if player_id not in listed)
+    for row in tables["dead_letter_log"]:
+        if listed.isdisjoint(re.split(r"""[ "'{}\[\],\\\n\r]""", row["entry_text"] or "")):
+            yield "dead_letter_log", row["entry_id"], None
+
+
+def damaged_records(content):
+    """Each record of a damaged file, and whether it has an end."""
+    records, current, quotes = [], bytearray(), 0
+    for byte in content.replace(b"\0", b"").removeprefix(BOM):
+        quotes += byte == ord('"')
+        if byte == ord("\n") and quotes % 2 == 0:
+            records.append((current.removesuffix(b"\r"), True))
+            current = bytearray()
+        else:
+            current.append(byte)
+    for raw, ended in records + [(current, False)] * bool(current):
+        text = raw.decode(errors="replace")
+        yield text if text.encode() == raw else raw.decode("latin-1"), ended
+
+
+def salvage_damaged_exports(tables):
+    for export in tables["csv_exports"]:
+        if (header := HEADERS.get(export["file_name"])) and _csv_verdict(export)[0] != "ok":
+            found = enumerate(damaged_records(export["file_bytes"]))
+            records = [(text, ended) for at, (text, ended) in found if at or text != header]
+            for number, (text, ended) in enumerate(records, 1):
+                if ended and _csv_verdict(export | {"file_bytes": f"{header}\r\n{text}\r\n".encode()}) == ("ok", 1):
+                    cells = next(csv.reader(io.StringIO(text, newline="")))
+                    yield export["export_id"], number, "salvaged", plain.csv_record(cells)
+                else:
+                    yield export["export_id"], number, "bad_cells" if ended else "cut_off", None
+
+
+def stream_resolve_rejects(tables):
+    named = [line for line in _parsed(tables) if isinstance(line.record.get("club_id"), str)]
+    intact = _grouped(named, lambda line: (line["provider"], line.record["club_id"]))
+    for message_id, line in {line["message_id"]: line for line in with_status(_messages(tables), *DEAD)}.items():
+        found = re.search(r'"club_id" *: *"([^"\\]+)"', plain.mask(line["raw_line"])[0].replace("'", '"'))
+        club = (line["provider"], found and found[1])
+        sent = sorted((other["received_at"], other["message_id"]) for other in intact[club])
+        later = [(resend_id, time) for time, resend_id in sent if time > line["received_at"]]
+        resolution = "resent" if later else "open" if found else "unidentified"
+        yield message_id, *club, resolution, *(later[0] if later else (None, None))

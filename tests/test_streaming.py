@@ -16,6 +16,8 @@ from feedmill.streaming.clubs import current_clubs_table, new_clubs_table, read_
 from feedmill.streaming.file_ingest import FileIngest
 from feedmill.streaming.lines import distinct_lines_table
 from feedmill.streaming.monitors import counters_table, hourly_table, read_sessions, sessions_table
+from feedmill.streaming.resends import rejects_table
+from feedmill.streaming.table import StreamTable
 from tests.support.tables import Tables, assert_same_rows, rows_of
 
 START = datetime(2025, 1, 1, 23, 50)
@@ -185,3 +187,32 @@ def test_a_removed_club_comes_back_only_with_a_newer_record(spark, tmp_path):
     assert names_after(record(5, "Série C", "relegated")) == []
     assert names_after(record(3, "Série B", "late"), record(1, "Série A", "first")) == []
     assert names_after(record(6, "Série B", "promoted")) == ["promoted"]
+
+
+def test_later_batches_revise_the_resolution_of_a_reject(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "feed_lines", rejects_table)
+
+    def resolutions_after(*messages):
+        return sorted(rows_of(inbox.deliver(*messages).read().select("message_id", "resolution", "resend_message_id")))
+
+    # Broken lines and an address, made up for the test.
+    reject = message(10, "{'club_id' : 'A', 'mail': 'ana@clube.example'", message_id=1)
+    nameless = message(10, '{"club_id":"ana@clube.example', message_id=2)
+    no_resends = [message(10, message_id=3), message(20, message_id=4, provider="q")]
+    assert resolutions_after(reject, nameless, *no_resends) == [(1, "open", None), (2, "unidentified", None)]
+    assert resolutions_after(reject, message(10**6, message_id=5))[0] == (1, "resent", 5)
+    forget_last_commit(inbox.table)
+    late = [message(30, message_id=7), message(30, message_id=6), reject | message(5, reject["raw_line"], message_id=8)]
+    assert resolutions_after(*late) == [(1, "resent", 6), (2, "unidentified", None), (8, "resent", 3)]
+    assert not any(b"ana@clube" in path.read_bytes() for path in (tmp_path / "table").rglob("*") if path.is_file())
+
+
+def test_rejects_are_revised_after_a_crash_between_batch_and_revision(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "feed_lines", rejects_table)
+    table = inbox.deliver(message(0, '{"club_id":"A"', message_id=1))
+    spark.createDataFrame([message(1, message_id=2)], inbox.schema).write.mode("append").parquet(inbox.path)
+    StreamTable.catch_up(table)
+    for _ in range(2):
+        table.catch_up()
+        assert rows_of(table.read().select("resolution", "resend_message_id")) == [("resent", 2)]
+    assert table.snapshots().current_number() == 2
