@@ -4,10 +4,7 @@ A folder holds ``frames/part-*.zst`` (see :mod:`feedmill.llm.tokens.seekable`) a
 one row per file. Readers go by the manifest, which is written last, so they never see half a corpus.
 """
 
-import math
-import os
-from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import chain, pairwise
 
 import numpy as np
@@ -16,22 +13,14 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models, pre_tokenizers
-
-from feedmill.llm.support.arrays import (
-    binary_array,
-    flat_bytes,
-    flat_values,
-    list_array,
-    offsets_of,
-    slices,
-    text_slices,
-)
-from feedmill.llm.support.frames import bound_arrow_batches, document_id, whole_text
-from feedmill.llm.tokens.fragments import encode_by_fragment
+from tokenizers import Tokenizer
+
+from feedmill.llm.support.arrays import binary_array, list_array, offsets_of, slices
+from feedmill.llm.support.frames import bound_arrow_batches
+from feedmill.llm.tokens.encoding import encode_documents, encoding_tasks, texts_to_encode
 from feedmill.llm.tokens.seekable import SeekableReader, SeekableWriter
 from feedmill.session import shuffle_partitions
-from feedmill.sources.filesystem import find, input_bytes, literal, qualify
+from feedmill.sources.filesystem import find, literal, qualify
 from feedmill.sources.parquet import store
 from feedmill.sources.task_files import TaskFolder
 from feedmill.sources.workspace import materialize, working_data
@@ -39,8 +28,6 @@ from feedmill.sources.workspace import materialize, working_data
 TOKENS_PER_FILE = 1 << 26
 # Bounds the tables that a writer or reader holds in memory.
 _DOCUMENTS_PER_FILE = 1 << 18
-_INPUT_BYTES_PER_TASK = 128 << 20
-_BYTES_PER_CALL = 1 << 13
 _TOKENS_PER_BATCH = 1 << 20
 _FILE_SCHEMA = "file string, first_id bigint, last_id bigint, n_docs bigint, n_tokens bigint"
 
@@ -86,9 +73,8 @@ def write_token_files(
             yield pa.record_batch([[name], *numbers], ["file", "first_id", "last_id", "n_docs", "n_tokens"])
 
     bound_arrow_batches(spark)
-    texts = docs.select(document_id(), F.make_valid_utf8(whole_text()).alias("text"))
     order = ["doc_id", F.xxhash64("text")]
-    in_order = texts.repartitionByRange(_task_count(docs), *order).sortWithinPartitions(*order)
+    in_order = texts_to_encode(docs).repartitionByRange(encoding_tasks(docs), *order).sortWithinPartitions(*order)
     with working_data(spark):
         files = materialize(in_order.mapInArrow(write_files, _FILE_SCHEMA), "token-files")
         # The window sees one row per file.
@@ -118,71 +104,12 @@ def read_token_files(
     return files.mapInArrow(read_files, f"doc_id bigint, start bigint, n_tokens bigint, token_ids {ids_type}")
 
 
-def encode_texts(batches: Iterable[pa.Array], tokenizer: Tokenizer) -> Iterator[pa.Array]:
-    """The ids that a tokenizer gives a stream of texts. A byte-level one is shown each distinct fragment only once."""
-    if not _splits_by_pattern_alone(tokenizer):
-        for texts in batches:
-            for part in text_slices(texts):
-                encodings = tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
-                yield pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
-        return
-
-    vocabulary = tokenizer.get_vocab()
-    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-
-    def encode_distinct(fragments: pa.Array) -> pa.Array:
-        calls = ([fragments[part].to_pylist()] for part in text_slices(fragments, _BYTES_PER_CALL))
-        encoded = (tokenizer.encode_batch_fast(call, is_pretokenized=True, add_special_tokens=False) for call in calls)
-        ids = np.concatenate([np.array(encoding.ids, np.int32) for (encoding,) in encoded])
-        return list_array(ids, np.searchsorted(offsets_of(token_bytes[ids]), flat_bytes(fragments)[1]))
-
-    yield from encode_by_fragment(batches, encode_distinct)
-
-
-def _splits_by_pattern_alone(tokenizer: Tokenizer) -> bool:
-    """Whether the tokens of a text spell exactly its bytes and never cross a match of the usual split pattern."""
-    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
-    return (
-        isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and tokenizer.normalizer is None
-        and isinstance(model, models.BPE)
-        and not (model.continuing_subword_prefix or model.end_of_word_suffix or model.dropout)
-        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-        and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
-    )
-
-
 def _encoded_documents(
     batches: Iterator[pa.RecordBatch], definition: str, end_id: int
 ) -> Iterator[tuple[int | None, np.ndarray]]:
-    # Spark gives each task one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    waiting_ids: deque[int | None] = deque()
-
-    def texts() -> Iterator[pa.Array]:
-        for batch in batches:
-            waiting_ids.extend(batch["doc_id"].to_pylist())
-            yield batch["text"]
-
-    for lists in encode_texts(texts(), tokenizer):
-        ids, offsets = flat_values(lists)
-        ended = np.insert(ids, offsets[1:], end_id)
-        for start, end in pairwise((offsets + np.arange(len(offsets))).tolist()):
-            yield waiting_ids.popleft(), ended[start:end]
-
-
-def _task_count(docs: DataFrame) -> int:
-    """Few large tasks, since each tokenizes the vocabulary of its texts anew, but one for every core."""
-    spark, size = docs.sparkSession, input_bytes(docs)
-    by_size = shuffle_partitions(spark) if size is None else math.ceil(size / _INPUT_BYTES_PER_TASK)
-    return max(by_size, spark.sparkContext.defaultParallelism)
+    for doc_ids, ids, offsets in encode_documents(batches, definition, end_id):
+        for doc_id, (start, end) in zip(doc_ids.to_pylist(), pairwise(offsets.tolist())):
+            yield doc_id, ids[start:end]
 
 
 def _may_hold(entry: dict, wanted: np.ndarray) -> bool:

@@ -4,11 +4,13 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import zstandard
 from tokenizers import Tokenizer
 
 from feedmill.llm.jobs import TOKENIZER_FILE, store_token_ids, tokenizer_path
+from feedmill.llm.tokens import encoding
 from feedmill.llm.tokens.seekable import CorruptTokenFile, SeekableReader, SeekableWriter
 from feedmill.llm.tokens.token_files import read_token_files, write_token_files
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
@@ -24,7 +26,7 @@ def load(name=TOKENIZER_FILE):
 
 def library_ids(tokenizer, texts, end_id):
     encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
-    return [[*encoding.ids, end_id] for encoding in encodings]
+    return [[*encoded.ids, end_id] for encoded in encodings]
 
 
 def test_the_job_matches_the_library(spark, sample):
@@ -81,6 +83,14 @@ def test_a_changed_id_and_a_cut_off_file_are_noticed():
         SeekableReader(pa.BufferReader(stream.getvalue()[:-1]))
 
 
+def test_tasks_are_sized_by_bytes_however_many_files_there_are(spark, tmp_path, monkeypatch):
+    for at in range(300):
+        pq.write_table(pa.table({"doc_id": [at], "text": [prose(at, 200)]}), tmp_path / f"{at}.parquet")
+    monkeypatch.setattr(encoding, "INPUT_BYTES_PER_TASK", 10_000)
+    size = sum(path.stat().st_size for path in tmp_path.iterdir())
+    assert encoding.encoding_tasks(spark.read.parquet(str(tmp_path)).where("doc_id >= 0")) == -(-size // 10_000) > 50
+
+
 def test_an_empty_table(spark, tmp_path):
     assert write_token_files(documents(spark, []), str(tmp_path), load(), 2).isEmpty()
     assert read_token_files(spark, str(tmp_path)).isEmpty()
