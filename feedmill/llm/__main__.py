@@ -19,6 +19,9 @@ JOBS = {
         jobs.shard_documents,
         jobs.encode_and_decode,
         jobs.store_token_ids,
+        jobs.pack_documents,
+        jobs.repair_conversations,
+        jobs.whiten_embeddings,
     )
 }
 
@@ -27,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the command line names."""
     parser = argparse.ArgumentParser(prog="python -m feedmill.llm", description=__doc__)
     parser.add_argument("job", choices=JOBS)
-    parser.add_argument("data_dir", help="the folder that holds documents.parquet or embeddings.parquet")
+    parser.add_argument("data_dir", help="the folder that holds documents, embeddings or conversations.parquet")
     parser.add_argument("output", help="a new folder for the result")
     arguments = parser.parse_args(argv)
     JOBS[arguments.job](build_session(), arguments.data_dir).write.parquet(arguments.output)

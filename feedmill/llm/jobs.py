@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from feedmill.llm.conversations.repair import plan_repairs, repaired_turns
 from feedmill.llm.dedup.exact import mark_exact_duplicates
 from feedmill.llm.dedup.near import Similarity, mark_near_duplicates
 from feedmill.llm.dedup.passages import find_repeated_passages
 from feedmill.llm.language.identify import identify_languages, train_identifier
 from feedmill.llm.mixing import mix_sources, word_count
+from feedmill.llm.packing.sequences import cut_into_pieces, pack_pieces
 from feedmill.llm.scoring.language_model import LanguageModel
 from feedmill.llm.scoring.vocabulary import Vocabulary
 from feedmill.llm.search.neighbours import Index
@@ -18,12 +20,15 @@ from feedmill.llm.sharding import shard_equal_texts_together
 from feedmill.llm.support.ranking import with_sorted_rank
 from feedmill.llm.tokens import byte_bpe
 from feedmill.llm.tokens.token_files import read_token_files, write_token_files
+from feedmill.llm.whitening.transform import Whitening
 from feedmill.sources.filesystem import input_bytes
 from feedmill.sources.workspace import materialize, work_folder
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
+# The id that ends a document in token files, and in packed sequences.
 END_OF_DOCUMENT_ID = 2
+PACKED_END_ID = 0
 # Sources take these weights in turn, in the order of their names, and share one and a half times the corpus.
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET_SHARE = 1.5
@@ -133,6 +138,24 @@ def store_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
+def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 2,048 tokens, and return each piece's place and the checksum of its ids."""
+    tokenizer = Tokenizer.from_file(tokenizer_path(TOKENIZER_FILE, tokenizer_dir))
+    pieces = cut_into_pieces(read_documents(spark, data_dir), tokenizer, PACKED_END_ID, packed=True)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+
+
+def repair_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return all ``conversations`` without blank and repeated turns, and with user and assistant taking turns."""
+    return repaired_turns(plan_repairs(spark.read.parquet(f"{data_dir}/conversations.parquet")))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add to all ``embeddings`` their form with zero mean and unit covariance."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return Whitening.fit(embeddings).apply(embeddings)
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether a checksum of its id puts a document into one fold. A document without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)

@@ -34,10 +34,11 @@ def with_rank(rows: DataFrame, name: str, groups: Sequence[str], first_by: Seque
     return sliced.join(before, cell).select(*rows.columns, (F.col("_before") + inside).alias(name))
 
 
-def with_sorted_rank(rows: DataFrame, name: str, order: Column) -> DataFrame:
+def with_sorted_rank(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
     """Number rows from 0 in an ``order`` that has no ties. Only one count per sorted range meets in one task."""
     place = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-    placed = materialize(rows.orderBy(order).withColumns(place), "sorted")
+    placed = materialize(rows.orderBy(*order).withColumns(place), "sorted")
     ranges = placed.groupBy("_range").agg(F.count("*").alias("count"), F.min("_position").alias("first"))
     offsets = ranges.select("_range", (rows_before([], ["_range"]) - F.col("first")).alias("_offset"))
-    return placed.join(offsets, "_range").select(*rows.columns, (F.col("_position") + F.col("_offset")).alias(name))
+    ranked = placed.join(F.broadcast(offsets), "_range")
+    return ranked.select(*rows.columns, (F.col("_position") + F.col("_offset")).alias(name))
