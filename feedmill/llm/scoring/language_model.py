@@ -13,6 +13,8 @@ far, times the word's share of its unit by the corpus counts.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +24,20 @@ from pyspark.sql import functions as F
 from feedmill.llm.scoring import gru
 from feedmill.llm.scoring.vocabulary import SMOOTHING, Vocabulary
 from feedmill.llm.support.adam import Adam, Weights
-from feedmill.llm.support.arrays import flat_bytes, gathered, slices
+from feedmill.llm.support.arrays import flat_bytes, gathered, run_offsets, slices
 from feedmill.llm.support.frames import packed_row, unpacked_row
+from feedmill.operators.counters import total
 from feedmill.operators.lookup import lookup
 
 HIDDEN = 16
 # Each stage of training takes twice as many documents as the one before, at this learning rate.
-STAGE_RATES = (0.1, 0.1, 0.06, 0.03)
+STAGE_RATES = (0.1, 0.1, 0.08, 0.05, 0.02)
+# About a hundred updates. Replicas that learn more between two averagings drift apart.
+TOKENS_PER_REPLICA = 800_000
 
+_REPLICAS_PER_TASK = 64
+_FRACTION_BITS = 32
+_TRAINED_AT_ONCE = 8 << 20
 _UNIT_BYTES_AT_ONCE = 16 << 20
 _SUMMED_AT_ONCE = 1 << 18
 
@@ -47,15 +55,19 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Learn from every token of every encoded row, once per epoch.
 
-        The rows are dealt to stages by hash. In a stage each task trains on its own rows, from the same weights, and
-        the results are averaged by their numbers of tokens. With no rows, the model is that of the counts alone.
+        A seeded hash of its ``doc_id`` and tokens deals each row to a stage, to one of that stage's replicas and to its
+        place there. The replicas start from the same weights, and are averaged by their numbers of tokens. Their number
+        follows from the token total, so the model does not depend on files, partitions or cores. With no rows, the
+        model is that of the counts alone.
         """
         weights = gru.initial_weights(vocabulary.unit_counts, hidden, seed)
-        units = encoded.select("encoded.units")
+        tokens, lots = encoded.agg(total(F.length("encoded.units"))).first()[0] // 2, 2 ** len(STAGE_RATES) - 1
         for epoch in range(epochs):
-            draw = F.pmod(F.xxhash64(F.lit(seed), F.lit(epoch), "units"), F.lit(2 ** len(STAGE_RATES) - 1)) + 1
+            draw = F.xxhash64(F.lit(seed), F.lit(epoch), "doc_id", "encoded.units")
+            drawn = encoded.select(draw.alias("draw"), "encoded.units")
             for stage, rate in enumerate(STAGE_RATES):
-                weights = _averaged_training(units.where(F.shiftright(draw, stage) == 1), weights, rate)
+                rows = drawn.where(F.shiftright(F.pmod("draw", F.lit(lots)) + 1, stage) == 1)
+                weights = _averaged_training(rows, (tokens << stage) // lots // TOKENS_PER_REPLICA + 1, weights, rate)
         return cls(vocabulary, weights)
 
     def score(self, encoded: DataFrame) -> DataFrame:
@@ -63,9 +75,12 @@ class LanguageModel:
 
         ``score`` is the model's log10 probability of the whole text, however long, and ``base_score`` that of the
         smoothed word counts alone. Every row is scored for itself, whatever its id. Other columns pass through, those
-        with one of the four names are replaced, and an empty table gives an empty result.
+        with one of the four names are replaced, and an empty table gives an empty result. Documents advance side by
+        side a token at a time, so what one has beyond the length of all others costs about 40 microseconds a token.
         """
-        vocabulary, weights, log_unit_counts = self.vocabulary, self.weights, np.log(self.vocabulary.unit_counts)
+        vocabulary, log_unit_counts = self.vocabulary, np.log(self.vocabulary.unit_counts)
+        # In single precision, a score would show which other documents it was computed with.
+        weights = {name: array.astype(np.float64) for name, array in self.weights.items()}
 
         @F.arrow_udf("double")
         def score_units(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -107,20 +122,44 @@ def _unit_blocks(batches: Iterator[pa.Array]) -> Iterator[tuple[np.ndarray, np.n
             yield data.view(np.uint16), offsets // 2
 
 
-def _averaged_training(units: DataFrame, weights: Weights, rate: float) -> Weights:
-    def train_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = {name: array.copy() for name, array in weights.items()}
-        optimiser, tokens = Adam(own), 0
-        for stream, _ in _unit_blocks(batch[0] for batch in batches):
-            gru.train(own, optimiser, stream, rate)
-            tokens += len(stream)
-        if tokens:
+def _replica_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each replica's units end to end, cut at fixed counts and not where Arrow's batches happen to end."""
+
+    def runs() -> Iterator[tuple[int, np.ndarray]]:
+        for batch in batches:
+            replicas = batch["replica"].to_numpy()
+            for start, end in pairwise(run_offsets(replicas).tolist()):
+                yield replicas[start], flat_bytes(batch["units"][start:end])[0].view(np.uint16)
+
+    for replica, own_runs in groupby(runs(), itemgetter(0)):
+        waiting = np.empty(0, np.uint16)
+        for _, units in own_runs:
+            waiting = np.append(waiting, units)
+            while len(waiting) > _TRAINED_AT_ONCE:
+                yield replica, waiting[:_TRAINED_AT_ONCE]
+                waiting = waiting[_TRAINED_AT_ONCE:]
+        yield replica, waiting
+
+
+def _averaged_training(rows: DataFrame, replicas: int, weights: Weights, rate: float) -> Weights:
+    def train_replicas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, streams in groupby(_replica_streams(batches), itemgetter(0)):
+            own = {name: array.copy() for name, array in weights.items()}
+            optimiser, tokens = Adam(own), 0
+            for _, stream in streams:
+                gru.train(own, optimiser, stream, rate)
+                tokens += len(stream)
             values = np.concatenate([array.ravel() for array in own.values()])
-            yield pa.record_batch({"tokens": [tokens], "values": [values.astype(np.float64)]})
-
-    trained = units.mapInArrow(train_partition, "tokens bigint, values array<double>")
-    mean = (F.sum(F.col("col") * F.col("tokens")) / F.sum("tokens")).alias("mean")
-    # One row per weight, however many tasks there are.
+            yield pa.record_batch({"tokens": [tokens], "values": [np.ldexp(values, _FRACTION_BITS).astype(np.int64)]})
+
+    tasks = min(replicas, max(replicas // _REPLICAS_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism))
+    dealt = rows.withColumn("replica", F.pmod(F.hash("draw"), F.lit(replicas))).repartitionById(tasks, "replica")
+    in_order = dealt.sortWithinPartitions("replica", "draw", "units")
+    trained = in_order.mapInArrow(train_replicas, "tokens bigint, values array<bigint>")
+    # Integers add up alike in any order. The last bit of a sum of floats would not, and training magnifies it.
+    exact_sum = F.sum(F.col("col").cast("decimal(18)") * F.col("tokens").cast("decimal(14)"))
+    mean = (exact_sum.cast("double") / F.sum("tokens") / 2**_FRACTION_BITS).alias("mean")
+    # One row per weight, however many replicas there are.
     means = trained.select("tokens", F.posexplode("values")).groupBy("pos").agg(mean).toArrow().sort_by("pos")
     if not len(means):
         return weights

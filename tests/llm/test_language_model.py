@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from feedmill.llm.jobs import score_documents
-from feedmill.llm.scoring import gru
+from feedmill.llm.scoring import gru, language_model
 from feedmill.llm.scoring.language_model import LanguageModel
 from feedmill.llm.scoring.vocabulary import Vocabulary
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words
@@ -28,6 +28,56 @@ def lively_weights():
     return {name: array + draw.normal(0, 0.5, array.shape) for name, array in weights.items()}
 
 
+def token_by_token(weights, units):
+    """The natural log probability of some units, from the network's equations."""
+
+    def squash(values):
+        return values / (1 + abs(values))
+
+    def log_share(logits, chosen):
+        return logits[chosen] - math.log(np.exp(logits).sum())
+
+    state, total = np.zeros(len(weights["recurrent"][0])), 0.0
+    for previous, unit in zip([0, *units], units):
+        given, recalled = weights["input"][:, previous], [state @ matrix for matrix in weights["recurrent"]]
+        update, reset = ((squash(given[gate] + recalled[gate]) + 1) / 2 for gate in (0, 1))
+        state = (1 - update) * state + update * squash(given[2] + reset * recalled[2])
+        group, member = divmod(unit, len(weights["class"]))
+        total += log_share(weights["class"] @ state + weights["class_bias"][:, 0], group)
+        total += log_share(weights["member"][group] @ state + weights["member_bias"][group, :, 0], member)
+    return total
+
+
+def test_a_score_is_the_networks_probability_times_each_words_share_of_its_unit(spark):
+    rows = [(at, prose(at, 3 * at, "abC")) for at in range(40)]
+    vocabulary = Vocabulary.count(documents(spark, rows[:30]), classes=4)
+    model = LanguageModel.train(vocabulary, vocabulary.encode(documents(spark, rows[:30])))
+    encoded = vocabulary.encode(documents(spark, rows))
+    units = {row.doc_id: np.frombuffer(row.encoded.units, np.uint16).tolist() for row in encoded.collect()}
+    tokens = {at: list(zip([*words(text, lower=True), ""], units[at], strict=True)) for at, text in rows}
+    counts, unit_counts = Counter(token for at in range(30) for token in tokens[at]), Counter()
+    for (_, unit), count in counts.items():
+        unit_counts[unit] += count + 0.1
+    # The upper half of the units are shared, and each also holds a word that was never seen.
+    unit_counts.update(dict.fromkeys(range(8, 16), 0.1))
+    for row in model.score(encoded).collect():
+        shares = sum(math.log10((counts[token] + 0.1) / unit_counts[token[1]]) for token in tokens[row.doc_id])
+        assert row.score == pytest.approx(token_by_token(model.weights, units[row.doc_id]) / math.log(10) + shares)
+
+
+def test_scores_do_not_depend_on_partitions_or_batches(spark, sample, settings, monkeypatch):
+    monkeypatch.setattr(language_model, "TOKENS_PER_REPLICA", 20_000)
+    scores = []
+    for partitions in (1, 4, 11):
+        settings({"spark.sql.shuffle.partitions": partitions})
+        settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 9 * partitions})
+        docs = documents(spark, [(doc["doc_id"], doc["text"]) for doc in sample["documents"][:500]], partitions)
+        encoded = (vocabulary := Vocabulary.count(docs)).encode(docs)
+        scored = LanguageModel.train(vocabulary, encoded).score(encoded)
+        scores.append({row.doc_id: row.score for row in scored.collect()})
+    assert scores[1] == pytest.approx(scores[0], abs=1e-6) == scores[2]
+
+
 def test_gradients():
     draw = np.random.default_rng(1)
     units, state = draw.integers(9, size=(13, 4)), draw.normal(0, 0.5, (4, 5))
