@@ -1,65 +1,63 @@
 """Shard linked documents by balanced label propagation, in SQL functions alone.
 
-Linked documents start evenly dealt. In each pass a join counts their neighbours per shard, those that would cut fewer
-links elsewhere ask to move, and quotas admit as many of them, largest gain first, as keeps every shard within its
-capacity. Documents without links take no part in the passes; they fill the room that is left, so that the shards' row
-counts end at most one apart.
+In each pass a join counts every linked document's neighbours per label, and those that would cut fewer links under
+another label take it. The passes run twice, until the cut stops falling. At first any document may be a label, which
+contracts each closely linked group to one weighted node. Those nodes are dealt into the shards whole where they fit.
+Then the labels are the shards, and quotas admit as many moves, largest gain first, as keeps each within its capacity.
+Documents without links take no part; they fill the room that is left, so that row counts end at most one apart.
 """
 
-from itertools import accumulate
+import math
+from collections import Counter
+from collections.abc import Callable
+from itertools import accumulate, count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmill.llm.shard_plan import plan_shards
 from feedmill.llm.support.frames import document_id, text_digest, whole_text
-from feedmill.llm.support.ranking import with_rank
+from feedmill.llm.support.ranking import SLICES, with_rank, with_sorted_rank
+from feedmill.operators.counters import total
 from feedmill.operators.lookup import lookup
-from feedmill.sources.workspace import materialize, result_only
+from feedmill.sources.workspace import materialize, materialize_counting, result_only
 
-PASSES = 6
+# A pass is idle unless it lowers the cut by this share, and this many idle passes in a row end the propagation.
+TOLERANCE = 0.001
+_IDLE_PASSES = 2
 # Bounds the broadcast tables: one row per shard, and one per pair of shards.
 MAX_SHARDS = 2048
 # What a stored record takes besides its text.
 RECORD_OVERHEAD_BYTES = 8
 
 
-def propagate_shards(nodes: DataFrame, links: DataFrame, shards: int, passes: int = PASSES) -> DataFrame:
+def propagate_shards(nodes: DataFrame, links: DataFrame, shards: int, tolerance: float = TOLERANCE) -> DataFrame:
     """Add to each node its ``shard`` and a ``slot`` that runs from 0 within the shard.
 
     ``nodes`` has a unique, non-null ``node`` and a random 64-bit ``draw``, which settles all ties. ``links`` has two
     of the nodes per row, ``a`` and ``b``; a repeated link weighs more, and loops and unknown ends are ignored. So that
-    neighbours do not just trade places, passes alternate: ``a`` may follow ``b``, then ``b`` may follow ``a``. A group
-    larger than a shard is split.
+    neighbours do not just trade places, only one end of a link may follow the other in a pass: at first ``a``, and
+    then the one that a draw picks. A group is split only if it is larger than a shard, or if no way is found to fill
+    the shards exactly with whole groups.
     """
     if not 0 < shards <= MAX_SHARDS:
         raise ValueError(f"the number of shards must be from 1 to {MAX_SHARDS}")
-    spark = nodes.sparkSession
-    with result_only(spark, "shards") as keep:
+    with result_only(nodes.sparkSession, "shards") as keep:
         each, one_more = divmod(nodes.count(), shards)
-        shard = F.col("id").cast("int").alias("shard")
-        capacities = spark.range(shards, numPartitions=1).select(shard, (each + (shard < one_more).cast("long")))
-        capacities = capacities.toDF("shard", "room")
-
+        capacities = [each + (shard < one_more) for shard in range(shards)]
         arcs = _arcs(links)
-        linked = materialize(nodes.select("node", "draw").join(arcs.select("node").distinct(), "node"), "linked")
-        dealt = (F.col("rank") % shards).cast("int").alias("shard")
-        labels = materialize(with_rank(linked, "rank", []).select("node", "draw", dealt), "labels")
-        idle = 0
-        for number in range(passes):
-            wishes = materialize(_wishes(labels, arcs, forward=number % 2 == 0), "wishes")
-            moves = wishes if wishes.isEmpty() else materialize(_admitted(wishes, _room(labels, capacities)), "moves")
-            idle = idle + 1 if moves.isEmpty() else 0
-            if idle == 2:
-                break
-            if not idle:
-                moved = labels.join(moves.select("node", "wanted"), "node", "left")
-                labels = materialize(moved.withColumn("shard", F.coalesce("wanted", "shard")).drop("wanted"), "labels")
-
-        placed = materialize(_filled(nodes, labels, capacities), "placed")
-        return keep(with_rank(placed, "slot", ["shard"]))
-
-
-def shard_equal_texts_together(docs: DataFrame, shards: int, passes: int = PASSES, seed: int = 0) -> DataFrame:
+        linked = nodes.select("node", "draw", F.col("node").alias("label")).join(arcs.select("node").distinct(), "node")
+        groups = _propagated(materialize(linked, "linked"), arcs, tolerance, admit=lambda wishes, labels: wishes)
+
+        def within_quotas(wishes: DataFrame, labels: DataFrame) -> DataFrame:
+            return _admitted(wishes, _room(labels, capacities))
+
+        labels = _propagated(materialize(_dealt(groups, capacities), "labels"), arcs, tolerance, admit=within_quotas)
+        return keep(with_rank(materialize(_filled(nodes, labels, capacities), "placed"), "slot", ["shard"]))
+
+
+def shard_equal_texts_together(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """One row per input row: ``doc_id``, stored ``size`` in bytes, ``text_crc32``, ``shard`` and ``slot``.
 
     Each row is linked to one fixed row of those with the same text, null and empty being the same. Rows with null or
@@ -77,7 +75,7 @@ def shard_equal_texts_together(docs: DataFrame, shards: int, passes: int = PASSE
     groups = nodes.groupBy("digest").agg(F.min_by("node", "draw").alias("b"), F.count("*").alias("copies"))
     hubs = materialize(groups.where(F.col("copies") > 1), "hubs")
     links = lookup(nodes.select("digest", F.col("node").alias("a")), hubs, ["digest"], spread_by="a", how="inner")
-    sharded = propagate_shards(nodes.drop("digest"), materialize(links.select("a", "b"), "links"), shards, passes)
+    sharded = propagate_shards(nodes.drop("digest"), materialize(links.select("a", "b"), "links"), shards)
     return sharded.select("doc_id", "size", "text_crc32", "shard", "slot")
 
 
@@ -87,56 +85,99 @@ def _arcs(links: DataFrame) -> DataFrame:
     return links.where(F.col("a") != F.col("b")).select(both_ways.alias("node", "neighbour", "forward"))
 
 
-def _wishes(labels: DataFrame, arcs: DataFrame, forward: bool) -> DataFrame:
-    """The nodes that have more neighbours in a shard they may follow to than in their own, and the change in cut."""
-    theirs = labels.select(F.col("node").alias("neighbour"), F.col("shard").alias("wanted"))
+def _propagated(
+    labels: DataFrame, arcs: DataFrame, tolerance: float, admit: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """The labels with the least cut that the passes reach. ``admit`` chooses the moves from wishes and labels."""
+    best, least_cut, idle = labels, math.inf, 0
+    for number in count():
+        sums = {"cut": total("cut_arcs"), "can_gain": F.count_if("can_gain")}
+        uneasy, found = materialize_counting(_at_the_cut(labels, arcs, number), "wishes", **sums)
+        idle = 0 if found["cut"] < least_cut * (1 - tolerance) else idle + 1
+        if found["cut"] < least_cut:
+            best, least_cut = labels, found["cut"]
+        if not found["can_gain"] or idle == _IDLE_PASSES:
+            return best
+        moves = admit(uneasy.where(F.col("cut_change") < 0), labels).select("node", "wanted")
+        moved = labels.join(moves, "node", "left").withColumn("label", F.coalesce("wanted", "label"))
+        labels = materialize(moved.drop("wanted"), "labels")
+
+
+def _at_the_cut(labels: DataFrame, arcs: DataFrame, number: int) -> DataFrame:
+    """The nodes that have ``cut_arcs``, with the best label that this pass lets them take and its ``cut_change``."""
+    luck = F.xxhash64("draw", F.lit(number))
+    theirs = labels.select(F.col("node").alias("neighbour"), F.col("label").alias("wanted"), luck.alias("their_luck"))
     seen = lookup(arcs, theirs, ["neighbour"], spread_by="node", how="inner")
-    may_follow = F.bool_or(F.col("forward") == forward).alias("may_follow")
-    # Counted in each task first, so a node with millions of links arrives as at most one row per shard.
-    votes = seen.groupBy("node", "wanted").agg(F.count("*").alias("votes"), may_follow).join(labels, "node")
-    option = F.struct("votes", F.xxhash64("draw", "wanted").alias("luck"), "wanted")
-    weighed = votes.groupBy("node", "draw", "shard").agg(
-        F.max(F.when(F.col("may_follow"), option)).alias("best"),
-        F.sum(F.when(F.col("wanted") == F.col("shard"), F.col("votes")).otherwise(0)).alias("at_home"),
+    # Counted in each task first, so a node with millions of links arrives as at most one row per label and task.
+    votes = seen.groupBy("node", "wanted").agg(
+        F.count("*").alias("votes"), F.bool_or("forward").alias("forward"), F.max("their_luck").alias("their_luck")
     )
-    cut_change = (F.col("at_home") - F.col("best.votes")).alias("cut_change")
-    return weighed.where(cut_change < 0).select("node", "draw", "shard", "best.wanted", cut_change)
+    votes = lookup(materialize(votes, "votes"), labels, ["node"], spread_by="wanted", how="inner")
+    may_follow = F.col("their_luck") > luck if number else F.col("forward")
+    option = F.struct("votes", F.xxhash64("draw", "their_luck").alias("tie"), "wanted")
+    best = F.max(F.when(may_follow, option))
+    at_home = total(F.when(F.col("wanted") == F.col("label"), F.col("votes")))
+    weighed = votes.groupBy("node", "draw", "label").agg(
+        best["wanted"].alias("wanted"),
+        (at_home - best["votes"]).alias("cut_change"),
+        (F.sum("votes") - at_home).alias("cut_arcs"),
+        (F.max("votes") > at_home).alias("can_gain"),
+    )
+    return weighed.where(F.col("cut_arcs") > 0)
+
+
+def _dealt(groups: DataFrame, capacities: list[int]) -> DataFrame:
+    """Replace each group's label by a shard. The plan sees one count per size: n rows have under √(2n) sizes."""
+    sizes = materialize(groups.groupBy("label").agg(F.count("*").alias("size"), F.min("draw").alias("luck")), "groups")
+    counts = Counter(dict(sizes.groupBy("size").count().collect()))
+    counts[1] += sum(capacities) - sum(size * number for size, number in counts.items())
+    shares = plan_shards(counts, capacities)
+    members = lookup(groups, sizes, ["label"], spread_by="node", how="inner")
+    # The node after which a group is named comes first, and so lies in its largest piece.
+    order = F.desc("size"), "luck", "label", F.col("node") != F.col("label"), "draw", "node"
+    ranked = with_sorted_rank(members, "rank", *order)
+    dealt = _in_turn(ranked, [share.shard for share in shares], [share.rows for share in shares])
+    return dealt.select("node", "draw", F.col("shard").alias("label"))
 
 
-def _room(labels: DataFrame, capacities: DataFrame) -> DataFrame:
+def _room(labels: DataFrame, capacities: list[int]) -> list[int]:
     """How many more rows each shard can take."""
-    changes = labels.select("shard", F.lit(-1).alias("room")).unionByName(capacities)
-    return changes.groupBy("shard").agg(F.sum("room").alias("room"))
+    taken = dict(labels.groupBy("label").count().collect())
+    return [capacity - taken.get(shard, 0) for shard, capacity in enumerate(capacities)]
 
 
-def _admitted(wishes: DataFrame, room: DataFrame) -> DataFrame:
+def _admitted(wishes: DataFrame, room: list[int]) -> DataFrame:
     """The wishes that fit. Two shards may always swap equal numbers; beyond that, a shard's free room is shared out."""
-    demand = wishes.groupBy("shard", "wanted").count()
-    both_ways = Window.partitionBy(F.least("shard", "wanted"), F.greatest("shard", "wanted"))
+    demand = wishes.groupBy("label", "wanted").count()
+    both_ways = Window.partitionBy(F.least("label", "wanted"), F.greatest("label", "wanted"))
     swaps = F.least("count", F.sum("count").over(both_ways) - F.col("count"))
     surplus = F.col("count") - F.col("swaps")
-    claimed = F.sum(surplus).over(Window.partitionBy("wanted").orderBy("shard")) - surplus
-    quota = F.col("swaps") + F.greatest(F.least(surplus, F.col("room") - claimed), F.lit(0))
-    quotas = demand.withColumn("swaps", swaps).join(F.broadcast(room.toDF("wanted", "room")), "wanted")
-    queues = with_rank(wishes, "rank", ["shard", "wanted"], first_by=["cut_change"])
-    limits = F.broadcast(quotas.select("shard", "wanted", quota.alias("quota")))
-    return queues.join(limits, ["shard", "wanted"]).where(F.col("rank") < F.col("quota")).select("node", "wanted")
+    claimed = F.sum(surplus).over(Window.partitionBy("wanted").orderBy("label")) - surplus
+    quota = F.col("swaps") + F.greatest(F.least(surplus, F.lit(room)[F.col("wanted")] - claimed), F.lit(0))
+    limits = F.broadcast(demand.withColumn("swaps", swaps).select("label", "wanted", quota.alias("quota")))
+    queues = with_rank(wishes, "rank", ["label", "wanted"], first_by=["cut_change"])
+    return queues.join(limits, ["label", "wanted"]).where(F.col("rank") < F.col("quota"))
 
 
-def _filled(nodes: DataFrame, labels: DataFrame, capacities: DataFrame) -> DataFrame:
+def _filled(nodes: DataFrame, labels: DataFrame, capacities: list[int]) -> DataFrame:
     """All nodes with a shard: the linked ones where they ended, and the others dealt into the remaining room."""
-    room = dict(_room(labels, capacities).collect())
-    ends = list(accumulate(room[shard] for shard in sorted(room)))
-    labelled = materialize(nodes.join(labels.select("node", "shard"), "node", "left"), "labelled")
-    free = with_rank(labelled.where(F.isnull("shard")), "rank", [])
-    filled = free.withColumn("shard", F.expr(_interval_of_rank(ends, 0, len(ends)))).drop("rank")
+    labelled = materialize(nodes.join(labels.select("node", F.col("label").alias("shard")), "node", "left"), "labelled")
+    free = with_rank(labelled.where(F.isnull("shard")).drop("shard"), "rank", [])
+    filled = _in_turn(free, list(range(len(capacities))), _room(labels, capacities))
     return labelled.where(F.isnotnull("shard")).unionByName(filled)
 
 
-def _interval_of_rank(ends: list[int], low: int, high: int) -> str:
-    """SQL for a binary search: the first of the intervals ``low`` to ``high - 1`` that ends after ``rank``."""
-    if high - low == 1:
-        return str(low)
-    middle = (low + high) // 2
-    below, above = _interval_of_rank(ends, low, middle), _interval_of_rank(ends, middle, high)
-    return f"if(rank < {ends[middle - 1]}, {below}, {above})"
+def _in_turn(ranked: DataFrame, shards: list[int], lengths: list[int]) -> DataFrame:
+    """Replace ``rank`` by ``shard``: the first ``lengths[0]`` ranks go to ``shards[0]``, and so on.
+
+    Ranks and intervals meet by blocks, of which there are so many that a rank meets two intervals on average.
+    """
+    ends = list(accumulate(lengths))
+    width, rank = ends[-1] // max(len(ends), SLICES) + 1 if ends else 1, F.col("rank")
+    columns = {"shard": pa.array(shards, pa.int32()), "_length": pa.array(lengths, pa.int64())}
+    intervals = ranked.sparkSession.createDataFrame(pa.table(columns | {"_end": pa.array(ends, pa.int64())}))
+    blocks = F.expr(f"explode(sequence((_end - _length) DIV {width}, _end DIV {width}))")
+    in_blocks = ranked.withColumn("_block", F.expr(f"rank DIV {width}"))
+    met = in_blocks.join(intervals.withColumn("_block", blocks), "_block")
+    inside = met.where((rank >= F.col("_end") - F.col("_length")) & (rank < F.col("_end")))
+    return inside.select(*ranked.drop("rank").columns, "shard")

@@ -1,12 +1,15 @@
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
+from functools import cache
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedmill.llm.jobs import shard_documents
+from feedmill.llm.shard_plan import plan_shards
 from feedmill.llm.sharding import propagate_shards, shard_equal_texts_together
 from tests.llm.corpus import documents, odd_rows, record_plans, with_clashing_columns
 from tests.support.tables import assert_same_rows, rows_of
@@ -21,6 +24,66 @@ def assert_even_and_gapless(sharded, shards):
     assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
 
 
+def capacities_for(sizes, shards):
+    return tuple((sum(sizes) + shards - 1 - shard) // shards for shard in range(shards))
+
+
+@cache
+def least_cut(sizes, room):
+    """Try every way to divide every group. A group's cut is its rows outside its largest piece."""
+    if not sizes:
+        return 0
+    ways = (way for way in product(*(range(min(free, sizes[0]) + 1) for free in room)) if sum(way) == sizes[0])
+    rests = ((way, tuple(sorted(free - taken for free, taken in zip(room, way)))) for way in ways)
+    return min(sizes[0] - max(way) + least_cut(sizes[1:], rest) for way, rest in rests)
+
+
+def cut_of(groups):
+    return sum(len(shards) - max(Counter(shards).values()) for shards in groups)
+
+
+def planned_cut(sizes, shards):
+    shares = plan_shards(Counter(sizes), capacities_for(sizes, shards))
+    places = [share.shard for share in shares for _ in range(share.rows)]
+    assert tuple(map(places.count, range(shards))) == capacities_for(sizes, shards)
+    rows = iter(places)
+    return cut_of([next(rows) for _ in range(size)] for size in sorted(sizes, reverse=True))
+
+
+def test_the_plan_cuts_no_more_than_the_best_of_all_ways():
+    draw = random.Random(0)
+    for _ in range(500):
+        sizes, shards = tuple(draw.choices([1, 2, 2, 3, 3, 4, 5, 7, 12], k=draw.randint(1, 8))), draw.randint(1, 4)
+        assert planned_cut(sizes, shards) == least_cut(sizes, capacities_for(sizes, shards))
+
+
+@pytest.mark.parametrize(("step", "most_cut"), [(2, 0), (3, 4)])
+def test_the_plan_for_shards_that_are_known_to_fill_exactly(step, most_cut):
+    """At step 3, each shard needs just one of the 24 sizes that are no multiple of it; attempts can miss that."""
+    draw = random.Random(1)
+    for _ in range(20):
+        edges = [sorted({0, 200, *draw.sample(range(2, 199, step), 12)}) for _ in range(24)]
+        assert planned_cut([end - start for row in edges for start, end in zip(row, row[1:])], 24) <= most_cut
+
+
+def test_the_plan_does_not_grow_with_the_number_of_groups():
+    assert len(plan_shards({1: 10**11, 2: 10**10, 3: 40}, capacities_for([12 * 10**10 + 120], 24))) == 3 * 24
+
+
+@pytest.mark.parametrize(
+    ("sizes", "shards", "cut"),
+    [([2] * 2_400, 24, 0), ([20] * 240, 24, 0), ([50] * 48 + [1] * 2_400, 24, 0), ([5, 4, 4, 3, 3], 3, None)],
+    ids=["pairs", "twenties", "fifties and singles", "no exact fit"],
+)
+def test_a_group_is_split_only_where_balance_demands_it(spark, sizes, shards, cut):
+    texts = [str(group) for group, size in enumerate(sizes) for _ in range(size)]
+    sharded, groups = shard_equal_texts_together(documents(spark, enumerate(texts)), shards), defaultdict(list)
+    assert_even_and_gapless(sharded, shards)
+    for doc_id, shard in rows_of(sharded.select("doc_id", "shard")):
+        groups[texts[doc_id]].append(shard)
+    assert cut_of(groups.values()) == (least_cut(tuple(sizes), capacities_for(sizes, shards)) if cut is None else cut)
+
+
 def test_the_job_balances_rows_and_cuts_no_group(spark, sample):
     sharded = shard_documents(spark, sample.folder)
     assert_even_and_gapless(sharded, 24)
@@ -39,8 +102,8 @@ def test_odd_rows_and_a_group_larger_than_a_shard(spark, monkeypatch):
     assert_same_rows(rows_of(sharded.select("doc_id")), [row[:1] for row in rows])
     shard_of = dict(rows_of(sharded.select("doc_id", "shard")))
     hot = [shard_of[at] for at in range(100)]
-    assert max(map(hot.count, range(5))) >= 45
-    assert sum(shard_of[at] == shard_of[at + 1] for at in range(100, 160, 2)) >= 28
+    assert sorted(Counter(hot).values()) == [39, 61]
+    assert all(shard_of[at] == shard_of[at + 1] for at in range(100, 160, 2))
     assert plans and not re.search("Python|InArrow|Pandas|Cartesian|NestedLoop", "".join(plans))
 
 
@@ -53,7 +116,7 @@ def test_communities_gather_when_every_node_is_linked_and_no_shard_has_room(spar
     assert_even_and_gapless(sharded, 4)
     shard_of = dict(rows_of(sharded.select("node", "shard")))
     # Dealt at random, about 71% of the links would be cut.
-    assert sum(shard_of[a] != shard_of[b] for a, b in links) < 0.2 * len(links)
+    assert sum(shard_of[a] != shard_of[b] for a, b in links) < 0.05 * len(links)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "only")]])
