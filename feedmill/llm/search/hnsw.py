@@ -5,6 +5,7 @@ row per node. Many searches, and so many insertions, advance through a layer in
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -15,7 +16,19 @@ NO_NODE = -1
 _VISITED_CELLS = 1 << 24
 _SEARCHES_AT_ONCE = 256
 _EXPANDED_PER_STEP = 4
-_PAIRS_AT_ONCE = 2048
+_PAIRS_AT_ONCE = 1024
+# A search enters each layer at this many nodes, so that a clump of near copies cannot trap it.
+_ENTRIES = 8
+_TRIAL_BEAMS = (128, 192, 256, 384, 512, 768, 1024, 1536, 2048, 3072, 4096)
+_TRIAL_QUERIES, _TRIAL_NEIGHBOURS = 64, 10
+_ROUNDING = 1e-15
+
+
+class Tuning(NamedTuple):
+    """A search ``beam`` and the ``recall`` that was measured with it."""
+
+    beam: int
+    recall: float
 
 
 @dataclass(frozen=True)
@@ -26,19 +39,34 @@ class Graph:
     layers: list[np.ndarray]
 
     @classmethod
-    def build(cls, vectors: np.ndarray, degree: int, beam: int) -> "Graph":
-        """Insert vectors, which must be in random order, in batches that are small beside the graph so far."""
+    def build(cls, vectors: np.ndarray, degree: int, beam: int, held_back: int = 0) -> "Graph":
+        """Link vectors, which must be in random order, but for the last ``held_back``."""
         sizes = [len(vectors)]
         while sizes[-1] >= degree:
             sizes.append(sizes[-1] // degree)
         graph = cls.from_flat(vectors, sizes, np.full((sizes[0] + sum(sizes)) * degree, NO_NODE, np.int32))
-        inserted = 1
-        while inserted < len(vectors):
-            end = min(inserted + min(inserted // 4 + 1, graph._batch_size()), len(vectors))
-            graph._insert(np.arange(inserted, end), degree, beam)
-            inserted = end
+        graph._grow(1, len(vectors) - held_back, degree, beam)
         return graph
 
+    @classmethod
+    def tuned(cls, vectors: np.ndarray, degree: int, beam: int, recall: float) -> tuple["Graph", Tuning]:
+        """Build a graph, and widen its search beam until that finds the share ``recall`` of the true neighbours.
+
+        The last few vectors are the trial queries, before they are linked: a node's own links would flatter the search.
+        """
+        known = len(vectors) - min(_TRIAL_QUERIES, len(vectors) // (2 * _TRIAL_NEIGHBOURS))
+        graph, tuning = cls.build(vectors, degree, beam, len(vectors) - known), Tuning(_TRIAL_BEAMS[0], 1.0)
+        scores = vectors[known:] @ vectors[:known].T
+        for width in _TRIAL_BEAMS if len(scores) else ():
+            found = graph.search(vectors[known:], width)[:, :_TRIAL_NEIGHBOURS]
+            least_true = np.partition(scores, -_TRIAL_NEIGHBOURS, axis=1)[:, -_TRIAL_NEIGHBOURS, None] - _ROUNDING
+            is_true = (np.take_along_axis(scores, found, axis=1) >= least_true) & (found != NO_NODE)
+            tuning = Tuning(width, is_true.mean())
+            if tuning.recall >= recall or width >= known:
+                break
+        graph._grow(known, len(vectors), degree, beam)
+        return graph, tuning
+
     @classmethod
     def from_flat(cls, vectors: np.ndarray, layer_sizes: list[int], neighbours: np.ndarray) -> "Graph":
         """A graph on the array that :meth:`flat` gave, without copying it."""
@@ -57,13 +85,20 @@ class Graph:
             batch = queries[start : start + self._batch_size()]
             nodes = np.zeros((len(batch), 1), np.int32)
             for level in reversed(range(len(self.layers))):
-                nodes, _ = self._search_layer(self.layers[level], batch, nodes, 1 if level else beam)
+                nodes, _ = self._search_layer(self.layers[level], batch, nodes, min(_ENTRIES, beam) if level else beam)
             found.append(nodes)
         return np.concatenate(found)
 
     def _batch_size(self) -> int:
         return max(min(_SEARCHES_AT_ONCE, _VISITED_CELLS // len(self.vectors)), 1)
 
+    def _grow(self, inserted: int, size: int, degree: int, beam: int) -> None:
+        """Insert the next nodes in batches that are small beside the graph so far."""
+        while inserted < size:
+            end = min(inserted + min(inserted // 4 + 1, self._batch_size()), size)
+            self._insert(np.arange(inserted, end), degree, beam)
+            inserted = end
+
     def _insert(self, new: np.ndarray, degree: int, beam: int) -> None:
         vectors = self.vectors[new]
         entries = np.zeros((len(new), 1), np.int32)
@@ -84,14 +119,12 @@ class Graph:
     def _search_layer(
         self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Best-first search from one entry per query, until every node in each beam has been expanded."""
-        everyone = np.arange(len(queries))
+        """Best-first search from each query's entries, nearest first, until every node in each beam is expanded."""
         nodes = np.full((len(queries), beam), NO_NODE, np.int32)
-        scores = np.full(nodes.shape, -np.inf, np.float32)
-        nodes[:, :1], scores[:, 0] = entries, self._similarities(queries, everyone, entries[:, 0])
-        waiting = nodes != NO_NODE
+        nodes[:, : entries.shape[1]] = entries
+        scores, waiting = self._scored(queries, nodes), nodes != NO_NODE
         visited = np.zeros((len(queries), len(layer) + 1), bool)
-        visited[:, NO_NODE] = visited[everyone, entries[:, 0]] = True
+        visited[:, NO_NODE] = visited[np.arange(len(queries))[:, None], entries] = True
 
         while len(active := np.flatnonzero(waiting.any(axis=1))):
             met = []
@@ -110,13 +143,13 @@ class Graph:
 
     def _scored(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """The similarity of each query to each node in its row."""
-        scores = np.full(nodes.shape, -np.inf, np.float32)
+        scores = np.full(nodes.shape, -np.inf, self.vectors.dtype)
         rows, columns = np.nonzero(nodes != NO_NODE)
         scores[rows, columns] = self._similarities(queries, rows, nodes[rows, columns])
         return scores
 
     def _similarities(self, queries: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        scores = np.empty(len(rows), np.float32)
+        scores = np.empty(len(rows), self.vectors.dtype)
         for start in range(0, len(rows), _PAIRS_AT_ONCE):
             part = slice(start, start + _PAIRS_AT_ONCE)
             scores[part] = np.einsum("ij,ij->i", queries.take(rows[part], 0), self.vectors.take(nodes[part], 0))

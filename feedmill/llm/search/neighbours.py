@@ -1,40 +1,60 @@
-"""Nearest neighbours by cosine: one graph per shard of the vectors, and the shards' answers merged.
+"""Nearest neighbours by cosine: one graph per shard of alike vectors, and the answers of a query's shards merged.
 
 Tables have an integer ``vec_id`` and an ``embedding``. A row takes no part if its id or vector is null, or if the
 vector is empty, zero, or holds a null or non-finite component. Rows equal in id and vector count once. Vectors are
 only compared with those of the same length. Other columns are ignored, and an empty table gives an empty result.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmill.llm.search.hnsw import NO_NODE, Graph
-from feedmill.llm.support.arrays import flat_values, list_array, offsets_of, places_in_runs, run_offsets
+from feedmill.llm.search.routing import Router
+from feedmill.llm.search.vectors import lengths_of, scaled_vectors, unit_vectors
+from feedmill.llm.support.arrays import list_array
+from feedmill.llm.support.bloom import likely_in
+from feedmill.llm.support.frames import bound_arrow_batches
+from feedmill.operators.lookup import lookup
+from feedmill.sources.filesystem import literal
 from feedmill.sources.parquet import store
-from feedmill.sources.workspace import work_folder
+from feedmill.sources.workspace import materialize, materialize_counting, work_folder, working_data
 
-SHARD_ROWS = 1 << 14
+# A shard has as many vectors as fit into this, in double precision and with their links.
+SHARD_BYTES = 16 << 20
 QUERIES_PER_BLOCK = 1 << 14
 DEGREE = 16
 BUILD_BEAM = 64
-SEARCH_BEAM = 256
+RECALL = 0.96
 
 _RESCORED_AT_ONCE = 256
-_INDEX_SCHEMA = (
-    "dimensions int, shard int, layer_sizes array<int>, neighbours array<int>, vectors array<double>, "
-    "id_counts array<int>, ids array<bigint>"
+_GRAPH_SCHEMA = (
+    "dimensions int, shard int, beam bigint, recall double, layer_sizes array<int>, neighbours array<int>, "
+    "vectors array<double>, ids array<bigint>, draws array<bigint>"
 )
+_CELLS = pa.schema(
+    dict.fromkeys(["dimensions", "probes", "cell", "parent", "shards"], pa.int64())
+    | {"centroid": pa.list_(pa.float64())}
+)
+_FOUND = pa.schema(dict.fromkeys(["query_id", "vec_id", "draw"], pa.int64()) | {"score": pa.float64()})
 
 
 @dataclass(frozen=True)
 class Index:
-    """A stored table with one row of flat arrays per shard. Equal vectors of a shard are one node with several ids."""
+    """A stored ``table`` with one row of flat arrays per shard, and a router for each length of vector.
+
+    Equal vectors are one node under their smallest id, and the table ``copies`` has all their ids.
+    """
 
     table: DataFrame
+    copies: DataFrame
+    routers: dict[int, Router]
 
     @classmethod
     def build(
@@ -42,114 +62,178 @@ class Index:
         vectors: DataFrame,
         path: str | None = None,
         *,
-        shard_rows: int = SHARD_ROWS,
+        recall: float = RECALL,
+        shard_rows: int | None = None,
         degree: int = DEGREE,
         beam: int = BUILD_BEAM,
         seed: int = 0,
     ) -> "Index":
-        """Index every row. Rows are dealt to shards by hash, so a very common vector does not make a large shard."""
+        """Index every row, and tune the search on bounded samples until it finds the share ``recall`` of neighbours.
+
+        Half of the allowed loss goes to the cells that a query does not visit, and half to each shard's search beam.
+        Vectors that form clusters need few visits at any size; evenly scattered ones need many, as with any index.
+        """
 
         def build_shard(rows: pa.Table) -> pa.Table:
-            distinct, nodes = np.unique(_matrix(rows), axis=0, return_inverse=True)
-            order = np.random.default_rng(seed).permutation(len(distinct))
-            distinct, nodes, ids = distinct[order], order.argsort()[nodes.ravel()], rows["vec_id"].to_numpy()
-            layer_sizes, neighbours = Graph.build(_unit(distinct), degree, beam).flat()
+            rows = rows.sort_by("draw")
+            graph, tuning = Graph.tuned(unit_vectors(rows["embedding"]), degree, beam, recall**0.5)
+            layer_sizes, neighbours = graph.flat()
             arrays = {
                 "layer_sizes": np.array(layer_sizes, np.int32),
                 "neighbours": neighbours,
-                "vectors": distinct.ravel(),
-                "id_counts": np.bincount(nodes).astype(np.int32),
-                "ids": ids[np.lexsort([ids, nodes])],
+                "vectors": scaled_vectors(rows["embedding"]).ravel(),
+                "ids": rows["vec_id"].to_numpy(),
+                "draws": rows["draw"].to_numpy(),
             }
             lists = {name: list_array(values, np.array([0, len(values)])) for name, values in arrays.items()}
-            return pa.table({"dimensions": rows["dimensions"][:1], "shard": rows["shard"][:1], **lists})
+            place = {name: rows[name][:1] for name in ("dimensions", "shard")}
+            return pa.table({**place, "beam": [tuning.beam], "recall": [tuning.recall], **lists})
+
+        def home_shard(router: Router) -> Column:
+            def find(embeddings: pa.Array, draws: pa.Array) -> pa.Array:
+                return pa.array(router.home_shards(unit_vectors(embeddings), draws.to_numpy()), pa.int32())
+
+            return F.arrow_udf(find, "int").asNondeterministic()("embedding", "draw")
+
+        spark, path = vectors.sparkSession, path or work_folder(vectors.sparkSession, "graphs")
+        bound_arrow_batches(spark)
+        with working_data(spark):
+            usable = _usable(vectors).withColumn("draw", F.xxhash64(F.lit(seed), "embedding"))
+            ids = F.min("vec_id").alias("vec_id"), (F.min("vec_id") < F.max("vec_id")).alias("repeated")
+            nodes = usable.groupBy("dimensions", "draw", "embedding").agg(*ids)
+            nodes, found = materialize_counting(nodes, "nodes", repeated=F.count_if("repeated"))
+            routers = {}
+            for length, count in nodes.groupBy("dimensions").count().collect():
+                rows = shard_rows or SHARD_BYTES // (8 * (length + degree + 2)) + 1
+                routers[length] = Router.fit(_of_length(nodes, length), count, length, rows, recall**0.5)
+            tasks = max((int(router.shards.sum()) for router in routers.values()), default=1)
+            dealt = _by_router(nodes, routers, home_shard).repartitionById(tasks, "shard")
+            store(dealt.groupBy("shard", "dimensions").applyInArrow(build_shard, _GRAPH_SCHEMA), f"{path}/graphs")
+            store(_copies(usable, nodes if found["repeated"] else None), f"{path}/copies")
+        store(spark.createDataFrame(_as_cells(routers)), f"{path}/cells")
+        return cls.load(spark, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Index":
+        """The index that :meth:`build` stored at a path."""
+        names = ("graphs", "copies", "cells")
+        graphs, copies, cells = (spark.read.parquet(literal(f"{path}/{name}")) for name in names)
+        return cls(graphs, copies, _as_routers(cells.toArrow()))
+
+    def visits(self, queries: DataFrame) -> DataFrame:
+        """Each usable query once for every ``shard`` that it is searched in."""
+
+        def shards(router: Router) -> Column:
+            find = F.arrow_udf(lambda embeddings: router.visited_shards(unit_vectors(embeddings)), "array<int>")
+            return F.explode(find.asNondeterministic()("embedding"))
 
-        shards = vectors.count() // shard_rows + 1
-        dealt = _usable(vectors).withColumn("shard", _part(shards))
-        built = dealt.repartitionById(shards, "shard").groupBy("shard", "dimensions")
-        path = path or work_folder(vectors.sparkSession, "graphs")
-        return cls(store(built.applyInArrow(build_shard, _INDEX_SCHEMA), path))
+        bound_arrow_batches(queries.sparkSession)
+        return _by_router(materialize(_usable(queries).distinct(), "queries"), self.routers, shards)
 
     def search(
-        self, queries: DataFrame, k: int, *, beam: int = SEARCH_BEAM, queries_per_block: int = QUERIES_PER_BLOCK
+        self, queries: DataFrame, k: int, *, beam: int | None = None, queries_per_block: int = QUERIES_PER_BLOCK
     ) -> DataFrame:
         """Each query's ``k`` nearest rows with another id: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
         The score is the cosine of the original vectors in double precision, and ties go to the smaller id. A task
-        searches one shard for one block of queries. A wider ``beam`` finds more of the true neighbours.
+        searches one shard for one block of its visitors. ``beam`` overrides the width that each shard was tuned to.
         """
 
         def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-            empty = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
             if not (len(shard) and len(block)):
-                return empty
-            searcher = _Shard(shard)
+                return _FOUND.empty_table()
+            searcher, width = _Shard(shard), max(beam or shard["beam"][0].as_py(), 2 * k)
             parts = (block.slice(start, _RESCORED_AT_ONCE) for start in range(0, len(block), _RESCORED_AT_ONCE))
-            return pa.concat_tables(searcher.nearest(part, k, max(beam, k + 1)) for part in parts)
-
-        shards = (self.table.agg(F.max("shard")).first()[0] or 0) + 1
-        blocks = queries.count() // queries_per_block + 1
-        tile = ["shard", "block", "dimensions"]
-        graphs = self.table.withColumn("block", _each(blocks))
-        asked = _usable(queries).withColumn("block", _part(blocks)).withColumn("shard", _each(shards))
-        found = graphs.groupBy(*tile).cogroup(asked.groupBy(*tile))
-        found = found.applyInArrow(search_shard, "query_id bigint, vec_id bigint, score double")
+            return pa.concat_tables(searcher.nearest(part, k, width) for part in parts)
+
+        place, visits = ["dimensions", "shard"], self.visits(queries)
+        needed = F.ceil(F.count("*") / queries_per_block).alias("blocks")
+        blocks = materialize(visits.groupBy(*place).agg(needed), "blocks")
+        graphs = self.table.join(blocks, place).withColumn("block", F.explode(F.sequence(F.lit(1), "blocks")))
+        asked = lookup(visits, blocks, place, spread_by="vec_id", how="inner")
+        asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id", "embedding"), "blocks") + 1)
+        found = graphs.drop("blocks").groupBy(*place, "block").cogroup(asked.drop("blocks").groupBy(*place, "block"))
+        found = found.applyInArrow(search_shard, "query_id bigint, vec_id bigint, draw bigint, score double")
+        others = self._with_copies(found, k + 1).where(F.col("vec_id") != F.col("query_id"))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        return others.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    def _with_copies(self, found: DataFrame, count: int) -> DataFrame:
+        """Repeat each node that was found under its ``count`` smallest ids. A further one could not rank."""
+        if self.copies.isEmpty():
+            return found
+        node = ["vec_id", "draw"]
+        numbered = self.copies.withColumn("number", F.row_number().over(Window.partitionBy(*node).orderBy("copy_id")))
+        smallest = numbered.where(F.col("number") <= count).groupBy(*node).agg(F.collect_list("copy_id").alias("ids"))
+        joined = lookup(materialize(found, "found"), smallest, node, spread_by="query_id")
+        return joined.withColumn("vec_id", F.explode(F.coalesce("ids", F.array("vec_id"))))
 
 
 class _Shard:
     def __init__(self, row: pa.Table):
-        layer_sizes, neighbours, vectors, self._id_counts, self._ids = (
-            row[name][0].values.to_numpy() for name in ("layer_sizes", "neighbours", "vectors", "id_counts", "ids")
+        layer_sizes, neighbours, vectors, self._ids, self._draws = (
+            row[name][0].values.to_numpy() for name in ("layer_sizes", "neighbours", "vectors", "ids", "draws")
         )
-        self._vectors = vectors.reshape(len(self._id_counts), -1)
-        self._lengths = _lengths(self._vectors)
-        self._first_ids = offsets_of(self._id_counts)
-        self._graph = Graph.from_flat(_unit(self._vectors), layer_sizes.tolist(), neighbours)
+        self._vectors = vectors.reshape(len(self._ids), -1)
+        self._lengths = lengths_of(self._vectors)
+        self._graph = Graph.from_flat(self._vectors / self._lengths[:, None], layer_sizes.tolist(), neighbours)
 
     def nearest(self, queries: pa.Table, k: int, beam: int) -> pa.Table:
-        """Search the graph, score all nodes found exactly, and keep each query's best ``k`` rows."""
-        vectors, query_ids = _matrix(queries), queries["vec_id"].to_numpy()
-        found = self._graph.search(_unit(vectors), beam)
+        """Search the graph, score all nodes found exactly, and keep each query's best up to the ``k``-th other id."""
+        vectors, query_ids = scaled_vectors(queries["embedding"]), queries["vec_id"].to_numpy()
+        found = self._graph.search(unit_vectors(queries["embedding"]), beam)
         products = np.stack([(vectors * self._vectors[nodes]).sum(axis=1) for nodes in found.T], axis=1)
-        cosines = products / (_lengths(vectors)[:, None] * self._lengths[found])
-
-        # A node's ids are ascending, and one of them may be the query's own.
-        copies = np.where(found == NO_NODE, 0, np.minimum(self._id_counts[found], k + 1)).ravel()
-        cells = np.repeat(np.arange(found.size), copies)
-        ids = self._ids[self._first_ids[found.ravel()[cells]] + places_in_runs(copies)]
-        askers, scores = cells // beam, cosines.ravel()[cells]
-        order = np.lexsort([ids, -scores, askers])
-        order = order[ids[order] != query_ids[askers[order]]]
-        best = order[places_in_runs(np.diff(run_offsets(askers[order]))) < k]
-        return pa.table({"query_id": query_ids[askers[best]], "vec_id": ids[best], "score": scores[best]})
+        cosines = products / (lengths_of(vectors)[:, None] * self._lengths[found])
+        order = np.lexsort([self._ids[found], -cosines, found == NO_NODE])
+        found, cosines = (np.take_along_axis(values, order, axis=1) for values in (found, cosines))
+        is_other = self._ids[found] != query_ids[:, None]
+        askers, places = np.nonzero((found != NO_NODE) & (is_other.cumsum(axis=1) - is_other < k))
+        nodes = found[askers, places]
+        return pa.table([query_ids[askers], self._ids[nodes], self._draws[nodes], cosines[askers, places]], _FOUND)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     usable = rows.where(F.isnotnull("vec_id") & finite & F.exists("embedding", lambda value: value != 0))
-    return usable.distinct().withColumn("dimensions", F.size("embedding"))
+    return usable.withColumn("dimensions", F.size("embedding"))
 
 
-def _part(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(parts)).cast("int")
+def _of_length(rows: DataFrame, length: int) -> DataFrame:
+    return rows.where(F.col("dimensions") == length)
 
 
-def _each(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _by_router(rows: DataFrame, routers: dict[int, Router], shard: Callable[[Router], Column]) -> DataFrame:
+    """The rows of every length that has a router, with the ``shard`` that this gives them."""
+    parts = [_of_length(rows, length).withColumn("shard", shard(router)) for length, router in routers.items()]
+    return reduce(DataFrame.union, parts) if parts else rows.limit(0).withColumn("shard", F.lit(0))
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    """The vectors, each scaled by a power of two. That changes no cosine, and keeps their squares within range."""
-    matrix = flat_values(rows["embedding"].combine_chunks())[0].reshape(len(rows), -1)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+def _copies(rows: DataFrame, nodes: DataFrame | None) -> DataFrame:
+    """The ``copy_id`` of every row whose vector several ids have, beside the ``vec_id`` and ``draw`` of its node."""
+    copies = rows.withColumnRenamed("vec_id", "copy_id")
+    if nodes is None:
+        return copies.limit(0).select(F.col("copy_id").alias("vec_id"), "draw", "copy_id")
+    repeated = nodes.where("repeated")
+    likely = likely_in(copies, repeated, "draw")
+    joined = lookup(likely, repeated, ["draw", "embedding"], spread_by="copy_id", how="inner")
+    return joined.select("vec_id", "draw", "copy_id").distinct()
 
 
-def _lengths(vectors: np.ndarray) -> np.ndarray:
-    return np.sqrt((vectors * vectors).sum(axis=1))
+def _as_cells(routers: dict[int, Router]) -> pa.Table:
+    rows = [
+        (length, router.probes, cell, *values)
+        for length, router in routers.items()
+        for cell, values in enumerate(zip(router.parents, router.shards, router.centroids))
+    ]
+    return pa.Table.from_struct_array(pa.array(rows, pa.struct(_CELLS)))
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return (vectors / _lengths(vectors)[:, None]).astype(np.float32)
+def _as_routers(cells: pa.Table) -> dict[int, Router]:
+    routers = {}
+    for length in cells["dimensions"].unique().to_pylist():
+        own = cells.filter(pc.field("dimensions") == length).sort_by("cell")
+        centroids = pc.list_flatten(own["centroid"]).to_numpy().reshape(-1, length)
+        parents, shards, probes = (own[name].to_numpy() for name in ("parent", "shards", "probes"))
+        routers[length] = Router(centroids, parents, shards, int(probes[0]))
+    return routers

@@ -45,10 +45,46 @@ def test_recall_over_shards_and_blocks_with_a_third_of_the_rows_alike(spark, spr
     rows = list(enumerate(vectors.tolist()))
     index = Index.build(table(spark, rows), shard_rows=3_500)
     found = rows_of(index.search(table(spark, rows[::20]), 5, beam=48, queries_per_block=200))
-    assert index.table.count() == 3 and recall(found, exact_rows(rows, range(0, 9_000, 20), 5)) > 0.95
+    assert index.table.count() >= 3 and recall(found, exact_rows(rows, range(0, 9_000, 20), 5)) > 0.95
     assert [row[2] for row in sorted(found)[:5]] == [3, 6, 9, 12, 15]
 
 
+def test_recall_inside_and_outside_a_third_of_the_rows_that_are_near_copies(spark):
+    draw = np.random.default_rng(2)
+    vectors = draw.normal(size=(8_000, 64))
+    vectors[::3] = vectors[0] + draw.normal(0, 1e-4, vectors[::3].shape)
+    rows = list(enumerate(vectors.tolist()))
+    found = rows_of(Index.build(table(spark, rows)).search(table(spark, rows[::50]), 5))
+    for query_ids in (range(0, 8_000, 150), range(50, 8_000, 150)):
+        assert recall(found, exact_rows(rows, query_ids, 5)) > 0.95
+
+
+def test_the_beam_is_widened_for_vectors_of_many_dimensions(spark):
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(5_000, 384)).tolist()))
+    index = Index.build(table(spark, rows), degree=8, beam=32)
+    found = rows_of(index.search(table(spark, rows[::50]), 5))
+    assert index.table.select("beam").first().beam > 256
+    assert recall(found, exact_rows(rows, range(0, 5_000, 50), 5)) > 0.95
+
+
+def test_a_query_visits_no_more_shards_as_clustered_rows_grow(spark, tmp_path):
+    draw = np.random.default_rng(4)
+    for count in (2_000, 16_000):
+        vectors = draw.normal(size=(count // 50, 32))[np.arange(count) // 50] + draw.normal(0, 0.1, (count, 32))
+        rows, path = list(enumerate(vectors.tolist())), str(tmp_path / f"[{count}]")
+        Index.build(table(spark, rows), path, shard_rows=400)
+        index, queries = Index.load(spark, path), table(spark, rows[::50])
+        sizes = [size for (size,) in rows_of(index.table.selectExpr("size(ids)"))]
+        assert sum(sizes) == count and max(sizes) <= 400 and index.visits(queries).count() <= 2 * queries.count()
+        assert recall(rows_of(index.search(queries, 5)), exact_rows(rows, range(0, count, 50), 5)) > 0.95
+
+
+def test_vectors_of_one_direction_are_dealt_to_bounded_shards(spark):
+    index = Index.build(table(spark, [(at, [at, 0.0]) for at in range(1, 301)]), shard_rows=50)
+    assert index.table.count() == 6
+    assert sorted(rows_of(index.search(table(spark, [(1, [1.0, 0.0])]), 2))) == [(1, 1, 2, 1.0), (1, 2, 3, 1.0)]
+
+
 def test_the_graph_is_layered_and_survives_flattening():
     vectors = np.random.default_rng(1).normal(size=(700, 8)).astype(np.float32)
     graph = Graph.build(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), degree=8, beam=32)
