@@ -12,12 +12,16 @@ from feedmill.llm.dedup.exact import drop_exact_duplicates
 from feedmill.llm.dedup.near import drop_near_duplicates
 from feedmill.llm.jobs import RANKS_FILE, read_documents, standard_mix, tokenizer_path
 from feedmill.llm.language.identify import keep_identified, train_identifier
+from feedmill.llm.support.frames import packed_row, unpacked_row, whole_text
 from feedmill.llm.tokens import byte_bpe
 from feedmill.sources.workspace import result_only
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that have no letter or fit none of them."""
+    """Learn the languages from the labelled documents, and drop those that have no letter or fit none of them.
+
+    Raises ValueError if texts have letters but none of those has a label, since all of them would be dropped.
+    """
     return keep_identified(docs, train_identifier(docs))
 
 
@@ -38,11 +42,15 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace ``text`` by ``token_ids`` and ``n_tokens``, and tell whether they ``round_trip``. Null is empty."""
+    """Replace ``text`` by ``token_ids`` and ``n_tokens``, and tell whether they ``round_trip``.
+
+    Null is empty. Columns with one of those three names are replaced, and all others pass through.
+    """
     ranks = byte_bpe.read_ranks(tokenizer_path(RANKS_FILE))
-    decoded = byte_bpe.encode(docs, ranks, decoded=True)
-    round_trip = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return decoded.withColumns({"n_tokens": F.size("token_ids"), "round_trip": round_trip}).drop("text", "decoded")
+    decoded = byte_bpe.encode(docs.select("text", packed_row(docs, without="text").alias("given")), ranks, decoded=True)
+    round_trip = F.col("decoded") == whole_text().cast("binary")
+    added = {"token_ids": F.col("token_ids"), "n_tokens": F.size("token_ids"), "round_trip": round_trip}
+    return unpacked_row(decoded, "given", added).drop("text")
 
 
 STAGES = [
