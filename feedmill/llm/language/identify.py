@@ -11,21 +11,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.llm.language import network
+from feedmill.llm.language.foreign import foreign_windows
 from feedmill.llm.language.network import PADDING, WINDOW_BYTES, WINDOW_STRIDE, WindowClassifier
 from feedmill.llm.support.adam import Weights
 from feedmill.llm.support.arrays import flat_bytes, places_in_runs, run_numbers, text_slices
 from feedmill.llm.support.frames import bound_arrow_batches, unused_name, whole_text
 
 UNDETERMINED = "und"
-MAX_TRAINING_WINDOWS = 32_000
+MAX_TRAINING_WINDOWS = 40_000
 MIN_SCORE = 0.5
 
 _WINDOWS_AT_ONCE = 4096
+# There is one made-up window for this many labelled ones, which are repeated if they are fewer than the least number.
+_LABELLED_PER_FOREIGN, _LEAST_LABELLED = 4, 4_000
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A trained network and the language of each of its outputs. It is about 300 KB, whatever it was trained on."""
+    """A network of about 300 KB and the language of each of its outputs but the last, which stands for none of them."""
 
     languages: tuple[str, ...]
     weights: Weights
@@ -35,33 +38,39 @@ def train_identifier(labelled: DataFrame, max_windows: int = MAX_TRAINING_WINDOW
     """Train on a seeded sample of at most ``max_windows`` windows from the ``text`` of rows that have a ``lang``.
 
     Languages get equal shares of the sample, and so do a language's documents. Windows are drawn from anywhere in a
-    text. Rows without a label or without a letter teach nothing; with no other rows, no language is learned.
+    text. A fifth of the sample is made up, to show the network what is in none of the languages. Rows without a label
+    or without a letter teach nothing; with no other rows, no language is learned.
     """
+    max_labelled = max_windows * _LABELLED_PER_FOREIGN // (_LABELLED_PER_FOREIGN + 1)
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
     usable = labelled.where(F.col("lang").isNotNull() & whole_text().rlike(r"\p{L}"))
     texts = usable.select(F.col("lang").cast("string"), whole_text().cast("binary").alias("bytes"), draw.alias("draw"))
-    documents = dict(texts.groupBy("lang").count().take(max_windows + 1))
-    if len(documents) > max_windows:
+    documents = dict(texts.groupBy("lang").count().take(max_labelled + 1))
+    if len(documents) > max_labelled:
         raise ValueError(f"{max_windows} windows cannot cover all the languages that occur")
     if not documents:
         return LanguageIdentifier((), {})
 
     languages = tuple(sorted(documents))
     sizes = F.map_from_arrays(F.lit(list(documents)), F.lit(list(documents.values())))
-    quota = max_windows / len(languages) / sizes[F.col("lang")]
-    sample = _windows(texts, quota).orderBy("draw", "lang", "window").take(max_windows)
-    labels = np.searchsorted(languages, [row.lang for row in sample])
-    windows = network.padded_windows([row.window for row in sample])
-    return LanguageIdentifier(languages, network.train(windows, labels, len(languages), seed))
+    quota = max_labelled / len(languages) / sizes[F.col("lang")]
+    sample = _windows(texts, quota).orderBy("draw", "lang", "window").take(max_labelled)
+    sample *= max(min(_LEAST_LABELLED, max_labelled) // len(sample), 1)
+    windows = [row.window for row in sample]
+    foreign = foreign_windows(windows, len(windows) // _LABELLED_PER_FOREIGN, seed)
+    labels = np.append(np.searchsorted(languages, [row.lang for row in sample]), np.full(len(foreign), len(languages)))
+    weights = network.train(network.padded_windows(windows + foreign), labels, len(languages) + 1, seed)
+    return LanguageIdentifier(languages, weights)
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from 0 to 1, judged on the text alone.
 
-    A text of any length is cut into overlapping windows, and the log-probabilities of all of them are averaged. A tie
-    goes to the first language by code point. A text that is null or has no letter is ``und`` with score 0, and so is
-    every text if no language was learned. Each row is judged for itself, repeated or not, without a shuffle. Other
-    columns pass through, and those with one of the two names are replaced.
+    A text of any length is cut into overlapping windows, and the log-probabilities of all of them are averaged. The
+    score is the best language's probability among the learned ones, times the share of the text that fits any of them,
+    so it is near 0 for gibberish and unknown scripts. A tie goes to the first language by code point. A text that is
+    null or has no letter is ``und`` with score 0, and so is every text if no language was learned. Each row is judged
+    for itself, repeated or not, without a shuffle. Other columns pass through, and those of the two names are replaced.
     """
     verdict = unused_name(docs, "_verdict")
     judged = _with_verdict(docs, identifier, verdict)
@@ -69,7 +78,12 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
 
 
 def keep_identified(docs: DataFrame, identifier: LanguageIdentifier, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows, unchanged, to which :func:`identify_languages` gives a learned language with at least ``min_score``."""
+    """The rows, unchanged, to which :func:`identify_languages` gives a learned language with at least ``min_score``.
+
+    Raises ValueError if no language was learned and a text has a letter, instead of dropping the whole corpus.
+    """
+    if not (identifier.languages or docs.where(whole_text().rlike(r"\p{L}")).isEmpty()):
+        raise ValueError("no language was learned; label some of the documents in the column lang")
     verdict = unused_name(docs, "_verdict")
     accepted = (F.col(verdict)["lang_pred"] != UNDETERMINED) & (F.col(verdict)["score"] >= min_score)
     return _with_verdict(docs, identifier, verdict).where(accepted).drop(verdict)
@@ -107,7 +121,7 @@ def _with_verdict(docs: DataFrame, identifier: LanguageIdentifier, name: str) ->
 
 
 def _probabilities(classifier: WindowClassifier, texts: pa.Array, languages: int) -> np.ndarray:
-    """For each non-empty text, the normalised geometric mean of its windows' probabilities, weighted by length."""
+    """For each non-empty text and language, the score that it would have. Windows are weighted by their length."""
     data, offsets = flat_bytes(texts)
     window_at = sliding_window_view(np.pad(network.fold(data), (0, WINDOW_BYTES)), WINDOW_BYTES)
     lengths = np.diff(offsets)
@@ -116,10 +130,12 @@ def _probabilities(classifier: WindowClassifier, texts: pa.Array, languages: int
     starts = offsets[owners] + places_in_runs(counts) * WINDOW_STRIDE
     bytes_left = offsets[owners + 1] - starts
 
-    totals = np.zeros((len(texts), languages))
+    totals, fitting = np.zeros((len(texts), languages)), np.zeros(len(texts))
     for first in range(0, len(starts), _WINDOWS_AT_ONCE):
         part = slice(first, first + _WINDOWS_AT_ONCE)
         windows = np.where(np.arange(WINDOW_BYTES) < bytes_left[part, None], window_at[starts[part]], PADDING)
-        weighted = classifier.log_probabilities(windows) * np.minimum(bytes_left[part, None], WINDOW_STRIDE)
-        np.add.at(totals, owners[part], weighted)
-    return np.exp(network.log_softmax(totals / lengths[:, None]))
+        learned = classifier.log_probabilities(windows)[:, :languages].astype(np.float64)
+        weights = np.minimum(bytes_left[part], WINDOW_STRIDE)
+        np.add.at(totals, owners[part], learned * weights[:, None])
+        fitting += np.bincount(owners[part], np.exp(learned).sum(axis=1) * weights, len(texts))
+    return np.exp(network.log_softmax(totals / lengths[:, None])) * np.minimum(fitting / lengths, 1)[:, None]

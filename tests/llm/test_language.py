@@ -1,7 +1,9 @@
+import zlib
+
 import numpy as np
 import pytest
 
-from feedmill.llm.jobs import predict_languages
+from feedmill.llm.jobs import predict_languages, read_documents
 from feedmill.llm.language import network
 from feedmill.llm.language.identify import identify_languages, keep_identified, train_identifier
 from tests.llm.corpus import documents, odd_rows, plan, prose, with_clashing_columns
@@ -37,10 +39,41 @@ def test_held_out_accuracy(spark, sample):
     truth = {doc["doc_id"]: doc["lang"] for doc in sample["documents"]}
     rows = rows_of(predict_languages(spark, sample.folder))
     right = [truth[doc_id] == predicted for doc_id, held_out, predicted, _ in rows if held_out]
-    assert len(rows) == len(truth) and 0.25 < len(right) / len(rows) < 0.4
+    assert sorted(row[:2] for row in rows) == [(at, zlib.crc32(str(at).encode()) % 3 == 1) for at in sorted(truth)]
     assert np.mean(right) > 0.98
 
 
+def window_by_window(identifier, text):
+    """The language and score of a text, with each filter laid on each place of each window of 64 bytes."""
+    weights, logs, fitting = identifier.weights, 0, 0
+    data = text.encode().lower().translate(bytes.maketrans(b"\t\n\v\f\r", b" " * 5))
+    for start in range(0, len(data), 61):
+        window, share = data[start : start + 64].ljust(64, b"\xff"), len(data[start : start + 61]) / len(data)
+        responses = [sum(weights["filters"][tap, window[at + tap]] for tap in range(4)) for at in range(61)]
+        features = np.maximum(np.max(responses, axis=0) + weights["filter_bias"], 0).astype(float)
+        odds = np.exp(features @ weights["output"] + weights["output_bias"])
+        logs, fitting = logs + share * np.log(odds[:-1]), fitting + share * odds[:-1].sum() / odds.sum()
+    return identifier.languages[logs.argmax()], pytest.approx(fitting / np.exp(logs - logs.max()).sum(), rel=1e-3)
+
+
+def test_scores_match_a_network_that_is_run_window_by_window(spark, identifier):
+    texts = ["I", "H\tI\nj", "ab" * 30 + "q", "xw" * 31, *(prose(at, at, "abhijkqαβ") for at in range(1, 30))]
+    judged = rows_of(identify_languages(documents(spark, enumerate(texts)), identifier).orderBy("doc_id"))
+    assert [row[-2:] for row in judged] == [window_by_window(identifier, text) for text in texts]
+
+
+def test_gibberish_and_unknown_scripts_are_dropped_and_clean_documents_stay(spark, sample):
+    docs = read_documents(spark, sample.folder)
+    learned = train_identifier(docs.where("doc_id % 2 = 0"))
+    assert keep_identified(docs.where("doc_id % 2 = 1"), learned).count() >= 0.99 * docs.count() / 2
+    # Made up for the test: random words over each of these alphabets.
+    scripts = ["bcdfghjklmnpqrstvwxz", "abcdefghijklmnopqrstuvwxyz", "αβγδεζηθικλμνξοπρστυφχψω", "абвгдежзиклмнопрст"]
+    scripts += ["ابتثجحخدذرزسش", "कखगघचछजझटठ", "的一是不了人我在有他这中", "あいうえおかきくけこ"]
+    foreign = [(at, prose(at, 20 + at, script), None, script) for script in scripts for at in range(100)]
+    kept = keep_identified(documents(spark, foreign), learned).groupBy("source").count()
+    assert all(count < 10 for _, count in rows_of(kept))
+
+
 def test_the_whole_text_decides_also_for_a_rare_language(spark, identifier):
     text = f"{prose(1, 3_000)} {prose(2, 60_000, ALPHABETS['zz'])}"
     judged = identify_languages(documents(spark, [(1, text, "aa")]), identifier)

@@ -18,18 +18,33 @@ def stage_tables(spark, docs, folder):
 def test_each_stage_takes_effect_on_odd_rows(spark, tmp_path):
     clean = [(at, prose(at, 100), "aa", f"s{at % 3}") for at in range(60)]
     planted = [(70, "1 2 3", "aa", "s1"), (71, clean[0][1].replace(" ", "\n")), (72, f"{clean[1][1]} more", "aa")]
-    docs = with_clashing_columns(documents(spark, [*clean, *planted, *odd_rows()]), "score", "size", "copies")
+    planted += [(73, prose(73, 80, "αβγδεζηθικλμ")), (74, prose(74, 80, "bcdfghjklmnpqrstvwxz"))]
+    planted += [(at, prose(at, 100, "lmnopqrstu"), "bb", "s0") for at in range(80, 100)]
+    docs = documents(spark, [*clean, *planted, *odd_rows()])
+    docs = with_clashing_columns(docs, "score", "size", "copies", "decoded")
     identified, distinct, dissimilar, mixed, tokenized = stage_tables(spark, docs, tmp_path)
 
     def ids(rows):
         return Counter(doc_id for (doc_id,) in rows_of(rows.select("doc_id")))
 
     assert all(rows.dtypes == docs.dtypes for rows in (identified, distinct, dissimilar, mixed))
-    assert ids(docs) - ids(identified) == Counter([70, None, -(2**63), 2**63 - 1, 901])
+    assert ids(docs) - ids(identified) == Counter([70, 73, 74, None, -(2**63), 2**63 - 1, 901, 902])
     assert ids(identified) - ids(distinct) == Counter([71, 900])
     assert ids(distinct) - ids(dissimilar) == Counter([72])
     assert ids(mixed).keys() <= ids(dissimilar).keys() and max(ids(mixed.where("doc_id < 60")).values()) == 2
-    assert ids(tokenized.where("round_trip AND n_tokens > 0")) == ids(mixed)
+    assert ids(tokenized.where("round_trip AND n_tokens > 0 AND decoded = 'decoded'")) == ids(mixed)
+
+
+def test_tokenizing_replaces_only_the_columns_that_it_adds(spark):
+    docs = with_clashing_columns(documents(spark, [(1, "a b")]), "decoded", "token_ids", "n_tokens", "round_trip")
+    expected = docs.drop("text").first().asDict() | {"token_ids": [64, 275], "n_tokens": 2, "round_trip": True}
+    assert corpus_pipeline.tokenize(spark, docs, "").first().asDict() == expected
+
+
+def test_a_corpus_without_labels_is_refused_unless_it_has_no_letter(spark):
+    with pytest.raises(ValueError, match="label some"):
+        corpus_pipeline.keep_known_languages(spark, documents(spark, [(1, "words"), (2, "3", "aa")]), "")
+    assert corpus_pipeline.keep_known_languages(spark, documents(spark, [(1, None), (2, "3")]), "").isEmpty()
 
 
 def test_an_empty_table_passes_through(spark, tmp_path):
