@@ -1,4 +1,6 @@
+import hashlib
 import re
+from collections import defaultdict
 from importlib.resources import files
 
 import duckdb
@@ -9,7 +11,7 @@ from feedmill.llm.__main__ import main
 from feedmill.llm.dedup.exact import drop_exact_duplicates, mark_exact_duplicates
 from feedmill.llm.jobs import read_documents
 from feedmill.llm.support.bloom import MAX_WORDS, BloomFilter
-from tests.llm.corpus import documents, odd_rows, plan, prose, record_plans, with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, plan, prose, record_plans, with_clashing_columns, words
 from tests.support.tables import assert_same_rows, rows_of
 
 ROWS = [
@@ -26,6 +28,20 @@ def expected_rows(docs):
         return connection.sql((files("feedmill.llm.dedup") / "exact_duplicates.sql").read_text()).fetchall()
 
 
+def by_dictionary(rows):
+    groups = defaultdict(list)
+    for doc_id, text, *_ in rows:
+        groups["".join(words(text))].append((-len(text or ""), doc_id is None, doc_id))
+    for key, members in groups.items():
+        doc_ids, digest = [doc_id for *_, doc_id in sorted(members)], hashlib.sha256(key.encode()).hexdigest()
+        yield from ((doc_id, doc_ids[0], len(doc_ids), at == 0, digest) for at, doc_id in enumerate(doc_ids))
+
+
+def test_groups_are_those_of_a_dictionary_of_the_texts(spark, sample):
+    rows = [*ROWS, *((doc["doc_id"] + 1_000, doc["text"]) for doc in sample["documents"])]
+    assert_same_rows(rows_of(mark_exact_duplicates(documents(spark, rows))), by_dictionary(rows))
+
+
 def test_the_job_run_from_the_command_line_matches_its_sql(spark, sample, tmp_path):
     main(["find_exact_duplicates", sample.folder, str(tmp_path / "out")])
     found = spark.read.parquet(str(tmp_path / "out"))
