@@ -36,7 +36,6 @@ SEGMENT_TURNS = 4096
 _WHITE_SPACE = " \t\n\v\f\r"
 _INITIALS = {"s": SYSTEM, "u": USER, "a": ASSISTANT}
 _ORDER = ("turn", "role", "text")
-_PLACE = ("conv_id", "segment")
 _EDITS = "array<struct<edit: string, cost: bigint, due_role: bigint, new_turn: bigint>>"
 
 
@@ -104,12 +103,14 @@ def _in_segments(turns: DataFrame, length: int, costs: Costs) -> DataFrame:
 
 def _planned(turns: DataFrame, costs: Costs) -> DataFrame:
     """Repair each segment in the task that has its turns. Python sees a few numbers per turn and no text."""
-    alike = Window.partitionBy(*_PLACE, "role", "text").orderBy("turn", "seen_before")
+    alike = Window.partitionBy("place", "role", "text").orderBy("turn", "seen_before")
     repeats = F.col("seen_before") | (F.row_number().over(alike) > 1)
-    in_order = Window.partitionBy(*_PLACE).orderBy(*_ORDER, "repeats")
+    in_order = Window.partitionBy("place").orderBy(*_ORDER, "repeats")
     before, role = F.coalesce(F.lag(_role()).over(in_order), "context.role_before"), _role()
     legal = F.when(before == USER, role == ASSISTANT).otherwise(before.isin(SYSTEM, ASSISTANT) & (role == USER))
-    marked = turns.repartition(*_PLACE).withColumn("repeats", repeats)
+    # As a key of its own, a constant segment would be dropped from the windows, and each would shuffle anew.
+    placed = turns.withColumn("place", F.struct("conv_id", "segment")).repartition("place")
+    marked = placed.withColumn("repeats", repeats)
     judged = marked.select(
         "*",
         (F.row_number().over(in_order) - 1).alias("index"),
@@ -132,7 +133,7 @@ def _planned(turns: DataFrame, costs: Costs) -> DataFrame:
         return F.struct(edit["edit"].alias("edit"), edit["cost"].alias("cost"), *unless_deleted)
 
     asked = F.struct("index", _kind(F.col("fault")).alias("kind"), "context.entry", "context.exit", "context.closes")
-    solved = judged.sortWithinPartitions(*_PLACE, *_ORDER, "repeats").withColumn(
+    solved = judged.sortWithinPartitions("place", *_ORDER, "repeats").withColumn(
         "edits", find_edits.asNondeterministic()(asked)
     )
     position = (F.col("index") + F.col("context.turns_before")).alias("position")

@@ -14,7 +14,7 @@ from feedmill.llm.conversations import repair
 from feedmill.llm.conversations.edit_paths import Costs
 from feedmill.llm.conversations.repair import plan_repairs, repair_report, repaired_turns
 from feedmill.llm.jobs import repair_conversations
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import record_plans, with_clashing_columns
 from tests.support.tables import assert_same_rows, rows_of
 
 SCHEMA = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()})
@@ -121,7 +121,8 @@ def test_a_conversation_with_half_of_all_turns_is_divided_among_the_tasks(spark,
     planned, shares = repair._planned, []
 
     def measured(turns, costs):
-        shares.extend(rows_of(turns.repartition("conv_id", "segment").groupBy(F.spark_partition_id()).count()))
+        placed = turns.repartition(F.struct("conv_id", "segment"))
+        shares.extend(rows_of(placed.groupBy(F.spark_partition_id()).count()))
         return planned(turns, costs)
 
     monkeypatch.setattr(repair, "_planned", measured)
@@ -133,10 +134,12 @@ def test_a_conversation_with_half_of_all_turns_is_divided_among_the_tasks(spark,
     assert repaired.where("conv_id = 0 AND text = turn || '.' AND (role = 'user') = (turn % 2 = 0)").count() == 30_000
 
 
-def test_the_job_on_the_sample(spark, sample):
+def test_the_job_on_the_sample_shuffles_its_texts_once(spark, sample, monkeypatch):
+    plans = record_plans(monkeypatch, spark.range(0))
     rows = [tuple(turn.values()) for turn in sample["conversations"]]
     expected = [(report[0], at, *turn) for report, _, made in expected_repairs(rows) for at, turn in enumerate(made)]
     assert_same_rows(rows_of(repair_conversations(spark, sample.folder).drop("edit")), expected)
+    assert plans[-1].count("Exchange") == 1
 
 
 def test_an_empty_table_and_costs_without_a_cheapest_repair(spark):
