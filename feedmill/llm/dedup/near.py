@@ -1,8 +1,9 @@
 """Near-duplicate detection: circulant MinHash, banding, and exact Jaccard similarity on the full shingle sets.
 
-Identical texts become one node first. Each member of a bucket is then compared with the bucket's smallest set, which
-links a group of near copies of any size in linear work, and :mod:`.open_buckets` settles what that leaves. Every
-similar pair that shares a bucket thus ends in one component, and no dissimilar pair is ever linked.
+Identical texts become one node first. A bucket's smallest set is its pivot, and each node is compared with the one
+pivot that it meets most often. That links a group of near copies of any size in linear work, and :mod:`.open_buckets`
+settles what it leaves. Every similar pair that shares a bucket thus ends in one component, and no dissimilar pair is
+ever linked.
 
 A text that is null or has no word is linked with nothing, not even with its like. Rows with null or repeated ids are
 compared by their texts like any other. A component is named by its smallest id, or null if it has none.
@@ -17,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.llm.dedup.minhash import CirculantMinHash, shingle_sets
-from feedmill.llm.dedup.open_buckets import BLOCK_SHINGLES, remaining_links
+from feedmill.llm.dedup.open_buckets import remaining_links
 from feedmill.llm.dedup.stars import as_stars
+from feedmill.llm.dedup.tiles import BLOCK_SHINGLES, Tiling
 from feedmill.llm.support.arrays import list_array, offsets_of, text_slices
 from feedmill.llm.support.bloom import BloomFilter, likely_in
 from feedmill.llm.support.frames import (
@@ -97,8 +99,9 @@ def _labelled(docs: DataFrame, similarity: Similarity) -> DataFrame:
         sets = materialize(_sets(texts, nodes.join(members, "node", "left_semi"), similarity.shingle_words), "sets")
 
         stars = as_stars(_links_to_pivots(members, sets, similarity.min_percent))
-        others = _with_component(members.where(F.col("node") != F.col("pivot")).drop("pivot", "pivot_size"), stars)
-        stars = as_stars(stars.union(remaining_links(others, sets, similarity.min_percent, similarity.block_shingles)))
+        tiling = Tiling(similarity.min_percent, similarity.block_shingles)
+        links = remaining_links(_with_component(members.drop("pivot", "pivot_size"), stars), sets, tiling)
+        stars = stars if links is None else as_stars(stars.union(links))
 
         placed = materialize(_with_component(nodes, stars), "placed")
         names = placed.groupBy("component").agg(
@@ -153,7 +156,8 @@ def _sets(texts: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
 
 def _links_to_pivots(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     close_in_size = 100 * F.col("pivot_size") >= min_percent * F.col("n_shingles")
-    pairs = members.where((F.col("node") != F.col("pivot")) & close_in_size).select("node", "pivot").distinct()
+    others = members.where((F.col("node") != F.col("pivot")) & close_in_size)
+    pairs = others.groupBy("node").agg(F.mode("pivot", deterministic=True).alias("pivot"))
     pairs = lookup(materialize(pairs, "pairs"), sets.toDF("pivot", "theirs"), ["pivot"], spread_by="node", how="inner")
     shared = F.size(F.array_intersect("shingles", "theirs")).cast("bigint")
     sizes = F.size("shingles").cast("bigint") + F.size("theirs")

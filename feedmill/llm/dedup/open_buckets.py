@@ -1,103 +1,46 @@
 """Settle the MinHash buckets whose members still lie in several components once each was compared with a pivot.
 
-No bucket is capped, and none is expanded into pairs. Members that provably cannot reach the threshold leave first,
-which disposes of documents that merely share boilerplate. The others are compared in tiles of bounded size, which
-return only a spanning forest. A bucket's largest component is not compared with itself.
+No bucket is capped, and none is expanded into pairs. Buckets that overlap, as those of different bands do, are joined
+into a family, which holds each of its members once. A family is compared in tiles of bounded size. One that is too
+crowded for that to be linear work, such as the pages of one template, is first divided by :mod:`.prefixes`.
 """
 
-import numpy as np
-import pyarrow as pa
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.llm.dedup.stars import local_stars
-from feedmill.llm.support.arrays import flat_values, run_numbers, run_offsets
+from feedmill.llm.dedup.prefixes import divided_by_prefix
+from feedmill.llm.dedup.stars import as_stars
+from feedmill.llm.dedup.tiles import Tiling, is_crowded
+from feedmill.llm.support.bloom import likely_in
 from feedmill.operators.lookup import lookup
-from feedmill.sources.workspace import materialize
-
-# A block holds about this many shingles, and each member counts as this many more. A tile is two blocks.
-BLOCK_SHINGLES = 1 << 18
-_MEMBER_SHINGLES = 512
-_MATRIX_CELLS = 1 << 22
+from feedmill.sources.workspace import materialize, materialize_counting
 
 
-def remaining_links(
-    members: DataFrame, sets: DataFrame, min_percent: int, block_shingles: int = BLOCK_SHINGLES
-) -> DataFrame:
-    """Links ``(node, centre)`` between the components of similar members of one bucket.
+def remaining_links(members: DataFrame, sets: DataFrame, tiling: Tiling) -> DataFrame | None:
+    """Links ``(node, centre)`` between the components of similar members of one bucket; None if no bucket is open.
 
     ``members`` has ``bucket``, ``node``, ``n_shingles`` and ``component``; ``sets`` has each node's ``shingles``.
     """
-    undecided = materialize(_in_open_buckets(materialize(members, "members")), "undecided")
-    hopeful = materialize(_within_reach(undecided, sets, min_percent), "hopeful")
-    tiles = _tiled(hopeful, block_shingles).join(sets.select("node", "shingles"), "node")
-
-    def compare(tile: pa.Table) -> pa.Table:
-        shingles, offsets = flat_values(tile["shingles"].combine_chunks())
-        shared, sizes = intersection_sizes(shingles, offsets), np.diff(offsets)
-        a, b = np.nonzero(100 * shared >= min_percent * (sizes[:, None] + sizes - shared))
-        components = tile["component"].to_numpy()
-        return pa.table(list(local_stars(components[a], components[b])), ["node", "centre"])
-
-    return tiles.groupBy("bucket", "low", "high").applyInArrow(compare, "node bigint, centre bigint")
-
-
-def intersection_sizes(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """How many shingles any two different sets share, as products of their incidence matrix."""
-    order = shingles.argsort()
-    holders = np.diff(run_offsets(shingles[order]))
-    rows = run_numbers(np.diff(offsets))[order][np.repeat(holders > 1, holders)]
-    columns = run_numbers(holders[holders > 1])
-    count, total = len(offsets) - 1, np.count_nonzero(holders > 1)
-    width = max(_MATRIX_CELLS // count, 1)
-    shared = np.zeros((count, count), np.int64)
-    for first in range(0, total, width):
-        part = slice(*np.searchsorted(columns, [first, first + width]))
-        incidence = np.zeros((count, min(width, total - first)), np.float32)
-        incidence[rows[part], columns[part] - first] = 1
-        shared += (incidence @ incidence.T).astype(np.int64)
-    return shared
-
-
-def _in_open_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold several components. Of buckets with the same members, one is enough."""
-    content = [F.bit_xor(F.xxhash64(F.lit(half), "node")).alias(half) for half in ("upper", "lower")]
-    buckets = members.groupBy("bucket").agg(*content, (F.min("component") < F.max("component")).alias("open"))
-    chosen = buckets.where("open").groupBy("upper", "lower").agg(F.min("bucket").alias("bucket"))
-    return lookup(members, chosen, ["bucket"], spread_by="node", how="left_semi")
-
-
-def _within_reach(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Leave out members by their ``own`` shingles, which no other member has and so are in no intersection."""
-    shingles = sets.join(members, "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
-    holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("node"))
-    own = holders.where(F.col("holders") == 1).groupBy("node").agg(F.count("*").alias("own"))
-    most_shared = F.col("n_shingles") - F.col("own")
-    counted = members.join(own, "node", "left").fillna(0, ["own"])
-    counted = materialize(counted.where(100 * most_shared >= min_percent * F.col("n_shingles")), "counted")
-
-    limits = counted.groupBy("bucket").agg(F.min("own").alias("least_own"), F.min("n_shingles").alias("least_size"))
-    least_union = F.col("n_shingles") + F.greatest("least_own", F.col("least_size") - most_shared)
-    limited = lookup(counted, limits, ["bucket"], spread_by="node", how="inner")
-    return limited.where(100 * most_shared >= min_percent * least_union).select(*members.columns)
-
-
-def _tiled(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Repeat each member for the tiles ``(low, high)`` of its block. The largest component's blocks are the last."""
-    load = F.sum(F.col("n_shingles") + _MEMBER_SHINGLES).alias("load")
-    components = members.groupBy("bucket", "component").agg(load)
-    layouts = components.groupBy("bucket").agg(
-        F.max(F.struct("load", "component"))["component"].alias("largest"),
-        F.ceil((F.sum("load") - F.max("load")) / block_shingles).alias("minor_blocks"),
-        F.floor(F.max("load") / block_shingles).alias("major_blocks"),
-    )
-    minor_blocks, major_blocks = F.col("minor_blocks"), F.col("major_blocks")
-    laid_out = lookup(members, layouts.where(minor_blocks > 0), ["bucket"], spread_by="node", how="inner")
-    # A largest component that does not fill a block is dealt in with the others.
-    major = (F.col("component") == F.col("largest")) & (major_blocks > 0)
-    draw = F.xxhash64("node")
-    block = F.when(major, minor_blocks + F.pmod(draw, major_blocks)).otherwise(F.pmod(draw, minor_blocks))
-    partners = F.sequence(F.lit(0), F.when(major, minor_blocks).otherwise(minor_blocks + major_blocks) - 1)
-    paired = laid_out.select("bucket", "node", "component", block.alias("block"), F.explode(partners).alias("partner"))
-    low, high = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-    return paired.select("bucket", low, high, "node", "component")
+    members = materialize(members, "members")
+    is_open = (F.min("component") < F.max("component")).alias("open")
+    buckets = materialize(members.groupBy("bucket").agg(F.min("node").alias("first"), is_open).where("open"), "open")
+    undecided = lookup(members, buckets, ["bucket"], spread_by="node", how="inner")
+    undecided = undecided.groupBy("node", "n_shingles", "component").agg(F.collect_set("first").alias("firsts"))
+    undecided, found = materialize_counting(undecided, "undecided", nodes=F.count("*"))
+    if not found["nodes"]:
+        return None
+
+    families = undecided.join(as_stars(undecided.select("node", F.explode("firsts"))), "node", "left")
+    whole_sets = {"group": F.coalesce("centre", "node"), "size": F.col("n_shingles"), "leads": F.lit(True)}
+    families = materialize(families.withColumns(whole_sets).drop("firsts", "centre"), "families")
+    laid_out = lookup(families, tiling.layouts(families), ["group"], spread_by="node", how="inner")
+    with_sets = laid_out.join(likely_in(sets, families, "node").toDF("node", "features"), "node")
+    with_sets, found = materialize_counting(with_sets, "family-sets", crowded=F.count_if(is_crowded()))
+
+    unweighted = {"matched": F.lit(0), "tails": F.lit(None).cast("array<bigint>")}
+    groups = [with_sets.where(~is_crowded()).withColumns(unweighted)]
+    if found["crowded"]:
+        groups += divided_by_prefix(with_sets.where(is_crowded()), tiling)
+    return tiling.links(reduce(DataFrame.union, map(tiling.tiled, groups)))

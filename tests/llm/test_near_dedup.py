@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from feedmill.llm.dedup import open_buckets
+from feedmill.llm.dedup import prefixes, tiles
 from feedmill.llm.dedup.minhash import CirculantMinHash, shingle_sets
 from feedmill.llm.dedup.near import Similarity, drop_near_duplicates, mark_near_duplicates
 from feedmill.llm.dedup.stars import as_stars
@@ -71,11 +71,52 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_same_rows(rows_of(kept.select("doc_id")), expected)
 
 
-def test_documents_that_only_share_boilerplate_reach_no_tile(spark, monkeypatch):
-    tiled, counts = open_buckets._tiled, []
-    monkeypatch.setattr(open_buckets, "_tiled", lambda rows, size: counts.append(rows.count()) or tiled(rows, size))
+@pytest.fixture
+def tile_loads(monkeypatch):
+    """For each run, how many features are sent to the tiles."""
+    links, loads = tiles.Tiling.links, []
+
+    def measured(tiling, rows):
+        loads.append(rows.agg(F.sum(F.size("features"))).first()[0] or 0)
+        return links(tiling, rows)
+
+    monkeypatch.setattr(tiles.Tiling, "links", measured)
+    return loads
+
+
+def template_pages(values, words_between):
+    """One page per row of field values, as rows of id and text."""
+    parts = [prose(field, words_between) for field in range(values.shape[1] + 1)]
+    pages = (" ".join(f"{part} f{field}v{row[field]}" for field, part in enumerate(parts[:-1])) for row in values)
+    return [(at, f"{page} {parts[-1]}") for at, page in enumerate(pages)]
+
+
+def test_documents_that_only_share_boilerplate_reach_no_tile(spark, tile_loads):
     docs = documents(spark, [(at, f"{prose('boilerplate', 80)} {prose(at, 12)}") for at in range(3_000)])
-    assert mark_near_duplicates(docs).where("kept").count() == 3_000 and counts == [0]
+    assert mark_near_duplicates(docs).where("kept").count() == 3_000 and tile_loads == [0]
+
+
+def test_pages_of_one_template_take_linear_work_and_lose_no_link(spark, tile_loads):
+    for count in (4_000, 16_000):
+        values = np.random.default_rng(0).integers(50, size=(count, 12), dtype=np.uint8)
+        found = mark_near_duplicates(documents(spark, template_pages(values, 22), 8), Similarity(shingle_words=4))
+        # Of 295 shingles, each field changes four, so pages are similar if four fields agree.
+        links = ((at, *np.flatnonzero((values == row).sum(axis=1) >= 4).tolist()) for at, row in enumerate(values))
+        groups = {id(group): group for group in connected_groups(links).values()}.values()
+        expected = {at: first for group in groups for first in [min(group)] for at in group}
+        assert dict(rows_of(found.select("doc_id", "component_id"))) == expected
+    assert tile_loads[1] < 5 * tile_loads[0] and tile_loads[1] < 16_000 * 295
+
+
+def test_groups_that_are_divided_again_and_again_match_all_pairs(spark, monkeypatch):
+    parts, levels = prefixes._parts, []
+    monkeypatch.setattr(prefixes, "_parts", lambda *given: levels.append(None) or parts(*given))
+    monkeypatch.setattr(tiles, "_SENDING_LOAD", 0)
+    pages = template_pages(np.random.default_rng(1).integers(14, size=(1_200, 4)), 9)
+    rows = [(at, " ".join(text.split()[at % 3 :])) for at, text in pages]
+    found = mark_near_duplicates(documents(spark, rows), Similarity(shingle_words=4, block_shingles=800))
+    assert_same_rows(rows_of(found), expected_rows(rows, 4))
+    assert len(levels) > 2 and 0 < found.where("NOT kept").count() < 1_000
 
 
 def test_an_empty_table(spark):
