@@ -6,7 +6,7 @@ only compared with those of the same length. Other columns are ignored, and an e
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -32,6 +32,7 @@ QUERIES_PER_BLOCK = 1 << 14
 DEGREE = 16
 BUILD_BEAM = 64
 RECALL = 0.96
+ALL_CELLS = 2**62
 
 _RESCORED_AT_ONCE = 256
 _GRAPH_SCHEMA = (
@@ -120,10 +121,11 @@ class Index:
         graphs, copies, cells = (spark.read.parquet(literal(f"{path}/{name}")) for name in names)
         return cls(graphs, copies, _as_routers(cells.toArrow()))
 
-    def visits(self, queries: DataFrame) -> DataFrame:
+    def visits(self, queries: DataFrame, probes: int | None = None) -> DataFrame:
         """Each usable query once for every ``shard`` that it is searched in."""
 
-        def shards(router: Router) -> Column:
+        def shards(tuned: Router) -> Column:
+            router = replace(tuned, probes=probes or tuned.probes)
             find = F.arrow_udf(lambda embeddings: router.visited_shards(unit_vectors(embeddings)), "array<int>")
             return F.explode(find.asNondeterministic()("embedding"))
 
@@ -131,12 +133,19 @@ class Index:
         return _by_router(materialize(_usable(queries).distinct(), "queries"), self.routers, shards)
 
     def search(
-        self, queries: DataFrame, k: int, *, beam: int | None = None, queries_per_block: int = QUERIES_PER_BLOCK
+        self,
+        queries: DataFrame,
+        k: int,
+        *,
+        beam: int | None = None,
+        probes: int | None = None,
+        queries_per_block: int = QUERIES_PER_BLOCK,
     ) -> DataFrame:
         """Each query's ``k`` nearest rows with another id: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
         The score is the cosine of the original vectors in double precision, and ties go to the smaller id. A task
-        searches one shard for one block of its visitors. ``beam`` overrides the width that each shard was tuned to.
+        searches one shard for one block of its visitors. ``beam`` overrides the width that each shard was tuned to, and
+        ``probes`` the number of cells that a query visits; :data:`ALL_CELLS` searches every shard.
         """
 
         def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
@@ -146,7 +155,7 @@ class Index:
             parts = (block.slice(start, _RESCORED_AT_ONCE) for start in range(0, len(block), _RESCORED_AT_ONCE))
             return pa.concat_tables(searcher.nearest(part, k, width) for part in parts)
 
-        place, visits = ["dimensions", "shard"], self.visits(queries)
+        place, visits = ["dimensions", "shard"], self.visits(queries, probes)
         needed = F.ceil(F.count("*") / queries_per_block).alias("blocks")
         blocks = materialize(visits.groupBy(*place).agg(needed), "blocks")
         graphs = self.table.join(blocks, place).withColumn("block", F.explode(F.sequence(F.lit(1), "blocks")))

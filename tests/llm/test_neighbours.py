@@ -6,7 +6,7 @@ import pytest
 
 from feedmill.llm.jobs import find_nearest_neighbours
 from feedmill.llm.search.hnsw import NO_NODE, Graph
-from feedmill.llm.search.neighbours import Index
+from feedmill.llm.search.neighbours import ALL_CELLS, Index
 from tests.llm.corpus import with_clashing_columns
 from tests.support.tables import assert_same_rows, rows_of
 
@@ -77,6 +77,7 @@ def test_a_query_visits_no_more_shards_as_clustered_rows_grow(spark, tmp_path):
         sizes = [size for (size,) in rows_of(index.table.selectExpr("size(ids)"))]
         assert sum(sizes) == count and max(sizes) <= 400 and index.visits(queries).count() <= 2 * queries.count()
         assert recall(rows_of(index.search(queries, 5)), exact_rows(rows, range(0, count, 50), 5)) > 0.95
+    assert index.visits(queries, ALL_CELLS).count() == len(sizes) * queries.count()
 
 
 def test_vectors_of_one_direction_are_dealt_to_bounded_shards(spark):
