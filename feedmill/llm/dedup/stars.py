@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedmill.llm.support.arrays import gathered
 from feedmill.operators.lookup import lookup
-from feedmill.sources.workspace import materialize
+from feedmill.sources.workspace import materialize, materialize_counting
 
 LINKS_PER_BLOCK = 1 << 20
 
@@ -27,10 +27,10 @@ def as_stars(links: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFr
             yield pa.record_batch(list(local_stars(*ends)), ["node", "centre"])
 
     while True:
-        links = materialize(links, "links")
-        blocks = links.coalesce(links.count() // links_per_block + 1)
-        stars = materialize(blocks.mapInArrow(contract, "node bigint, centre bigint"), "stars")
-        if _are_disjoint(stars):
+        links, found = materialize_counting(links, "links", links=F.count("*"))
+        blocks = found["links"] // links_per_block + 1
+        stars = materialize(links.coalesce(blocks).mapInArrow(contract, "node bigint, centre bigint"), "stars")
+        if blocks == 1 or _are_disjoint(stars):
             return stars
         links = _hooked(stars)
 
