@@ -29,7 +29,8 @@ from feedmill.llm.tokens.merge_replay import MergeTable, replay_merges
 
 # One replay covers distinct words of about this many bytes, and needs some 30 times as much memory.
 _REPLAY_BYTES = 1 << 20
-_BLOCK_BYTES = 16 << 20
+# The text whose new words are replayed together, and the words that a task remembers from its first blocks.
+_BLOCK_BYTES, _MEMORY_BYTES = 8 << 20, 3 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -55,7 +56,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], *, packed: bool = False,
 
     @F.arrow_udf(", ".join(map(" ".join, types.items())))
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in then_release(encode_by_fragment(batches, encode_distinct, _BLOCK_BYTES)):
+        for lists in then_release(encode_by_fragment(batches, encode_distinct, _BLOCK_BYTES, _MEMORY_BYTES)):
             ids, offsets = flat_values(lists)
             fields = [binary_array(ids.astype("<u4"), offsets) if packed else lists]
             if decoded:
