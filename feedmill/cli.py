@@ -19,6 +19,7 @@ from feedmill.session import build_session
 from feedmill.sources.publication import Publication
 from feedmill.sources.workspace import working_data
 from feedmill.streaming.file_ingest import FileIngest
+from feedmill.streaming.ingested import BEHIND
 
 logger = logging.getLogger("feedmill")
 
@@ -48,16 +49,16 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run)
     run.add_argument("input", help="a JSON Lines file, folder or glob")
     run.add_argument("output", nargs="?", help="by default the folder that holds the input")
-    run.add_argument("--skip", action="append", default=[], help="a pattern of hidden names that hold no data")
 
     ingest = command("ingest", _ingest)
     ingest.add_argument("input", help="the folder in which files arrive")
     ingest.add_argument("output")
     mode = ingest.add_mutually_exclusive_group()
     mode.add_argument("--every", metavar="INTERVAL", help="keep running and look for files this often, as '1 minute'")
-    mode.add_argument("--publish", action="store_true", help="then publish all rows so far as the CSVs of one run")
+    mode.add_argument("--publish", action="store_true", help="then publish one run that accounts for every file")
 
     for subparser in (run, ingest):
+        subparser.add_argument("--skip", action="append", default=[], help="a pattern of hidden names to leave out")
         subparser.add_argument("--ordered", action="store_true", help="write each CSV in input order, with one header")
         subparser.add_argument("--championship", action="append", help="keep this instead of Série A and B; repeatable")
 
@@ -94,10 +95,10 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _ingest(arguments: argparse.Namespace) -> None:
     """Process the files that have arrived in a folder since the last time, and print the report of all so far."""
-    ingest = FileIngest(build_session(), arguments.input, arguments.output, _feed(arguments))
-    if overlooked := ingest.overlooked().count():
-        logger.warning("%d file(s) wait under hidden names and are not ingested until they are renamed", overlooked)
+    ingest = FileIngest(build_session(), arguments.input, arguments.output, _feed(arguments), skip=arguments.skip)
     if arguments.every:
+        if overlooked := ingest.overlooked().count():
+            logger.warning("%d file(s) wait under hidden names and are not ingested until they are renamed", overlooked)
         ingest.table.start(processingTime=arguments.every).awaitTermination()
     else:
         ingest.table.catch_up()
@@ -105,7 +106,11 @@ def _ingest(arguments: argparse.Namespace) -> None:
         run = ingest.committed().publish(arguments.output, ordered=arguments.ordered)
         _print_report(run.folder, run.report())
     else:
-        _print_report(ingest.table.folder, ingest.committed().report())
+        committed = ingest.committed()
+        for state, files in sorted(committed.audit().groupBy("state").count().collect()):
+            if state in BEHIND:
+                logger.warning("%d file(s) are %s and not counted as they are now; --publish reads them", files, state)
+        _print_report(ingest.table.folder, committed.report())
 
 
 def _current(arguments: argparse.Namespace) -> None:

@@ -13,6 +13,7 @@ from feedmill.operators.classify import (
     has_status,
 )
 
+LINE_COUNTER = "linhas_lidas"
 INVALID_COUNTER = "linhas_json_invalido"
 DEAD_LETTER_COUNTER = "linhas_dlq"
 PARENT_COUNTER = "clubes_escritos"
@@ -21,7 +22,7 @@ ERROR_COUNTER = "erros_processamento"
 
 # The counters under the names that the report uses, each with the statuses of the lines that it counts.
 _COUNTED_STATUSES = {
-    "linhas_lidas": (BLANK, *INVALID_STATUSES, FILTERED, ACCEPTED, ERROR),
+    LINE_COUNTER: (BLANK, *INVALID_STATUSES, FILTERED, ACCEPTED, ERROR),
     "linhas_vazias": (BLANK,),
     INVALID_COUNTER: INVALID_STATUSES,
     DEAD_LETTER_COUNTER: DEAD_LETTER_STATUSES,

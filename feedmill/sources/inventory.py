@@ -143,8 +143,12 @@ def reconcile(inventory: Inventory, read: DataFrame, path: str) -> DataFrame:
 
 def file_key(source_file: Column) -> Column:
     """A number that stands for the file behind a scan's URI, in :func:`reconcile`."""
-    decoded = F.url_decode(F.replace(source_file, F.lit("+"), F.lit("%2B")))
-    return F.xxhash64(F.when(source_file.contains("%"), decoded).otherwise(source_file))
+    return F.xxhash64(_unescaped(source_file))
+
+
+def path_below(folder: str, source_file: Column) -> Column:
+    """The ``relative_path`` under which the inventory of a folder lists the file behind a scan's URI."""
+    return F.substr(_unescaped(source_file), F.lit(len(folder.rstrip("/")) + 2)).alias("relative_path")
 
 
 def is_compressed(path: Column) -> Column:
@@ -157,6 +161,10 @@ def refuses_colons(folder: str) -> bool:
     return folder.startswith("file:")
 
 
+def _unescaped(uri: Column) -> Column:
+    return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
+
+
 def _walk(lister: _Lister, pending: list[_Entry], limit: float, skip: Sequence[str], colons_fail: bool) -> list[_Entry]:
     """List level by level until a level has more than ``limit`` folders. Gives the files, then those folders."""
     files = []

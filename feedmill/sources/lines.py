@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from feedmill.operators.classify import MAX_LINE_BYTES
 from feedmill.operators.numbering import (
-    SCAN_ORDER,
     count_within_splits,
     scan_order_columns,
     split_columns,
@@ -50,10 +49,7 @@ def listed_lines(inventory: Inventory, max_line_bytes: int = MAX_LINE_BYTES) ->
     if inventory.overlooked_bytes and refuses_colons(inventory.folder):
         scan = scan.where(~F.col("_metadata.file_name").contains(":"))
     lines = scan.select(*scan_order_columns(), *line_columns(F.col("value"), max_line_bytes))
-    if not inventory.overlooked_bytes:
-        return lines
-    others = read_overlooked(inventory, max_line_bytes)
-    return lines.union(others.select(*SCAN_ORDER, "byte_length", F.make_valid_utf8(F.col("line_bytes").cast("string"))))
+    return lines.unionByName(read_overlooked(inventory, max_line_bytes)) if inventory.overlooked_bytes else lines
 
 
 def read_numbered_lines(spark: SparkSession, path: str, max_line_bytes: int = MAX_LINE_BYTES) -> DataFrame:
@@ -67,7 +63,11 @@ def read_numbered_lines(spark: SparkSession, path: str, max_line_bytes: int = MA
 def stream_lines(
     spark: SparkSession, folder: str, max_bytes_per_batch: int, max_line_bytes: int = MAX_LINE_BYTES
 ) -> DataFrame:
-    """Like :func:`read_lines`, as a stream of the files that appear in a folder. None is too old to be picked up."""
+    """Like :func:`read_lines`, as a stream of the files that appear in a folder. None is too old to be picked up.
+
+    ``file_size`` is the size that a line's file had when it was read.
+    """
     reader = spark.readStream.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge=_ANY_AGE)
     scan = reader.text(literal(folder), lineSep="\n", recursiveFileLookup=True)
-    return count_within_splits(scan.select(*split_columns(), *line_columns(F.col("value"), max_line_bytes)))
+    lines = scan.select(*split_columns(), "_metadata.file_size", *line_columns(F.col("value"), max_line_bytes))
+    return count_within_splits(lines)

@@ -1,84 +1,34 @@
 """Ingest JSON Lines files as they arrive in a folder, and carry on after a stop with nothing lost or repeated."""
 
 import hashlib
-from dataclasses import dataclass
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.clubs.feed import CLUB_FEED, CLUBS, PLAYERS
 from feedmill.clubs.tables import read_table
-from feedmill.operators.classify import ACCEPTED, has_status
-from feedmill.operators.counters import CHILD_COUNTER, run_counters
-from feedmill.operators.feed import FAULT, Feed, dead_letters, malformed_outline, process_lines
-from feedmill.operators.mapping import Output
-from feedmill.operators.numbering import SCAN_ORDER, split_offsets, with_numbers
-from feedmill.plans.ingest.normalize import write_dead_letters
-from feedmill.plans.ingest.runs import FeedRun, csv_name, describe_run
+from feedmill.operators.feed import Feed
 from feedmill.sources.archive import unpack, unpacked_id
-from feedmill.sources.csv_files import write_csv, write_csv_in_order
 from feedmill.sources.filesystem import qualify
 from feedmill.sources.inventory import take_inventory
 from feedmill.sources.lines import stream_lines
-from feedmill.sources.publication import Publication
 from feedmill.sources.workspace import temporary_folder, work_folder
-from feedmill.streaming.outputs import feed_outputs, output_rows, outputs_table
-from feedmill.streaming.table import earlier_and_later
+from feedmill.streaming.ingested import Ingested, rows_to_store
+from feedmill.streaming.table import StreamTable, earlier_and_later
 
 # About the most work that a crash can undo. A larger file is a batch of its own.
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
-_REJECTS = "rejects"
-_SPLIT_EDGES = "split_edges"
-
-
-@dataclass(frozen=True)
-class Ingested:
-    """What an ingest had committed at one moment. Its outputs belong together, whatever is committed later."""
-
-    stored: DataFrame
-    feed: Feed
-
-    def rows(self, output: Output) -> DataFrame:
-        """The rows of one output, each with its ``source_file``."""
-        return output_rows(self.stored, output.name, ["source_file"])
-
-    def rejects(self) -> DataFrame:
-        """Every line that gave no rows, with its status, reason and number, and its masked text if it is broken."""
-        rejects, edges = (output_rows(self.stored, name, SCAN_ORDER) for name in (_REJECTS, _SPLIT_EDGES))
-        return with_numbers(rejects, split_offsets(edges), "line_number")
-
-    def dead_letters(self) -> DataFrame:
-        """The dead letters, with ``source_file`` and ``line_number``."""
-        return dead_letters(self.rejects(), "source_file", "line_number")
-
-    def report(self) -> DataFrame:
-        """The eight counters of all files so far, as one row."""
-        statuses = output_rows(self.stored, _REJECTS, []).select("status")
-        lines = statuses.union(self.rows(self.feed.parents).select(F.lit(ACCEPTED)))
-        children = F.lit(self.rows(self.feed.children).count()).cast("bigint")
-        return lines.agg(*run_counters(F.lit(0))).withColumn(CHILD_COUNTER, children)
-
-    def publish(self, output_dir: str, *, ordered: bool = False) -> FeedRun:
-        """Publish the CSVs, dead letters and report that one batch run over the same files would."""
-        spark = self.stored.sparkSession
-        with Publication(spark, qualify(spark, output_dir)).new_run() as folder:
-            paths = {output: f"{folder}/{csv_name(output)}" for output in self.feed.outputs}
-            write = partial(write_csv_in_order, order=[*SCAN_ORDER, "child_index"]) if ordered else write_csv
-            for output, path in paths.items():
-                write(output_rows(self.stored, output.name, SCAN_ORDER), output.csv_record(), output.header, path)
-            write_dead_letters(self.rejects(), folder, ordered=ordered)
-            describe_run(spark, folder, paths, self.report().first().asDict(), ordered)
-        return FeedRun(spark, folder)
-
 
 class FileIngest:
     """The resumable form of the batch job, for one input folder.
 
     Outputs and progress are kept under a digest of the input path, so progress saved for another input is never
     picked up. Large files are read in parallel splits. A line's number depends on the splits before it, so the edges of
-    each split are stored with the outputs and dead letters get their numbers when they are read.
+    each split are stored with the outputs and dead letters get their numbers when they are read. ``skip`` gives
+    patterns of hidden names, such as those of uploads in progress, that an audit and a published run leave out.
     """
 
     def __init__(
@@ -88,28 +38,23 @@ class FileIngest:
         output_dir: str,
         feed: Feed = CLUB_FEED,
         max_bytes_per_batch: int = MAX_BYTES_PER_BATCH,
+        skip: Sequence[str] = (),
     ):
         source = qualify(spark, input_dir)
         folder = f"{output_dir}/input-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
         if qualify(spark, folder).startswith(f"{source}/"):
             raise ValueError(f"the output of an ingest must lie outside {input_dir}, or it would be read as input")
         lines = stream_lines(spark, source, max_bytes_per_batch, feed.max_line_bytes)
-        lines = process_lines(lines, feed, outline=malformed_outline())
-        outputs = {
-            **feed_outputs(feed),
-            _REJECTS: F.when(~has_status(ACCEPTED), F.array(F.struct(*FAULT))),
-            _SPLIT_EDGES: F.when(F.col("at_edge"), F.array(F.struct("at_edge"))),
-        }
-        self.feed, self._source = feed, source
-        self.table = outputs_table(lines, outputs, SCAN_ORDER, folder)
+        self.feed, self._source, self._skip = feed, source, tuple(skip)
+        self.table = StreamTable(rows_to_store(lines, feed), folder, ("output",))
 
     def committed(self) -> Ingested:
         """The outputs of all batches committed so far."""
-        return Ingested(self.table.read(), self.feed)
+        return Ingested(self.table.read(), self.feed, self._source, self._skip)
 
     def overlooked(self) -> DataFrame:
         """The files with content that the stream does not see. It takes a hidden name for an upload in progress."""
-        files = take_inventory(self.table.stream.sparkSession, self._source).files
+        files = take_inventory(self.table.stream.sparkSession, self._source, self._skip).files
         return files.where(F.col("overlooked") & (F.col("listed_bytes") > 0)).drop("overlooked")
 
 

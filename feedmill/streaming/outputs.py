@@ -15,6 +15,11 @@ def outputs_table(lines: DataFrame, outputs: dict[str, Column], keep: Sequence[s
 
     Separate queries would each parse the lines again and could stop at different batches.
     """
+    return StreamTable(tagged_rows(lines, outputs, keep), folder, ("output",))
+
+
+def tagged_rows(lines: DataFrame, outputs: dict[str, Column], keep: Sequence[str]) -> DataFrame:
+    """The rows of an :func:`outputs_table`, of a batch or a stream: each names its ``output`` and fills that column."""
     arrays = lines.select(*keep, *(rows.alias(name) for name, rows in outputs.items()))
     blanks = {name: F.lit(None).cast(arrays.schema[name].dataType.elementType) for name in outputs}
 
@@ -25,7 +30,7 @@ def outputs_table(lines: DataFrame, outputs: dict[str, Column], keep: Sequence[s
 
         return F.coalesce(F.transform(output, tag), F.array())
 
-    return StreamTable(arrays.select(*keep, F.inline(F.concat(*map(tagged, outputs)))), folder, ("output",))
+    return arrays.select(*keep, F.inline(F.concat(*map(tagged, outputs))))
 
 
 def feed_outputs(feed: Feed) -> dict[str, Column]:
