@@ -21,19 +21,18 @@ def split_columns() -> list[Column]:
 
 
 def scan_order_columns() -> list[Column]:
-    """All three ordering columns, to select straight from a batch file scan, before any filter."""
+    """All three ordering columns, to select straight from a file scan, before any filter."""
     return [*split_columns(), F.monotonically_increasing_id().alias("scan_position")]
 
 
 def count_within_splits(scan: DataFrame) -> DataFrame:
     """Add a ``scan_position`` that starts at 1 in each split, to a batch or streaming scan with :func:`split_columns`.
 
-    For a format that is not split, this is already the row's number. ``at_edge`` marks a few rows of each split, its
-    first and last among them, which is all that :func:`split_offsets` needs to see. Spark has no counter that a stream
-    may use, or that restarts with each file, so Python counts; it is sent eight bytes per row, and none of the data.
+    For a format that is not split, this is already the row's number. Spark has no counter that restarts with each
+    file, so Python counts; it is sent eight bytes per row, and none of the data.
     """
-    count = F.arrow_udf(_count_runs, "scan_position bigint, at_edge boolean").asNondeterministic()
-    return scan.withColumn("_counted", count(F.xxhash64(*SPLIT))).select(*scan.columns, "_counted.*")
+    count = F.arrow_udf(_count_runs, "bigint").asNondeterministic()
+    return scan.withColumn("scan_position", count(F.xxhash64(*SPLIT)))
 
 
 def split_offsets(rows: DataFrame, *totals: Column, file: str = "source_file") -> DataFrame:
@@ -62,5 +61,4 @@ def _count_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         run_starts = np.maximum.accumulate(places * opens)
         positions = places - run_starts + 1 + (run_starts == 0) * (counted if keys[0] == last_key else 0)
         last_key, counted = keys[-1], positions[-1]
-        at_edge = opens | np.append(opens[1:], True)
-        yield pa.StructArray.from_arrays([positions, at_edge], ["scan_position", "at_edge"])
+        yield pa.array(positions)

@@ -23,6 +23,8 @@ from feedmill.sources.workspace import materialize
 
 # By default Spark ignores an arriving file whose modification time lies a week before that of the newest one.
 _ANY_AGE = "36500d"
+# The setting under which Spark, when a stream starts, refuses its row counter, because that repeats in every batch.
+STREAM_PLAN_CHECK = "spark.sql.streaming.unsupportedOperationCheck"
 
 
 def line_columns(raw_line: Column, max_line_bytes: int = MAX_LINE_BYTES) -> list[Column]:
@@ -61,13 +63,22 @@ def read_numbered_lines(spark: SparkSession, path: str, max_line_bytes: int = MA
 
 
 def stream_lines(
-    spark: SparkSession, folder: str, max_bytes_per_batch: int, max_line_bytes: int = MAX_LINE_BYTES
+    spark: SparkSession,
+    folder: str,
+    max_bytes_per_batch: int,
+    max_line_bytes: int = MAX_LINE_BYTES,
+    *,
+    count_in_jvm: bool = False,
 ) -> DataFrame:
     """Like :func:`read_lines`, as a stream of the files that appear in a folder. None is too old to be picked up.
 
-    ``file_size`` is the size that a line's file had when it was read.
+    ``file_size`` is the size that a line's file had when it was read. Positions are counted by a Python worker, or with
+    ``count_in_jvm`` by Spark's row counter; such a stream starts only with ``STREAM_PLAN_CHECK`` off. That the counter
+    repeats does no harm here: positions are compared only within a split, which one task of one batch reads.
     """
     reader = spark.readStream.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge=_ANY_AGE)
     scan = reader.text(literal(folder), lineSep="\n", recursiveFileLookup=True)
-    lines = scan.select(*split_columns(), "_metadata.file_size", *line_columns(F.col("value"), max_line_bytes))
-    return count_within_splits(lines)
+    line = ["_metadata.file_size", *line_columns(F.col("value"), max_line_bytes)]
+    if count_in_jvm:
+        return scan.select(*scan_order_columns(), *line)
+    return count_within_splits(scan.select(*split_columns(), *line))

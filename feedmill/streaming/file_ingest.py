@@ -13,7 +13,7 @@ from feedmill.operators.feed import Feed
 from feedmill.sources.archive import unpack, unpacked_id
 from feedmill.sources.filesystem import qualify
 from feedmill.sources.inventory import take_inventory
-from feedmill.sources.lines import stream_lines
+from feedmill.sources.lines import STREAM_PLAN_CHECK, stream_lines
 from feedmill.sources.workspace import temporary_folder, work_folder
 from feedmill.streaming.ingested import Ingested, rows_to_store
 from feedmill.streaming.table import StreamTable, earlier_and_later
@@ -26,9 +26,12 @@ class FileIngest:
     """The resumable form of the batch job, for one input folder.
 
     Outputs and progress are kept under a digest of the input path, so progress saved for another input is never
-    picked up. Large files are read in parallel splits. A line's number depends on the splits before it, so the edges of
-    each split are stored with the outputs and dead letters get their numbers when they are read. ``skip`` gives
+    picked up. Large files are read in parallel splits. A line's number depends on the splits before it, so rows are
+    stored with their position in the split and dead letters get their numbers when they are read. ``skip`` gives
     patterns of hidden names, such as those of uploads in progress, that an audit and a published run leave out.
+
+    The stream runs in the JVM alone, for which ``STREAM_PLAN_CHECK`` is off during the call that starts it. In a
+    session that has set it to true it stays on, and a Python worker counts the lines, with the same results.
     """
 
     def __init__(
@@ -44,9 +47,10 @@ class FileIngest:
         folder = f"{output_dir}/input-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
         if qualify(spark, folder).startswith(f"{source}/"):
             raise ValueError(f"the output of an ingest must lie outside {input_dir}, or it would be read as input")
-        lines = stream_lines(spark, source, max_bytes_per_batch, feed.max_line_bytes)
+        check_is_wanted = spark.conf.get(STREAM_PLAN_CHECK, "false").lower() == "true"
+        lines = stream_lines(spark, source, max_bytes_per_batch, feed.max_line_bytes, count_in_jvm=not check_is_wanted)
         self.feed, self._source, self._skip = feed, source, tuple(skip)
-        self.table = StreamTable(rows_to_store(lines, feed), folder, ("output",))
+        self.table = StreamTable(rows_to_store(lines, feed), folder, ("output",), settings={STREAM_PLAN_CHECK: "false"})
 
     def committed(self) -> Ingested:
         """The outputs of all batches committed so far."""

@@ -2,7 +2,7 @@
 
 A stream reads each path once, as it is at that moment, and never sees a hidden name. So a file that was still being
 uploaded, was sent again under its name or is hidden would be missing from a run without a sign. Publishing therefore
-starts from an inventory of the folder, reads only such files anew, and reconciles all stored rows with the listed bytes.
+starts from an inventory of the folder, reads only such files anew, and reconciles all rows with the listed bytes.
 """
 
 from dataclasses import dataclass, replace
@@ -23,7 +23,7 @@ from feedmill.operators.counters import (
 )
 from feedmill.operators.feed import FAULT, Feed, dead_letters, malformed_outline, process_lines
 from feedmill.operators.mapping import Output
-from feedmill.operators.numbering import SCAN_ORDER, count_within_splits, split_offsets, with_numbers
+from feedmill.operators.numbering import SCAN_ORDER, split_offsets, with_numbers
 from feedmill.plans.ingest.normalize import write_dead_letters
 from feedmill.plans.ingest.runs import INVENTORY, FeedRun, csv_name, describe_run
 from feedmill.plans.ingest.staging import LEDGER_COUNTS
@@ -43,7 +43,6 @@ CURRENT, CHANGED, HIDDEN, UNREAD, REMOVED = "current", "changed", "hidden", "unr
 BEHIND = (CHANGED, HIDDEN, UNREAD)
 
 _REJECTS = "rejects"
-_SPLIT_EDGES = "split_edges"
 # The column of a file's totals behind each count of the inventory.
 _INVENTORY_COUNTS = dict(
     zip(LEDGER_COUNTS, (LINE_COUNTER, "line_bytes", PARENT_COUNTER, CHILD_COUNTER, DEAD_LETTER_COUNTER), strict=True)
@@ -51,13 +50,9 @@ _INVENTORY_COUNTS = dict(
 
 
 def rows_to_store(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Convert lines that were counted within their splits. Each gives one parent row and its children, or one reject."""
+    """Convert the lines of a batch or a stream. Each gives one parent row and its children, or else one reject."""
     lines = process_lines(lines, feed, outline=malformed_outline(), line_bytes=F.col("byte_length"))
-    outputs = {
-        **feed_outputs(feed),
-        _REJECTS: F.when(~has_status(ACCEPTED), F.array(F.struct(*FAULT))),
-        _SPLIT_EDGES: F.when(F.col("at_edge"), F.array(F.struct("at_edge"))),
-    }
+    outputs = {**feed_outputs(feed), _REJECTS: F.when(~has_status(ACCEPTED), F.array(F.struct(*FAULT)))}
     return tagged_rows(lines, outputs, [*SCAN_ORDER, "file_size", "line_bytes"])
 
 
@@ -76,8 +71,8 @@ class Ingested:
 
     def rejects(self) -> DataFrame:
         """Every line that gave no rows, with its status, reason and number, and its masked text if it is broken."""
-        rejects, edges = (output_rows(self.stored, name, SCAN_ORDER) for name in (_REJECTS, _SPLIT_EDGES))
-        return with_numbers(rejects, split_offsets(edges), "line_number")
+        lines = self.stored.where(F.col("output").isin(self.feed.parents.name, _REJECTS))
+        return with_numbers(output_rows(self.stored, _REJECTS, SCAN_ORDER), split_offsets(lines), "line_number")
 
     def dead_letters(self) -> DataFrame:
         """The dead letters, with ``source_file`` and ``line_number``."""
@@ -151,7 +146,7 @@ class Ingested:
 
         with_content = behind.where(F.col("listed_bytes") > 0)
         lines = read_in_ranges(folder, with_content, found["files"], found["size"], self.feed.max_line_bytes)
-        lines = count_within_splits(lines.drop("scan_position")).withColumn("file_size", F.lit(None).cast("bigint"))
+        lines = lines.withColumn("file_size", F.lit(None).cast("bigint"))
         anew = store(rows_to_store(lines, self.feed), work_folder(spark, "read-anew"), ["output"])
         kept = self.stored.join(behind, "source_file", "left_anti")
         new_totals = replace(self, stored=anew).file_totals().withColumn("state", F.lit(CURRENT))

@@ -1,8 +1,8 @@
 """A stream together with the table that it fills, and replaying stored rows through it."""
 
 import time
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from typing import NoReturn
 
 from pyspark.sql import DataFrame
@@ -30,17 +30,19 @@ class StreamTable:
     """Appends a stream to Parquet in ``<folder>/rows`` and keeps its progress and state in ``<folder>/progress``.
 
     The sink's log makes each batch visible at once and skips a batch that is replayed after a crash. Read the table
-    through Spark, which honours that log, and not file by file.
+    through Spark, which honours that log, and not file by file. The stream starts under ``settings``, except those that
+    the user has chosen a value for.
     """
 
     stream: DataFrame
     folder: str
     partition_by: tuple[str, ...] = ()
+    settings: Mapping[str, str] = field(default_factory=dict, kw_only=True)
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the stream, under a trigger such as ``processingTime="1 minute"``."""
         writer = self._writer().option("checkpointLocation", f"{self.folder}/progress")
-        with preferred_settings(self.stream.sparkSession, _STATE_SETTINGS):
+        with preferred_settings(self.stream.sparkSession, {**_STATE_SETTINGS, **self.settings}):
             return writer.trigger(**trigger).start(f"{self.folder}/rows")
 
     def catch_up(self) -> None:

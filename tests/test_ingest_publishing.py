@@ -5,6 +5,7 @@ All feeds and damaged files here are made up for the tests.
 
 import gzip
 import json
+import re
 from dataclasses import replace
 from pathlib import Path
 
@@ -15,7 +16,9 @@ from feedmill.cli import main
 from feedmill.clubs.feed import CLUBS
 from feedmill.plans.ingest.normalize import run_feed
 from feedmill.plans.ingest.runs import FeedRun, current_run
+from feedmill.session import preferred_settings
 from feedmill.sources.inventory import IncompleteRead
+from feedmill.sources.lines import STREAM_PLAN_CHECK
 from feedmill.sources.task_files import TaskFolder
 from feedmill.streaming.file_ingest import FileIngest
 from tests.support.plain import BOM
@@ -86,8 +89,8 @@ def test_removed_files_keep_their_rows_and_a_renamed_upload_counts_once(spark, t
 
 
 DAMAGES = {
-    "a line is lost": lambda rows: rows.where(F.col("scan_position") != 9),
-    "a line is stored twice": lambda rows: rows.union(rows.where(F.col("scan_position") == 3)),
+    "a blank line is lost": lambda rows: rows.where("line_bytes > 0"),
+    "a line is stored twice": lambda rows: rows.union(rows.where("rejects.status = 'malformed'")),
 }
 
 
@@ -116,6 +119,19 @@ def test_the_report_takes_one_scan_that_reads_no_cell(published):
     assert columns == "ReadSchema: struct<rejects:struct<status:string>>"
 
 
+@pytest.mark.parametrize("chosen", [{}, {STREAM_PLAN_CHECK: "true"}])
+def test_lines_are_numbered_without_python_unless_the_session_keeps_the_plan_check(spark, settings, tmp_path, chosen):
+    settings({"spark.sql.files.maxPartitionBytes": "900"})
+    files = {f"file {at}": (TEN_LINES + b"\n") * at for at in range(1, 6)}
+    with preferred_settings(spark, {"spark.sql.files.openCostInBytes": "0", **chosen}):
+        ingest = ingested(spark, tmp_path, files, max_bytes_per_batch=4_000)
+        assert spark.conf.get(STREAM_PLAN_CHECK) == "true"
+    assert bool(re.search("Python|Arrow|Exchange", plan(ingest.table.stream))) == bool(chosen)
+    letters = ingest.committed().dead_letters().select(F.right("source_file", F.lit(1)), "dead_letter")
+    expected = [(str(at), f"[LINHA:{10 * n + 10}][JSON_MALFORMADO] broken") for at in range(1, 6) for n in range(at)]
+    assert_same_rows(rows_of(letters), expected)
+
+
 def test_the_command_line_warns_of_a_file_that_grew_and_publishes_all_of_it(spark, tmp_path, capsys, caplog):
     command = ["ingest", plant(tmp_path / "in", {"a": CLUB % b"A"}), str(tmp_path / "out")]
     assert main(command) == 0 and "file(s)" not in caplog.text
