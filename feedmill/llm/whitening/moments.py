@@ -1,6 +1,6 @@
 """The mean and covariance of a column of vectors, in two passes over all rows and without shuffling any of them."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from feedmill.llm.support.arrays import flat_values, list_array
 from feedmill.llm.support.frames import bound_arrow_batches
 
+# Turns a matrix with one vector per row into another with as many rows.
+VectorMap = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -33,27 +36,35 @@ def measure(vectors: DataFrame, dimensions: int) -> Moments:
     The first pass finds the mean, and the second multiplies the vectors only after centring them. A task sends one
     matrix of sums, however many rows it has read.
     """
-    bound_arrow_batches(vectors.sparkSession)
-    count, *sums = _sums_of_products(vectors, np.zeros(dimensions), rows=1)[0]
+    count, *sums = _sums_of_products(vectors, lambda rows: rows, (1, dimensions + 1))[0]
     origin = np.array(sums) / max(count, 1)
-    means = _sums_of_products(vectors, origin, rows=dimensions + 1) / max(count, 1)
+    remainder, covariance = measure_centred(vectors, lambda rows: rows - origin, dimensions)
+    return Moments(int(count), np.array(sums), origin, remainder, covariance)
+
+
+def measure_centred(vectors: DataFrame, centring: VectorMap, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """In one pass, the mean and covariance of the vectors' images under a map that brings their mean near zero."""
+    sums = _sums_of_products(vectors, centring, (dimensions + 1, dimensions + 1))
+    means = sums / max(sums[0, 0], 1)
     if not np.isfinite(means).all():
         raise OverflowError("the vectors are too large for their covariance to fit double precision")
     products, remainder = (means[1:, 1:] + means[1:, 1:].T) / 2, means[0, 1:]
-    return Moments(int(count), np.array(sums), origin, remainder, products - np.outer(remainder, remainder))
+    return remainder, products - np.outer(remainder, remainder)
 
 
-def _sums_of_products(vectors: DataFrame, origin: np.ndarray, rows: int) -> np.ndarray:
-    """The first ``rows`` of the sum of ``outer(v, v)``, where ``v`` is a 1 and then a vector less the origin."""
-    shape = (rows, len(origin) + 1)
+def _sums_of_products(vectors: DataFrame, image: VectorMap, shape: tuple[int, int]) -> np.ndarray:
+    """The first rows of the sum of ``outer(v, v)``, where ``v`` is a 1 and then the image of a vector."""
+    bound_arrow_batches(vectors.sparkSession)
+    rows, columns = shape
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
         for batch in filter(len, batches):
-            extended = np.insert(flat_values(batch[0])[0].reshape(len(batch), -1) - origin, 0, 1, axis=1)
+            given = flat_values(batch[0])[0].astype(np.float64, copy=False).reshape(len(batch), -1)
+            extended = np.insert(image(given), 0, 1, axis=1)
             sums += extended[:, :rows].T @ extended
         if sums[0, 0]:
-            cells = list_array(sums.ravel(), np.arange(rows + 1) * shape[1])
+            cells = list_array(sums.ravel(), np.arange(rows + 1) * columns)
             yield pa.record_batch({"row": np.arange(rows, dtype=np.int32), "cells": cells})
 
     partial = vectors.mapInArrow(add_up, "row int, cells array<double>").select("row", F.posexplode("cells"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from feedmill.llm.support.arrays import flat_values, offsets_of
 from feedmill.llm.support.frames import bound_arrow_batches
 from feedmill.llm.whitening.eigen import eigenpairs
-from feedmill.llm.whitening.moments import Moments, measure
+from feedmill.llm.whitening.moments import Moments, VectorMap, measure, measure_centred
 from feedmill.sources.workspace import materialize, working_data
 
 # Bounds the covariance that is gathered and the projection that is sent to the tasks, at 128 MB each.
@@ -55,14 +55,14 @@ class Whitening:
             vectors = materialize(vectors.distinct(), "fit-list") if distinct else vectors
             if not (dimensions := _commonest_length(vectors)):
                 return cls(measure(vectors, 0), np.zeros((0, 0)), np.zeros(0))
-            moments = measure(vectors.where(F.size("embedding") == dimensions), dimensions)
+            vectors = vectors.where(F.size("embedding") == dimensions)
+            moments = measure(vectors, dimensions)
             variances, axes = eigenpairs(moments.covariance)
             kept = np.flatnonzero(variances > _LEAST_SHARE * np.trace(moments.covariance))[:components]
             fitted = cls(moments, axes[:, kept], variances[kept])
 
-            whitened = fitted.apply(vectors.where(F.size("embedding") == dimensions)).select("whitened")
-            error = np.abs(measure(whitened, len(kept)).covariance - np.eye(len(kept))).max(initial=0)
-            return replace(fitted, identity_error=float(error))
+            _, covariance = measure_centred(vectors, fitted._whitener(), len(kept))
+            return replace(fitted, identity_error=float(np.abs(covariance - np.eye(len(kept))).max(initial=0)))
 
     @property
     def explained(self) -> np.ndarray:
@@ -75,20 +75,12 @@ class Whitening:
         It is null for a vector that is not usable or has another length. Other columns pass through, and one of that
         name is replaced.
         """
-        centre, projection = replace(self.moments, covariance=None), self.axes / np.sqrt(self.variances)
-        dimensions, components = projection.shape
-
-        @F.arrow_udf("array<double>")
-        def whiten(vectors: pa.Array) -> pa.Array:
-            values, offsets = flat_values(vectors)
-            present = np.diff(offsets) > 0
-            whitened = centre.centred(values.reshape(present.sum(), dimensions)) @ projection
-            bounds = pa.array(offsets_of(present * components), pa.int32())
-            return pa.ListArray.from_arrays(bounds, whitened.ravel(), mask=pa.array(~present))
+        return _with_images(embeddings, "embedding", len(self.axes), self._whitener(), "whitened")
 
-        bound_arrow_batches(embeddings.sparkSession)
-        fits = is_usable(F.col("embedding")) & (F.size("embedding") == dimensions)
-        return embeddings.withColumn("whitened", whiten.asNondeterministic()(F.when(fits, F.col("embedding"))))
+    def _whitener(self) -> VectorMap:
+        """The map for the tasks. It does not carry the covariance along."""
+        centre, projection = replace(self.moments, covariance=None), self.axes / np.sqrt(self.variances)
+        return lambda vectors: centre.centred(vectors) @ projection
 
 
 def is_usable(vector: Column) -> Column:
@@ -99,6 +91,22 @@ def is_usable(vector: Column) -> Column:
     return F.coalesce(finite & complete, F.lit(False))
 
 
+def _with_images(rows: DataFrame, source: str, length: int, image: VectorMap, target: str) -> DataFrame:
+    """Add the image of each usable vector of one length, and null for any other."""
+
+    @F.arrow_udf("array<double>")
+    def map_vectors(vectors: pa.Array) -> pa.Array:
+        values, offsets = flat_values(vectors)
+        present = np.diff(offsets) > 0
+        images = image(values.reshape(present.sum(), length))
+        bounds = pa.array(offsets_of(present * images.shape[1]), pa.int32())
+        return pa.ListArray.from_arrays(bounds, images.ravel(), mask=pa.array(~present))
+
+    bound_arrow_batches(rows.sparkSession)
+    fits = is_usable(F.col(source)) & (F.size(source) == length)
+    return rows.withColumn(target, map_vectors.asNondeterministic()(F.when(fits, F.col(source))))
+
+
 def _commonest_length(vectors: DataFrame) -> int:
     lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
     found = lengths.agg(F.max(F.struct("count", "length"))["length"]).first()[0] or 0
