@@ -85,7 +85,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, seed: int =
     # Sorting by ranges divides a very common length, such as that of full pieces, among all tasks.
     ranked = with_sorted_rank(stored.drop("given"), "rank", "length", "draw", "row")
     rank, place = F.col("rank"), F.col("rank") - F.col("first_rank")
-    slotted = ranked.join(F.broadcast(spark.createDataFrame(_slots(counts))), "length")
+    slots, width = _by_blocks_of_ranks(_slots(counts))
+    blocked = ranked.withColumn("block", F.call_function("div", rank, F.lit(width)))
+    slotted = blocked.join(F.broadcast(spark.createDataFrame(slots)), ["length", "block"])
     placed = slotted.where((rank >= F.col("first_rank")) & (rank < F.col("end_rank"))).select(
         "row",
         (F.col("first_sequence") + F.call_function("div", place, F.col("each"))).alias("sequence_id"),
@@ -122,3 +124,16 @@ def _slots(counts: np.ndarray) -> pa.Table:
             start += each * length
         sequence += pattern.bins
     return pa.Table.from_struct_array(pa.array(rows, pa.struct(_SLOTS)))
+
+
+def _by_blocks_of_ranks(slots: pa.Table) -> tuple[pa.Table, int]:
+    """Each slot once for every ``block`` of ranks that it reaches into, and the width of a block.
+
+    A short length can fill a gap in thousands of patterns. With no more blocks than slots, the table at most doubles,
+    and a piece is compared with at most three slots on average, however the lengths are distributed.
+    """
+    firsts, ends = (slots[name].to_numpy() for name in ("first_rank", "end_rank"))
+    width = int(ends.max(initial=0)) // max(len(slots), 1) + 1
+    reach = (ends - 1) // width - firsts // width + 1
+    owners = run_numbers(reach)
+    return slots.take(owners).append_column("block", pa.array(firsts[owners] // width + places_in_runs(reach))), width

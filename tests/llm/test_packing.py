@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmill.llm.jobs import pack_documents
+from feedmill.llm.packing import sequences as packing
 from feedmill.llm.packing.best_two_fit import best_two_fit
 from feedmill.llm.packing.sequences import assemble_sequences, cut_into_pieces, pack_pieces
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
@@ -78,6 +79,17 @@ def test_the_plan_does_not_grow_with_the_corpus():
     assert sum(pattern.bins for pattern in patterns) < 1.001 * (counts @ np.arange(2049)) / 2048
 
 
+@pytest.mark.parametrize("hot_length", [1, 20, 2048])
+def test_a_piece_meets_few_slots_even_if_its_length_fills_a_gap_in_many_patterns(hot_length):
+    counts = np.bincount(np.random.default_rng(0).lognormal(7.3, 0.3, 200_000).astype(int) % 2048 + 1, minlength=2049)
+    counts[hot_length] += 100_000
+    slots, width = packing._by_blocks_of_ranks(packing._slots(counts))
+    firsts, ends, blocks = (slots[name].to_numpy() for name in ("first_rank", "end_rank", "block"))
+    matched = map(np.arange, np.maximum(firsts, blocks * width), np.minimum(ends, (blocks + 1) * width))
+    assert np.array_equal(np.sort(np.concatenate(list(matched))), np.arange(counts.sum()))
+    assert len(slots) * width <= 3 * counts.sum()
+
+
 def test_the_job_places_every_piece_and_wastes_next_to_nothing(spark, sample):
     placed = pack_documents(spark, sample.folder)
     pieces = list(expected_pieces([(doc["doc_id"], doc["text"]) for doc in sample["documents"]], 2048))
