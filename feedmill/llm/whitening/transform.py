@@ -77,6 +77,18 @@ class Whitening:
         """
         return _with_images(embeddings, "embedding", len(self.axes), self._whitener(), "whitened")
 
+    def restore(self, rows: DataFrame) -> DataFrame:
+        """Add ``restored``: the vector that ``whitened`` stands for, but for what lay along the axes left out.
+
+        It is null where ``whitened`` is not usable or has another length. Other columns are treated as in ``apply``.
+        """
+        origin, remainder, stretched = self.moments.origin, self.moments.remainder, self.axes * np.sqrt(self.variances)
+
+        def unwhiten(whitened: np.ndarray) -> np.ndarray:
+            return whitened @ stretched.T + remainder + origin
+
+        return _with_images(rows, "whitened", len(self.variances), unwhiten, "restored")
+
     def _whitener(self) -> VectorMap:
         """The map for the tasks. It does not carry the covariance along."""
         centre, projection = replace(self.moments, covariance=None), self.axes / np.sqrt(self.variances)

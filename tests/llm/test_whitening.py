@@ -1,4 +1,5 @@
 import math
+from dataclasses import astuple
 
 import numpy as np
 import pytest
@@ -6,6 +7,7 @@ import pytest
 from feedmill.llm.jobs import whiten_embeddings
 from feedmill.llm.whitening import eigen
 from feedmill.llm.whitening.eigen import eigenpairs, refine
+from feedmill.llm.whitening.storage import load_whitening, save_whitening
 from feedmill.llm.whitening.transform import Whitening
 from tests.llm.corpus import plan, with_clashing_columns
 from tests.llm.test_neighbours import table
@@ -99,3 +101,28 @@ def test_fewer_than_two_different_vectors(spark, rows, expected):
     whitening = Whitening.fit(table(spark, rows), distinct=False)
     assert [row.whitened for row in whitening.apply(table(spark, rows)).collect()] == expected
     assert whitening.identity_error == 0 and not len(whitening.explained)
+
+
+@pytest.mark.parametrize("components", [3, 8])
+def test_restoring_loses_only_the_variance_along_the_axes_left_out(spark, components):
+    vectors = np.random.default_rng(3).normal(50, np.arange(1, 9), (200, 8))
+    embeddings = with_clashing_columns(table(spark, [*enumerate(vectors.tolist()), (200, None)]), "restored")
+    whitening = Whitening.fit(embeddings, components)
+    *restored, null = (row.restored for row in whitening.restore(whitening.apply(embeddings)).sort("vec_id").collect())
+    left_out = np.linalg.eigvalsh(np.cov(vectors.T, bias=True))[: 8 - components].sum()
+    assert ((restored - vectors) ** 2).sum(axis=1).mean() == pytest.approx(left_out, rel=1e-10, abs=1e-22)
+    assert null is None
+
+
+@pytest.mark.parametrize("count", [0, 1, 60])
+def test_a_stored_fit_comes_back_bit_for_bit_and_is_never_overwritten(spark, tmp_path, count):
+    embeddings = table(spark, enumerate(np.random.default_rng(4).normal(1e9, 1, (60, 20)).tolist()))
+    fitted, path = Whitening.fit(embeddings.where(f"vec_id < {count}"), components=5), str(tmp_path / "fit [1]")
+    with pytest.raises(FileNotFoundError):
+        load_whitening(spark, path)
+    save_whitening(spark, fitted, path)
+    loaded = load_whitening(spark, path)
+    np.testing.assert_equal(astuple(loaded), astuple(fitted))
+    assert loaded.apply(embeddings).collect() == fitted.apply(embeddings).collect()
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        save_whitening(spark, fitted, path)
