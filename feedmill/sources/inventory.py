@@ -120,9 +120,7 @@ def reconcile(inventory: Inventory, read: DataFrame, path: str) -> DataFrame:
     listed = inventory.files.withColumn("file_key", F.xxhash64(full_path))
     joined = listed.join(read, "file_key", "full").fillna(0, counts)
     if TaskFolder.is_reachable(inventory.folder):
-        # The rows are tiny but each opens a file, so they are dealt out by number.
-        joined = joined.repartition(inventory.file_count // _FILES_PER_TASK + 1)
-        edges = _measured_edges(inventory.folder)
+        joined, edges = _dealt_by_number(joined, inventory), _measured_edges(inventory.folder)
     else:
         edges = _possible_edges()
 
@@ -141,6 +139,19 @@ def reconcile(inventory: Inventory, read: DataFrame, path: str) -> DataFrame:
     return stored
 
 
+def with_modified(files: DataFrame, inventory: Inventory) -> DataFrame:
+    """Add the second at which each ``relative_path`` was ``modified``; null if it is gone or tasks cannot reach it."""
+    folder = inventory.folder
+    if not TaskFolder.is_reachable(folder):
+        return files.withColumn("modified", F.lit(None).cast("bigint"))
+
+    @F.arrow_udf("bigint")
+    def look_up(names: pa.Array) -> pa.Array:
+        return pa.array(map(TaskFolder(folder).modified, names.to_pylist()), pa.int64())
+
+    return _dealt_by_number(files, inventory).withColumn("modified", look_up.asNondeterministic()("relative_path"))
+
+
 def file_key(source_file: Column) -> Column:
     """A number that stands for the file behind a scan's URI, in :func:`reconcile`."""
     return F.xxhash64(_unescaped(source_file))
@@ -161,6 +172,11 @@ def refuses_colons(folder: str) -> bool:
     return folder.startswith("file:")
 
 
+def _dealt_by_number(files: DataFrame, inventory: Inventory) -> DataFrame:
+    """The rows are tiny but each asks the storage about a file, so their size must not decide the number of tasks."""
+    return files.repartition(inventory.file_count // _FILES_PER_TASK + 1)
+
+
 def _unescaped(uri: Column) -> Column:
     return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
 

@@ -16,7 +16,7 @@ from feedmill.operators.numbering import (
     with_numbers,
 )
 from feedmill.session import expecting_many_files
-from feedmill.sources.filesystem import literal
+from feedmill.sources.filesystem import literal, qualify
 from feedmill.sources.inventory import Inventory, refuses_colons, take_inventory
 from feedmill.sources.overlooked import read_overlooked
 from feedmill.sources.workspace import materialize
@@ -48,8 +48,8 @@ def listed_lines(inventory: Inventory, max_line_bytes: int = MAX_LINE_BYTES) ->
     paths = [inventory.pattern] if inventory.file_count > inventory.overlooked_count else []
     reader = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
     scan = reader.text(paths, lineSep="\n", recursiveFileLookup=True)
-    if inventory.overlooked_bytes and refuses_colons(inventory.folder):
-        scan = scan.where(~F.col("_metadata.file_name").contains(":"))
+    if inventory.overlooked_bytes:
+        scan = _without_refused_files(scan, inventory.folder)
     lines = scan.select(*scan_order_columns(), *line_columns(F.col("value"), max_line_bytes))
     return lines.unionByName(read_overlooked(inventory, max_line_bytes)) if inventory.overlooked_bytes else lines
 
@@ -72,13 +72,21 @@ def stream_lines(
 ) -> DataFrame:
     """Like :func:`read_lines`, as a stream of the files that appear in a folder. None is too old to be picked up.
 
-    ``file_size`` is the size that a line's file had when it was read. Positions are counted by a Python worker, or with
-    ``count_in_jvm`` by Spark's row counter; such a stream starts only with ``STREAM_PLAN_CHECK`` off. That the counter
-    repeats does no harm here: positions are compared only within a split, which one task of one batch reads.
+    ``file_size`` and ``file_modified``, in seconds, tell which version of a file was read. The files that an inventory
+    marks as overlooked are left out. Positions are counted by a Python worker, or with ``count_in_jvm`` by Spark's row
+    counter; such a stream starts only with ``STREAM_PLAN_CHECK`` off. That the counter repeats does no harm here:
+    positions are compared only within a split, which one task of one batch reads.
     """
     reader = spark.readStream.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge=_ANY_AGE)
     scan = reader.text(literal(folder), lineSep="\n", recursiveFileLookup=True)
-    line = ["_metadata.file_size", *line_columns(F.col("value"), max_line_bytes)]
+    scan = _without_refused_files(scan, qualify(spark, folder))
+    modified = F.unix_seconds("_metadata.file_modification_time").alias("file_modified")
+    line = ["_metadata.file_size", modified, *line_columns(F.col("value"), max_line_bytes)]
     if count_in_jvm:
         return scan.select(*scan_order_columns(), *line)
     return count_within_splits(scan.select(*split_columns(), *line))
+
+
+def _without_refused_files(scan: DataFrame, folder: str) -> DataFrame:
+    """A filter on the name alone is applied to the listing, so such a file is never opened."""
+    return scan.where(~F.col("_metadata.file_name").contains(":")) if refuses_colons(folder) else scan

@@ -38,6 +38,11 @@ class TaskFolder:
             found = self._file_system.get_file_info(FileSelector(self._place(name)))
         return [(entry.path.removeprefix(self._place("")), entry.size) for entry in found]
 
+    def modified(self, name: str) -> int | None:
+        """The Unix time at which a file was last written, in the whole seconds that any storage knows; None if gone."""
+        nanoseconds = self._file_system.get_file_info(self._place(name)).mtime_ns
+        return None if nanoseconds is None else nanoseconds // 10**9
+
     def open(self, name: str) -> pa.NativeFile:
         """Open a file for reading at any offset."""
         return self._file_system.open_input_file(self._place(name))

@@ -30,7 +30,15 @@ from feedmill.plans.ingest.staging import LEDGER_COUNTS
 from feedmill.session import expecting_many_files
 from feedmill.sources.csv_files import write_csv, write_csv_in_order
 from feedmill.sources.filesystem import qualify
-from feedmill.sources.inventory import IncompleteRead, Inventory, file_key, path_below, reconcile, take_inventory
+from feedmill.sources.inventory import (
+    IncompleteRead,
+    Inventory,
+    file_key,
+    path_below,
+    reconcile,
+    take_inventory,
+    with_modified,
+)
 from feedmill.sources.overlooked import read_in_ranges
 from feedmill.sources.parquet import store
 from feedmill.sources.publication import Publication
@@ -43,6 +51,7 @@ CURRENT, CHANGED, HIDDEN, UNREAD, REMOVED = "current", "changed", "hidden", "unr
 BEHIND = (CHANGED, HIDDEN, UNREAD)
 
 _REJECTS = "rejects"
+_VERSION = ("file_size", "file_modified")
 # The column of a file's totals behind each count of the inventory.
 _INVENTORY_COUNTS = dict(
     zip(LEDGER_COUNTS, (LINE_COUNTER, "line_bytes", PARENT_COUNTER, CHILD_COUNTER, DEAD_LETTER_COUNTER), strict=True)
@@ -53,7 +62,7 @@ def rows_to_store(lines: DataFrame, feed: Feed) -> DataFrame:
     """Convert the lines of a batch or a stream. Each gives one parent row and its children, or else one reject."""
     lines = process_lines(lines, feed, outline=malformed_outline(), line_bytes=F.col("byte_length"))
     outputs = {**feed_outputs(feed), _REJECTS: F.when(~has_status(ACCEPTED), F.array(F.struct(*FAULT)))}
-    return tagged_rows(lines, outputs, [*SCAN_ORDER, "file_size", "line_bytes"])
+    return tagged_rows(lines, outputs, [*SCAN_ORDER, *_VERSION, "line_bytes"])
 
 
 @dataclass(frozen=True)
@@ -83,15 +92,15 @@ class Ingested:
         return self._amounts().agg(*(total(name).alias(name) for name in COUNTER_NAMES))
 
     def file_totals(self) -> DataFrame:
-        """For each ``source_file`` with a line: its ``file_size`` when read, its ``line_bytes`` and its counters."""
+        """For each ``source_file`` with a line: the version that was read, its ``line_bytes`` and its counters."""
         sums = (total(name).alias(name) for name in ("line_bytes", *COUNTER_NAMES))
-        return self._amounts().groupBy("source_file").agg(F.max("file_size").alias("file_size"), *sums)
+        return self._amounts().groupBy("source_file").agg(*(F.max(name).alias(name) for name in _VERSION), *sums)
 
     def audit(self) -> DataFrame:
         """Every file that is listed or was read: ``relative_path``, ``listed_bytes``, ``file_size`` and ``state``.
 
-        * current: it has the size at which it was read, or is empty and gave no rows;
-        * changed: it has another size now. A file that was rewritten at the same size is not told apart;
+        * current: it is as it was read, or is empty and gave no rows;
+        * changed: it has another size now or, where tasks can reach the folder, was written in another second;
         * hidden: the stream does not see its name;
         * unread: it arrived after the last batch, or had no line yet when the stream read it;
         * removed: it was read and is no longer there.
@@ -124,7 +133,7 @@ class Ingested:
         rows = self.stored.withColumn("status", F.when(is_parent, ACCEPTED).otherwise(F.col(_REJECTS)["status"]))
         own = {CHILD_COUNTER: is_child.cast("bigint"), "line_bytes": F.when(F.isnotnull("status"), F.col("line_bytes"))}
         amounts = (amount.alias(name) for name, amount in (line_counters(F.lit(0)) | own).items())
-        return rows.select("source_file", "file_size", *amounts)
+        return rows.select("source_file", *_VERSION, *amounts)
 
     def _brought_up_to(self, inventory: Inventory) -> tuple["Ingested", DataFrame]:
         """These rows with every file that is behind read anew, and the totals and ``state`` of their files."""
@@ -146,7 +155,7 @@ class Ingested:
 
         with_content = behind.where(F.col("listed_bytes") > 0)
         lines = read_in_ranges(folder, with_content, found["files"], found["size"], self.feed.max_line_bytes)
-        lines = lines.withColumn("file_size", F.lit(None).cast("bigint"))
+        lines = lines.withColumns(dict.fromkeys(_VERSION, F.lit(None).cast("bigint")))
         anew = store(rows_to_store(lines, self.feed), work_folder(spark, "read-anew"), ["output"])
         kept = self.stored.join(behind, "source_file", "left_anti")
         new_totals = replace(self, stored=anew).file_totals().withColumn("state", F.lit(CURRENT))
@@ -163,15 +172,16 @@ class Ingested:
 def _with_states(inventory: Inventory, totals: DataFrame) -> DataFrame:
     """One row per file that is listed or has totals, with both and its ``state``."""
     size = F.col("listed_bytes")
+    as_read = (F.col("file_size") == size) & F.coalesce(F.col("file_modified") == F.col("modified"), F.lit(True))
     state = (
         F.when(size.isNull(), REMOVED)
-        .when(F.isnotnull("source_file"), F.when(F.col("file_size") == size, CURRENT).otherwise(CHANGED))
+        .when(F.isnotnull("source_file"), F.when(as_read, CURRENT).otherwise(CHANGED))
         .when(size == 0, CURRENT)
         .when(F.col("overlooked"), HIDDEN)
         .otherwise(UNREAD)
     )
     placed = totals.select("*", path_below(inventory.folder, F.col("source_file")))
-    return inventory.files.join(placed, "relative_path", "full").withColumn("state", state)
+    return with_modified(inventory.files.join(placed, "relative_path", "full"), inventory).withColumn("state", state)
 
 
 def _write_inventory(inventory: Inventory, totals: DataFrame, path: str) -> None:

@@ -5,6 +5,7 @@ All feeds and damaged files here are made up for the tests.
 
 import gzip
 import json
+import os
 import re
 from dataclasses import replace
 from pathlib import Path
@@ -59,7 +60,8 @@ def published(spark, tmp_path_factory):
 def test_an_ingest_that_ran_during_the_uploads_publishes_the_bytes_of_a_batch_run(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "700"})
     committed = ingested(spark, tmp_path, {name: seen for name, (seen, _, _) in UPLOADS.items()}).committed()
-    inbox = plant(tmp_path / "in", {name: final for name, (_, final, _) in UPLOADS.items()} | {"late": TEN_LINES})
+    written_since = {name: final for name, (seen, final, _) in UPLOADS.items() if final != seen}
+    inbox = plant(tmp_path / "in", written_since | {"late": TEN_LINES})
     states = {name: state for name, (_, _, state) in UPLOADS.items()} | {"late": "unread"}
     assert dict(rows_of(committed.audit().select("relative_path", "state"))) == states
 
@@ -73,6 +75,20 @@ def test_an_ingest_that_ran_during_the_uploads_publishes_the_bytes_of_a_batch_ru
         assert_same_rows(rows_of(read(run)), rows_of(read(at_once)))
 
 
+def test_a_correction_of_the_same_size_replaces_the_rows_of_its_file(spark, tmp_path):
+    plant(tmp_path / "in", {"a": CLUB % b"A"})
+    os.utime(tmp_path / "in/a", (1, 1))
+    committed = ingested(spark, tmp_path, {"b": CLUB % b"B"}).committed()
+    plant(tmp_path / "in", {"a": CLUB % b"Z"})
+    assert dict(rows_of(committed.audit().select("relative_path", "state"))) == {"a": "changed", "b": "current"}
+    assert sorted(row.club_id for row in committed.publish(str(tmp_path / "out")).rows(CLUBS).collect()) == ["B", "Z"]
+
+
+def test_a_name_that_spark_cannot_open_does_not_stop_the_stream(spark, tmp_path):
+    committed = ingested(spark, tmp_path, {"a": CLUB % b"A", "at 10:00.jsonl": CLUB % b"B"}).committed()
+    assert sorted(row.club_id for row in committed.publish(str(tmp_path / "out")).rows(CLUBS).collect()) == ["A", "B"]
+
+
 def test_removed_files_keep_their_rows_and_a_renamed_upload_counts_once(spark, tmp_path):
     ingest = ingested(spark, tmp_path, {"old 1": CLUB % b"A", ".b": CLUB % b"B", ".c.part": b"{"}, skip=["*.part"])
     first = ingest.committed().publish(str(tmp_path / "out"))
