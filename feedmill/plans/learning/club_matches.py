@@ -1,7 +1,7 @@
 """Learn from labelled pairs of ids whether two ids are the same club, by logistic regression on their agreement."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,6 +91,7 @@ def _learn_and_score(training: DataFrame, held_out: DataFrame) -> DataFrame:
         features = array_to_vector(F.col("agreement")).alias("features")
         regression = LogisticRegression(regParam=_RIDGE, maxIter=_MAX_ITERATIONS)
         model = regression.fit(training.select(features, F.col("same_club").cast("double").alias("label")))
-        held_out = model.transform(held_out.select("*", features))
-        score = vector_to_array(F.col("probability"))[1]
+        # The model itself refers to the session, which cannot be sent to tasks once any job has used an Observation.
+        terms = (F.col("agreement")[at] * weight for at, weight in enumerate(model.coefficients.toArray().tolist()))
+        score = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     return held_out.select("pair_id", "same_club", score.alias("match_score"))

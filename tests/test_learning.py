@@ -8,6 +8,7 @@ import statistics
 from collections import Counter
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedmill.clubs.feed import CLUBS
@@ -16,9 +17,16 @@ from feedmill.plans.learning.abnormal_deliveries import learn_abnormal_deliverie
 from feedmill.plans.learning.club_matches import learn_club_matches
 from feedmill.plans.learning.market_values import learn_market_values
 from feedmill.plans.learning.positions import learn_player_positions
+from feedmill.sources.workspace import materialize_counting
 from tests.support.tables import Tables, assert_same_rows, rows_of
 
 
+@pytest.fixture(scope="module", autouse=True)
+def after_an_observed_write(spark):
+    """A session that has observed a write cannot be serialized, and the models must work in such a session too."""
+    materialize_counting(spark.range(1), "observed", rows_written=F.count("*"))
+
+
 def test_positions_beat_the_most_common_one(spark, tables, caplog):
     with caplog.at_level(logging.INFO, "feedmill"):
         rows = rows_of(learn_player_positions(spark, tables.folder))
