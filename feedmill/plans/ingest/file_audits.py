@@ -11,7 +11,9 @@ from feedmill.operators.classify import MAX_LINE_BYTES
 from feedmill.operators.evaluate import evaluate_once
 from feedmill.operators.lookup import lookup
 from feedmill.sources.archive import byte_lines, starts_with_bom, unpacked_id
+from feedmill.sources.inventory import take_inventory
 from feedmill.sources.lines import read_numbered_lines
+from feedmill.sources.long_lines import long_lines
 from feedmill.sources.parquet import spread
 from feedmill.sources.workspace import materialize
 
@@ -91,6 +93,13 @@ def find_oversize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return oversize_lines(read_table(spark, data_dir, "feed_files"))
 
 
+def probe_oversize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locate the oversize lines of delivered files ahead of a run, reading a few kilobytes of each ordinary 10 MiB."""
+    with unpacked_deliveries(spark, data_dir) as deliveries:
+        found = materialize(long_lines(take_inventory(spark, deliveries), MAX_LINE_BYTES), "long-lines")
+    return found.select(unpacked_id(F.col("relative_path")).alias("file_id"), "byte_offset", "byte_length")
+
+
 def find_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recognize deliveries that were uploaded again under any name, so that their rows are not loaded twice."""
     return duplicate_files(read_table(spark, data_dir, "feed_files"))

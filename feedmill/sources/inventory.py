@@ -6,7 +6,7 @@ independently of Spark's listing, so it shows what a scan would miss as well as
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fnmatch import fnmatchcase
 from functools import partial, reduce
 from typing import NamedTuple
@@ -74,6 +74,12 @@ class Inventory:
     overlooked_count: int
     overlooked_bytes: int
 
+    def overlooking(self, also: Column) -> "Inventory":
+        """The same inventory, with the files that meet a condition marked as overlooked too."""
+        files = self.files.withColumn("overlooked", F.col("overlooked") | also)
+        sums = (column.alias(name) for name, column in _sum_columns().items() if name != "pending")
+        return replace(self, files=files, **files.agg(*sums).first().asDict())
+
 
 def take_inventory(spark: SparkSession, path: str, skip: Sequence[str] = ()) -> Inventory:
     """List a file, folder or glob at every depth. A path that exists is taken literally.

@@ -203,6 +203,10 @@ def find_oversize_lines(tables):
             offset += len(line["raw"]) + 1
 
 
+def probe_oversize_lines(tables):
+    return [(file_id, offset, length) for file_id, _, _, offset, length in find_oversize_lines(tables)]
+
+
 def classify_lines(tables):
     return [(line["message_id"], line.status, line.reason) for line in _messages(tables)]
 
