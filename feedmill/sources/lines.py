@@ -17,16 +17,11 @@ from feedmill.operators.numbering import (
 )
 from feedmill.session import expecting_many_files
 from feedmill.sources.filesystem import literal, qualify
-from feedmill.sources.inventory import Inventory, is_compressed, refuses_colons, take_inventory
-from feedmill.sources.long_lines import long_lines
+from feedmill.sources.inventory import Inventory, refuses_colons, take_inventory
+from feedmill.sources.long_lines import MAX_HELD_BYTES, Withheld, files_to_withhold
 from feedmill.sources.overlooked import read_overlooked
-from feedmill.sources.task_files import TaskFolder
 from feedmill.sources.workspace import materialize
 
-# Spark's reader keeps several copies of a line in memory before its length can be tested, and fails on one of 2 GiB.
-MAX_HELD_BYTES = 64 << 20
-# Bounds the list of file sizes that keeps such lines away from that reader.
-_MAX_NAMED_SIZES = 1_000
 # By default Spark ignores an arriving file whose modification time lies a week before that of the newest one.
 _ANY_AGE = "36500d"
 # The setting under which Spark, when a stream starts, refuses its row counter, because that repeats in every batch.
@@ -60,9 +55,9 @@ def listed_lines(
     paths = [inventory.pattern] if inventory.file_count > inventory.overlooked_count else []
     reader = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
     scan = reader.text(paths, lineSep="\n", recursiveFileLookup=True)
-    if sizes := _sizes_with_long_lines(inventory, max(max_held_bytes, max_line_bytes)):
-        scan = scan.where(~_is_withheld(F.col("_metadata.file_name"), F.col("_metadata.file_size"), sizes))
-        inventory = inventory.overlooking(_is_withheld(F.col("relative_path"), F.col("listed_bytes"), sizes))
+    if withheld := files_to_withhold(inventory, max(max_held_bytes, max_line_bytes)):
+        scan = withheld.left_out_of(scan)
+        inventory = inventory.overlooking(withheld.covers(F.col("relative_path"), F.col("listed_bytes")))
     if inventory.overlooked_bytes:
         scan = _without_refused_files(scan, inventory.folder)
     lines = scan.select(*scan_order_columns(), *line_columns(F.col("value"), max_line_bytes))
@@ -84,17 +79,18 @@ def stream_lines(
     max_line_bytes: int = MAX_LINE_BYTES,
     *,
     count_in_jvm: bool = False,
+    withheld: Withheld | None = None,
 ) -> DataFrame:
     """Like :func:`read_lines`, as a stream of the files that appear in a folder. None is too old to be picked up.
 
     ``file_size`` and ``file_modified``, in seconds, tell which version of a file was read. The files that an inventory
-    marks as overlooked are left out. Positions are counted by a Python worker, or with ``count_in_jvm`` by Spark's row
-    counter; such a stream starts only with ``STREAM_PLAN_CHECK`` off. That the counter repeats does no harm here:
-    positions are compared only within a split, which one task of one batch reads.
+    marks as overlooked are left out, as are the ``withheld``. Positions are counted by a Python worker, or with
+    ``count_in_jvm`` by Spark's row counter; such a stream starts only with ``STREAM_PLAN_CHECK`` off. That the counter
+    repeats does no harm here: positions are compared only within a split, which one task of one batch reads.
     """
     reader = spark.readStream.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge=_ANY_AGE)
     scan = reader.text(literal(folder), lineSep="\n", recursiveFileLookup=True)
-    scan = _without_refused_files(scan, qualify(spark, folder))
+    scan = _without_refused_files(withheld.left_out_of(scan) if withheld else scan, qualify(spark, folder))
     modified = F.unix_seconds("_metadata.file_modification_time").alias("file_modified")
     line = ["_metadata.file_size", modified, *line_columns(F.col("value"), max_line_bytes)]
     if count_in_jvm:
@@ -102,21 +98,6 @@ def stream_lines(
     return count_within_splits(scan.select(*split_columns(), *line))
 
 
-def _sizes_with_long_lines(inventory: Inventory, least_bytes: int) -> list[int]:
-    """The smallest sizes of the files that have such a line, rising."""
-    if inventory.listed_bytes < least_bytes or not TaskFolder.is_reachable(inventory.folder):
-        return []
-    files = inventory.files.join(long_lines(inventory, least_bytes), "relative_path", "left_semi")
-    sizes = files.select("listed_bytes").distinct().orderBy("listed_bytes")
-    return [row.listed_bytes for row in sizes.take(_MAX_NAMED_SIZES)]
-
-
-def _is_withheld(name: Column, size: Column, sizes: list[int]) -> Column:
-    """Whether a file has one of the sizes or, where the list was cut, a larger one. Spark tests this on its listing."""
-    unnamed = F.lit(len(sizes) == _MAX_NAMED_SIZES) & (size > sizes[-1])
-    return (size.isin(sizes) | unnamed) & ~is_compressed(name)
-
-
 def _without_refused_files(scan: DataFrame, folder: str) -> DataFrame:
     """A filter on the name alone is applied to the listing, so such a file is never opened."""
     return scan.where(~F.col("_metadata.file_name").contains(":")) if refuses_colons(folder) else scan

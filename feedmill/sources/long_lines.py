@@ -5,18 +5,24 @@ line feed of each block are looked up, which among ordinary lines takes two smal
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedmill.functions.text import UTF8_BOM
-from feedmill.sources.inventory import Inventory, is_compressed
+from feedmill.sources.inventory import Inventory, is_compressed, path_below
 from feedmill.sources.task_files import TaskFolder
 
+# Spark's reader keeps several copies of a line in memory before its length can be tested, and fails on one of 2 GiB.
+MAX_HELD_BYTES = 64 << 20
+
+# Bounds the list of files that is gathered to keep such lines away from that reader.
+_MAX_NAMED_FILES = 1_000
 # A search for a line feed starts with a small read, and doubles it while it finds none.
 _FIRST_READ_BYTES, _LARGEST_READ_BYTES = 16 << 10, 4 << 20
 _BLOCKS_PER_TASK = 256
@@ -26,6 +32,38 @@ _FEEDS = pa.schema(
 )
 
 
+@dataclass(frozen=True)
+class Withheld:
+    """Files below a ``folder`` that Spark's reader must not open: the ``named`` ones, and any from ``least_size``."""
+
+    folder: str
+    named: tuple[str, ...]
+    least_size: int | None = None
+
+    def covers(self, relative_path: Column, size: Column) -> Column:
+        """Whether a file is one of them."""
+        by_size = F.lit(False) if self.least_size is None else (size >= self.least_size) & ~is_compressed(relative_path)
+        return relative_path.isin(*self.named) | by_size
+
+    def left_out_of(self, scan: DataFrame) -> DataFrame:
+        """A batch or streaming scan without these files. Spark applies such a filter to its listing."""
+        relative_path = path_below(self.folder, F.col("_metadata.file_path"))
+        return scan.where(~self.covers(relative_path, F.col("_metadata.file_size")))
+
+
+def files_to_withhold(inventory: Inventory, least_bytes: int) -> Withheld | None:
+    """The files that have a line of ``least_bytes`` or more; None if there are none, or if tasks cannot reach them.
+
+    Where they are too many to name, the smallest are named and every larger file is withheld along with the rest.
+    """
+    if inventory.listed_bytes < least_bytes or not TaskFolder.is_reachable(inventory.folder):
+        return None
+    files = inventory.files.join(long_lines(inventory, least_bytes), "relative_path", "left_semi")
+    smallest = files.orderBy("listed_bytes").take(_MAX_NAMED_FILES)
+    least_size = smallest[-1].listed_bytes if len(smallest) == _MAX_NAMED_FILES else None
+    return Withheld(inventory.folder, tuple(file.relative_path for file in smallest), least_size) if smallest else None
+
+
 def long_lines(inventory: Inventory, least_bytes: int) -> DataFrame:
     """The ``relative_path``, ``byte_offset`` and ``byte_length`` of every line of ``least_bytes`` or more.
 

@@ -2,7 +2,8 @@
 
 import hashlib
 from collections.abc import Sequence
-from functools import reduce
+from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from feedmill.sources.archive import unpack, unpacked_id
 from feedmill.sources.filesystem import qualify
 from feedmill.sources.inventory import take_inventory
 from feedmill.sources.lines import STREAM_PLAN_CHECK, stream_lines
-from feedmill.sources.workspace import temporary_folder, work_folder
+from feedmill.sources.long_lines import MAX_HELD_BYTES, files_to_withhold
+from feedmill.sources.workspace import temporary_folder, work_folder, working_data
 from feedmill.streaming.ingested import Ingested, rows_to_store
 from feedmill.streaming.table import StreamTable, earlier_and_later
 
@@ -47,10 +49,24 @@ class FileIngest:
         folder = f"{output_dir}/input-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
         if qualify(spark, folder).startswith(f"{source}/"):
             raise ValueError(f"the output of an ingest must lie outside {input_dir}, or it would be read as input")
-        check_is_wanted = spark.conf.get(STREAM_PLAN_CHECK, "false").lower() == "true"
-        lines = stream_lines(spark, source, max_bytes_per_batch, feed.max_line_bytes, count_in_jvm=not check_is_wanted)
-        self.feed, self._source, self._skip = feed, source, tuple(skip)
-        self.table = StreamTable(rows_to_store(lines, feed), folder, ("output",), settings={STREAM_PLAN_CHECK: "false"})
+        in_jvm = spark.conf.get(STREAM_PLAN_CHECK, "false").lower() != "true"
+        lines = partial(stream_lines, spark, source, max_bytes_per_batch, feed.max_line_bytes, count_in_jvm=in_jvm)
+        self.feed, self._source, self._skip, self._lines = feed, source, tuple(skip), lines
+        rows = rows_to_store(lines(), feed)
+        self.table = StreamTable(rows, folder, ("output",), settings={STREAM_PLAN_CHECK: "false"})
+
+    def guarded(self) -> StreamTable:
+        """The same table, with a stream that passes over the files which now have a line too long to be held.
+
+        Such a file would fail its batch again at every restart. This way it stays unread until a run is published.
+        """
+        spark = self.table.stream.sparkSession
+        with working_data(spark):
+            inventory = take_inventory(spark, self._source, self._skip)
+            withheld = files_to_withhold(inventory, max(MAX_HELD_BYTES, self.feed.max_line_bytes))
+        if withheld is None:
+            return self.table
+        return replace(self.table, stream=rows_to_store(self._lines(withheld=withheld), self.feed))
 
     def committed(self) -> Ingested:
         """The outputs of all batches committed so far."""

@@ -102,7 +102,7 @@ class Ingested:
         * current: it is as it was read, or is empty and gave no rows;
         * changed: it has another size now or, where tasks can reach the folder, was written in another second;
         * hidden: the stream does not see its name;
-        * unread: it arrived after the last batch, or had no line yet when the stream read it;
+        * unread: it arrived after the last batch, had no line yet when the stream read it, or has one too long for it;
         * removed: it was read and is no longer there.
         """
         inventory = take_inventory(self.stored.sparkSession, self.input_dir, self.skip)

@@ -15,12 +15,14 @@ from feedmill.clubs.feed import CLUBS
 from feedmill.plans.ingest.normalize import run_feed
 from feedmill.sources import lines, overlooked
 from feedmill.sources.inventory import take_inventory
-from feedmill.sources.long_lines import long_lines, outer_feeds
+from feedmill.sources.long_lines import MAX_HELD_BYTES, long_lines, outer_feeds
+from feedmill.streaming.file_ingest import FileIngest
 from tests.support.plain import BOM, byte_lines
 from tests.support.tables import assert_same_rows, rows_of
 from tests.test_inventory import CLUB, plant
 
 BEYOND_ANY_STRING = 2**31 + 7
+HUGE = "50% a+b é.jsonl"
 
 
 class CountingFile(io.BytesIO):
@@ -61,7 +63,7 @@ def by_splitting(files, least):
 def test_probing_finds_the_lines_that_splitting_finds(spark, tmp_path, least):
     draw = random.Random(least)
     lengths = [0, 1, least // 2, least - 1, least, least + 1, 2 * least - 1, 2 * least, 5 * least + 2]
-    files = {"empty": b"", "mark": BOM, "feeds": b"\n" * 30, "one block": b"x" * least, "short": BOM + b"x" * (least - 1)}
+    files = {"empty": b"", "mark": BOM, "feeds": b"\n" * 30, "block": b"x" * least, "short": BOM + b"x" * (least - 1)}
     for number in range(60):
         body = b"\n".join(b"x" * length for length in draw.choices(lengths, k=draw.randint(1, 6)))
         files[f"_in/{number}"] = draw.choice([b"", BOM]) + body + draw.choice([b"", b"\n"])
@@ -84,9 +86,9 @@ def test_a_range_within_a_long_line_does_not_read_on_to_its_end():
     assert file.bytes_read < 2 * width
 
 
-@pytest.mark.parametrize("named_sizes, by_ranges", [(1_000, {"a", "twin", "b"}), (1, {"a", "twin", "b", "large"})])
-def test_withholding_a_file_from_spark_changes_none_of_its_lines(spark, monkeypatch, tmp_path, named_sizes, by_ranges):
-    files = {"a": BOM + b"1\n" + b"x" * 500 + b"\n\xff", "b": b"y" * 900, "large": b"z" * 99 + b"\n" * 900, "small": b"2"}
+@pytest.mark.parametrize("most_named, by_ranges", [(1_000, {"a", "b"}), (1, {"a", "twin", "b", "large"})])
+def test_withholding_a_file_from_spark_changes_none_of_its_lines(spark, monkeypatch, tmp_path, most_named, by_ranges):
+    files = {"a": BOM + b"1\n" + b"x" * 500 + b"\n\xff", "b": b"y" * 900, "large": b"z" * 99 + b"\n" * 900, "c": b"2"}
     files |= {"twin": b"\n" * len(files["a"]), "packed.gz": gzip.compress(random.Random(0).randbytes(2_000))}
     listed, read_by_ranges = take_inventory(spark, plant(tmp_path, files)), set()
 
@@ -95,22 +97,32 @@ def test_withholding_a_file_from_spark_changes_none_of_its_lines(spark, monkeypa
         return overlooked.read_overlooked(inventory, limit)
 
     def in_order(max_held_bytes):
-        return [(line.source_file, *line[3:]) for line in sorted(lines.listed_lines(listed, 50, max_held_bytes).collect())]
+        found = lines.listed_lines(listed, 50, max_held_bytes).collect()
+        return [(line.source_file, *line[3:]) for line in sorted(found)]
 
     monkeypatch.setattr(lines, "read_overlooked", noting_files)
-    monkeypatch.setattr(lines, "_MAX_NAMED_SIZES", named_sizes)
-    by_spark = in_order(lines.MAX_HELD_BYTES)
+    monkeypatch.setattr("feedmill.sources.long_lines._MAX_NAMED_FILES", most_named)
+    by_spark = in_order(MAX_HELD_BYTES)
     assert not read_by_ranges
     assert in_order(400) == by_spark and read_by_ranges == by_ranges
 
 
-def test_a_run_goes_on_past_a_line_that_no_string_can_hold(spark, tmp_path):
+def by_ingest(spark, tree, output_dir):
+    ingest = FileIngest(spark, tree, f"{output_dir}-state")
+    ingest.guarded().catch_up()
+    states = dict(rows_of(ingest.committed().audit().select("relative_path", "state")))
+    assert states == {"plain.jsonl": "current", HUGE: "unread"}
+    return ingest.committed().publish(output_dir)
+
+
+@pytest.mark.parametrize("publish", [run_feed, by_ingest])
+def test_a_run_goes_on_past_a_line_that_no_string_can_hold(spark, tmp_path, publish):
     tree = plant(tmp_path / "in", {"plain.jsonl": CLUB % b"P"})
-    plant_with_hole(tmp_path / "in" / "huge.jsonl", BOM + CLUB % b"A", BEYOND_ANY_STRING, b"broken\n" + CLUB % b"B")
-    run = run_feed(spark, tree, str(tmp_path / "out"))
+    plant_with_hole(tmp_path / "in" / HUGE, BOM + CLUB % b"A", BEYOND_ANY_STRING, b"broken\n" + CLUB % b"B")
+    run = publish(spark, tree, str(tmp_path / "out"))
     assert sorted(row.club_id for row in run.rows(CLUBS).collect()) == ["A", "B", "P"]
     assert rows_of(run.dead_letters()) == [("[LINHA:3][JSON_MALFORMADO] broken",)]
     assert_same_rows(rows_of(run.faults().select("line_number", "status")), [(2, "oversize"), (3, "malformed")])
-    report, huge = run.report().first(), run.inventory().where("relative_path = 'huge.jsonl'").first()
+    report, huge = run.report().first(), run.inventory().where(f"relative_path = '{HUGE}'").first()
     assert (report.linhas_lidas, report.linhas_json_invalido) == (5, 2)
     assert huge.listed_bytes == huge.line_bytes + huge.framing_bytes > BEYOND_ANY_STRING
