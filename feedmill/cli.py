@@ -13,7 +13,8 @@ from feedmill.catalog import jobs
 from feedmill.clubs.feed import CHAMPIONSHIPS, club_feed
 from feedmill.operators.feed import Feed
 from feedmill.plans.ingest.normalize import run_feed
-from feedmill.plans.ingest.runs import current_run
+from feedmill.plans.ingest.run_audit import audit_run
+from feedmill.plans.ingest.runs import DamagedRun, FeedRun, current_run
 from feedmill.plans.ingest.volume_feed import DEFAULT_RECORD_COUNT, generate_feed
 from feedmill.session import build_session
 from feedmill.sources.publication import Publication
@@ -62,7 +63,8 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--ordered", action="store_true", help="write each CSV in input order, with one header")
         subparser.add_argument("--championship", action="append", help="keep this instead of Série A and B; repeatable")
 
-    command("current", _current).add_argument("output", help="the output folder of earlier runs")
+    for subparser in (command("current", _current), command("verify", _verify)):
+        subparser.add_argument("output", help="the output folder of earlier runs")
 
     generate = command("generate", _generate)
     generate.add_argument("output")
@@ -99,9 +101,9 @@ def _ingest(arguments: argparse.Namespace) -> None:
     if arguments.every:
         if overlooked := ingest.overlooked().count():
             logger.warning("%d file(s) wait under hidden names and are not ingested until they are renamed", overlooked)
-        ingest.table.start(processingTime=arguments.every).awaitTermination()
+        ingest.guarded().start(processingTime=arguments.every).awaitTermination()
     else:
-        ingest.table.catch_up()
+        ingest.guarded().catch_up()
     if arguments.publish:
         run = ingest.committed().publish(arguments.output, ordered=arguments.ordered)
         _print_report(run.folder, run.report())
@@ -115,14 +117,19 @@ def _ingest(arguments: argparse.Namespace) -> None:
 
 def _current(arguments: argparse.Namespace) -> None:
     """Print where the current run of an output folder lies, its layout and row counts, and any unfinished runs."""
-    spark = build_session()
-    run = current_run(spark, arguments.output)
-    if run is None:
-        raise FileNotFoundError(f"nothing is published in {arguments.output}")
-    unfinished = Publication(spark, arguments.output).unfinished()
+    run = _published(arguments.output)
+    unfinished = Publication(run.spark, arguments.output).unfinished()
     print(json.dumps({"folder": run.folder, **run.manifest, "unfinished_runs": unfinished}))
 
 
+def _verify(arguments: argparse.Namespace) -> None:
+    """Read the current run of an output folder back, print what it states beside what is found, and fail on a gap."""
+    claims = audit_run(_published(arguments.output)).orderBy("output", "measure").collect()
+    print(json.dumps([claim.asDict() for claim in claims]))
+    if broken := [f"{claim.measure} of {claim.output}" for claim in claims if not claim.holds]:
+        raise DamagedRun(f"not as published: {', '.join(broken)}")
+
+
 def _generate(arguments: argparse.Namespace) -> None:
     """Write a synthetic club feed for volume runs."""
     generate_feed(build_session(), arguments.output, arguments.records, arguments.seed)
@@ -145,6 +152,13 @@ def _list_jobs(arguments: argparse.Namespace) -> None:
         print(f"{name:<30}{inspect.getdoc(function).splitlines()[0]}")
 
 
+def _published(output_dir: str) -> FeedRun:
+    run = current_run(build_session(), output_dir)
+    if run is None:
+        raise FileNotFoundError(f"nothing is published in {output_dir}")
+    return run
+
+
 def _feed(arguments: argparse.Namespace) -> Feed:
     return club_feed(arguments.championship or CHAMPIONSHIPS)
 

@@ -81,6 +81,11 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFram
     return _reader(spark, columns).csv(literal(path), header=True)
 
 
+def read_records(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Like :func:`read_csv`, but no record is taken for a header."""
+    return _reader(spark, columns).csv(literal(path))
+
+
 def read_csv_in_order(
     spark: SparkSession, path: str, columns: Sequence[str], first: int = 0, last: int | None = None
 ) -> DataFrame:

@@ -103,6 +103,16 @@ def estimated_bytes(rows: DataFrame) -> int | None:
     return size if size < _UNKNOWN_BYTES else None
 
 
+def visible_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of a folder's content without its hidden entries, such as markers and checksums; 0 if it is gone."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return 0
+    hidden = (_locate(spark, path)[1] for path in find(spark, folder, "[._]*"))
+    whole, *left_out = (file_system.getContentSummary(path).getLength() for path in (location, *hidden))
+    return whole - sum(left_out)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it exists."""
     file_system, location = _locate(spark, path)
