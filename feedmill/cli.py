@@ -54,6 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest)
     ingest.add_argument("input", help="the folder in which files arrive")
     ingest.add_argument("output")
+    ingest.add_argument("--amend", action="store_true", help="correct the table once for changed and unread files")
     mode = ingest.add_mutually_exclusive_group()
     mode.add_argument("--every", metavar="INTERVAL", help="keep running and look for files this often, as '1 minute'")
     mode.add_argument("--publish", action="store_true", help="then publish one run that accounts for every file")
@@ -98,11 +99,13 @@ def _run(arguments: argparse.Namespace) -> None:
 def _ingest(arguments: argparse.Namespace) -> None:
     """Process the files that have arrived in a folder since the last time, and print the report of all so far."""
     ingest = FileIngest(build_session(), arguments.input, arguments.output, _feed(arguments), skip=arguments.skip)
+    if arguments.amend:
+        logger.info("amended the rows of %d files", ingest.catch_up())
     if arguments.every:
         if overlooked := ingest.overlooked().count():
             logger.warning("%d file(s) wait under hidden names and are not ingested until they are renamed", overlooked)
         ingest.guarded().start(processingTime=arguments.every).awaitTermination()
-    else:
+    elif not arguments.amend:
         ingest.guarded().catch_up()
     if arguments.publish:
         run = ingest.committed().publish(arguments.output, ordered=arguments.ordered)

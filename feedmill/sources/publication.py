@@ -35,10 +35,14 @@ class Publication:
     spark: SparkSession
     folder: str
 
+    def published(self) -> list[str]:
+        """The folders of the successful runs, oldest first."""
+        return [marker.removesuffix(f"/{_MARKER}") for marker in find(self.spark, self.folder, f"{_RUNS}/*/{_MARKER}")]
+
     def current(self) -> str | None:
         """The folder of the newest successful run, or None before the first."""
-        markers = find(self.spark, self.folder, f"{_RUNS}/*/{_MARKER}")
-        return markers[-1].removesuffix(f"/{_MARKER}") if markers else None
+        runs = self.published()
+        return runs[-1] if runs else None
 
     def current_number(self) -> int:
         """How many runs have succeeded."""

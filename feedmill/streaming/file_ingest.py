@@ -1,6 +1,7 @@
 """Ingest JSON Lines files as they arrive in a folder, and carry on after a stop with nothing lost or repeated."""
 
 import hashlib
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial, reduce
@@ -16,13 +17,18 @@ from feedmill.sources.filesystem import qualify
 from feedmill.sources.inventory import take_inventory
 from feedmill.sources.lines import STREAM_PLAN_CHECK, stream_lines
 from feedmill.sources.long_lines import MAX_HELD_BYTES, files_to_withhold
+from feedmill.sources.publication import Publication
+from feedmill.sources.task_files import TaskFolder
 from feedmill.sources.workspace import temporary_folder, work_folder, working_data
+from feedmill.streaming.amendments import Amendments
 from feedmill.streaming.ingested import Ingested, rows_to_store
 from feedmill.streaming.table import StreamTable, earlier_and_later
 
 # About the most work that a crash can undo. A larger file is a batch of its own.
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
+logger = logging.getLogger(__name__)
+
 
 class FileIngest:
     """The resumable form of the batch job, for one input folder.
@@ -54,11 +60,21 @@ class FileIngest:
         self.feed, self._source, self._skip, self._lines = feed, source, tuple(skip), lines
         rows = rows_to_store(lines(), feed)
         self.table = StreamTable(rows, folder, ("output",), settings={STREAM_PLAN_CHECK: "false"})
+        self._amendments = Amendments(Publication(spark, f"{folder}/amendments"), source)
+
+    def catch_up(self) -> int:
+        """Stream what has arrived, then :meth:`amend` the table where tasks can reach the folder; return that count."""
+        self.guarded().catch_up()
+        return self.amend() if TaskFolder.is_reachable(self._source) else 0
+
+    def amend(self) -> int:
+        """Correct the table for the files that have changed or that the stream left unread, and tell how many."""
+        return self.committed().amend(self._amendments)
 
     def guarded(self) -> StreamTable:
         """The same table, with a stream that passes over the files which now have a line too long to be held.
 
-        Such a file would fail its batch again at every restart. This way it stays unread until a run is published.
+        Such a file would fail its batch again at every restart. This way it is left to an amendment or a published run.
         """
         spark = self.table.stream.sparkSession
         with working_data(spark):
@@ -66,11 +82,12 @@ class FileIngest:
             withheld = files_to_withhold(inventory, max(MAX_HELD_BYTES, self.feed.max_line_bytes))
         if withheld is None:
             return self.table
+        logger.warning("the stream passes over files with a line too long to hold, such as %s", withheld.named[0])
         return replace(self.table, stream=rows_to_store(self._lines(withheld=withheld), self.feed))
 
     def committed(self) -> Ingested:
-        """The outputs of all batches committed so far."""
-        return Ingested(self.table.read(), self.feed, self._source, self._skip)
+        """The outputs of all batches and amendments committed so far."""
+        return Ingested(self._amendments.applied_to(self.table.read()), self.feed, self._source, self._skip)
 
     def overlooked(self) -> DataFrame:
         """The files with content that the stream does not see. It takes a hidden name for an upload in progress."""

@@ -44,6 +44,7 @@ from feedmill.sources.parquet import store
 from feedmill.sources.publication import Publication
 from feedmill.sources.task_files import TaskFolder
 from feedmill.sources.workspace import materialize, materialize_counting, work_folder, working_data
+from feedmill.streaming.amendments import FILE_VERSION, Amendments
 from feedmill.streaming.outputs import feed_outputs, output_rows, tagged_rows
 
 # The states of a file; see Ingested.audit.
@@ -108,6 +109,20 @@ class Ingested:
         inventory = take_inventory(self.stored.sparkSession, self.input_dir, self.skip)
         return _with_states(inventory, self.file_totals()).select("relative_path", "listed_bytes", "file_size", "state")
 
+    def amend(self, amendments: Amendments) -> int:
+        """Read the changed and unread files anew, keep their rows in ``amendments``, and tell how many files that were.
+
+        Hidden files are not kept: one may be an upload in progress, which the stream will read under its final name.
+        """
+        spark = self.stored.sparkSession
+        with expecting_many_files(spark), working_data(spark):
+            inventory = take_inventory(spark, self.input_dir, self.skip)
+            files = _with_states(inventory, self.file_totals()).where(F.col("state").isin(CHANGED, UNREAD))
+            behind, count, rows = self._read_anew(inventory.folder, amendments.not_yet_read(files))
+            if count:
+                amendments.add(behind, rows)
+        return count
+
     def publish(self, output_dir: str, *, ordered: bool = False) -> FeedRun:
         """Publish what one batch run over the folder would, and the rows of the files that have been removed from it.
 
@@ -140,26 +155,33 @@ class Ingested:
         spark, folder, is_behind = self.stored.sparkSession, inventory.folder, F.col("state").isin(*BEHIND)
         files = materialize(_with_states(inventory, self.file_totals()), "states")
         totals = files.where(~is_behind & F.isnotnull("source_file"))
+        behind, count, rows = self._read_anew(folder, files.where(is_behind))
+        if not count:
+            return self, totals
+        anew = store(rows, work_folder(spark, "read-anew"), ["output"])
+        kept = self.stored.join(behind, "source_file", "left_anti")
+        new_totals = replace(self, stored=anew).file_totals().withColumn("state", F.lit(CURRENT))
+        return replace(self, stored=kept.unionByName(anew)), totals.select(new_totals.columns).union(new_totals)
+
+    def _read_anew(self, folder: str, files: DataFrame) -> tuple[DataFrame, int, DataFrame | None]:
+        """Some files as a stored list, how many they are and, if there are any, the rows that they give now."""
         # Stored on their own, these files have a known size, so Spark broadcasts them when they are few.
         behind, found = materialize_counting(
-            files.where(is_behind).select("relative_path", "listed_bytes", "source_file"),
+            files.select(*FILE_VERSION, "source_file"),
             "behind",
             files=F.count("*"),
             size=total("listed_bytes"),
             example=F.min("relative_path"),
         )
         if not found["files"]:
-            return self, totals
+            return behind, 0, None
         if not TaskFolder.is_reachable(folder):
             raise IncompleteRead(f"{found['files']} file(s) in {folder} are not ingested, such as {found['example']}")
 
         with_content = behind.where(F.col("listed_bytes") > 0)
         lines = read_in_ranges(folder, with_content, found["files"], found["size"], self.feed.max_line_bytes)
         lines = lines.withColumns(dict.fromkeys(_VERSION, F.lit(None).cast("bigint")))
-        anew = store(rows_to_store(lines, self.feed), work_folder(spark, "read-anew"), ["output"])
-        kept = self.stored.join(behind, "source_file", "left_anti")
-        new_totals = replace(self, stored=anew).file_totals().withColumn("state", F.lit(CURRENT))
-        return replace(self, stored=kept.unionByName(anew)), totals.select(new_totals.columns).union(new_totals)
+        return behind, found["files"], rows_to_store(lines, self.feed)
 
     def _write_csvs(self, folder: str, ordered: bool) -> dict[Output, str]:
         paths = {output: f"{folder}/{csv_name(output)}" for output in self.feed.outputs}
