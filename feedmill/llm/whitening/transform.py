@@ -56,13 +56,17 @@ class Whitening:
             if not (dimensions := _commonest_length(vectors)):
                 return cls(measure(vectors, 0), np.zeros((0, 0)), np.zeros(0))
             vectors = vectors.where(F.size("embedding") == dimensions)
-            moments = measure(vectors, dimensions)
-            variances, axes = eigenpairs(moments.covariance)
-            kept = np.flatnonzero(variances > _LEAST_SHARE * np.trace(moments.covariance))[:components]
-            fitted = cls(moments, axes[:, kept], variances[kept])
+            fitted = cls.from_moments(measure(vectors, dimensions), components)
 
-            _, covariance = measure_centred(vectors, fitted._whitener(), len(kept))
-            return replace(fitted, identity_error=float(np.abs(covariance - np.eye(len(kept))).max(initial=0)))
+            _, covariance = measure_centred(vectors, fitted._whitener(), len(fitted.variances))
+            return replace(fitted, identity_error=float(np.abs(covariance - np.eye(len(covariance))).max(initial=0)))
+
+    @classmethod
+    def from_moments(cls, moments: Moments, components: int | None = None) -> "Whitening":
+        """The first ``components`` axes along which vectors with these moments vary. No error is measured."""
+        variances, axes = eigenpairs(moments.covariance)
+        kept = np.flatnonzero(variances > _LEAST_SHARE * np.trace(moments.covariance))[:components]
+        return cls(moments, axes[:, kept], variances[kept])
 
     @property
     def explained(self) -> np.ndarray:
