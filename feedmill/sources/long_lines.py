@@ -18,7 +18,7 @@ from feedmill.functions.text import UTF8_BOM
 from feedmill.sources.inventory import Inventory, is_compressed, path_below
 from feedmill.sources.task_files import TaskFolder
 
-# Spark's reader keeps several copies of a line in memory before its length can be tested, and fails on one of 2 GiB.
+# Spark's reader keeps several copies of a line in memory before its length can be tested, and cannot hold 2 GiB.
 MAX_HELD_BYTES = 64 << 20
 
 # Bounds the list of files that is gathered to keep such lines away from that reader.

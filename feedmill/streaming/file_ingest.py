@@ -74,7 +74,7 @@ class FileIngest:
     def guarded(self) -> StreamTable:
         """The same table, with a stream that passes over the files which now have a line too long to be held.
 
-        Such a file would fail its batch again at every restart. This way it is left to an amendment or a published run.
+        Such a file would block its batch at every restart. This way it is left to an amendment or a published run.
         """
         spark = self.table.stream.sparkSession
         with working_data(spark):
