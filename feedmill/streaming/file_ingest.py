@@ -15,14 +15,14 @@ from feedmill.operators.feed import Feed
 from feedmill.sources.archive import unpack, unpacked_id
 from feedmill.sources.filesystem import qualify
 from feedmill.sources.inventory import take_inventory
-from feedmill.sources.lines import STREAM_PLAN_CHECK, stream_lines
-from feedmill.sources.long_lines import MAX_HELD_BYTES, files_to_withhold
+from feedmill.sources.lines import STREAM_PLAN_CHECK, files_per_batch, stream_lines
+from feedmill.sources.long_lines import MAX_HELD_BYTES, Withheld, files_to_withhold
 from feedmill.sources.publication import Publication
 from feedmill.sources.task_files import TaskFolder
 from feedmill.sources.workspace import temporary_folder, work_folder, working_data
 from feedmill.streaming.amendments import Amendments
 from feedmill.streaming.ingested import Ingested, rows_to_store
-from feedmill.streaming.table import StreamTable, earlier_and_later
+from feedmill.streaming.table import FittedTable, StreamTable, earlier_and_later
 
 # About the most work that a crash can undo. A larger file is a batch of its own.
 MAX_BYTES_PER_BATCH = 64 * 2**30
@@ -40,6 +40,8 @@ class FileIngest:
 
     The stream runs in the JVM alone, for which ``STREAM_PLAN_CHECK`` is off during the call that starts it. In a
     session that has set it to true it stays on, and a Python worker counts the lines, with the same results.
+
+    If the folder has many paths that look like globs when the stream starts, it takes fewer files in each batch.
     """
 
     def __init__(
@@ -58,8 +60,9 @@ class FileIngest:
         in_jvm = spark.conf.get(STREAM_PLAN_CHECK, "false").lower() != "true"
         lines = partial(stream_lines, spark, source, max_bytes_per_batch, feed.max_line_bytes, count_in_jvm=in_jvm)
         self.feed, self._source, self._skip, self._lines = feed, source, tuple(skip), lines
-        rows = rows_to_store(lines(), feed)
-        self.table = StreamTable(rows, folder, ("output",), settings={STREAM_PLAN_CHECK: "false"})
+        self._max_bytes_per_batch = max_bytes_per_batch
+        rows, settings = rows_to_store(lines(), feed), {STREAM_PLAN_CHECK: "false"}
+        self.table = FittedTable(rows, folder, ("output",), settings=settings, fitted=self._in_smaller_batches)
         self._amendments = Amendments(Publication(spark, f"{folder}/amendments"), source)
 
     def catch_up(self) -> int:
@@ -83,7 +86,8 @@ class FileIngest:
         if withheld is None:
             return self.table
         logger.warning("the stream passes over files with a line too long to hold, such as %s", withheld.named[0])
-        return replace(self.table, stream=rows_to_store(self._lines(withheld=withheld), self.feed))
+        rows = rows_to_store(self._lines(withheld=withheld), self.feed)
+        return replace(self.table, stream=rows, fitted=partial(self._in_smaller_batches, withheld))
 
     def committed(self) -> Ingested:
         """The outputs of all batches and amendments committed so far."""
@@ -94,6 +98,13 @@ class FileIngest:
         files = take_inventory(self.table.stream.sparkSession, self._source, self._skip).files
         return files.where(F.col("overlooked") & (F.col("listed_bytes") > 0)).drop("overlooked")
 
+    def _in_smaller_batches(self, withheld: Withheld | None = None) -> DataFrame | None:
+        """The stream with a limit on the files of a batch, if the folder now needs one."""
+        spark = self.table.stream.sparkSession
+        with working_data(spark):
+            limit = files_per_batch(take_inventory(spark, self._source, self._skip), self._max_bytes_per_batch)
+        return rows_to_store(self._lines(withheld=withheld, max_files_per_batch=limit), self.feed) if limit else None
+
 
 def resume_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the archived deliveries arrive in two waves, with a restart between, and count each file's stored rows."""

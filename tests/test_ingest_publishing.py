@@ -155,3 +155,15 @@ def test_the_command_line_warns_of_a_file_that_grew_and_publishes_all_of_it(spar
     assert main(command) == 0 and "1 file(s) are changed" in caplog.text
     assert main([*command, "--publish"]) == 0
     assert [json.loads(line)["linhas_lidas"] for line in capsys.readouterr().out.splitlines()] == [1, 1, 10]
+
+
+def test_paths_that_look_like_globs_are_streamed_in_bounded_batches_and_each_once(spark, tmp_path):
+    ingest = ingested(spark, tmp_path, {"first": CLUB % b"0"})
+    plant(tmp_path / "in", {f"lot [2]/{at}": CLUB % str(at).encode() for at in range(1, 301)})
+    ingest.table.catch_up()
+
+    logs = sorted(Path(ingest.table.folder, "progress/sources/0").glob("[0-9]"))
+    assert [log.read_text().count('"path"') for log in logs] == [1, 256, 44]
+    committed = ingest.committed()
+    assert sorted(int(row.club_id) for row in committed.rows(CLUBS).collect()) == list(range(301))
+    assert rows_of(committed.audit().groupBy("state").count()) == [("current", 301)]
