@@ -1,54 +1,78 @@
 """Find the keys under which providers send a mapped column's values by another name."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedmill.clubs.tables import read_messages, read_table
+from feedmill.clubs.tables import message_lines, read_table
 from feedmill.functions.json_values import find_member, scalar_text
 from feedmill.functions.text import empty_to_null
 from feedmill.operators.classify import members_in
 from feedmill.operators.evaluate import evaluate_once
 from feedmill.plans.quality.field_profile import clubs_and_players
-from feedmill.sources.workspace import materialize
 
-_SUBJECT = ["key_level", "id"]
+# Hashed and sorted, the values of a text take over ten times its size.
+_TEXT_BYTES_PER_TASK = 16 << 20
+
+_SUBJECT = ["id", "key_level"]
 _SUGGESTION = ["mapping_id", "json_key"]
 
 
 def key_aliases(lines: DataFrame, mappings: DataFrame) -> DataFrame:
     """For each mapping and each other key: of the clubs or players that have both, how many have one value under both.
 
-    Keys on which none agrees are left out. Values are made distinct first and meet only their equals, so a club that
-    is sent very often costs no more than its different values.
+    Keys on which none agrees are left out. The number of tasks follows the size of the text, and a task holds each
+    value once, so its memory grows neither with the feed nor with how often a club is sent.
     """
-    values = materialize(_distinct_values(lines), "values")
+    (text_bytes,) = lines.agg(F.sum(F.octet_length("line_text"))).first()
+    tasks = max(math.ceil((text_bytes or 0) / _TEXT_BYTES_PER_TASK), lines.sparkSession.sparkContext.defaultParallelism)
     level = F.when(F.col("key_level") == "player", "player").otherwise("club").alias("key_level")
     mapped = mappings.select("mapping_id", level, F.explode("json_keys").alias("json_key"))
-    known = values.join(mapped, ["key_level", "json_key"])
-
-    def ids_meeting(on: list[str], name: str) -> DataFrame:
-        met = known.select("mapping_id", *on).distinct().join(values.select("json_key", *on).distinct(), on)
-        return met.groupBy(*_SUGGESTION).agg(F.count_distinct("id").alias(name))
 
-    agreeing = ids_meeting([*_SUBJECT, "text"], "agreeing_ids").join(mapped, _SUGGESTION, "left_anti")
-    compared = ids_meeting(_SUBJECT, "compared_ids").join(agreeing, _SUGGESTION)
+    keys = _keys_with_mappings(_values(lines.repartition(tasks)), mapped, tasks).repartition(tasks, "id")
+    keys = keys.withColumn("compared", _mappings_reading(*_SUBJECT))
+    unions = (F.array_distinct(F.flatten(F.collect_set(name))).alias(name) for name in ("compared", "agreeing"))
+    met = keys.groupBy("id", "json_key").agg(*unions).withColumn("mapping_id", F.explode("compared"))
+    counts = met.groupBy(*_SUGGESTION).agg(
+        F.count("*").alias("compared_ids"),
+        F.count_if(F.array_contains("agreeing", F.col("mapping_id"))).alias("agreeing_ids"),
+    )
+    suggested = counts.where(F.col("agreeing_ids") > 0).join(F.broadcast(mapped), _SUGGESTION, "left_anti")
     agreement = F.col("agreeing_ids") / F.col("compared_ids")
-    return compared.withColumnRenamed("json_key", "candidate_key").withColumn("agreement", agreement)
+    return suggested.withColumnRenamed("json_key", "candidate_key").withColumn("agreement", agreement)
 
 
 def suggest_key_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest further keys for each column of ``field_mappings``, by comparing records of the same club or player."""
-    return key_aliases(read_messages(spark, data_dir), read_table(spark, data_dir, "field_mappings"))
+    lines = message_lines(read_table(spark, data_dir, "feed_lines"))
+    return key_aliases(lines, read_table(spark, data_dir, "field_mappings"))
 
 
-def _distinct_values(lines: DataFrame) -> DataFrame:
+def _values(lines: DataFrame) -> DataFrame:
     members = F.col("members")
     own_id = F.when(F.col("key_level") == "club", find_member(members, "club_id")).otherwise(
         find_member(members, "player_id")
     )
     objects = evaluate_once(clubs_and_players(members_in(lines)), "id", _usable_text(own_id))
     entries = objects.where(F.isnotnull("id")).select(*_SUBJECT, F.inline(members))
-    return entries.select(*_SUBJECT, "json_key", _usable_text(F.col("value")).alias("text")).dropna().distinct()
+    return entries.select(*_SUBJECT, "json_key", _usable_text(F.col("value")).alias("text")).dropna()
+
+
+def _keys_with_mappings(values: DataFrame, mapped: DataFrame, tasks: int) -> DataFrame:
+    """Each id's keys, with the mappings that a key is ``read_by`` and those ``agreeing`` with one of its values.
+
+    The values of an id are divided into lots, each reduced to its keys where it lies, so no task meets them all.
+    """
+    readers = mapped.groupBy("key_level", "json_key").agg(F.sort_array(F.collect_set("mapping_id")).alias("read_by"))
+    lots = values.withColumn("lot", F.pmod(F.xxhash64("text"), F.lit(tasks))).repartition(tasks, "id", "lot")
+    known = lots.distinct().join(F.broadcast(readers), ["key_level", "json_key"], "left")
+    return known.withColumn("agreeing", _mappings_reading(*_SUBJECT, "lot", "text")).drop("text").distinct()
+
+
+def _mappings_reading(*group: str) -> Column:
+    """The mappings that read any key of a row's group."""
+    return F.flatten(F.collect_set("read_by").over(Window.partitionBy(*group)))
 
 
 def _usable_text(value: Column) -> Column:
